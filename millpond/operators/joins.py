@@ -1,0 +1,23 @@
+"""A many-to-one join for keys of which one may hold a large share of the rows."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+_KEY_HASH = "_key_hash"
+
+
+def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join `rows` with a table that has few rows per key, without sending a hot key to a single task.
+
+    No broadcast is forced. Spark broadcasts `lookup` if its size is under the session's threshold, so pass a
+    stored or materialized table, whose size is known. A larger one is shuffled, and adaptive execution splits the
+    hot partitions. Spark does that only for a join whose shuffles no neighbouring aggregate shares; the
+    additional hashed key makes sure of it.
+    """
+    key_hash = F.xxhash64(*on)
+    hashed_rows, hashed_lookup = rows.withColumn(_KEY_HASH, key_hash), lookup.withColumn(_KEY_HASH, key_hash)
+    return hashed_rows.join(hashed_lookup, [_KEY_HASH, *on], how).drop(_KEY_HASH)
