@@ -1,3 +1,10 @@
 """Stateful event pipelines on Spark, and the analysis of their checkpoints, failures and latency."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# The few Python functions that run inside tasks travel with them, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -34,6 +34,21 @@ def without(word: Column | str, other: Column | str) -> Column:
     return as_column(word).bitwiseAND(F.bitwise_not(other))
 
 
+def contains(word: Column | str, seq: Column | str) -> Column:
+    """True if the seq is a member of the word with its `word_no`."""
+    return as_column(word).bitwiseAND(bit_of(seq)) != 0
+
+
+def highest(number: Column | str, word: Column | str) -> Column:
+    """The greatest seq in a word, null if it is empty."""
+    return F.when(as_column(word) != 0, as_column(number) * WORD_BITS + (F.length(F.bin(word)) - 1))
+
+
+def lowest(number: Column | str, word: Column | str) -> Column:
+    """The smallest seq in a word, null if it is empty."""
+    return F.when(as_column(word) != 0, as_column(number) * WORD_BITS + (F.instr(F.reverse(F.bin(word)), "1") - 1))
+
+
 def members(number: Column | str, word: Column | str) -> Column:
     """The seqs in a word, in ascending order."""
     bits = F.filter(F.sequence(F.lit(0), F.lit(WORD_BITS - 1)), lambda bit: F.bit_get(word, bit) == 1)

@@ -30,3 +30,9 @@ def round_down(value: Column | str, step: int) -> Column:
 def power_of_two_floor(value: Column | str) -> Column:
     """The greatest power of two that is not above a positive `value`."""
     return F.call_function("shiftleft", F.lit(1).cast("long"), F.length(F.bin(value)) - 1)
+
+
+def utc_epoch_ms_ceiling(timestamp: Column | str) -> Column:
+    """The first epoch millisecond not before a zoneless UTC timestamp, whatever the session's time zone is."""
+    since_epoch = as_column(timestamp) - F.lit("1970-01-01").cast("timestamp_ntz")
+    return F.ceil(since_epoch.cast("decimal(24,6)") * 1000).cast("long")

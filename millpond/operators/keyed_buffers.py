@@ -26,9 +26,13 @@ def latest_per_key(events: DataFrame, capacity: int) -> DataFrame:
 
 def keyed_chain(events: DataFrame, stages: Sequence[Stage]) -> DataFrame:
     """What each `stage` retains per key. All stages see the same events, so one ranking serves them all."""
+    return keyed_contents(_retained(events, max(stage.capacity for stage in stages)), stages)
+
+
+def keyed_contents(ranked: DataFrame, stages: Sequence[Stage]) -> DataFrame:
+    """Turn each key's latest events, with their `age` and the number `held`, into the stages' contents."""
     return (
-        _retained(events, max(stage.capacity for stage in stages))
-        .select("*", F.inline(stage_rows(stages)))
+        ranked.select("*", F.inline(stage_rows(stages)))
         .where(F.col("age") <= F.col("capacity"))
         .withColumn("slot", _slot(F.col("capacity")))
         .drop("age", "held", "capacity")

@@ -14,27 +14,29 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millpond.operators.running import sum_of, with_running
+from millpond.operators.running import SHORT_SPAN, sum_of, with_running
 
-WEIGHT = "weight"
+_WEIGHT = "_weight"
 _BELOW = "_below"
 _TOTAL = "_total"
+_VALUE_SUM = "_value_sum"
 
 
 def distribution(frame: DataFrame, keys: Sequence[str], value: str, weight: str | None = None) -> DataFrame:
-    """One row per group and distinct non-null `value`, with its `weight`, for the aggregates of this module.
+    """One row per group and distinct non-null `value`, for the aggregates of this module.
 
     Each input row counts once, or as often as its `weight` column says.
     """
     count = F.sum(weight) if weight else F.count("*")
-    histogram = frame.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(count.alias(WEIGHT))
-    return with_running(histogram, keys, value, {_BELOW: sum_of(WEIGHT, total=_TOTAL)})
+    histogram = frame.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(count.alias(_WEIGHT))
+    folds = {_BELOW: sum_of(_WEIGHT, total=_TOTAL), "_value_sum_below": sum_of(_weighted(value), total=_VALUE_SUM)}
+    return with_running(histogram, keys, value, folds, span=SHORT_SPAN)
 
 
 def percentile(value: str, percent: float) -> Column:
     """Aggregate over a `distribution`: the value at ascending rank ceil(percent * n / 100)."""
     share = Fraction(str(percent)) / 100
-    reached = (F.col(_BELOW) + F.col(WEIGHT)) * share.denominator >= F.col(_TOTAL) * share.numerator
+    reached = (F.col(_BELOW) + F.col(_WEIGHT)) * share.denominator >= F.col(_TOTAL) * share.numerator
     return F.min(F.when(reached, F.col(value)))
 
 
@@ -45,9 +47,22 @@ def median(value: str) -> Column:
 
 def row_count() -> Column:
     """Aggregate over a `distribution`: how many rows it was made from."""
-    return F.sum(WEIGHT)
+    return F.sum(_WEIGHT)
 
 
 def mean(value: str) -> Column:
     """Aggregate over a `distribution`: the mean of the rows it was made from."""
-    return F.sum(F.col(value).cast("double") * F.col(WEIGHT)) / row_count()
+    return F.sum(_weighted(value)) / row_count()
+
+
+def stddev(value: str) -> Column:
+    """Aggregate over a `distribution`: the sample standard deviation, null for a single row.
+
+    Deviations are taken from the mean, so a small spread around a large value is not lost to rounding.
+    """
+    deviation = F.col(value) - F.col(_VALUE_SUM) / F.col(_TOTAL)
+    return F.sqrt(F.try_divide(F.sum(deviation * deviation * F.col(_WEIGHT)), row_count() - 1))
+
+
+def _weighted(value: str) -> Column:
+    return F.col(value).cast("double") * F.col(_WEIGHT)

@@ -4,25 +4,28 @@ A plain window sorts a whole group in one task, which a long run or a hot key do
 into blocks of its order column. Each block is windowed on its own and then given the carry of the blocks before
 it. The carries are running aggregates over the block totals, found in the same way one level up.
 
-A window therefore spans at most 2^14 distinct positions at the bottom, 2^24 block totals in the middle and 2^26
-at the top, whatever the values of the 64-bit order column. The blocks follow from the values alone, so a
-recomputed task yields the same rows.
+The blocks follow from the values alone, so a recomputed task yields the same rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millpond.functions.integers import as_column
 
-BLOCK_BITS = (14, 24)
+# Block sizes in bits, lowest level first.
+# For any 64-bit order column: the three levels of windows span at most 2^14, 2^24 and 2^26 positions.
+ANY_SPAN = (14, 24)
+# One level less, for ranks, latencies and seconds: within a span of 2^44, at most 2^18 and 2^26 positions.
+SHORT_SPAN = (18,)
 
 _POSITION = "_position"
 _BLOCK = "_block"
+_IS_PROBE = "_is_probe"
 
 
 @dataclass(frozen=True)
@@ -62,7 +65,8 @@ def with_running(
     folds: Mapping[str, Fold],
     *,
     descending: bool = False,
-    ties: Sequence[str] = (),
+    ties: Sequence[Column | str] = (),
+    span: Sequence[int] = ANY_SPAN,
 ) -> DataFrame:
     """Add a column per fold, computed over the rows of the same group that come strictly earlier.
 
@@ -72,22 +76,47 @@ def with_running(
     position = as_column(order).cast("long")
     inputs = {name: fold.value for name, fold in folds.items()}
     rows = frame.withColumns({**inputs, _POSITION: F.bitwise_not(position) if descending else position})
-    return _scan(rows, list(keys), folds, list(ties), BLOCK_BITS).drop(_POSITION)
+    return _scan(rows, list(keys), folds, ties, span).drop(_POSITION)
+
+
+def as_of(
+    probes: DataFrame,
+    facts: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    folds: Mapping[str, Fold],
+    *,
+    inclusive: bool = True,
+    descending: bool = False,
+) -> DataFrame:
+    """Add to each probe a column per fold, computed over the facts of its group up to its place in `order`.
+
+    This is a join on an inequality followed by an aggregate, without ever pairing a probe with a fact. Both
+    frames have the `keys` and `order` columns. `inclusive` tells whether facts at the probe's own place count.
+    """
+    is_probe = F.col(_IS_PROBE)
+    rows = facts.withColumn(_IS_PROBE, F.lit(False)).unionByName(
+        probes.withColumn(_IS_PROBE, F.lit(True)), allowMissingColumns=True
+    )
+    over_facts = {name: replace(fold, value=F.when(~is_probe, fold.value)) for name, fold in folds.items()}
+    tie = is_probe.asc() if inclusive else is_probe.desc()
+    folded = with_running(rows, keys, order, over_facts, descending=descending, ties=[tie])
+    return folded.where(is_probe).select(*probes.columns, *folds)
 
 
 def _scan(
-    rows: DataFrame, keys: list[str], folds: Mapping[str, Fold], ties: list[str], block_bits: Sequence[int]
+    rows: DataFrame, keys: list[str], folds: Mapping[str, Fold], ties: Sequence[Column | str], span: Sequence[int]
 ) -> DataFrame:
     """Replace each fold's input column by its running value, and add the group totals that were asked for."""
-    totals = {fold.total: fold.aggregate(name) for name, fold in folds.items() if fold.total}
-    if not block_bits:
-        whole_group = {name: total.over(Window.partitionBy(*keys)) for name, total in totals.items()}
-        return rows.withColumns({**whole_group, **_over_earlier_rows(folds, keys, ties)})
+    if not span:
+        whole_group = Window.partitionBy(*keys)
+        totals = {fold.total: fold.aggregate(name).over(whole_group) for name, fold in folds.items() if fold.total}
+        return rows.withColumns({**totals, **_over_earlier_rows(folds, keys, ties)})
 
     block = [*keys, _BLOCK]
-    rows = rows.withColumn(_BLOCK, F.shiftright(_POSITION, block_bits[0]))
+    rows = rows.withColumn(_BLOCK, F.shiftright(_POSITION, span[0]))
     block_totals = rows.groupBy(*block).agg(*(fold.aggregate(name).alias(name) for name, fold in folds.items()))
-    carries = _scan(block_totals.withColumnRenamed(_BLOCK, _POSITION), keys, folds, [], block_bits[1:])
+    carries = _scan(block_totals.withColumnRenamed(_BLOCK, _POSITION), keys, folds, [], span[1:])
     carry_of = {name: f"_carry_{name}" for name in folds}
     return (
         rows.withColumns(_over_earlier_rows(folds, block, ties))
@@ -97,6 +126,6 @@ def _scan(
     )
 
 
-def _over_earlier_rows(folds: Mapping[str, Fold], scope: list[str], ties: list[str]) -> dict[str, Column]:
+def _over_earlier_rows(folds: Mapping[str, Fold], scope: list[str], ties: Sequence[Column | str]) -> dict[str, Column]:
     earlier = Window.partitionBy(*scope).orderBy(_POSITION, *ties).rowsBetween(Window.unboundedPreceding, -1)
     return {name: fold.aggregate(name).over(earlier) for name, fold in folds.items()}

@@ -16,6 +16,8 @@ STAGE_NAMES = ("stateful1", "stateful2", "stateful3", "stateful4", "stateful5")
 STAGE_ROUTES = (Route.MODULO, Route.MODULO, Route.BLOCK, Route.BLOCK, Route.MODULO)
 STAGE_REGIONS = {0: (0, 0, 0, 0, 0), 1: (0, 0, 1, 1, 1), 2: (0, 0, 1, 1, 2)}
 
+CHAIN_ROUTES = tuple(dict.fromkeys(STAGE_ROUTES))
+
 
 @dataclass(frozen=True)
 class Stage:
@@ -27,29 +29,6 @@ class Stage:
     region_no: int = 0
 
 
-@dataclass(frozen=True)
-class Hop:
-    """Neighbouring stages with the same route and region.
-
-    They see the same events in the same partitions, so the smaller buffers are the newest part of the largest
-    one, and a single stored buffer serves them all.
-    """
-
-    stages: tuple[Stage, ...]
-
-    @property
-    def name(self) -> str:
-        return self.stages[0].name
-
-    @property
-    def route(self) -> Route:
-        return self.stages[0].route
-
-    @property
-    def capacity(self) -> int:
-        return max(stage.capacity for stage in self.stages)
-
-
 def chain(capacities: Sequence[int], sg: int = 0) -> tuple[Stage, ...]:
     """The five stages with the given capacities. `sg` 1 cuts them into two regions, 2 into three."""
     if len(capacities) != len(STAGE_NAMES) or min(capacities) < 0:
@@ -63,9 +42,14 @@ def regions(stages: Sequence[Stage]) -> list[tuple[Stage, ...]]:
     return [tuple(members) for _, members in groupby(stages, key=lambda stage: stage.region_no)]
 
 
-def hops(stages: Sequence[Stage]) -> list[Hop]:
-    """Fuse the stages between which no event changes its partition."""
-    return [Hop(tuple(members)) for _, members in groupby(stages, key=lambda stage: (stage.route, stage.region_no))]
+def route_capacities(stages: Sequence[Stage]) -> dict[Route, int]:
+    """The largest capacity on each route, in the order of first use.
+
+    Stages with the same route see the same events in the same partitions. The smaller buffers are therefore the
+    newest part of the largest one, and a single buffer serves them all.
+    """
+    routes = dict.fromkeys(stage.route for stage in stages)
+    return {route: max(stage.capacity for stage in stages if stage.route is route) for route in routes}
 
 
 def stage_rows(stages: Sequence[Stage]) -> Column:

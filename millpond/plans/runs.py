@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millpond.functions.records import matches_wholly
-from millpond.plans.chain import STAGE_NAMES, STAGE_REGIONS, STAGE_ROUTES
+from millpond.plans.chain import CHAIN_ROUTES, STAGE_NAMES, STAGE_REGIONS, STAGE_ROUTES
 from millpond.plans.settings import (
     DEFAULT_PARALLELISM,
     DEFAULT_STATERATIO,
@@ -50,14 +50,14 @@ def accepted_runs(bench_runs: DataFrame) -> DataFrame:
 
 
 def stage_budgets(bench_runs: DataFrame) -> DataFrame:
-    """Five rows per run: each stage's route, region, units and capacity.
+    """Five rows per run: each stage's region, units and capacity, and its route as a place in `CHAIN_ROUTES`.
 
     `valid` is false, and units and capacity are null, if the run's ratios or its state size are unusable.
     """
     stages = [
         F.struct(
             F.lit(name).alias("stage"),
-            F.lit(route.value).alias("route"),
+            F.lit(CHAIN_ROUTES.index(route)).alias("route_no"),
             F.get("ratios", index).try_cast("double").alias("ratio"),
         )
         for index, (name, route) in enumerate(zip(STAGE_NAMES, STAGE_ROUTES))
@@ -71,7 +71,7 @@ def stage_budgets(bench_runs: DataFrame) -> DataFrame:
         .select(
             "run_id",
             "stage",
-            "route",
+            "route_no",
             "valid",
             units.alias("units"),
             (units * ENTRIES_PER_UNIT).alias("capacity"),

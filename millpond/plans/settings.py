@@ -29,7 +29,7 @@ class JobSettings:
     """
     topic: where the records are published.
     sg: the region mode; 1 cuts the job into two snapshot regions, 2 into three, anything else leaves it whole.
-    rps: the most rows to take in per second; None for no limit.
+    rps: the most rows to take in per second; None for no limit. Pass it to `sources.replay.open_stream` too.
     statesize: the state budget of all five stages together, in units of 1024 entries per buffer.
     stateratio: each stage's percentage of that budget. They need not total 100; any after the fifth are ignored.
     parallelism: the number of partitions, and so of buffers, per run and stage.
@@ -58,6 +58,11 @@ class JobSettings:
     def stages(self) -> tuple[Stage, ...]:
         return chain(self.capacities, self.sg)
 
+    @property
+    def source_interval_s(self) -> int:
+        """Under a rate limit, the source delivers one batch of at most `rps` rows a second."""
+        return 0 if self.rps is None else 1
+
 
 def parse_ratios(stateratio: str) -> tuple[float, ...]:
     """The five percentages in a comma-separated list."""

@@ -38,12 +38,20 @@ SCHEMAS = {
 }
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where a table lies. It may be one Parquet file or a folder of them."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read `<data_dir>/<name>.parquet`, which may be one file or a folder of files."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+
+
+def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    return [read_table(spark, data_dir, name) for name in names]
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read the same table as a stream. If it is a folder, files added to it later are picked up too."""
+def stream_table(spark: SparkSession, data_dir: str, name: str, **options: int | str) -> DataFrame:
+    """Read a table as a stream. If it is a folder, files added to it later are picked up too."""
     # A file stream refuses the plain path of a single file, but accepts a pattern that matches it.
-    return spark.readStream.schema(SCHEMAS[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
+    return spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(table_path(data_dir, f"{{{name}}}"))

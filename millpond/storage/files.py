@@ -25,6 +25,12 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def make_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file. It appears in one step on every file system, object stores included."""
+    file_system, location = _locate(spark, path)
+    file_system.create(location, False).close()
+
+
 def entry_names(spark: SparkSession, path: str) -> list[str]:
     """The names directly inside a folder; none if it does not exist."""
     file_system, location = _locate(spark, path)
@@ -38,16 +44,6 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
-def publish_folder(spark: SparkSession, finished: str, target: str) -> None:
-    """Make a finished folder visible under a new name in one step. Nothing is ever replaced."""
-    file_system, source = _locate(spark, finished)
-    destination = _locate(spark, target)[1]
-    if file_system.exists(destination):
-        raise FileExistsError(target)
-    if not file_system.rename(source, destination):
-        raise OSError(f"could not publish {finished} as {target}")
-
-
 def discard_at_exit(spark: SparkSession, path: str) -> None:
     """Have a folder that this application made for its own use removed when the application ends."""
     file_system, location = _locate(spark, path)

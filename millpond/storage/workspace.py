@@ -35,13 +35,13 @@ def write_table(frame: DataFrame, path: str, *partition_by: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path).select(*frame.columns)
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def materialize(frame: DataFrame, *partition_by: str) -> DataFrame:
     """Compute a frame once into a scratch table that lasts as long as the application.
 
     The table outlives any executor, cuts the lineage, and gives the planner a measured size on which to decide
     whether it may be broadcast.
     """
     path = new_work_folder(frame.sparkSession, "scratch")
-    table = write_table(frame, path)
+    table = write_table(frame, path, *partition_by)
     files.discard_at_exit(frame.sparkSession, path)
     return table
