@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millpond.functions.records import format_record, published_latency
-from millpond.operators.joins import join_lookup
+from millpond.operators.skew import join_lookup
 from millpond.plans.runs import run_settings
 from millpond.storage.topics import keyless_record, write_by_topic
 from millpond.storage.workspace import materialize

@@ -8,33 +8,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millpond.functions.integers import floor_div
-from millpond.operators.keyed_buffers import latest_per_key
 from millpond.storage.batch_table import BatchTable
 from millpond.storage.workspace import materialize
-
-_ENTRY = ["event_key", "event_id", "payload"]
+from millpond.streaming.keyed_buffers import ENTRY, buffer_table
 
 
 class StoredBuffers:
     """A table of every key's `capacity` highest event ids, and a ledger of what each load did to it."""
 
     def __init__(self, spark: SparkSession, folder: str, capacity: int) -> None:
-        self._capacity = capacity
-        self._table = BatchTable(spark, f"{folder}/table", "event_key bigint, event_id bigint, payload string")
+        self._table = buffer_table(spark, f"{folder}/table", capacity)
         figures = "load_no bigint, offered bigint, inserted bigint, evicted bigint, table_rows bigint"
         self._ledger = BatchTable(spark, f"{folder}/ledger", figures)
 
     def apply_load(self, events: DataFrame, load_no: int) -> None:
         """Merge one load. Loads come in ascending order; one that was applied before changes nothing."""
-        offered, before = events.select(*_ENTRY), self._table.read(before=load_no)
-        self._table.replace(latest_per_key(before.unionByName(offered), self._capacity).select(*_ENTRY), load_no)
+        offered, before = events.select(*ENTRY), self._table.read(before=load_no)
+        self._table.upsert(offered, load_no)
         changes = _count_changes(offered=offered, before=before, after=self._table.read(before=load_no + 1))
-        self._ledger.apply(changes.select(F.lit(load_no).cast("long").alias("load_no"), "*"), load_no)
+        self._ledger.append(changes.select(F.lit(load_no).cast("long").alias("load_no"), "*"), load_no)
 
     def catch_up(self, events: DataFrame, period_ms: int) -> None:
         """Cut a log into one load per period of emitted_ms, and apply those after the last finished one."""
         load_no = floor_div("emitted_ms", period_ms)
-        pending = events.dropna(subset=["event_key", "emitted_ms"]).select(*_ENTRY, load_no.alias("load_no"))
+        pending = events.dropna(subset=["event_key", "emitted_ms"]).select(*ENTRY, load_no.alias("load_no"))
         if (finished := self._ledger.last_batch_no()) is not None:
             pending = pending.where(F.col("load_no") > finished)
         # Divided by load, the log is read once instead of once per load.

@@ -46,4 +46,4 @@ class RecordStore:
 
 
 def _unseen(rows: DataFrame, stored: DataFrame) -> DataFrame:
-    return rows.dropDuplicates(list(LOG_POSITION)).join(stored, list(LOG_POSITION), "left_anti")
+    return rows.dropDuplicates(LOG_POSITION).join(stored, LOG_POSITION, "left_anti")

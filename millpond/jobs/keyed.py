@@ -2,53 +2,41 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millpond.operators.keyed_buffers import keyed_contents, with_key
+from millpond.operators.latest import with_age
 from millpond.plans.settings import JobSettings
-from millpond.storage.topics import Destination
-from millpond.streaming.buffers import saved_keyed_buffers, with_keyed_buffers
-from millpond.streaming.flow import Flow
+from millpond.storage.batch_table import BatchTable
+from millpond.storage.topics import discard
+from millpond.streaming.keyed_buffers import ENTRY, buffer_table
+from millpond.streaming.live_table import feed
 
 
 class KeyedJob:
-    """Keeps each key's latest events of the stream `events`, and sets rows without a key aside.
+    """Its `flow` keeps each key's latest events of the stream `events`, and sets rows without a key aside.
 
     All stages share the key, so one buffer of the largest capacity serves them. The job has a single region, and
     of the `settings` only rps, statesize and stateratio matter.
     """
 
-    def __init__(
-        self,
-        events: DataFrame,
-        work_dir: str,
-        settings: JobSettings = JobSettings(),
-        destination: Destination = Destination.discard(),
-    ) -> None:
-        self._spark, self._schema = events.sparkSession, events.schema
+    def __init__(self, events: DataFrame, work_dir: str, settings: JobSettings = JobSettings()) -> None:
         self._stages = settings.stages
-        self._quarantine = f"{work_dir}/quarantine/table"
-        retained = with_keyed_buffers(with_key(events), max(settings.capacities))
-        keyless = Destination.folder(self._quarantine).writer(events.where(F.col("event_key").isNull()))
-        self.flows = [
-            Flow(self._spark, destination.writer(retained), f"{work_dir}/checkpoint", settings.source_interval_s),
-            Flow(self._spark, keyless, f"{work_dir}/quarantine/checkpoint"),
-        ]
-
-    def drain(self) -> None:
-        """Process the input that is there, then end."""
-        for flow in self.flows:
-            flow.drain()
-
-    def drain_with_restart(self) -> None:
-        """Like `drain`, but stop after one batch and restart from the checkpoint, as a recovery drill."""
-        self.flows[0].run_one_batch()
-        self.drain()
+        self._buffers = buffer_table(events.sparkSession, f"{work_dir}/buffers", max(settings.capacities))
+        self._quarantine = BatchTable(events.sparkSession, f"{work_dir}/quarantine", events.schema)
+        self.flow = replace(feed(events, work_dir, self._process), interval_s=settings.source_interval_s)
 
     def buffers(self) -> DataFrame:
-        """What the stages hold according to the checkpoint, in the layout of `keyed_chain`."""
-        return keyed_contents(saved_keyed_buffers(self._spark, self.flows[0].checkpoint), self._stages)
+        """What the stages hold according to the saved state, in the layout of `keyed_chain`."""
+        return keyed_contents(with_age(self._buffers.read(), ["event_key"], "event_id"), self._stages)
 
     def quarantined(self) -> DataFrame:
-        return self._spark.read.schema(self._schema).parquet(self._quarantine)
+        return self._quarantine.read()
+
+    def _process(self, batch: DataFrame, batch_no: int) -> None:
+        self._quarantine.append(batch.where(F.col("event_key").isNull()), batch_no)
+        self._buffers.upsert(batch.select(*ENTRY), batch_no)
+        discard(with_key(batch))

@@ -27,14 +27,14 @@ class Registry:
 
     def start_from(self, entries: DataFrame) -> None:
         """Fill a new registry with the valid entries of the text store, and quarantine the others."""
-        self._quarantine.apply(invalid_entries(entries), _IMPORT_STEP)
-        self._table.apply(valid_entries(entries).withColumn("origin", F.lit("kept")), _IMPORT_STEP)
+        self._quarantine.append(invalid_entries(entries), _IMPORT_STEP)
+        self._table.append(valid_entries(entries).withColumn("origin", F.lit("kept")), _IMPORT_STEP)
 
     def merge(self, emissions: DataFrame) -> None:
         """Register the events that are not known yet. Only they are written."""
-        unseen = first_emissions(emissions).join(self.read(), list(EVENT), "left_anti")
+        unseen = first_emissions(emissions).join(self.read(), EVENT, "left_anti")
         added = unseen.select(*EVENT, F.col("emitted_ms").alias("first_seen_ms"), F.lit("added").alias("origin"))
-        self._table.apply(added, self._next_step())
+        self._table.append(added, self._next_step())
 
     def prune(self, points: DataFrame) -> None:
         """Drop the events that no restart from the runs' `resume_points` can replay."""

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millpond.models.cross_fit import cross_fit
-from millpond.operators.joins import join_lookup
+from millpond.operators.skew import join_lookup
 from millpond.plans.runs import run_settings, stage_budgets
 from millpond.storage.workspace import materialize
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millpond.operators.joins import join_lookup
+from millpond.operators.skew import join_lookup
 from millpond.plans.runs import run_settings
 from millpond.reports.snapshots import is_completed
 

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from millpond.functions import bitsets
 
-EVENT = ("run_id", "seq")
+EVENT = ["run_id", "seq"]
+EMISSION = [*EVENT, "attempt"]
 
 
 def first_emissions(emissions: DataFrame) -> DataFrame:

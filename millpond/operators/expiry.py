@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millpond.functions.integers import floor_div
-from millpond.operators.joins import join_lookup
 from millpond.operators.running import as_of, min_of
+from millpond.operators.skew import join_lookup
 from millpond.storage.workspace import materialize
 
 # The most times that one task holds for a key: 8 MB.

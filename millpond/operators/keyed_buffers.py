@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from millpond.operators.latest import keep_latest, last_entries
 from millpond.operators.running import count_of, with_running
-from millpond.plans.chain import Stage, stage_rows
-
-_EVICTION_BLOCK = 1 << 14
+from millpond.operators.skew import max_group_rows
+from millpond.plans.chain import Stage, each_stage
 
 
 def with_key(events: DataFrame) -> DataFrame:
@@ -32,7 +31,7 @@ def keyed_chain(events: DataFrame, stages: Sequence[Stage]) -> DataFrame:
 def keyed_contents(ranked: DataFrame, stages: Sequence[Stage]) -> DataFrame:
     """Turn each key's latest events, with their `age` and the number `held`, into the stages' contents."""
     return (
-        ranked.select("*", F.inline(stage_rows(stages)))
+        ranked.select("*", each_stage(stages))
         .where(F.col("age") <= F.col("capacity"))
         .withColumn("slot", _slot(F.col("capacity")))
         .drop("age", "held", "capacity")
@@ -49,7 +48,7 @@ def restore_keyed(saved: DataFrame, events: DataFrame, stages: Sequence[Stage])
         _retained(events.select("event_key", "event_id", "payload"), max(1, *(stage.capacity for stage in stages)))
         .groupBy("event_key")
         .agg(F.sort_array(F.collect_list(F.struct("event_id", "payload"))).alias("arrived"))
-        .select("event_key", "arrived", F.inline(stage_rows(stages)))
+        .select("event_key", "arrived", each_stage(stages))
     )
     restored = F.transform(
         F.coalesce("payloads", F.array()),
@@ -79,7 +78,7 @@ def evictions(events: DataFrame, capacity: int) -> DataFrame:
     """
     distinct = with_key(events).select("event_key", "event_id", "emitted_ms").distinct()
     numbered = with_running(distinct, ["event_key"], "event_id", {"number": count_of()})
-    block_size = max(_EVICTION_BLOCK, capacity)
+    block_size = max(max_group_rows(events.sparkSession), capacity)
     own_block = F.call_function("div", "number", F.lit(block_size))
     is_borrowed = (F.col("number") % block_size < capacity) & (own_block > 0)
     blocks = F.when(is_borrowed, F.array(own_block, own_block - 1)).otherwise(F.array(own_block))

@@ -1,4 +1,4 @@
-"""The latest N distinct entries of every buffer: the batch form of all retention."""
+"""The latest N distinct rows of every group."""
 
 from __future__ import annotations
 
@@ -7,66 +7,38 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from millpond.operators.joins import join_lookup
-from millpond.storage.workspace import materialize
+from millpond.operators.running import count_of, with_running
 
 # Up to this limit, Spark applies a window's row limit on the map side, before the shuffle.
 _MAP_SIDE_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 
 
-def keep_latest(
-    entries: DataFrame, buffer: Sequence[str], position: str, capacity: int, version: str | None = None
-) -> DataFrame:
-    """Keep each buffer's `capacity` highest positions.
+def keep_latest(rows: DataFrame, keys: Sequence[str], position: str, capacity: int) -> DataFrame:
+    """Keep each group's `capacity` highest positions. Rows equal in keys and position are copies of one row.
 
-    Rows equal in buffer and position are one entry: copies of one row or, if `version` names a column, versions
-    of which the highest wins (that column is dropped). Adds `age`, which is 1 for the newest entry, and `held`,
-    the number of entries that the buffer keeps.
+    Adds `age`, which is 1 for the newest row, and `held`, the number of rows that the group keeps.
 
-    No task sees a whole buffer's history. Small capacities are limited on the map side by Spark itself. For
-    larger ones, a narrow first pass finds a floor per buffer, and older rows never reach a shuffle.
+    No task sees the whole history of a hot key. Spark itself applies a small limit on the map side, and for a
+    larger one the hot keys are ranked in blocks.
     """
-    if capacity > int(entries.sparkSession.conf.get(_MAP_SIDE_LIMIT_SETTING)):
-        entries = _above_floor(entries, buffer, position, capacity)
-    newest_first = Window.partitionBy(*buffer).orderBy(F.desc(position))
-    whole_buffer = newest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return (
-        _one_row_per_entry(entries, [*buffer, position], version)
-        .withColumn("age", F.row_number().over(newest_first))
-        .where(F.col("age") <= capacity)
-        .withColumn("held", F.count("*").over(whole_buffer))
-    )
+    if capacity > int(rows.sparkSession.conf.get(_MAP_SIDE_LIMIT_SETTING)):
+        counted = with_running(rows.distinct(), keys, position, {"age": count_of(total="held")}, descending=True)
+        return counted.where(F.col("age") < capacity).withColumns(
+            {"age": F.col("age") + 1, "held": F.least("held", F.lit(capacity))}
+        )
+    return with_age(rows.distinct(), keys, position, max_age=capacity)
 
 
-def last_entries(entries: Column, capacity: Column) -> Column:
+def with_age(rows: DataFrame, keys: Sequence[str], position: str, max_age: int | None = None) -> DataFrame:
+    """Add the columns of `keep_latest` to groups that are bounded, by their nature or by a small `max_age`."""
+    newest_first = Window.partitionBy(*keys).orderBy(F.desc(position))
+    whole_group = newest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    aged = rows.withColumn("age", F.row_number().over(newest_first))
+    kept = aged if max_age is None else aged.where(F.col("age") <= max_age)
+    return kept.withColumn("held", F.count("*").over(whole_group))
+
+
+def last_entries(entries: Column | str, capacity: Column | str) -> Column:
     """The last `capacity` elements of a buffer that is held as an array, or all of a shorter one."""
     kept = F.least(F.size(entries), capacity).cast("int")
     return F.slice(entries, F.size(entries) - kept + 1, kept)
-
-
-def _one_row_per_entry(entries: DataFrame, identity: list[str], version: str | None) -> DataFrame:
-    if version is None:
-        return entries.distinct()
-    contents = [name for name in entries.columns if name not in (*identity, version)]
-    return entries.groupBy(*identity).agg(*(F.max_by(name, version).alias(name) for name in contents))
-
-
-def _above_floor(entries: DataFrame, buffer: Sequence[str], position: str, capacity: int) -> DataFrame:
-    """Drop rows that are certainly too old, leaving about 1.4 * capacity entries per buffer.
-
-    Positions are hashed into 2 * capacity slots, and each slot remembers its highest. These are distinct
-    positions of the buffer, so nothing below the capacity-th highest of them can be among those kept.
-    """
-    slot = F.pmod(F.xxhash64(position), F.lit(2 * capacity))
-    floors = (
-        entries.groupBy(*buffer, slot.alias("slot"))
-        .agg(F.max(position).alias("floor"))
-        .withColumn("place", F.row_number().over(Window.partitionBy(*buffer).orderBy(F.desc("floor"))))
-        .where(F.col("place") == capacity)
-        .select(*buffer, "floor")
-    )
-    return (
-        join_lookup(entries, materialize(floors), buffer, "left")
-        .where(F.col("floor").isNull() | (F.col(position) >= F.col("floor")))
-        .drop("floor")
-    )

@@ -2,11 +2,31 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from millpond.operators.running import count_of, with_running
+from millpond.functions import bitsets
+from millpond.functions.integers import floor_div
+from millpond.operators.running import sum_of, with_running
+from millpond.operators.skew import max_group_rows
 
 
 def number_events(events: DataFrame, order: str) -> DataFrame:
-    """Give the distinct rows a `seq` from 0, in the order of an integer column that identifies them."""
-    return with_running(events.distinct(), [], order, {"seq": count_of()}).select("seq", *events.columns)
+    """Give the distinct rows a `seq` from 0, in the order of an integer column that identifies them.
+
+    Each block of ids is numbered on its own. A first pass over the ids alone finds where its numbers start.
+    """
+    blocked = events.withColumn("_block", floor_div(order, max_group_rows(events.sparkSession)))
+    sizes = (
+        blocked.groupBy("_block", bitsets.word_no(order))
+        .agg(bitsets.word_of(order).alias("ids"))
+        .groupBy("_block")
+        .agg(F.sum(F.bit_count("ids")).alias("_size"))
+    )
+    starts = with_running(sizes, [], "_block", {"_start": sum_of("_size")})
+    return (
+        blocked.distinct()
+        .withColumn("_place", F.row_number().over(Window.partitionBy("_block").orderBy(order)))
+        .join(starts, "_block")
+        .select((F.col("_start") + F.col("_place") - 1).alias("seq"), *events.columns)
+    )

@@ -14,7 +14,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millpond.operators.running import SHORT_SPAN, sum_of, with_running
+from millpond.operators.running import sum_of, with_running
 
 _WEIGHT = "_weight"
 _BELOW = "_below"
@@ -30,7 +30,7 @@ def distribution(frame: DataFrame, keys: Sequence[str], value: str, weight: str
     count = F.sum(weight) if weight else F.count("*")
     histogram = frame.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(count.alias(_WEIGHT))
     folds = {_BELOW: sum_of(_WEIGHT, total=_TOTAL), "_value_sum_below": sum_of(_weighted(value), total=_VALUE_SUM)}
-    return with_running(histogram, keys, value, folds, span=SHORT_SPAN)
+    return with_running(histogram, keys, value, folds)
 
 
 def percentile(value: str, percent: float) -> Column:

@@ -1,8 +1,9 @@
 """Running sums, maxima and minima over groups of any size.
 
-A plain window sorts a whole group in one task, which a long run or a hot key does not fit. Here a group is cut
-into blocks of its order column. Each block is windowed on its own and then given the carry of the blocks before
-it. The carries are running aggregates over the block totals, found in the same way one level up.
+A plain window sorts a whole group in one task, which a long run or a hot key does not fit. Here the groups are
+measured first, and each large one is cut into blocks of its order column. A block is windowed on its own and then
+given the carry of the blocks before it. The carries are running aggregates over the block totals, found in the same
+way. Small groups stay whole, and cost no more than a plain window.
 
 The blocks follow from the values alone, so a recomputed task yields the same rows.
 """
@@ -15,17 +16,15 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from millpond.functions.integers import as_column
-
-# Block sizes in bits, lowest level first.
-# For any 64-bit order column: the three levels of windows span at most 2^14, 2^24 and 2^26 positions.
-ANY_SPAN = (14, 24)
-# One level less, for ranks, latencies and seconds: within a span of 2^44, at most 2^18 and 2^26 positions.
-SHORT_SPAN = (18,)
+from millpond.functions.integers import as_column, floor_div
+from millpond.operators.skew import join_lookup, large_groups, max_group_rows
+from millpond.storage.workspace import materialize
 
 _POSITION = "_position"
 _BLOCK = "_block"
+_IS_LARGE = "_is_large"
 _IS_PROBE = "_is_probe"
+_CARRY = "_carry"
 
 
 @dataclass(frozen=True)
@@ -40,7 +39,7 @@ class Fold:
 
 def sum_of(value: Column | str, total: str | None = None) -> Fold:
     """The sum of the earlier values, 0 if there are none. `total` names a column for the whole group's sum."""
-    return Fold(as_column(value), F.sum, lambda a, b: F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0)), total)
+    return Fold(as_column(value), F.sum, lambda a, b: F.zeroifnull(a) + F.zeroifnull(b), total)
 
 
 def count_of(total: str | None = None) -> Fold:
@@ -61,22 +60,23 @@ def min_of(value: Column | str) -> Fold:
 def with_running(
     frame: DataFrame,
     keys: Sequence[str],
-    order: Column | str,
+    order: str,
     folds: Mapping[str, Fold],
     *,
     descending: bool = False,
     ties: Sequence[Column | str] = (),
-    span: Sequence[int] = ANY_SPAN,
 ) -> DataFrame:
     """Add a column per fold, computed over the rows of the same group that come strictly earlier.
 
     `keys` may be empty. They and the integer `order` must not be null. Rows of a group should differ in `order`;
     where a few share a value, `ties` must tell them apart. Aggregate heavy repeats away first.
+
+    `frame` is computed at once and stored, so pass only the columns that are needed.
     """
-    position = as_column(order).cast("long")
+    position = F.col(order).cast("long")
     inputs = {name: fold.value for name, fold in folds.items()}
-    rows = frame.withColumns({**inputs, _POSITION: F.bitwise_not(position) if descending else position})
-    return _scan(rows, list(keys), folds, ties, span).drop(_POSITION)
+    rows = materialize(frame).withColumns({**inputs, _POSITION: F.bitwise_not(position) if descending else position})
+    return _scan(rows, list(keys), folds, ties).drop(_POSITION)
 
 
 def as_of(
@@ -104,28 +104,42 @@ def as_of(
     return folded.where(is_probe).select(*probes.columns, *folds)
 
 
-def _scan(
-    rows: DataFrame, keys: list[str], folds: Mapping[str, Fold], ties: Sequence[Column | str], span: Sequence[int]
-) -> DataFrame:
+def _scan(rows: DataFrame, keys: list[str], folds: Mapping[str, Fold], ties: Sequence[Column | str]) -> DataFrame:
     """Replace each fold's input column by its running value, and add the group totals that were asked for."""
-    if not span:
-        whole_group = Window.partitionBy(*keys)
-        totals = {fold.total: fold.aggregate(name).over(whole_group) for name, fold in folds.items() if fold.total}
-        return rows.withColumns({**totals, **_over_earlier_rows(folds, keys, ties)})
-
-    block = [*keys, _BLOCK]
-    rows = rows.withColumn(_BLOCK, F.shiftright(_POSITION, span[0]))
-    block_totals = rows.groupBy(*block).agg(*(fold.aggregate(name).alias(name) for name, fold in folds.items()))
-    carries = _scan(block_totals.withColumnRenamed(_BLOCK, _POSITION), keys, folds, [], span[1:])
-    carry_of = {name: f"_carry_{name}" for name in folds}
+    limit = max_group_rows(rows.sparkSession)
+    large = large_groups(rows, keys, limit)
+    if large is None:
+        return _window(rows, keys, folds, ties)
+
+    if keys:
+        rows = join_lookup(rows, large.withColumn(_IS_LARGE, F.lit(True)), keys, "left")
+    else:
+        rows = rows.withColumn(_IS_LARGE, F.lit(True))
+    rows = rows.withColumn(_BLOCK, F.when(F.col(_IS_LARGE), floor_div(_POSITION, limit)).otherwise(0))
+    block_totals = (
+        rows.where(_IS_LARGE)
+        .groupBy(*keys, F.col(_BLOCK).alias(_POSITION))
+        .agg(*(fold.aggregate(name).alias(name) for name, fold in folds.items()))
+    )
+    totals = [fold.total for fold in folds.values() if fold.total]
+    carries = _scan(materialize(block_totals), keys, folds, []).select(
+        *keys, F.col(_POSITION).alias(_BLOCK), F.struct(*folds, *totals).alias(_CARRY)
+    )
+    carry = F.col(_CARRY)
     return (
-        rows.withColumns(_over_earlier_rows(folds, block, ties))
-        .join(carries.withColumnsRenamed({**carry_of, _POSITION: _BLOCK}), block)
-        .withColumns({name: fold.combine(F.col(carry_of[name]), F.col(name)) for name, fold in folds.items()})
-        .drop(_BLOCK, *carry_of.values())
+        _window(rows, [*keys, _BLOCK], folds, ties)
+        .join(carries, [*keys, _BLOCK], "left")
+        .withColumns({name: fold.combine(carry[name], F.col(name)) for name, fold in folds.items()})
+        .withColumns({total: F.coalesce(carry[total], total) for total in totals})
+        .drop(_IS_LARGE, _BLOCK, _CARRY)
     )
 
 
-def _over_earlier_rows(folds: Mapping[str, Fold], scope: list[str], ties: Sequence[Column | str]) -> dict[str, Column]:
-    earlier = Window.partitionBy(*scope).orderBy(_POSITION, *ties).rowsBetween(Window.unboundedPreceding, -1)
-    return {name: fold.aggregate(name).over(earlier) for name, fold in folds.items()}
+def _window(rows: DataFrame, scope: list[str], folds: Mapping[str, Fold], ties: Sequence[Column | str]) -> DataFrame:
+    """`_scan` for groups or blocks that are known to fit in a task."""
+    ordered = Window.partitionBy(*scope).orderBy(_POSITION, *ties)
+    earlier = ordered.rowsBetween(Window.unboundedPreceding, -1)
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    totals = {fold.total: fold.aggregate(name).over(whole) for name, fold in folds.items() if fold.total}
+    running = {name: fold.combine(F.lit(None), fold.aggregate(name).over(earlier)) for name, fold in folds.items()}
+    return rows.withColumns({**totals, **running})

@@ -42,18 +42,31 @@ def regions(stages: Sequence[Stage]) -> list[tuple[Stage, ...]]:
     return [tuple(members) for _, members in groupby(stages, key=lambda stage: stage.region_no)]
 
 
-def route_capacities(stages: Sequence[Stage]) -> dict[Route, int]:
-    """The largest capacity on each route, in the order of first use.
+def largest_per_route(stages: Sequence[Stage]) -> list[Stage]:
+    """The stage with the largest capacity on each route.
 
     Stages with the same route see the same events in the same partitions. The smaller buffers are therefore the
     newest part of the largest one, and a single buffer serves them all.
     """
-    routes = dict.fromkeys(stage.route for stage in stages)
-    return {route: max(stage.capacity for stage in stages if stage.route is route) for route in routes}
+    return [max(members, key=lambda stage: stage.capacity) for members in _by_route(stages).values()]
 
 
-def stage_rows(stages: Sequence[Stage]) -> Column:
-    """The stages as a constant array of (stage, capacity), to be spread over rows with `inline`."""
+def each_stage(stages: Sequence[Stage]) -> Column:
+    """Generator: one row of (stage, capacity) per stage."""
+    return F.inline(_as_array(stages))
+
+
+def each_stage_on_route(stages: Sequence[Stage]) -> Column:
+    """Generator: one row of (stage, capacity) per stage on the row's `route`."""
+    pairs = ((F.lit(route.value), _as_array(members)) for route, members in _by_route(stages).items())
+    return F.inline(F.create_map(*(item for pair in pairs for item in pair))[F.col("route")])
+
+
+def _by_route(stages: Sequence[Stage]) -> dict[Route, list[Stage]]:
+    return {stage.route: [other for other in stages if other.route is stage.route] for stage in stages}
+
+
+def _as_array(stages: Sequence[Stage]) -> Column:
     return F.array(
         *(F.struct(F.lit(s.name).alias("stage"), F.lit(s.capacity).cast("long").alias("capacity")) for s in stages)
     )

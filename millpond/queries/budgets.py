@@ -15,7 +15,7 @@ from millpond.storage.workspace import new_work_folder, write_table
 
 def state_budget(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each run's state settings, and split its budget into the capacities and regions of the five stages."""
-    return stage_budgets(read_table(spark, data_dir, "bench_runs")).drop("route_no")
+    return stage_budgets(read_table(spark, data_dir, "bench_runs")).drop("route")
 
 
 STATE_BUDGET_SQL = f"""

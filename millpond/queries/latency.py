@@ -169,8 +169,7 @@ from steps where records > 0 and baseline_records > 0 group by all
 
 def snapshot_latency_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the latency of records published during a snapshot with that of the others."""
-    snapshot_log = read_table(spark, data_dir, "snapshot_log")
-    return snapshots.latency_during_snapshots(read_records(spark, data_dir), snapshot_log)
+    return snapshots.latency_during_snapshots(*read_tables(spark, data_dir, "topic_records", "snapshot_log"))
 
 
 SNAPSHOT_LATENCY_IMPACT_SQL = f"""

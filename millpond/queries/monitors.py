@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from millpond.queries import sql_terms as sql
 from millpond.reports.delivery import frontier
@@ -15,7 +16,9 @@ from millpond.streaming import monitors
 def stream_latency_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monitor each run's latency and volume over windows of 30 seconds that start every 10."""
     records, work_dir = _record_stream(spark, data_dir)
-    return monitors.latency_windows(records, work_dir, length_ms=30_000, slide_ms=10_000).read_after_restart()
+    windows = monitors.latency_windows(records, work_dir, length_ms=30_000, slide_ms=10_000).read_after_restart()
+    mean_ms = F.col("total_ms") / F.col("records")
+    return windows.select("run_id", "window_start_ms", "records", mean_ms.alias("mean_ms"), "max_ms")
 
 
 STREAM_LATENCY_WINDOWS_SQL = f"""

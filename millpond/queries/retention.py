@@ -18,13 +18,9 @@ from millpond.sources.replay import replay_table
 from millpond.sources.tables import read_table, read_tables
 from millpond.storage.topics import Destination
 from millpond.storage.workspace import materialize, new_work_folder, write_table
-from millpond.streaming.buffers import (
-    saved_keyed_buffers,
-    saved_padded_buffers,
-    with_keyed_buffers,
-    with_padded_buffers,
-)
+from millpond.streaming.buffers import saved_padded_buffers, with_padded_buffers
 from millpond.streaming.flow import Flow
+from millpond.streaming.keyed_buffers import keep_keyed_buffers
 
 _PADDED_ENTRY = ["run_id", "seq", "partition_no", "payload", "copies"]
 
@@ -49,13 +45,14 @@ def last_n_padded(spark: SparkSession, data_dir: str) -> DataFrame:
     return padded_chain(emissions, SETTINGS.stages[:1], SETTINGS.parallelism).select(*_PADDED_ENTRY)
 
 
-LAST_N_PADDED_SQL = f"with {sql.PADDED} select run_id, seq, partition_no, payload, copies from padded where stage_no = 1"
+LAST_N_PADDED_SQL = f"""
+with {sql.PADDED} select run_id, seq, partition_no, payload, copies from padded where stage_no = 1
+"""
 
 
 def retention_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute from the stored emissions what the five padded stages of the sequenced job hold at its end."""
-    contents = padded_chain(_emitted_payloads(spark, data_dir), SETTINGS.stages, SETTINGS.parallelism)
-    return contents.select("run_id", "stage", "seq", "partition_no", "payload", "copies")
+    return padded_chain(_emitted_payloads(spark, data_dir), SETTINGS.stages, SETTINGS.parallelism)
 
 
 RETENTION_CHAIN_SQL = f"with {sql.PADDED} select run_id, stage, seq, partition_no, payload, copies from padded"
@@ -78,8 +75,7 @@ def stream_last_n_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the latest eight events of every key over a stream, and return the saved state."""
     work_dir = new_work_folder(spark, "keyed-buffers")
     events = replay_table(spark, data_dir, "keyed_events", work_dir)
-    checkpoint = _keep_state(with_keyed_buffers(events, KEY_CAPACITY), work_dir)
-    return saved_keyed_buffers(spark, checkpoint).select("event_key", "event_id", "payload")
+    return keep_keyed_buffers(events, work_dir, KEY_CAPACITY).read_after_restart()
 
 
 STREAM_LAST_N_KEYED_SQL = f"with {sql.KEYED} select event_key, event_id, payload from keyed where age <= 8"
@@ -90,8 +86,10 @@ def stream_last_n_padded(spark: SparkSession, data_dir: str) -> DataFrame:
     work_dir = new_work_folder(spark, "padded-buffers")
     emissions = replay_table(spark, data_dir, "source_events", work_dir)
     stages = [Stage("buffer", Route.BLOCK, ENTRIES_PER_UNIT)]
-    checkpoint = _keep_state(with_padded_buffers(emissions, emissions, stages, SETTINGS.parallelism), work_dir)
-    return saved_padded_buffers(spark, checkpoint, stages).select(*_PADDED_ENTRY)
+    outgoing = with_padded_buffers(emissions, stages, SETTINGS.parallelism)
+    flow = Flow(spark, Destination.discard().writer(outgoing.select()), f"{work_dir}/checkpoint")
+    flow.drain_with_restart()
+    return saved_padded_buffers(spark, flow.checkpoint, stages).select(*_PADDED_ENTRY)
 
 
 STREAM_LAST_N_PADDED_SQL = f"""
@@ -104,10 +102,11 @@ from routed where stage_no = 3 and age <= 1024
 def keyed_state_restore(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the keyed events on top of saved buffers, save the new buffers, and list their entries."""
     saved, events = read_tables(spark, data_dir, "saved_key_state", "keyed_events")
-    buffers = _save_like(saved, restore_keyed(saved, events, KEYED_STAGES))
-    return buffers.select("*", F.posexplode("payloads").alias("index", "payload")).select(
-        "stage", "event_key", (F.col("index") + 1).alias("slot"), "payload", F.get("event_ids", "index").alias("event_id")
-    )
+    buffers = materialize(restore_keyed(saved, events, KEYED_STAGES))
+    write_table(buffers.select(*saved.columns), new_work_folder(spark, "saved-key-state"))
+    entries = buffers.select("*", F.posexplode("payloads").alias("index", "payload"))
+    slot, event_id = F.col("index") + 1, F.get("event_ids", "index")
+    return entries.select("stage", "event_key", slot.alias("slot"), "payload", event_id.alias("event_id"))
 
 
 KEYED_STATE_RESTORE_SQL = f"""
@@ -132,15 +131,16 @@ from kept
 def padded_state_restore(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the emissions on top of saved padded buffers of any length, save the new buffers, and describe them."""
     saved, emissions = read_tables(spark, data_dir, "saved_partition_state", "source_events")
-    buffers = _save_like(saved, restore_padded(saved, emissions, SETTINGS.stages, SETTINGS.parallelism))
-    size = F.aggregate("payloads", F.lit(0).cast("long"), lambda total, payload: total + payload_bytes(payload))
-    return buffers.where(F.size("payloads") > 0).select(
+    restored = restore_padded(saved, emissions, SETTINGS.stages, SETTINGS.parallelism)
+    buffers = write_table(restored.buffers, new_work_folder(spark, "saved-partition-state"))
+    described = buffers.where(F.size("payloads") > 0).select(
         *BUFFER,
         F.size("payloads").cast("long").alias("entries"),
-        "restored_entries",
-        size.alias("payload_bytes"),
+        payload_bytes(F.concat_ws("", "payloads")).alias("payload_bytes"),
         F.get("payloads", 0).alias("oldest_payload"),
     )
+    figures = ["entries", "restored_entries", "payload_bytes", "oldest_payload"]
+    return described.join(restored.survivors, BUFFER).select(*BUFFER, *figures)
 
 
 PADDED_STATE_RESTORE_SQL = f"""
@@ -209,17 +209,3 @@ def _keyed_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _emitted_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "source_events").drop("emitted_ms")
-
-
-def _keep_state(stream: DataFrame, work_dir: str) -> str:
-    """Run a stream for the sake of its state alone, and return the checkpoint that holds it."""
-    flow = Flow(stream.sparkSession, Destination.discard().writer(stream.select()), f"{work_dir}/checkpoint")
-    flow.drain_with_restart()
-    return flow.checkpoint
-
-
-def _save_like(saved: DataFrame, buffers: DataFrame) -> DataFrame:
-    """Write buffers in the layout of the table that they were restored from, ready for the next restore."""
-    buffers = materialize(buffers)
-    write_table(buffers.select(*saved.columns), new_work_folder(saved.sparkSession, "saved-buffers"))
-    return buffers

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from millpond.functions import bitsets
 from millpond.operators.emissions import seq_words
 from millpond.operators.intervals import merge_intervals
-from millpond.operators.joins import join_lookup
 from millpond.operators.running import max_of, with_running
+from millpond.operators.skew import join_lookup
 from millpond.sources.published import LOG_POSITION
 from millpond.storage.workspace import materialize
 
@@ -46,7 +46,7 @@ def unpublished_ranges(emissions: DataFrame, records: DataFrame) -> DataFrame:
         .select(*_WORD, bitsets.without("emitted", F.coalesce("delivered", F.lit(0))).alias("lost"))
         .where(F.col("lost") != 0)
     )
-    lost = materialize(
+    lost = (
         join_lookup(emissions.withColumn("word_no", bitsets.word_no("seq")), lost_words, _WORD)
         .where(bitsets.contains("lost", "seq"))
         .select("run_id", "seq", F.col("emitted_ms").alias("first_emitted_ms"))

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from millpond.functions.integers import power_of_two_floor
 from millpond.functions.routes import Route
 from millpond.operators.emissions import EVENT, first_emissions
-from millpond.operators.joins import join_lookup
 from millpond.operators.percentiles import distribution, mean, median, percentile, row_count, stddev
+from millpond.operators.skew import join_lookup
 from millpond.plans.runs import routable_runs
 from millpond.sources.published import count_records
 from millpond.storage.workspace import materialize
@@ -64,7 +64,7 @@ def slowest_per_run(records: DataFrame, emissions: DataFrame, places: int) -> Da
         .groupBy(*EVENT)
         .agg(F.count_distinct("attempt").alias("attempts"), F.max_by("payload", "attempt").alias("payload"))
     )
-    return slowest.join(details, list(EVENT), "left").select(
+    return slowest.join(details, EVENT, "left").select(
         "run_id", "place", "seq", "worst_ms", F.coalesce("attempts", F.lit(0)).alias("attempts"), "payload"
     )
 

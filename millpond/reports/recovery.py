@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from millpond.functions import bitsets
+from millpond.functions.integers import epoch_second
 from millpond.operators.emissions import latest_versions
-from millpond.operators.joins import join_lookup
 from millpond.operators.positions import replayable, restore_point, source_snapshots
-from millpond.operators.running import SHORT_SPAN, as_of, max_of, min_of, with_running
+from millpond.operators.running import as_of, max_of, min_of, with_running
+from millpond.operators.skew import join_lookup
 from millpond.storage.workspace import materialize
 
 
@@ -41,7 +42,7 @@ def attempt_ranges(emissions: DataFrame) -> DataFrame:
         F.max("emitted_ms").alias("last_ms"),
     )
     earlier = Window.partitionBy("run_id", "word_no").orderBy("attempt").rowsBetween(Window.unboundedPreceding, -1)
-    attempts = materialize(
+    attempts = (
         words.withColumn("again", F.col("seqs").bitwiseAND(F.coalesce(F.bit_or("seqs").over(earlier), F.lit(0))))
         .groupBy("run_id", "attempt")
         .agg(
@@ -52,7 +53,7 @@ def attempt_ranges(emissions: DataFrame) -> DataFrame:
     )
     previous = {"previous": max_of(F.struct("attempt", "last_ms"))}
     pause = F.col("first_ms") - F.col("previous.last_ms")
-    return with_running(attempts, ["run_id"], "attempt", previous, span=SHORT_SPAN).select(
+    return with_running(attempts, ["run_id"], "attempt", previous).select(
         "run_id", "attempt", "first_seq", "last_seq", "events", "replayed", pause.alias("pause_ms")
     )
 
@@ -60,21 +61,33 @@ def attempt_ranges(emissions: DataFrame) -> DataFrame:
 def recovery_times(run_failures: DataFrame, records: DataFrame) -> DataFrame:
     """Per failure: the highest seq published before it, and the time until output resumed and until it passed that.
 
-    Failures are placed on their run's timeline. A pass forwards finds the high seq and the instants at which it
-    rose; a pass backwards finds the next record and the next rise.
+    Failures are not paired with their run's records. They are placed on a timeline of its steps, where a pass
+    forwards finds the high seq and the steps in which it rose, and a pass backwards the next step and the next rise.
+    Only the records of that one step are then searched for the exact time.
     """
-    instants = records.groupBy("run_id", F.col("appended_ms").alias("time_ms")).agg(F.max("seq").alias("seq"))
     failed = run_failures.select("run_id", F.col("failed_ms").alias("time_ms")).distinct()
-    timeline = instants.unionByName(failed, allowMissingColumns=True).withColumn("is_record", F.isnotnull("seq"))
-    forwards = with_running(timeline, ["run_id"], "time_ms", {"high_seq": max_of("seq")}, ties=[F.desc("is_record")])
-    rises = F.col("seq") > F.coalesce("high_seq", F.lit(-1))
+    timeline = _steps(records, failed).unionByName(failed, allowMissingColumns=True)
+    is_failure = F.col("seq").isNull()
+    forwards = with_running(timeline, ["run_id"], "time_ms", {"high_seq": max_of("seq")}, ties=[is_failure])
+    passes_high_seq = F.col("seq") > F.coalesce("high_seq", F.lit(-1))
     upcoming = {
-        "resumed_ms": min_of(F.when(F.col("is_record"), F.col("time_ms"))),
-        "caught_up_ms": min_of(F.when(rises, F.col("time_ms"))),
+        "resumed_ms": min_of(F.when(~is_failure, F.col("time_ms"))),
+        "second": min_of(F.when(passes_high_seq, epoch_second("time_ms"))),
     }
-    backwards = with_running(materialize(forwards), ["run_id"], "time_ms", upcoming, descending=True, ties=["is_record"])
-    outcomes = backwards.where(~F.col("is_record")).withColumnRenamed("time_ms", "failed_ms")
-    return join_lookup(run_failures, outcomes, ["run_id", "failed_ms"]).select(
+    backwards = with_running(forwards, ["run_id"], "time_ms", upcoming, descending=True, ties=[~is_failure])
+    outcomes = materialize(backwards.where(is_failure).drop("seq").withColumnRenamed("time_ms", "failed_ms"))
+
+    # Failures with the same high seq catch up together, so they are looked up once.
+    goal = ["run_id", "second", "goal_seq"]
+    outcomes = outcomes.withColumn("goal_seq", F.coalesce("high_seq", F.lit(-1)) + 1)
+    timed = records.withColumn("second", epoch_second("appended_ms"))
+    caught_up = (
+        join_lookup(timed, outcomes.select(*goal).distinct(), ["run_id", "second"])
+        .where(F.col("seq") >= F.col("goal_seq"))
+        .groupBy(*goal)
+        .agg(F.min("appended_ms").alias("caught_up_ms"))
+    )
+    return join_lookup(run_failures, join_lookup(outcomes, caught_up, goal, "left"), ["run_id", "failed_ms"]).select(
         "failure_id",
         "run_id",
         "high_seq",
@@ -85,12 +98,13 @@ def recovery_times(run_failures: DataFrame, records: DataFrame) -> DataFrame:
 
 def audit_restores(run_failures: DataFrame, snapshot_log: DataFrame, emissions: DataFrame) -> DataFrame:
     """Per failure: did the next attempt start at the position of the latest snapshot completed by then?"""
+    completions = source_snapshots(snapshot_log).groupBy("run_id", F.col("completed_ms").alias("failed_ms"))
     points = as_of(
         run_failures.select("run_id", "failed_ms").distinct(),
-        source_snapshots(snapshot_log).withColumn("failed_ms", F.col("completed_ms")),
+        completions.agg(F.max(restore_point()).alias("completed")),
         ["run_id"],
         "failed_ms",
-        {"point": max_of(restore_point())},
+        {"point": max_of("completed")},
     )
     starts = emissions.groupBy("run_id", F.col("attempt").cast("long").alias("next_attempt")).agg(
         F.min("seq").alias("actual_seq")
@@ -107,3 +121,15 @@ def audit_restores(run_failures: DataFrame, snapshot_log: DataFrame, emissions:
         actual,
         verdict.otherwise("unknown").alias("verdict"),
     )
+
+
+def _steps(records: DataFrame, failed: DataFrame) -> DataFrame:
+    """The first `time_ms` and the highest `seq` of each second with records; around a failure, of each millisecond."""
+    eventful = failed.select("run_id", epoch_second("time_ms").alias("second"), F.lit(True).alias("eventful"))
+    timed = records.withColumn("second", epoch_second("appended_ms"))
+    return (
+        join_lookup(timed, eventful.distinct(), ["run_id", "second"], "left")
+        .groupBy("run_id", "second", F.when(F.col("eventful"), F.col("appended_ms")))
+        .agg(F.min("appended_ms").alias("time_ms"), F.max("seq").alias("seq"))
+        .select("run_id", "time_ms", "seq")
+    )

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from millpond.functions.integers import epoch_second, floor_div
 from millpond.operators.emissions import count_events
-from millpond.operators.joins import join_lookup
 from millpond.operators.percentiles import distribution, median, percentile, row_count
-from millpond.operators.running import SHORT_SPAN, sum_of, with_running
+from millpond.operators.running import sum_of, with_running
+from millpond.operators.skew import join_lookup
 from millpond.plans.chain import STAGE_REGIONS
 from millpond.plans.runs import run_settings
 from millpond.reports.latency import latency_distribution
@@ -82,7 +82,7 @@ def distribution_shift(records: DataFrame, bench_runs: DataFrame) -> DataFrame:
         if mode != _BASELINE_MODE
     )
     return (
-        with_running(side_by_side, ["statesize"], "latency_ms", folds, span=SHORT_SPAN)
+        with_running(side_by_side, ["statesize"], "latency_ms", folds)
         .select("statesize", F.inline(F.array(*comparisons)))
         .where(F.col("gap").isNotNull())
         .groupBy("statesize", "region_mode", "records", "baseline_records")

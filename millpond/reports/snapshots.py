@@ -5,17 +5,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millpond.functions.integers import floor_div
 from millpond.functions.records import payload_bytes
 from millpond.operators.emissions import latest_versions
-from millpond.operators.joins import join_lookup
 from millpond.operators.percentiles import distribution, mean, median, percentile, row_count
 from millpond.operators.positions import source_snapshots
-from millpond.operators.running import SHORT_SPAN, as_of, max_of, sum_of, with_running
+from millpond.operators.running import max_of, sum_of, with_running
+from millpond.operators.skew import join_lookup
 from millpond.plans.chain import Stage
-from millpond.sources.published import count_records
+from millpond.reports.latency import latency_distribution
+from millpond.sources.published import parse_records
 from millpond.storage.workspace import materialize
 
 _REGION = ["run_id", "region_no"]
+_CELL = ["run_id", "cell"]
+_CELL_MS = 8_000
 
 
 def is_completed() -> Column:
@@ -40,7 +44,7 @@ def summarize_snapshots(snapshot_log: DataFrame) -> DataFrame:
     )
     instants = completed.select(*_REGION, "completed_ms").distinct()
     gaps = (
-        with_running(instants, _REGION, "completed_ms", {"previous_ms": max_of("completed_ms")}, span=SHORT_SPAN)
+        with_running(instants, _REGION, "completed_ms", {"previous_ms": max_of("completed_ms")})
         .groupBy(*_REGION)
         .agg(F.max(F.col("completed_ms") - F.col("previous_ms")).alias("gap_ms"))
     )
@@ -49,20 +53,29 @@ def summarize_snapshots(snapshot_log: DataFrame) -> DataFrame:
     return totals.join(medians, _REGION, "left").join(gaps, _REGION, "left").select(*_REGION, *figures)
 
 
-def latency_during_snapshots(records: DataFrame, snapshot_log: DataFrame) -> DataFrame:
+def latency_during_snapshots(topic_records: DataFrame, snapshot_log: DataFrame) -> DataFrame:
     """Each run's latency while a snapshot of any region was under way, and at other times.
 
-    A record is covered if the snapshots that started by its time reach up to it, so overlaps cost nothing.
+    Time is cut into cells, and a record is joined with one row: the snapshots that start in its cell, and how far
+    all earlier ones reach. Neither overlapping nor very long snapshots multiply any rows.
     """
-    spans = snapshot_log.where(is_completed()).select("run_id", F.col("started_ms").alias("appended_ms"), "completed_ms")
-    instants = count_records(records, "run_id", "appended_ms", "latency_ms")
-    covered = as_of(instants, spans, ["run_id"], "appended_ms", {"reach_ms": max_of("completed_ms")}).withColumn(
-        "during_snapshot", F.coalesce(F.col("reach_ms") >= F.col("appended_ms"), F.lit(False))
+    starting = (
+        snapshot_log.where(is_completed())
+        .groupBy("run_id", "started_ms")
+        .agg(F.max("completed_ms").alias("completed_ms"))
+        .groupBy("run_id", floor_div("started_ms", _CELL_MS).alias("cell"))
+        .agg(F.collect_list(F.struct("started_ms", "completed_ms")).alias("spans"), F.max("completed_ms").alias("end"))
     )
+    cell = floor_div("appended_ms", _CELL_MS).alias("cell")
+    cells = topic_records.select("run_id", cell).distinct().join(starting, _CELL, "full")
+    cover = with_running(cells, ["run_id"], "cell", {"reach_ms": max_of("end")})
+
+    time = F.col("appended_ms")
+    covered = (time <= F.col("reach_ms")) | F.exists("spans", lambda s: time.between(s.started_ms, s.completed_ms))
+    records = join_lookup(parse_records(topic_records).select("*", cell), cover, _CELL)
     phase = ["run_id", "during_snapshot"]
-    counts = materialize(covered.groupBy(*phase, "latency_ms").agg(F.sum("records").alias("records")))
     return (
-        distribution(counts, phase, "latency_ms", weight="records")
+        latency_distribution(records.withColumn("during_snapshot", F.coalesce(covered, F.lit(False))), *phase)
         .groupBy(*phase)
         .agg(
             row_count().alias("records"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from millpond.functions.integers import utc_epoch_ms_ceiling
 from millpond.operators.emissions import EVENT, first_emissions
 from millpond.operators.first_seen import valid_entries
-from millpond.operators.joins import join_lookup
+from millpond.operators.skew import join_lookup
 
 
 def stale_entries(entries: DataFrame, emissions: DataFrame, bench_runs: DataFrame) -> DataFrame:
@@ -17,7 +17,7 @@ def stale_entries(entries: DataFrame, emissions: DataFrame, bench_runs: DataFram
     stored = join_lookup(valid_entries(entries), submitted, ["run_id"], "left")
     return (
         first_emissions(emissions)
-        .join(stored, list(EVENT), "left")
+        .join(stored, EVENT, "left")
         .groupBy("run_id")
         .agg(
             F.count("*").alias("events"),

@@ -7,16 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millpond.functions import bitsets
 from millpond.functions.integers import floor_div
 from millpond.functions.records import payload_bytes
-from millpond.operators.joins import join_lookup
 from millpond.operators.keyed_buffers import with_key
-from millpond.operators.padded_buffers import each_route, padded_chain
-from millpond.operators.running import SHORT_SPAN, count_of, sum_of, with_running
+from millpond.operators.padded_buffers import count_back, each_route, fill_levels, padded_chain
+from millpond.operators.running import count_of, sum_of, with_running
+from millpond.operators.skew import join_lookup
 from millpond.plans.chain import CHAIN_ROUTES, Stage
 from millpond.plans.runs import accepted_runs, region_of, run_settings, stage_budgets
-from millpond.storage.workspace import materialize
 
 
 def region_sizes(emissions: DataFrame, bench_runs: DataFrame, stages: Sequence[Stage], parallelism: int) -> DataFrame:
@@ -35,38 +33,14 @@ def region_sizes(emissions: DataFrame, bench_runs: DataFrame, stages: Sequence[S
 def buffer_fill(emissions: DataFrame, bench_runs: DataFrame) -> DataFrame:
     """How full every buffer ends up when each accepted run has its own parallelism and capacities.
 
-    A capacity may be far beyond what a task can hold, so no buffer is built. Its seqs are counted from the newest
-    down, a bit set at a time, until the word that holds the oldest kept one.
+    No buffer is built, so a capacity may be far beyond what a task can hold.
     """
     runs = accepted_runs(bench_runs)
-    buffer = ["run_id", "route_no", "partition_no"]
-    words = (
-        join_lookup(emissions, runs.select("run_id", "parallelism"), ["run_id"])
-        .select("run_id", "seq", each_route(CHAIN_ROUTES, F.col("parallelism")))
-        .groupBy(*buffer, bitsets.word_no("seq").alias("word_no"))
-        .agg(bitsets.word_of("seq").alias("seqs"))
-    )
-    newer = {"newer": sum_of(F.bit_count("seqs"), total="events")}
-    counted = with_running(words, buffer, "word_no", newer, descending=True)
-    capacities = stage_budgets(runs).select("run_id", "route_no", "stage", "capacity")
-    kept = F.least("events", "capacity")
-    # A stage that keeps nothing is reported with the newest word.
-    place_in_word = F.greatest(kept, F.lit(1)) - F.col("newer")
-    oldest_seq = F.element_at(bitsets.members("word_no", "seqs"), -place_in_word.cast("int"))
-    return (
-        join_lookup(counted, capacities, ["run_id", "route_no"])
-        .where(place_in_word.between(1, F.bit_count("seqs")))
-        .select(
-            "run_id",
-            "stage",
-            "partition_no",
-            "capacity",
-            "events",
-            kept.alias("kept"),
-            (F.col("capacity") - kept).alias("padding"),
-            F.when(kept > 0, oldest_seq).alias("oldest_seq"),
-        )
+    routed = join_lookup(emissions, runs.select("run_id", "parallelism"), ["run_id"]).select(
+        "run_id", "seq", each_route(CHAIN_ROUTES, F.col("parallelism"))
     )
+    capacities = stage_budgets(runs).select("run_id", "route", "stage", "capacity")
+    return fill_levels(join_lookup(count_back(routed), capacities, ["run_id", "route"])).drop("route")
 
 
 def capacities_within(events: DataFrame, budget_percents: Sequence[int]) -> DataFrame:
@@ -75,13 +49,13 @@ def capacities_within(events: DataFrame, budget_percents: Sequence[int]) -> Data
     Raising the capacity to c adds every key's c-th newest event, so one running sum prices all capacities.
     """
     sized = with_key(events).select("event_key", "event_id", payload_bytes().alias("size")).distinct()
-    steps = materialize(
+    steps = (
         with_running(sized, ["event_key"], "event_id", {"newer": count_of()}, descending=True)
         .groupBy((F.col("newer") + 1).alias("capacity"))
         .agg(F.count("*").alias("events"), F.sum("size").alias("size"))
     )
     folds = {"events_before": sum_of("events"), "size_before": sum_of("size", total="total_size")}
-    priced = with_running(steps, [], "capacity", folds, span=SHORT_SPAN)
+    priced = with_running(steps, [], "capacity", folds)
     retained_events, retained_bytes = F.col("events_before") + F.col("events"), F.col("size_before") + F.col("size")
     figures = {"capacity": F.col("capacity"), "retained_events": retained_events, "retained_bytes": retained_bytes}
 

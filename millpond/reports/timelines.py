@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from millpond.functions.integers import epoch_second
 from millpond.operators.emissions import EVENT
-from millpond.operators.joins import join_lookup
-from millpond.operators.running import SHORT_SPAN, max_of, sum_of, with_running
+from millpond.operators.running import max_of, sum_of, with_running
+from millpond.operators.skew import join_lookup
 from millpond.sources.published import count_records
-from millpond.storage.workspace import materialize
 
 _SECOND = ["run_id", "epoch_second"]
 
@@ -24,8 +23,8 @@ def throughput(records: DataFrame, bench_runs: DataFrame) -> DataFrame:
         .groupBy(*_SECOND)
         .agg(F.count("*").alias("new_events"))
     )
-    seconds = materialize(count_records(timed, *_SECOND).join(new_events, _SECOND, "left"))
-    timeline = with_running(seconds, ["run_id"], "epoch_second", {"previous": max_of("epoch_second")}, span=SHORT_SPAN)
+    seconds = count_records(timed, *_SECOND).join(new_events, _SECOND, "left")
+    timeline = with_running(seconds, ["run_id"], "epoch_second", {"previous": max_of("epoch_second")})
     limits = bench_runs.where(F.col("rps") >= 1).select("run_id", "rps")
     return join_lookup(timeline, limits, ["run_id"], "left").select(
         *_SECOND,
@@ -50,12 +49,12 @@ def backlog(emissions: DataFrame, records: DataFrame) -> DataFrame:
         .where(F.col("entered_ms").isNotNull())
     )
     exited_ms = F.when(F.col("published_ms").isNotNull(), F.greatest("entered_ms", "published_ms"))
-    seconds = materialize(
+    seconds = (
         events.select("run_id", F.posexplode(F.array("entered_ms", exited_ms)).alias("is_exit", "time_ms"))
         .where(F.col("time_ms").isNotNull())
         .groupBy("run_id", epoch_second("time_ms").alias("epoch_second"))
         .agg(F.sum(1 - F.col("is_exit")).alias("entered"), F.sum("is_exit").alias("exited"))
     )
     change = F.col("entered") - F.col("exited")
-    timeline = with_running(seconds, ["run_id"], "epoch_second", {"before": sum_of(change)}, span=SHORT_SPAN)
+    timeline = with_running(seconds, ["run_id"], "epoch_second", {"before": sum_of(change)})
     return timeline.select(*_SECOND, "entered", "exited", (F.col("before") + change).alias("backlog"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from millpond.functions.records import payload_bytes
 from millpond.functions.routes import Route
-from millpond.operators.joins import join_lookup
+from millpond.operators.skew import join_lookup
 from millpond.plans.runs import routable_runs
 from millpond.storage.workspace import materialize
 

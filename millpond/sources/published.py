@@ -10,7 +10,7 @@ from millpond.functions.records import is_record, record_latency_ms, record_seq
 from millpond.sources.tables import read_table
 
 # A record's place in the broker. Rows with the same place are copies of one record.
-LOG_POSITION = ("run_id", "log_partition", "log_offset")
+LOG_POSITION = ["run_id", "log_partition", "log_offset"]
 
 
 def parse_records(topic_records: DataFrame) -> DataFrame:

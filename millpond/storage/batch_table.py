@@ -1,7 +1,7 @@
 """A Parquet table that takes numbered batches, each exactly once.
 
 Plain Parquet has neither transactions nor MERGE, and a restarted job repeats its last batch. So every batch goes
-to a new folder, which counts only once its marker exists. Nothing is overwritten or deleted.
+to a new folder, which counts only once its marker exists. A table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -15,8 +15,15 @@ from pyspark.sql.types import StructType
 
 from millpond.storage import files
 
+# Reduces rows to the current ones of each key. It must give the same result when it is applied in steps.
+Merge = Callable[[DataFrame], DataFrame]
+
+# A table up to this size is rewritten by every upsert, because that takes the cluster only a moment.
+REWRITE_BYTES_PER_CORE = 2 << 20
 # Readers never merge more than this many batches on top of a full copy.
 MAX_PENDING_BATCHES = 32
+# So many full copies stay readable, for readers that began before the latest one was written.
+RETAINED_COPIES = 8
 
 
 class _Part(NamedTuple):
@@ -30,66 +37,67 @@ class _Part(NamedTuple):
 
 
 class BatchTable:
-    """Without `merge`, batches are appended. With it, they are upserted.
+    """Batches come in ascending order. Writing one that was written before changes nothing.
 
-    `merge` reduces rows to one per key, and must give the same result when it is applied in steps. Most batches
-    are stored as changes and merged on reading. Once the changes outweigh the last full copy, a batch writes a new
-    one, so the work per batch follows the batch's size and not the table's.
+    A writer removes the outdated folders that it made itself, and no others.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType | str,
-        merge: Callable[[DataFrame], DataFrame] | None = None,
-    ) -> None:
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, merge: Merge | None = None) -> None:
         self.spark, self.path, self.schema, self._merge = spark, path, schema, merge
+        self._own_parts: set[_Part] = set()
 
     def last_batch_no(self) -> int | None:
         parts = self._parts()
         return parts[-1].batch_no if parts else None
 
     def has(self, batch_no: int) -> bool:
-        """Batches come in ascending order, so every number up to the last one counts as applied."""
         last = self.last_batch_no()
         return last is not None and batch_no <= last
 
-    def apply(self, rows: DataFrame, batch_no: int) -> None:
-        """Add a batch, unless it was applied before. For an upsert, it must have one row per key."""
+    def append(self, rows: DataFrame, batch_no: int) -> None:
+        """Add rows as they are. In a table with a `merge`, they must be merged among themselves already."""
+        self._commit(rows, batch_no, "changes" if self._parts() else "full")
+
+    def replace(self, rows: DataFrame, batch_no: int) -> None:
+        """Make `rows` the table's whole contents."""
+        self._commit(rows, batch_no, "full")
+
+    def upsert(self, rows: DataFrame, batch_no: int, is_merged: bool = False) -> None:
+        """Merge rows into the table. Set `is_merged` if they are merged among themselves already.
+
+        A large table stores them as changes, which are merged on reading, until those outweigh its last full copy.
+        The work per batch thus follows the size of the batch and not that of the table.
+        """
         if self.has(batch_no):
             return
-        live = _live(self._parts())
-        if self._merge and live and self._is_copy_due(live):
-            self._commit(self._merge(self._read(live).unionByName(rows)), batch_no, "full")
+        live = _since_full_copy(self._parts())
+        if live and self._is_copy_due(live):
+            self.replace(self._merge(self._read(live).unionByName(rows)), batch_no)
         else:
-            self._commit(rows, batch_no, "changes" if live else "full")
-
-    def replace(self, rows: DataFrame, batch_no: int) -> None:
-        """Make `rows` the table's whole contents, unless this batch was applied before."""
-        if not self.has(batch_no):
-            self._commit(rows, batch_no, "full")
+            self.append(rows if is_merged else self._merge(rows), batch_no)
 
     def read(self, before: int | None = None) -> DataFrame:
-        """The current contents, or those `before` a batch. Later batches don't change the frame."""
-        live = _live([part for part in self._parts() if before is None or part.batch_no < before])
+        """The current contents, or those `before` a recent batch. Later batches don't change the frame."""
+        live = _since_full_copy([part for part in self._parts() if before is None or part.batch_no < before])
         rows = self._read(live)
         return self._merge(rows) if self._merge and len(live) > 1 else rows
 
-    def superseded_paths(self) -> list[str]:
-        """The folders and markers that a later full copy has replaced. Their owner may delete them."""
-        parts = self._parts()
-        old = parts[: len(parts) - len(_live(parts))]
-        return [path for part in old for path in (self._marker(part), self._folder(part))]
-
     def _commit(self, rows: DataFrame, batch_no: int, kind: str) -> None:
+        if self.has(batch_no):
+            return
         part = _Part(batch_no, kind, uuid.uuid4().hex[:8])
         rows.write.parquet(self._folder(part))
         files.make_marker(self.spark, self._marker(part))
+        self._own_parts.add(part)
+        for outdated in self._own_parts.difference(_since_full_copy(self._parts(), RETAINED_COPIES)):
+            files.remove(self.spark, self._marker(outdated))
+            files.remove(self.spark, self._folder(outdated))
+            self._own_parts.remove(outdated)
 
     def _is_copy_due(self, live: list[_Part]) -> bool:
         full, *changes = (files.size_in_bytes(self.spark, self._folder(part)) for part in live)
-        return len(changes) >= MAX_PENDING_BATCHES or sum(changes) >= full
+        is_small = full <= REWRITE_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
+        return is_small or sum(changes) >= full or len(changes) >= MAX_PENDING_BATCHES
 
     def _read(self, parts: list[_Part]) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(*map(self._folder, parts))
@@ -105,6 +113,7 @@ class BatchTable:
         return f"{self.path}/_commits/{part.name}"
 
 
-def _live(parts: list[_Part]) -> list[_Part]:
-    """The last full copy and the changes since."""
-    return parts[max((index for index, part in enumerate(parts) if part.kind == "full"), default=0) :]
+def _since_full_copy(parts: list[_Part], copies_back: int = 1) -> list[_Part]:
+    """The parts from the last full copy on, or from an earlier one."""
+    full_copies = [index for index, part in enumerate(parts) if part.kind == "full"]
+    return parts[min(full_copies[-copies_back:], default=0) :]

@@ -44,6 +44,18 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    file_system, location = _locate(spark, path)
+    if not file_system.rename(location, _locate(spark, new_path)[1]):
+        raise OSError(f"could not rename {path} to {new_path}")
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove a file or folder that this application made for its own use."""
+    file_system, location = _locate(spark, path)
+    file_system.delete(location, True)
+
+
 def discard_at_exit(spark: SparkSession, path: str) -> None:
     """Have a folder that this application made for its own use removed when the application ends."""
     file_system, location = _locate(spark, path)

@@ -41,6 +41,11 @@ class Destination:
         return stream.writeStream.format(self.format).options(**self.options)
 
 
+def discard(rows: DataFrame) -> None:
+    """Compute a batch in full and write nothing."""
+    rows.write.format("noop").mode("append").save()
+
+
 def keyless_record(topic: Column, value: Column) -> dict[str, Column]:
     """The columns that a broker takes. Without a key, it is free to spread the records over its partitions."""
     return {"topic": topic, "key": F.lit(None).cast("string"), "value": value}

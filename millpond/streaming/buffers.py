@@ -1,143 +1,91 @@
-"""Retention stages on a stream.
+"""Padded retention stages on a stream.
 
 A stage passes every row on unchanged, so the rows need not travel to their buffer at all. They flow straight
 through, while a side branch of the same query updates the buffers in the state store; both commit with the same
-checkpoint. That branch drops, before its shuffle, every entry that the reading task has already seen displaced.
-However hot a buffer is, it receives about one capacity's worth of entries from each task.
+checkpoint. That branch drops, before its shuffle, every event that the reading task has already seen displaced.
+However hot a buffer is, it receives about one capacity's worth of events from each task.
 
-Buffers order their entries by seq or event id, not by arrival, so late rows, replays and restarts leave the same
-contents as the batch operators compute. A buffer is one state value and has to fit in a Python worker's memory.
+Buffers order their entries by seq, not by arrival, so late rows, replays and restarts leave the same contents as
+`operators.padded_buffers` computes. A buffer is one state value and has to fit in a Python worker's memory.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
 
-import pandas as pd
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState
 
-from millpond.operators.keyed_buffers import with_key
-from millpond.operators.padded_buffers import ROUTED_BUFFER, each_route, padded_contents
-from millpond.plans.chain import Stage, route_capacities
-from millpond.storage import files
-
-# A buffer's entries, oldest first, as three parallel lists.
-_STATE_SCHEMA = "positions array<bigint>, versions array<int>, payloads array<string>"
-_STATE_OPERATOR = "applyInPandasWithState"
+from millpond.operators.emissions import EMISSION, EVENT
+from millpond.plans.chain import Stage, each_stage_on_route, largest_per_route
+from millpond.streaming.state import StateBranch, first_per_seq, keep_state, saved_entries
 
 # A reading task trims what it has gathered at this size, and hands it on if that frees less than half.
-_GATHER_BYTES = 128 << 20
-
-
-def with_padded_buffers(
-    outgoing: DataFrame, emissions: DataFrame, stages: Sequence[Stage], parallelism: int
-) -> DataFrame:
-    """The stream `outgoing`, in a query that also keeps the stages' buffers over `emissions`."""
-    capacities = route_capacities(stages)
-    if not any(capacities.values()):
-        return outgoing
-    entries = emissions.select(
-        "run_id",
-        each_route(capacities, parallelism),
-        F.col("seq").alias("position"),
-        F.col("attempt").alias("version"),
-        "payload",
-    ).withColumn("capacity", F.get(F.lit(list(capacities.values())), "route_no"))
-    return _retain(outgoing, entries, list(ROUTED_BUFFER))
-
-
-def with_keyed_buffers(events: DataFrame, capacity: int) -> DataFrame:
-    """The stream `events`, in a query that also keeps each key's latest `capacity` events."""
-    if not capacity:
-        return events
-    entries = with_key(events).select(
-        "event_key",
-        F.col("event_id").alias("position"),
-        F.lit(0).alias("version"),
-        "payload",
-        F.lit(capacity).alias("capacity"),
-    )
-    return _retain(events, entries, ["event_key"])
+GATHER_BYTES = 128 << 20
 
 
-def saved_padded_buffers(spark: SparkSession, checkpoint: str, stages: Sequence[Stage]) -> DataFrame:
-    """The stages' contents as of the last committed batch, in the layout of `padded_chain`."""
-    entries = _saved_entries(spark, checkpoint, "run_id bigint, route_no int, partition_no int")
-    return padded_contents(entries.withColumnRenamed("position", "seq"), stages)
+def with_padded_buffers(emissions: DataFrame, stages: Sequence[Stage], parallelism: int) -> DataFrame:
+    """The stream `emissions` unchanged, in a query that also keeps the stages' buffers."""
+    branches = buffer_branches(emissions, stages, parallelism)
+    return emissions.unionByName(keep_state(branches, emissions.schema)) if branches else emissions
 
 
-def saved_keyed_buffers(spark: SparkSession, checkpoint: str) -> DataFrame:
-    """Each key's events as of the last committed batch, with their `age` and the number `held`."""
-    return _saved_entries(spark, checkpoint, "event_key bigint").withColumnRenamed("position", "event_id")
+def buffer_branches(emissions: DataFrame, stages: Sequence[Stage], parallelism: int) -> list[StateBranch]:
+    """The state that the stages need: one store per route, with a shard per partition. Empty if they keep nothing."""
+    largest = [stage for stage in largest_per_route(stages) if stage.capacity]
+    if not largest:
+        return []
+    capacities = {stage.route.value: stage.capacity for stage in largest}
+    partitions = (stage.route.partition("seq", parallelism).cast("long").alias(stage.route.value) for stage in largest)
+    routed = emissions.select(*EMISSION, "payload", *partitions)
+    candidates = routed.mapInArrow(partial(drop_displaced, capacities=capacities), routed.schema)
+    rows = candidates.unpivot([*EMISSION, "payload"], list(capacities), "store", "shard")
+    return [StateBranch(rows, {route: partial(_retain, capacity) for route, capacity in capacities.items()})]
 
 
-def _retain(outgoing: DataFrame, entries: DataFrame, buffer: list[str]) -> DataFrame:
-    candidates = entries.where(F.col("capacity") > 0).mapInArrow(partial(_trim_in_task, buffer), entries.schema)
-    no_rows = candidates.groupBy(*buffer).applyInPandasWithState(
-        _update_buffer, "_unused boolean", _STATE_SCHEMA, "append", "NoTimeout"
+def saved_padded_buffers(spark: SparkSession, checkpoint: str, stages: Sequence[Stage]) -> DataFrame:
+    """The stages' contents as of the last committed batch, in the layout of `padded_chain`."""
+    routes = [stage.route.value for stage in stages]
+    entries = saved_entries(spark, checkpoint, routes, "seq bigint, attempt int, payload string")
+    copies = F.when(F.col("age") == F.col("held"), F.col("capacity") - F.col("held") + 1).otherwise(1)
+    return (
+        entries.withColumns({"route": F.col("store"), "partition_no": F.col("shard").cast("int")})
+        .select("*", each_stage_on_route(stages))
+        .where(F.col("age") <= F.col("capacity"))
+        .select("run_id", "stage", "seq", "partition_no", "payload", copies.alias("copies"))
     )
-    return outgoing.unionByName(no_rows, allowMissingColumns=True).drop("_unused")
 
 
-def _trim_in_task(buffer: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def drop_displaced(
+    batches: Iterator[pa.RecordBatch], capacities: Mapping[str, int], gather_bytes: int = GATHER_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """Of one task's emissions, those that a buffer may still hold. `capacities` is keyed by partition column."""
     gathered, size = [], 0
     for batch in batches:
         gathered.append(batch)
         size += batch.nbytes
-        if size >= _GATHER_BYTES:
-            newest = _newest(buffer, pa.Table.from_batches(gathered))
+        if size >= gather_bytes:
+            newest = _newest(pa.Table.from_batches(gathered), capacities)
             gathered, size = newest.to_batches(), newest.nbytes
-            if size >= _GATHER_BYTES // 2:
+            if size >= gather_bytes // 2:
                 yield from gathered
                 gathered, size = [], 0
     if gathered:
-        yield from _newest(buffer, pa.Table.from_batches(gathered)).to_batches()
-
-
-def _newest(buffer: list[str], entries: pa.Table) -> pa.Table:
-    ranked = entries.drop_columns("payload").to_pandas().sort_values(["position", "version"], ascending=False)
-    ranked = ranked.drop_duplicates([*buffer, "position"])
-    return entries.take(ranked.index[ranked.groupby(buffer).cumcount() < ranked["capacity"]].to_numpy())
-
-
-def _update_buffer(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    held = {entry[0]: entry for entry in zip(*state.get)} if state.exists else {}
-    for chunk in chunks:
-        for entry in zip(chunk["position"].tolist(), chunk["version"].tolist(), chunk["payload"].tolist()):
-            position, version, _ = entry
-            if position not in held or version > held[position][1]:
-                held[position] = entry
-        held = {position: held[position] for position in sorted(held)[-chunk["capacity"].iat[0] :]}
-    state.update(tuple(map(list, zip(*held.values()))))
-    return iter(())
-
-
-def _saved_entries(spark: SparkSession, checkpoint: str, buffer_schema: str) -> DataFrame:
-    operator_id = _buffer_operator_id(spark, checkpoint)
-    if operator_id is None:
-        buffers = spark.createDataFrame([], f"{buffer_schema}, {_STATE_SCHEMA}")
-    else:
-        state = spark.read.format("statestore").option("operatorId", operator_id).load(checkpoint)
-        buffers = state.select("key.*", "value.groupState.*")
-    keys = buffers.drop("positions", "versions", "payloads").columns
-    entries = F.posexplode(F.arrays_zip("positions", "payloads")).alias("index", "entry")
-    return buffers.select(*keys, F.size("positions").alias("held"), entries).select(
-        *keys,
-        F.col("entry.positions").alias("position"),
-        F.col("entry.payloads").alias("payload"),
-        (F.col("held") - F.col("index")).alias("age"),
-        "held",
-    )
+        yield from _newest(pa.Table.from_batches(gathered), capacities).to_batches()
+
+
+def _newest(emissions: pa.Table, capacities: Mapping[str, int]) -> pa.Table:
+    places = emissions.drop_columns("payload").to_pandas()
+    events = places.iloc[np.lexsort((places["attempt"], places["seq"]))[::-1]].drop_duplicates(EVENT)
+    held = [events.groupby(["run_id", route]).cumcount() < capacity for route, capacity in capacities.items()]
+    return emissions.take(np.sort(events.index[np.any(held, axis=0)]))
 
 
-def _buffer_operator_id(spark: SparkSession, checkpoint: str) -> int | None:
-    """None if the query keeps no buffers or has had no input yet."""
-    if not files.entry_names(spark, f"{checkpoint}/commits") or not files.exists(spark, f"{checkpoint}/state"):
-        return None
-    operators = spark.read.format("state-metadata").load(checkpoint)
-    operator = operators.where(F.col("operatorName") == _STATE_OPERATOR).first()
-    return operator.operatorId if operator else None
+def _retain(capacity: int, held: pa.Table | None, arrivals: Iterator[pa.Table]) -> tuple[pa.Table, None]:
+    for arrived in arrivals:
+        events = first_per_seq(arrived if held is None else pa.concat_tables([held, arrived]), "attempt", "descending")
+        held = events[-capacity:]
+    return held, None

@@ -1,8 +1,4 @@
-"""A map-side combine for streams.
-
-Stateful operators other than aggregates shuffle their input as it is, so all copies of a much repeated row would
-meet in one task. Folding them first leaves one per Arrow batch.
-"""
+"""Copies of a row on a stream, of which there may be very many."""
 
 from __future__ import annotations
 
@@ -10,15 +6,25 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from millpond.functions import bitsets
+from millpond.operators.skew import join_lookup
+from millpond.storage.batch_table import BatchTable
+
 COPIES = "copies"
 
+_LOG_WORD = ["run_id", "log_partition", "word_no"]
+
 
 def fold_copies(stream: DataFrame, identity: Sequence[str]) -> DataFrame:
-    """Replace nearby rows that are equal in `identity` by one of them and its number of `copies`. No shuffle."""
+    """Replace nearby rows that are equal in `identity` by one of them and its number of `copies`. No shuffle.
+
+    A stateful operator shuffles its input as it is, so all copies of a row would meet in one task. Folding them
+    first leaves one per Arrow batch.
+    """
     identity = list(identity)
 
     def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -32,5 +38,31 @@ def fold_copies(stream: DataFrame, identity: Sequence[str]) -> DataFrame:
 
 
 def unfold_copies(folded: DataFrame) -> DataFrame:
-    """Repeat each row as often as it came."""
-    return folded.withColumn(COPIES, F.explode(F.array_repeat(F.lit(0), F.col(COPIES).cast("int")))).drop(COPIES)
+    """Repeat each row as often as it came. The rows are dealt out first, so that all tasks share a much copied one."""
+    spread = folded.repartition(folded.sparkSession.sparkContext.defaultParallelism)
+    return spread.withColumn(COPIES, F.explode(F.array_repeat(F.lit(1).cast("long"), F.col(COPIES).cast("int"))))
+
+
+class SeenPositions:
+    """The log positions that a stream of records has brought so far, in a table of one bit each.
+
+    With no watermark to expire it, `dropDuplicates` would keep a state entry for every record ever seen.
+    """
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        schema = "run_id bigint, log_partition int, word_no bigint, seen bigint"
+        self._table = BatchTable(spark, path, schema, _merge_words)
+
+    def admit(self, records: DataFrame, batch_no: int) -> DataFrame:
+        """Remember a batch, and return its records that no earlier batch had. Copies within the batch remain."""
+        placed = records.withColumn("word_no", bitsets.word_no("log_offset"))
+        self._table.upsert(placed.select(*_LOG_WORD, bitsets.bit_of("log_offset").alias("seen")), batch_no)
+        return (
+            join_lookup(placed, self._table.read(before=batch_no), _LOG_WORD, "left")
+            .where(~bitsets.contains(F.zeroifnull("seen"), "log_offset"))
+            .select(*records.columns)
+        )
+
+
+def _merge_words(words: DataFrame) -> DataFrame:
+    return words.groupBy(*_LOG_WORD).agg(F.bit_or("seen").alias("seen"))

@@ -7,11 +7,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from millpond.storage.batch_table import BatchTable
+from millpond.storage.batch_table import BatchTable, Merge
+from millpond.storage.topics import discard
 from millpond.streaming.flow import Flow
 
-Merge = Callable[[DataFrame], DataFrame]
-
 
 @dataclass(frozen=True)
 class LiveTable:
@@ -32,23 +31,21 @@ def feed(stream: DataFrame, work_dir: str, on_batch: Callable[[DataFrame, int],
     return Flow(stream.sparkSession, writer, f"{work_dir}/checkpoint")
 
 
-def merge_into_table(stream: DataFrame, work_dir: str, merge: Merge, cache_batches: bool = False) -> LiveTable:
-    """Reduce each batch with `merge` and upsert it. The table is the state, so no state store holds it again.
-
-    Set `cache_batches` if `merge` reads its input more than once.
-    """
+def merge_into_table(stream: DataFrame, work_dir: str, merge: Merge) -> LiveTable:
+    """Upsert each batch with `merge`. The table is the state, so no state store holds it again."""
     table = BatchTable(stream.sparkSession, f"{work_dir}/table", stream.schema, merge)
-
-    def upsert(batch: DataFrame, batch_no: int) -> None:
-        try:
-            table.apply(merge(batch.persist() if cache_batches else batch), batch_no)
-        finally:
-            batch.unpersist()
-
-    return LiveTable(feed(stream, work_dir, upsert), table)
+    return LiveTable(feed(stream, work_dir, table.upsert), table)
 
 
 def update_table(aggregate: DataFrame, work_dir: str, newest: Merge) -> LiveTable:
     """Upsert the rows that a streaming aggregate changes. `newest` picks the current one among a key's versions."""
     table = BatchTable(aggregate.sparkSession, f"{work_dir}/table", aggregate.schema, newest)
-    return LiveTable(feed(aggregate, work_dir, table.apply, mode="update"), table)
+
+    def upsert(changes: DataFrame, batch_no: int) -> None:
+        if table.has(batch_no):
+            # The aggregate saves its state only when its output is read, in a repeated batch too.
+            discard(changes)
+        else:
+            table.upsert(changes, batch_no, is_merged=True)
+
+    return LiveTable(feed(aggregate, work_dir, upsert, mode="update"), table)

@@ -6,19 +6,23 @@ No row is ever too late here: there are no watermarks, and a late row corrects t
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millpond.functions import bitsets
-from millpond.functions.integers import floor_div
-from millpond.operators.emissions import EVENT
+from millpond.functions.integers import floor_div, round_down
+from millpond.operators.emissions import EMISSION, EVENT
 from millpond.operators.intervals import merge_intervals
 from millpond.sources.published import LOG_POSITION
-from millpond.streaming.copies import COPIES, fold_copies
-from millpond.streaming.live_table import LiveTable, Merge, merge_into_table, update_table
+from millpond.storage.batch_table import BatchTable, Merge
+from millpond.streaming.copies import SeenPositions
+from millpond.streaming.live_table import LiveTable, feed, merge_into_table, update_table
 
-# Emissions and records are matched within periods of this many timeouts.
-_TIMEOUTS_PER_PERIOD = 16
+# Emissions and records are matched in cells of this many consecutive seqs, and periods of this many timeouts.
+_SEQS_PER_CELL = 16
+_TIMEOUTS_PER_PERIOD = 64
 
 
 def first_seen_by_key(events: DataFrame, work_dir: str) -> LiveTable:
@@ -37,26 +41,34 @@ def first_deliveries(records: DataFrame, work_dir: str) -> LiveTable:
 
 def delivered_seqs(records: DataFrame, work_dir: str) -> LiveTable:
     """The seqs published so far, one bit each. `reports.delivery.frontier` reads the gaps off this table."""
-    word = ["run_id", "word_no"]
+
+    def merge(words: DataFrame) -> DataFrame:
+        return words.groupBy("run_id", "word_no").agg(F.bit_or("delivered").alias("delivered"))
+
     bits = records.select("run_id", bitsets.word_no("seq").alias("word_no"), bitsets.bit_of("seq").alias("delivered"))
-    return merge_into_table(bits, work_dir, lambda rows: rows.groupBy(*word).agg(F.bit_or("delivered").alias("delivered")))
+    return merge_into_table(bits, work_dir, merge)
 
 
 def latency_windows(records: DataFrame, work_dir: str, length_ms: int, slide_ms: int) -> LiveTable:
-    """Each run's volume and latency over sliding windows of broker time."""
-    window = F.window(F.timestamp_millis("appended_ms"), f"{length_ms} milliseconds", f"{slide_ms} milliseconds")
-    figures = ["records", "mean_ms", "max_ms"]
-    windows = (
-        _distinct(records)
-        .groupBy("run_id", window)
-        .agg(F.count("*").alias("records"), F.avg("latency_ms").alias("mean_ms"), F.max("latency_ms").alias("max_ms"))
-        .select("run_id", F.unix_millis("window.start").alias("window_start_ms"), *figures)
-    )
+    """Each run's volume and latency over windows of broker time, one starting at every multiple of `slide_ms`."""
+    if not 0 < slide_ms <= length_ms or length_ms % slide_ms:
+        raise ValueError(f"a window must be one or more slides long, got {length_ms} ms and a slide of {slide_ms} ms")
+
+    def to_windows(fresh: DataFrame) -> DataFrame:
+        slides = fresh.groupBy("run_id", round_down("appended_ms", slide_ms).alias("slide_start_ms")).agg(
+            F.count("*").alias("records"),
+            F.sum(F.col("latency_ms").cast("double")).alias("total_ms"),
+            F.max("latency_ms").alias("max_ms"),
+        )
+        starts = F.sequence(F.col("slide_start_ms") - (length_ms - slide_ms), "slide_start_ms", F.lit(slide_ms))
+        return slides.select("run_id", F.explode(starts).alias("window_start_ms"), "records", "total_ms", "max_ms")
 
-    def fullest(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("run_id", "window_start_ms").agg(*(F.max_by(name, "records").alias(name) for name in figures))
+    def add_up(windows: DataFrame) -> DataFrame:
+        return windows.groupBy("run_id", "window_start_ms").agg(
+            F.sum("records").alias("records"), F.sum("total_ms").alias("total_ms"), F.max("max_ms").alias("max_ms")
+        )
 
-    return update_table(windows, work_dir, fullest)
+    return _count_each_once(records, work_dir, to_windows, add_up)
 
 
 def latency_spikes(records: DataFrame, work_dir: str, slow_ms: int, quiet_ms: int) -> LiveTable:
@@ -65,46 +77,51 @@ def latency_spikes(records: DataFrame, work_dir: str, slow_ms: int, quiet_ms: in
     A session window would hold all of a run's slow records in one task, and a stale registry makes every record
     of a run slow. Merging intervals stays parallel, and lets a late record join two stored episodes just the same.
     """
-    episodes = _distinct(records.where(F.col("latency_ms") > slow_ms)).select(
-        "run_id",
-        F.col("appended_ms").alias("start_ms"),
-        F.col("appended_ms").alias("end_ms"),
-        F.lit(1).cast("long").alias("records"),
-        F.col("latency_ms").alias("peak_ms"),
-    )
 
-    def merge(rows: DataFrame) -> DataFrame:
+    def to_episodes(fresh: DataFrame) -> DataFrame:
+        return fresh.select(
+            "run_id",
+            F.col("appended_ms").alias("start_ms"),
+            F.col("appended_ms").alias("end_ms"),
+            F.lit(1).cast("long").alias("records"),
+            F.col("latency_ms").alias("peak_ms"),
+        )
+
+    def merge(episodes: DataFrame) -> DataFrame:
         measures = {"records": F.sum, "peak_ms": F.max}
-        return merge_intervals(rows, ["run_id"], "start_ms", "end_ms", quiet_ms - 1, measures)
+        return merge_intervals(episodes, ["run_id"], "start_ms", "end_ms", quiet_ms - 1, measures)
 
-    return merge_into_table(episodes, work_dir, merge, cache_batches=True)
+    return _count_each_once(records.where(F.col("latency_ms") > slow_ms), work_dir, to_episodes, merge)
 
 
 def delivery_timeouts(emissions: DataFrame, records: DataFrame, work_dir: str, timeout_ms: int) -> LiveTable:
     """Each emission's `transit_ms` to its first record within the timeout; `timed_out` as long as there is none.
 
-    An outer join of streams would need a watermark. Instead, both streams feed one aggregate that gathers an
-    event's distinct times per period, which bounds its state however often the event is repeated. A record early
-    in a period also goes to the period before, where its emission may lie.
+    An outer join of streams would need a watermark. Instead, both streams feed one aggregate that gathers the
+    distinct times of a few neighbouring events per period, which bounds its state however often they are repeated.
+    A record early in a period also goes to the period before, where its emission may lie.
     """
     period_ms = _TIMEOUTS_PER_PERIOD * max(timeout_ms, 1)
-    emitted = emissions.select(
-        *EVENT, floor_div("emitted_ms", period_ms).alias("period"), F.struct("attempt", "emitted_ms").alias("emission")
-    )
+    emission, record = F.struct("seq", "attempt", "emitted_ms"), F.struct("seq", "appended_ms")
+    emitted = emissions.select(*EVENT, floor_div("emitted_ms", period_ms).alias("period"), emission.alias("emission"))
     periods = F.sequence(floor_div(F.col("appended_ms") - timeout_ms, period_ms), floor_div("appended_ms", period_ms))
-    published = records.select(*EVENT, F.explode(periods).alias("period"), "appended_ms")
-    transits = F.transform("appended", lambda appended_ms: appended_ms - F.col("emitted_ms"))
-    transit_ms = F.array_min(F.filter(transits, lambda transit: transit.between(0, timeout_ms)))
+    published = records.select(*EVENT, F.explode(periods).alias("period"), record.alias("record"))
+
+    # A cell's records are sorted, so those of one seq lie side by side.
+    seqs = F.col("records.seq")
+    first, count = F.array_position(seqs, F.col("seq")), F.size(seqs) - F.size(F.array_remove(seqs, F.col("seq")))
+    own_times = F.slice("records.appended_ms", F.greatest(first, F.lit(1)).cast("int"), count)
+    in_time = F.filter(own_times, lambda time: time.between(F.col("emitted_ms"), F.col("emitted_ms") + timeout_ms))
     outcomes = (
         emitted.unionByName(published, allowMissingColumns=True)
-        .groupBy(*EVENT, "period")
-        .agg(F.collect_set("emission").alias("emissions"), F.collect_set("appended_ms").alias("appended"))
-        .select(*EVENT, "appended", F.inline("emissions"))
-        .select(*EVENT, "attempt", transit_ms.alias("transit_ms"))
+        .groupBy("run_id", floor_div("seq", _SEQS_PER_CELL).alias("cell"), "period")
+        .agg(F.collect_set("emission").alias("emissions"), F.sort_array(F.collect_set("record")).alias("records"))
+        .select("run_id", "records", F.inline("emissions"))
+        .select(*EMISSION, (F.array_min(in_time) - F.col("emitted_ms")).alias("transit_ms"))
     )
 
     def fastest(rows: DataFrame) -> DataFrame:
-        return _flag_timeouts(rows.groupBy(*EVENT, "attempt").agg(F.min("transit_ms").alias("transit_ms")))
+        return _flag_timeouts(rows.groupBy(*EMISSION).agg(F.min("transit_ms").alias("transit_ms")))
 
     return update_table(_flag_timeouts(outcomes), work_dir, fastest)
 
@@ -113,9 +130,21 @@ def _flag_timeouts(outcomes: DataFrame) -> DataFrame:
     return outcomes.withColumn("timed_out", F.col("transit_ms").isNull())
 
 
-def _distinct(records: DataFrame) -> DataFrame:
+def _count_each_once(
+    records: DataFrame, work_dir: str, summarize: Callable[[DataFrame], DataFrame], merge: Merge
+) -> LiveTable:
+    """Upsert what `summarize` makes of the records, leaving out their copies in the same and in later batches."""
     timed = records.select(*LOG_POSITION, "appended_ms", "latency_ms")
-    return fold_copies(timed, LOG_POSITION).drop(COPIES).dropDuplicates(list(LOG_POSITION))
+    seen = SeenPositions(records.sparkSession, f"{work_dir}/seen")
+    table = BatchTable(records.sparkSession, f"{work_dir}/table", summarize(timed).schema, merge)
+
+    def upsert(batch: DataFrame, batch_no: int) -> None:
+        try:
+            table.upsert(summarize(seen.admit(batch.persist(), batch_no).distinct()), batch_no)
+        finally:
+            batch.unpersist()
+
+    return LiveTable(feed(timed, work_dir, upsert), table)
 
 
 def _smallest_row_per(*keys: str) -> Merge:

@@ -31,7 +31,7 @@ def number_stream(stream: DataFrame, work_dir: str) -> LiveTable:
         starts = list(accumulate(sizes, initial=saved.next_seq if saved else 0))
         row_in_task = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK_MASK)
         seq = F.get(F.lit(starts), F.spark_partition_id()) + row_in_task
-        numbered.apply(batch.withColumns({"seq": seq, "batch_no": F.lit(batch_no).cast("long")}), batch_no)
+        numbered.append(batch.withColumns({"seq": seq, "batch_no": F.lit(batch_no).cast("long")}), batch_no)
         position.replace(spark.range(1, numPartitions=1).select((F.col("id") + starts[-1]).alias("next_seq")), batch_no)
 
     return LiveTable(feed(stream, work_dir, number_batch), numbered)

@@ -1,0 +1,97 @@
+"""Several kinds of state in one streaming query.
+
+The source's region needs both the registry and buffers, and Spark allows a query only one
+`applyInPandasWithState`. So each kind of state sends its rows to a shared operator, addressed to a `store`, a run and
+a `shard`. A shard's state is a small Arrow table, which goes in and out of the state store as a single value.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
+from functools import reduce
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming.state import GroupState
+from pyspark.sql.types import StructType
+
+from millpond.storage import files
+
+_ADDRESS = ["store", "run_id", "shard"]
+_ADDRESS_SCHEMA = "store string, run_id bigint, shard bigint"
+
+# From a shard's entries, None at first, and its arriving rows: the new entries, and the rows to emit, if any.
+Update = Callable[[pa.Table | None, Iterator[pa.Table]], tuple[pa.Table, pa.Table | None]]
+
+
+@dataclass(frozen=True)
+class StateBranch:
+    """A stream of addressed `rows`, and for each store that they name, the function that takes them in."""
+
+    rows: DataFrame
+    updates: Mapping[str, Update]
+
+
+def keep_state(branches: Sequence[StateBranch], output: StructType) -> DataFrame:
+    """The stream of the rows that the branches emit while they update their state."""
+    stores = {
+        store: (update, to_arrow_schema(branch.rows.drop(*_ADDRESS).schema.toNullable()))
+        for branch in branches
+        for store, update in branch.updates.items()
+    }
+
+    def update_shard(address: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        store, run_id, _ = address
+        update, schema = stores[store]
+        arrivals = (pa.table([chunk[name] for name in schema.names], schema=schema) for chunk in chunks)
+        entries, emitted = update(_decode(state.get[0]) if state.exists else None, arrivals)
+        state.update((_encode(entries),))
+        if emitted is not None:
+            yield emitted.to_pandas().assign(run_id=run_id)
+
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), (branch.rows for branch in branches))
+    shards = rows.groupBy(*_ADDRESS)
+    return shards.applyInPandasWithState(update_shard, output.toNullable(), "entries binary", "append", "NoTimeout")
+
+
+def saved_entries(spark: SparkSession, checkpoint: str, stores: Sequence[str], schema: str) -> DataFrame:
+    """The entries of some stores as of the last committed batch.
+
+    Each comes with its address, the number `held` in its shard, and its `age`, which is 1 for the shard's last.
+    """
+    layout = f"{_ADDRESS_SCHEMA}, held bigint, age bigint, {schema}"
+    if not files.entry_names(spark, f"{checkpoint}/commits") or not files.exists(spark, f"{checkpoint}/state"):
+        return spark.createDataFrame([], layout)
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard in (shard for batch in batches for shard in batch.to_pylist()):
+            entries = _decode(shard.pop("entries"))
+            held = entries.num_rows
+            places = {name: pa.repeat(value, held) for name, value in {**shard, "held": held}.items()}
+            contents = dict(zip(entries.column_names, entries.columns))
+            yield from pa.table({**places, "age": np.arange(held, 0, -1), **contents}).to_batches()
+
+    shards = spark.read.format("statestore").load(checkpoint).select("key.*", "value.groupState.entries")
+    return shards.where(F.col("store").isin(*stores)).mapInArrow(unpack, layout)
+
+
+def first_per_seq(rows: pa.Table, rank: str, order: str) -> pa.Table:
+    """One row per seq, sorted by seq: the first in the `order` of the column `rank`, and among equals the earliest."""
+    ordered = rows.combine_chunks().sort_by([("seq", "ascending"), (rank, order)])
+    return ordered.take(np.unique(ordered["seq"], return_index=True)[1])
+
+
+def _encode(entries: pa.Table) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, entries.schema, options=pa.ipc.IpcWriteOptions(compression="lz4")) as writer:
+        writer.write_table(entries)
+    return sink.getvalue().to_pybytes()
+
+
+def _decode(value: bytes) -> pa.Table:
+    return pa.ipc.open_stream(value).read_all()
