@@ -67,7 +67,8 @@ def score_windows(records: DataFrame, run_failures: DataFrame, window_ms: int, m
     """
     features = window_features(records, window_ms)
     failed = run_failures.select("run_id", round_down("failed_ms", window_ms).alias("window_start_ms")).distinct()
-    examples = materialize(features.join(failed.withColumn("label", F.lit(1.0)), _WINDOW, "left").fillna(0.0, ["label"]))
+    labelled = features.join(failed.withColumn("label", F.lit(1.0)), _WINDOW, "left")
+    examples = materialize(labelled.fillna(0.0, ["label"]))
     steps = [
         VectorAssembler(inputCols=features.drop(*_WINDOW).columns, outputCol="features"),
         RandomForestRegressor(numTrees=16, maxDepth=5, minInstancesPerNode=2, seed=1),

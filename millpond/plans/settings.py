@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass
 
-from millpond.plans.chain import STAGE_NAMES, Stage, chain
+from millpond.plans.chain import STAGE_NAMES, STAGE_REGIONS, Stage, chain
 
 # What a job does when a setting is not given.
 DEFAULT_TOPIC = "test"
@@ -49,6 +49,11 @@ class JobSettings:
             _require_whole_number("rps", self.rps, at_least=1)
         parse_ratios(self.stateratio)
 
+    @property
+    def region_mode(self) -> int:
+        """`sg` as one of 0, 1 and 2."""
+        return self.sg if self.sg in STAGE_REGIONS else 0
+
     @property
     def capacities(self) -> tuple[int, ...]:
         """Entries per buffer, by stage."""

@@ -11,6 +11,7 @@ from millpond.queries import (
     budgets,
     delivery,
     estimates,
+    experiments,
     jobs,
     latency,
     monitors,
@@ -23,7 +24,20 @@ from millpond.queries import (
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_TOPICS = (jobs, sources, registry, routing, retention, budgets, latency, delivery, recovery, monitors, estimates)
+_TOPICS = (
+    jobs,
+    experiments,
+    sources,
+    registry,
+    routing,
+    retention,
+    budgets,
+    latency,
+    delivery,
+    recovery,
+    monitors,
+    estimates,
+)
 
 QUERIES: dict[str, Query] = {
     name: member

@@ -33,7 +33,8 @@ def topic_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the published records into a typed table, set broken ones aside, and return both with their status."""
     store = RecordStore(spark, new_work_folder(spark, "record-store"))
     store.load(read_table(spark, data_dir, "topic_records"))
-    loaded = store.records().withColumn("status", F.lit("ok")).unionByName(store.quarantined(), allowMissingColumns=True)
+    well_formed = store.records().withColumn("status", F.lit("ok"))
+    loaded = well_formed.unionByName(store.quarantined(), allowMissingColumns=True)
     return loaded.select(*LOG_POSITION, "appended_ms", "status", "seq", "latency_ms")
 
 

@@ -54,7 +54,8 @@ with compared as (
     select failure_id, f.run_id, snapshot_id, coalesce(next_seqs[-1], 0) as expected_seq,
            (select min(seq) from source_events e where e.run_id = f.run_id and e.attempt = f.attempt::bigint + 1)
                as actual_seq
-    from run_failures f left join snapshot_log s on s.run_id = f.run_id and s.region_no = 0 and completed_ms <= failed_ms
+    from run_failures f
+    left join snapshot_log s on s.run_id = f.run_id and s.region_no = 0 and completed_ms <= failed_ms
     qualify row_number() over (partition by failure_id order by completed_ms desc, snapshot_id desc) = 1
 )
 select *, case when actual_seq is null then 'unknown' when actual_seq = expected_seq then 'exact'

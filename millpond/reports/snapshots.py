@@ -112,7 +112,8 @@ def buffers_at_snapshots(snapshot_log: DataFrame, emissions: DataFrame, stage: S
     places = materialize(with_running(places, buffer, "seq", folds, ties=["is_event"]))
 
     kept = F.least("events_before", F.lit(stage.capacity))
-    ends = places.where(~F.col("is_event") & (kept > 0)).withColumns({"kept": kept, "rank": F.col("events_before") - kept})
+    dropped = F.col("events_before") - kept
+    ends = places.where(~F.col("is_event") & (kept > 0)).withColumns({"kept": kept, "rank": dropped})
     oldest = places.where("is_event").select(
         *buffer,
         F.col("events_before").alias("rank"),

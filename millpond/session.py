@@ -7,10 +7,18 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    # Recording the Python call site of every expression takes longer than running many a small job.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The logs compress to a few bytes a row, so even a small file is worth several tasks.
+    "spark.sql.files.openCostInBytes": "512k",
+}
+
 
 def build_session(app_name: str, master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Return the active session or a new one. Without `master`, spark-submit decides where it runs."""
-    builder = SparkSession.builder.appName(app_name).config(map={"spark.ui.enabled": "false", **(conf or {})})
+    builder = SparkSession.builder.appName(app_name).config(map={**_DEFAULTS, **(conf or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 

@@ -9,6 +9,7 @@ import math
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from millpond.sources.tables import read_table, stream_table, table_path
 from millpond.storage import files
@@ -60,6 +61,11 @@ def open_stream(spark: SparkSession, data_dir: str, name: str, work_dir: str, rp
     return replay_limited(read_table(spark, data_dir, name), work_dir, rps)
 
 
+def watch_folder(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Stream the Parquet files that appear under a path, as many per batch as fit."""
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes(spark)).parquet(path)
+
+
 def _spread(spark: SparkSession, rows_per_batch: int) -> int:
     """The number of files that one batch should consist of."""
     busy_cores = min(spark.sparkContext.defaultParallelism, rows_per_batch // _MIN_ROWS_PER_FILE)

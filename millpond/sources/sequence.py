@@ -1,0 +1,24 @@
+"""An endless source for the sequenced job, to put load on a cluster that has no log to replay."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# With payloads of 1024 characters, one unit of the state budget is a MiB per buffer.
+PAYLOAD_CHARS = 1024
+
+_UNLIMITED_ROWS_PER_CORE = 50_000
+
+
+def sequence_stream(spark: SparkSession, run_id: int = 0, rps: int | None = None) -> DataFrame:
+    """Emissions with seqs from 0, `rps` to a batch. The checkpoint holds the next seq, so a restart leaves no gap."""
+    rows_per_batch = rps or _UNLIMITED_ROWS_PER_CORE * spark.sparkContext.defaultParallelism
+    numbers = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", rows_per_batch).load()
+    return numbers.select(
+        F.lit(run_id).cast("long").alias("run_id"),
+        F.col("value").alias("seq"),
+        F.lit(0).alias("attempt"),
+        F.rpad(F.col("value").cast("string"), PAYLOAD_CHARS, " ").alias("payload"),
+        F.unix_millis(F.current_timestamp()).alias("emitted_ms"),
+    )

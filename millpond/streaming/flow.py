@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+import logging
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
+from itertools import cycle
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from millpond.session import scoped_conf
 from millpond.storage import files
 
+_LOG = logging.getLogger(__name__)
+
 _POLL_SECONDS = 0.02
+_WATCH_SECONDS = 0.25
 _STREAMING_CLASSES = "org.apache.spark.sql.execution.streaming"
 
 
@@ -56,6 +62,22 @@ class Flow:
             return self.writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
 
+def supervise(flows: Sequence[Flow], max_restarts: int = 10) -> None:
+    """Run flows side by side until one of them is stopped. One that fails is restarted alone from its checkpoint."""
+    with ExitStack() as running:
+        queries = [running.enter_context(stopping(flow.start())) for flow in flows]
+        for index in cycle(range(len(flows))):
+            try:
+                if queries[index].awaitTermination(_WATCH_SECONDS):
+                    return
+            except StreamingQueryException as failure:
+                if max_restarts == 0:
+                    raise
+                max_restarts -= 1
+                _LOG.warning("restarting from %s after: %s", flows[index].checkpoint, failure)
+                queries[index] = running.enter_context(stopping(flows[index].start()))
+
+
 @contextmanager
 def stopping(query: StreamingQuery) -> Iterator[StreamingQuery]:
     """Stop a query at the end of a block, however the block ends."""
