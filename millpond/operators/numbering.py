@@ -16,17 +16,17 @@ def number_events(events: DataFrame, order: str) -> DataFrame:
 
     Each block of ids is numbered on its own. A first pass over the ids alone finds where its numbers start.
     """
-    blocked = events.withColumn("_block", floor_div(order, max_group_rows(events.sparkSession)))
+    blocked = events.withColumn("_id_block", floor_div(order, max_group_rows(events.sparkSession)))
     sizes = (
-        blocked.groupBy("_block", bitsets.word_no(order))
+        blocked.groupBy("_id_block", bitsets.word_no(order))
         .agg(bitsets.word_of(order).alias("ids"))
-        .groupBy("_block")
+        .groupBy("_id_block")
         .agg(F.sum(F.bit_count("ids")).alias("_size"))
     )
-    starts = with_running(sizes, [], "_block", {"_start": sum_of("_size")})
+    starts = with_running(sizes, [], "_id_block", {"_start": sum_of("_size")})
     return (
         blocked.distinct()
-        .withColumn("_place", F.row_number().over(Window.partitionBy("_block").orderBy(order)))
-        .join(starts, "_block")
+        .withColumn("_place", F.row_number().over(Window.partitionBy("_id_block").orderBy(order)))
+        .join(starts, "_id_block")
         .select((F.col("_start") + F.col("_place") - 1).alias("seq"), *events.columns)
     )

@@ -24,7 +24,7 @@ def latency_records(spark: SparkSession, data_dir: str) -> DataFrame:
 LATENCY_RECORDS_SQL = f"""
 with timed as (select *, max(emitted_ms) over (partition by run_id) - emitted_ms as latency_ms from source_events)
 select run_id, seq, coalesce(topic, 'test') as topic, null::varchar as record_key, latency_ms,
-       latency_ms / 1e6 as latency, {sql.record_text("seq", "latency_ms")} as value
+       latency_ms / 1e6 as latency, {sql.record_text("seq", "latency")} as value
 from timed left join bench_runs using (run_id)
 """
 

@@ -63,15 +63,7 @@ def stream_delivery_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
     return frontier(monitors.delivered_seqs(*_record_stream(spark, data_dir)).read_after_restart())
 
 
-STREAM_DELIVERY_FRONTIER_SQL = f"""
-with {sql.RECORDS}, steps as (
-    select run_id, seq, lag(seq, 1, -1) over (partition by run_id order by seq) + 1 as expected
-    from (select distinct run_id, seq from records)
-)
-select run_id, coalesce(min(expected) filter (seq > expected), max(seq) + 1) as frontier_seq, max(seq) as high_seq,
-       sum(seq - expected)::bigint as missing, count(*) filter (seq > expected) as holes
-from steps group by run_id
-"""
+STREAM_DELIVERY_FRONTIER_SQL = f"with {sql.RECORDS} {sql.frontier('records')}"
 
 
 def stream_latency_spikes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from millpond.queries import sql_terms as sql
-from millpond.reports import recovery, snapshots
+from millpond.reports import recovery, reliability, snapshots
 from millpond.sources.published import read_records
 from millpond.sources.tables import read_table, read_tables
 
@@ -80,3 +80,66 @@ select run_id, region_no, count(*) as started, count(duration) as completed,
        max(size) as max_state_bytes, max(gap) as longest_gap_ms
 from snapshot_log left join completed using (snapshot_id) group by run_id, region_no
 """
+
+
+def replay_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count per run the events whose replay did not repeat the original: another payload, or an earlier clock."""
+    return reliability.diverging_replays(read_table(spark, data_dir, "source_events"))
+
+
+REPLAY_DIVERGENCE_SQL = """
+with compared as (
+    select *, first(attempt) over event as first_attempt, first(payload) over event as first_payload,
+           first(emitted_ms) over event as first_ms
+    from source_events window event as (partition by run_id, seq order by attempt)
+)
+select run_id, count(distinct seq) as events, count(distinct seq) filter (attempt > first_attempt) as replayed,
+       count(distinct seq) filter (payload is distinct from first_payload) as payload_changed,
+       count(distinct seq) filter (emitted_ms < first_ms) as clock_went_back
+from compared group by run_id
+"""
+
+
+def run_availability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge each run's failure reports into outages, and give the share of its time that the run was up."""
+    return reliability.availability(*read_tables(spark, data_dir, "source_events", "run_failures"))
+
+
+RUN_AVAILABILITY_SQL = f"""
+with {sql.SPANS}, reports as (
+    select distinct run_id, greatest(failed_ms, first_ms) as from_ms, least(restored_ms, last_ms) as to_ms
+    from run_failures join spans using (run_id) where restored_ms is not null and to_ms > from_ms
+), reached as (
+    select *, max(to_ms) over (
+        partition by run_id order by from_ms, to_ms rows between unbounded preceding and 1 preceding) as reach
+    from reports
+), outages as (
+    select run_id, max(to_ms) - min(from_ms) as length
+    from (select *, count(*) filter (from_ms > reach) over (partition by run_id order by from_ms) as nth from reached)
+    group by run_id, nth
+)
+select run_id, span_ms, count(length) as outages, coalesce(sum(length), 0)::bigint as down_ms,
+       max(length) as longest_outage_ms, 1 - down_ms / nullif(span_ms, 0) as availability
+from spans left join outages using (run_id) group by run_id, span_ms
+"""
+
+
+def snapshot_interval_advice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each run's snapshot interval with the best one for its snapshot time and its rate of failures."""
+    tables = read_tables(spark, data_dir, "source_events", "snapshot_log", "run_failures")
+    return reliability.advise_snapshot_intervals(*tables)
+
+
+SNAPSHOT_INTERVAL_ADVICE_SQL = f"""
+with {sql.SPANS}, snapshots as (
+    select run_id, completed_ms - started_ms as duration,
+           started_ms - lag(started_ms) over (partition by run_id order by started_ms) as pause
+    from snapshot_log where region_no = 0 and completed_ms >= started_ms
+), failures as (
+    select run_id, span_ms / count(distinct attempt) as between_failures_ms
+    from run_failures join spans using (run_id) group by run_id, span_ms
+)
+select run_id, avg(duration) as snapshot_ms, between_failures_ms, avg(pause) as interval_ms,
+       sqrt(2 * avg(duration) * between_failures_ms) as advised_interval_ms
+from snapshots join failures using (run_id) group by run_id, between_failures_ms
+"""

@@ -5,10 +5,13 @@ from __future__ import annotations
 import math
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from millpond.operators.emissions import seq_words
 from millpond.operators.numbering import number_events
 from millpond.operators.positions import resume_points
 from millpond.queries import sql_terms as sql
+from millpond.reports.delivery import frontier
 from millpond.reports.recovery import pending_events, resume_summary
 from millpond.sources.replay import replay_limited
 from millpond.sources.tables import read_table
@@ -58,3 +61,12 @@ select run_id, snapshot_id, coalesce(next_seq, 0) as resume_seq,
        count(distinct seq) filter (seq >= coalesce(next_seq, 0)) as pending_events, max(seq) as last_seq
 from source_events left join resume_points using (run_id) group by all
 """
+
+
+def source_continuity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check that each run's source counted up from 0 without skipping, and tell how much is missing from where on."""
+    offsets = read_table(spark, data_dir, "source_events").where(F.col("seq") >= 0)
+    return frontier(seq_words(offsets, "seqs"))
+
+
+SOURCE_CONTINUITY_SQL = sql.frontier("(from source_events where seq >= 0)")

@@ -1,4 +1,4 @@
-"""The terms that the queries' SQL statements share, as common table expressions in DuckDB's dialect."""
+"""The terms that the queries' SQL statements share, in DuckDB's dialect."""
 
 
 def mod(value: str, divisor: str | int) -> str:
@@ -17,15 +17,24 @@ def percentile(value: str, per_mille: int) -> str:
     return f"({ordered})[(count({value}) * {per_mille} + 999) // 1000]"
 
 
-def record_text(seq: str, latency_ms: str) -> str:
-    """A record's value, spelled out from the digits of a latency in milliseconds."""
-    digits = f"abs({latency_ms})::varchar"
-    fraction = f"lpad((abs({latency_ms}) % 1000000)::varchar, 6, '0')"
-    return f"""{seq} || ',' || if({latency_ms} < 0, '-', '') || case
-        when {latency_ms} = 0 or abs({latency_ms}) between 1000 and 9999999999999
-        then (abs({latency_ms}) // 1000000) || '.' || coalesce(nullif(rtrim({fraction}, '0'), ''), '0')
-        else left({digits}, 1) || '.' || coalesce(nullif(rtrim(substr({digits}, 2), '0'), ''), '0')
-             || 'E' || (length({digits}) - 7) end"""
+def record_text(seq: str, latency: str) -> str:
+    """A record's value. DuckDB prints the same digits, but has other rules for when and how to use an exponent."""
+    digits = f"trim(replace(split_part(abs({latency})::varchar, 'e', 1), '.', ''), '0')"
+    return f"""{seq} || ',' || case
+        when {latency} = 0 or (abs({latency}) >= 1e-3 and abs({latency}) < 1e7) then {latency}::varchar
+        else if({latency} < 0, '-', '') || left({digits}, 1) || '.' || coalesce(nullif(substr({digits}, 2), ''), '0')
+             || 'E' || split_part(printf('%.14e', {latency}), 'e', 2)::int end"""
+
+
+def frontier(rows: str) -> str:
+    """A statement for each run's first missing seq among some rows, and what is missing beyond it."""
+    return f"""
+select run_id, coalesce(min(expected) filter (seq > expected), max(seq)::hugeint + 1)::bigint as frontier_seq,
+       max(seq) as high_seq, sum(seq - expected)::bigint as missing, count(*) filter (seq > expected) as holes
+from (select run_id, seq, lag(seq, 1, -1) over (partition by run_id order by seq) + 1 as expected
+      from (select distinct run_id, seq from {rows}))
+group by run_id
+"""
 
 
 IS_RECORD = r"regexp_full_match(value, '[0-9]{1,18},-?[0-9]{1,7}\.[0-9]+(E-[0-9])?')"
@@ -42,6 +51,10 @@ EVENTS = """run_events as (
            count(distinct attempt) as attempts
     from source_events group by all)"""
 
+SPANS = """spans as (
+    select run_id, min(emitted_ms) as first_ms, max(emitted_ms) as last_ms, last_ms - first_ms as span_ms
+    from source_events group by run_id)"""
+
 FIRST_SEEN = f"""{EVENTS}, first_seen as (
     select e.run_id, e.seq, coalesce(r.time_ms, e.first_ms) as first_seen_ms, r.time_ms is not null as from_registry
     from run_events e left join (

@@ -70,28 +70,30 @@ def disorder(records: DataFrame) -> DataFrame:
 
 
 def frontier(words: DataFrame) -> DataFrame:
-    """From the `delivered` bit sets of `seq_words`: each run's first missing seq, and what is missing beyond it.
+    """From the bit sets `seqs` of `seq_words`: each run's first missing seq, and what is missing beyond it.
 
     A gap opens wherever a seq is missing although the one before it is there, with -1 counted as there. One gap is
     the open end after the highest seq, and the others are holes. Each word tells the next whether its last seq is
     there, so no run has to be sorted.
     """
     nothing = F.lit(0).cast("long")
-    own = F.struct("word_no", "delivered", F.shiftleft("delivered", 1).alias("preceded"))
-    to_next = F.struct(F.col("word_no") + 1, nothing, F.shiftrightunsigned("delivered", bitsets.WORD_BITS - 1))
+    own = F.struct("word_no", "seqs", F.shiftleft("seqs", 1).alias("preceded"))
+    to_next = F.struct(F.col("word_no") + 1, nothing, F.shiftrightunsigned("seqs", bitsets.WORD_BITS - 1))
     to_first = F.struct(nothing, nothing, F.lit(1).cast("long"))
-    layout = "struct<word_no: bigint, delivered: bigint, preceded: bigint>"
-    gaps = bitsets.without("preceded", "delivered")
-    high_seq = F.max(bitsets.highest("word_no", "delivered"))
+    layout = "struct<word_no: bigint, seqs: bigint, preceded: bigint>"
+    gaps = bitsets.without("preceded", "seqs")
+    first_gaps = F.min(F.when(gaps != 0, F.struct("word_no", gaps.alias("gaps"))))
+    last_seqs = F.max(F.when(F.col("seqs") != 0, F.struct("word_no", "seqs")))
+    high_seq = bitsets.highest(last_seqs["word_no"], last_seqs["seqs"])
     return (
         words.select("run_id", F.inline(F.array(*(part.cast(layout) for part in (own, to_next, to_first)))))
         .groupBy(*_WORD)
-        .agg(F.bit_or("delivered").alias("delivered"), F.bit_or("preceded").alias("preceded"))
+        .agg(F.bit_or("seqs").alias("seqs"), F.bit_or("preceded").alias("preceded"))
         .groupBy("run_id")
         .agg(
-            F.min(bitsets.lowest("word_no", gaps)).alias("frontier_seq"),
+            bitsets.lowest(first_gaps["word_no"], first_gaps["gaps"]).alias("frontier_seq"),
             high_seq.alias("high_seq"),
-            (high_seq + 1 - F.sum(F.bit_count("delivered"))).alias("missing"),
+            (high_seq - F.sum(F.bit_count("seqs")) + 1).alias("missing"),
             (F.sum(F.bit_count(gaps)) - 1).alias("holes"),
         )
     )

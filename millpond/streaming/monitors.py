@@ -19,6 +19,7 @@ from millpond.sources.published import LOG_POSITION
 from millpond.storage.batch_table import BatchTable, Merge
 from millpond.streaming.copies import SeenPositions
 from millpond.streaming.live_table import LiveTable, feed, merge_into_table, update_table
+from millpond.streaming.state import state_key
 
 # Emissions and records are matched in cells of this many consecutive seqs, and periods of this many timeouts.
 _SEQS_PER_CELL = 16
@@ -43,9 +44,9 @@ def delivered_seqs(records: DataFrame, work_dir: str) -> LiveTable:
     """The seqs published so far, one bit each. `reports.delivery.frontier` reads the gaps off this table."""
 
     def merge(words: DataFrame) -> DataFrame:
-        return words.groupBy("run_id", "word_no").agg(F.bit_or("delivered").alias("delivered"))
+        return words.groupBy("run_id", "word_no").agg(F.bit_or("seqs").alias("seqs"))
 
-    bits = records.select("run_id", bitsets.word_no("seq").alias("word_no"), bitsets.bit_of("seq").alias("delivered"))
+    bits = records.select("run_id", bitsets.word_no("seq").alias("word_no"), bitsets.bit_of("seq").alias("seqs"))
     return merge_into_table(bits, work_dir, merge)
 
 
@@ -114,7 +115,7 @@ def delivery_timeouts(emissions: DataFrame, records: DataFrame, work_dir: str, t
     in_time = F.filter(own_times, lambda time: time.between(F.col("emitted_ms"), F.col("emitted_ms") + timeout_ms))
     outcomes = (
         emitted.unionByName(published, allowMissingColumns=True)
-        .groupBy("run_id", floor_div("seq", _SEQS_PER_CELL).alias("cell"), "period")
+        .groupBy(*map(state_key, ["run_id", floor_div("seq", _SEQS_PER_CELL), "period"]))
         .agg(F.collect_set("emission").alias("emissions"), F.sort_array(F.collect_set("record")).alias("records"))
         .select("run_id", "records", F.inline("emissions"))
         .select(*EMISSION, (F.array_min(in_time) - F.col("emitted_ms")).alias("transit_ms"))
