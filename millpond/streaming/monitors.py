@@ -19,7 +19,7 @@ from millpond.sources.published import LOG_POSITION
 from millpond.storage.batch_table import BatchTable, Merge
 from millpond.streaming.copies import SeenPositions
 from millpond.streaming.live_table import LiveTable, feed, merge_into_table, update_table
-from millpond.streaming.state import state_key
+from millpond.streaming.state import key_state_by
 
 # Emissions and records are matched in cells of this many consecutive seqs, and periods of this many timeouts.
 _SEQS_PER_CELL = 16
@@ -113,9 +113,9 @@ def delivery_timeouts(emissions: DataFrame, records: DataFrame, work_dir: str, t
     first, count = F.array_position(seqs, F.col("seq")), F.size(seqs) - F.size(F.array_remove(seqs, F.col("seq")))
     own_times = F.slice("records.appended_ms", F.greatest(first, F.lit(1)).cast("int"), count)
     in_time = F.filter(own_times, lambda time: time.between(F.col("emitted_ms"), F.col("emitted_ms") + timeout_ms))
+    sightings = emitted.unionByName(published, allowMissingColumns=True)
     outcomes = (
-        emitted.unionByName(published, allowMissingColumns=True)
-        .groupBy(*map(state_key, ["run_id", floor_div("seq", _SEQS_PER_CELL), "period"]))
+        key_state_by(sightings.withColumn("cell", floor_div("seq", _SEQS_PER_CELL)), "run_id", "cell", "period")
         .agg(F.collect_set("emission").alias("emissions"), F.sort_array(F.collect_set("record")).alias("records"))
         .select("run_id", "records", F.inline("emissions"))
         .select(*EMISSION, (F.array_min(in_time) - F.col("emitted_ms")).alias("transit_ms"))

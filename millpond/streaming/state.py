@@ -14,7 +14,7 @@ from functools import reduce
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import GroupedData, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming.state import GroupState
@@ -55,17 +55,18 @@ def keep_state(branches: Sequence[StateBranch], output: StructType) -> DataFrame
             yield emitted.to_pandas().assign(run_id=run_id)
 
     rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), (branch.rows for branch in branches))
-    shards = rows.withColumns({"run_id": state_key("run_id"), "shard": state_key("shard")}).groupBy(*_ADDRESS)
+    shards = key_state_by(rows, *_ADDRESS)
     return shards.applyInPandasWithState(update_shard, output.toNullable(), "entries binary", "append", "NoTimeout")
 
 
-def state_key(number: Column | str) -> Column:
-    """Declare that a number by which state is keyed is never null.
+def key_state_by(rows: DataFrame, *keys: str) -> GroupedData:
+    """Group a union of streams by numbers or strings that are never null, and declare them so.
 
     Spark plans each batch without the sources that have no rows. That may change which columns are nullable, and it
     refuses a checkpoint whose keys differ in this.
     """
-    return F.zeroifnull(number)
+    not_null = {key: F.coalesce(key, F.lit(0).cast(rows.schema[key].dataType)) for key in keys}
+    return rows.withColumns(not_null).groupBy(*keys)
 
 
 def saved_entries(spark: SparkSession, checkpoint: str, stores: Sequence[str], schema: str) -> DataFrame:
