@@ -8,18 +8,19 @@ from pyspark.sql import functions as F
 from millpond.functions.records import format_record, published_latency
 from millpond.operators.skew import join_lookup
 from millpond.plans.runs import run_settings
-from millpond.storage.topics import keyless_record, write_by_topic
-from millpond.storage.workspace import materialize
+from millpond.storage.topics import keyless_record, topic_folder
+from millpond.storage.workspace import materialize, write_table
 
 
 def backfill_records(emissions: DataFrame, bench_runs: DataFrame, path: str) -> DataFrame:
     """Write one record per row to its run's topic folder under `path`. The clock is the run's last emission."""
     clocks = emissions.groupBy("run_id").agg(F.max("emitted_ms").alias("clock_ms"))
-    runs = materialize(run_settings(clocks.join(bench_runs, "run_id", "left")).select("run_id", "clock_ms", "topic"))
+    settings = run_settings(clocks.join(bench_runs, "run_id", "left"))
+    runs = materialize(settings.select("run_id", "clock_ms", "topic", topic_folder(F.col("topic")).alias("folder")))
     records = (
         join_lookup(emissions, runs, ["run_id"])
-        .select("run_id", "seq", "topic", (F.col("clock_ms") - F.col("emitted_ms")).alias("latency_ms"))
+        .select("run_id", "seq", "topic", "folder", (F.col("clock_ms") - F.col("emitted_ms")).alias("latency_ms"))
         .withColumn("latency", published_latency("latency_ms"))
         .withColumns(keyless_record(F.col("topic"), format_record("seq", "latency")))
     )
-    return write_by_topic(records, path)
+    return write_table(records, path, "folder").drop("folder")

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millpond.operators.keyed_buffers import keyed_contents, with_key
-from millpond.operators.latest import with_age
+from millpond.operators.latest import MAP_SIDE_LIMIT_SETTING, with_age
+from millpond.operators.skew import max_group_rows
 from millpond.plans.settings import JobSettings
 from millpond.storage.batch_table import BatchTable
 from millpond.storage.topics import discard
@@ -27,7 +28,9 @@ class KeyedJob:
         self._stages = settings.stages
         self._buffers = buffer_table(events.sparkSession, f"{work_dir}/buffers", max(settings.capacities))
         self._quarantine = BatchTable(events.sparkSession, f"{work_dir}/quarantine", events.schema)
-        self.flow = replace(feed(events, work_dir, self._process), interval_s=settings.source_interval_s)
+        # Even the smallest capacity is above the limit that Spark applies on the map side by default.
+        conf = {MAP_SIDE_LIMIT_SETTING: str(max_group_rows(events.sparkSession))}
+        self.flow = replace(feed(events, work_dir, self._process), interval_s=settings.source_interval_s, conf=conf)
 
     def buffers(self) -> DataFrame:
         """What the stages hold according to the saved state, in the layout of `keyed_chain`."""

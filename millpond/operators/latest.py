@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from millpond.operators.running import count_of, with_running
 
 # Up to this limit, Spark applies a window's row limit on the map side, before the shuffle.
-_MAP_SIDE_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
+MAP_SIDE_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 
 
 def keep_latest(rows: DataFrame, keys: Sequence[str], position: str, capacity: int) -> DataFrame:
@@ -21,7 +21,7 @@ def keep_latest(rows: DataFrame, keys: Sequence[str], position: str, capacity: i
     No task sees the whole history of a hot key. Spark itself applies a small limit on the map side, and for a
     larger one the hot keys are ranked in blocks.
     """
-    if capacity > int(rows.sparkSession.conf.get(_MAP_SIDE_LIMIT_SETTING)):
+    if capacity > int(rows.sparkSession.conf.get(MAP_SIDE_LIMIT_SETTING)):
         counted = with_running(rows.distinct(), keys, position, {"age": count_of(total="held")}, descending=True)
         return counted.where(F.col("age") < capacity).withColumns(
             {"age": F.col("age") + 1, "held": F.least("held", F.lit(capacity))}

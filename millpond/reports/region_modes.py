@@ -96,24 +96,29 @@ def latency_by_failure_offset(
     """Latency per region mode and `offset_s`, the second since a failure, from -seconds_before to seconds_after-1.
 
     Time is cut into periods as long as that range, so a record only meets the failures of its own neighbourhood.
+    Those meetings are counted in the task that finds them, and only the counts are shuffled.
     """
-    period_ms = (seconds_before + seconds_after) * 1000
+    period_ms, place = (seconds_before + seconds_after) * 1000, ["run_id", "period"]
     first_period = floor_div(F.col("failed_ms") - seconds_before * 1000, period_ms)
     failures = join_lookup(run_failures.select("run_id", "failed_ms").distinct(), _pools(bench_runs), ["run_id"])
     periods = materialize(failures.withColumn("period", F.explode(F.array(first_period, first_period + 1))))
-    nearby = (
-        join_lookup(records.withColumn("period", floor_div("appended_ms", period_ms)), periods, ["run_id", "period"])
+    timed = records.drop("seq").withColumn("period", floor_div("appended_ms", period_ms))
+    nearby = join_lookup(timed, periods, place, "left_semi").distinct()
+
+    point, failure = ["region_mode", "offset_s"], ["run_id", "failed_ms"]
+    counts = materialize(
+        join_lookup(nearby, periods, place)
         .withColumn("offset_s", epoch_second(F.col("appended_ms") - F.col("failed_ms")).cast("int"))
         .where(F.col("offset_s").between(-seconds_before, seconds_after - 1))
+        .groupingSets([[*point, "latency_ms"], [*point, *failure]], *point, "latency_ms", *failure)
+        .agg(F.count("*").alias("pairs"))
     )
-    point = ["region_mode", "offset_s"]
-    counts = materialize(count_records(nearby, *point, "run_id", "failed_ms", "latency_ms"))
     latency = (
-        distribution(counts, point, "latency_ms", weight="records")
+        distribution(counts, point, "latency_ms", weight="pairs")
         .groupBy(*point)
         .agg(row_count().alias("pairs"), median("latency_ms").alias("median_ms"), F.max("latency_ms").alias("max_ms"))
     )
-    involved = counts.groupBy(*point).agg(F.count_distinct("run_id", "failed_ms").alias("failures"))
+    involved = counts.groupBy(*point).agg(F.count("failed_ms").alias("failures"))
     return latency.join(involved, point).select(*point, "pairs", "failures", "median_ms", "max_ms")
 
 

@@ -72,7 +72,7 @@ class BatchTable:
             return
         live = _since_full_copy(self._parts())
         if live and self._is_copy_due(live):
-            self.replace(self._merge(self._read(live).unionByName(rows)), batch_no)
+            self.replace(self._merge(rows.unionByName(self._read(live))), batch_no)
         else:
             self.append(rows if is_merged else self._merge(rows), batch_no)
 

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from millpond.functions.records import matches_wholly
-from millpond.storage.workspace import write_table
 
 _PLAIN_TOPIC_PATTERN = r"[A-Za-z0-9][A-Za-z0-9._-]{0,199}"
 
@@ -51,8 +50,7 @@ def keyless_record(topic: Column, value: Column) -> dict[str, Column]:
     return {"topic": topic, "key": F.lit(None).cast("string"), "value": value}
 
 
-def write_by_topic(records: DataFrame, path: str) -> DataFrame:
-    """Write records to one folder per topic and read them back. Topics that make no folder name go by a hash."""
-    is_plain = matches_wholly("topic", _PLAIN_TOPIC_PATTERN)
-    folder = F.when(is_plain, F.col("topic")).otherwise(F.concat(F.lit("~"), F.sha2("topic", 256)))
-    return write_table(records.withColumn("topic_folder", folder), path, "topic_folder").drop("topic_folder")
+def topic_folder(topic: Column) -> Column:
+    """A folder name for a topic: the topic itself if it is short and plain, otherwise its hash."""
+    hashed = F.concat(F.lit("~"), F.sha2(topic, 256))
+    return F.when(matches_wholly(topic, _PLAIN_TOPIC_PATTERN), topic).otherwise(hashed)

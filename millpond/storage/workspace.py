@@ -29,9 +29,9 @@ def new_work_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/millpond/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def write_table(frame: DataFrame, path: str, *partition_by: str) -> DataFrame:
+def write_table(frame: DataFrame, path: str, *partition_by: str, **options: str) -> DataFrame:
     """Write a new Parquet table and return it as read back. An existing path is an error and stays untouched."""
-    frame.write.partitionBy(*partition_by).parquet(path)
+    frame.write.options(**options).partitionBy(*partition_by).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path).select(*frame.columns)
 
 
@@ -42,6 +42,7 @@ def materialize(frame: DataFrame, *partition_by: str) -> DataFrame:
     whether it may be broadcast.
     """
     path = new_work_folder(frame.sparkSession, "scratch")
-    table = write_table(frame, path, *partition_by)
+    # Without dictionaries it is written faster, and its size on disk is closer to its size in memory.
+    table = write_table(frame, path, *partition_by, **{"parquet.enable.dictionary": "false"})
     files.discard_at_exit(frame.sparkSession, path)
     return table

@@ -11,7 +11,7 @@ Buffers order their entries by seq, not by arrival, so late rows, replays and re
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -19,31 +19,28 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millpond.operators.emissions import EMISSION, EVENT
+from millpond.operators.emissions import EMISSION
 from millpond.plans.chain import Stage, each_stage_on_route, largest_per_route
-from millpond.streaming.state import StateBranch, first_per_seq, keep_state, saved_entries
-
-# A reading task trims what it has gathered at this size, and hands it on if that frees less than half.
-GATHER_BYTES = 128 << 20
+from millpond.streaming.state import StateBranch, Store, first_per_seq, keep_state, saved_entries
 
 
 def with_padded_buffers(emissions: DataFrame, stages: Sequence[Stage], parallelism: int) -> DataFrame:
     """The stream `emissions` unchanged, in a query that also keeps the stages' buffers."""
     branches = buffer_branches(emissions, stages, parallelism)
-    return emissions.unionByName(keep_state(branches, emissions.schema)) if branches else emissions
+    return emissions.unionByName(keep_state(branches, emissions.drop("run_id").schema)) if branches else emissions
 
 
 def buffer_branches(emissions: DataFrame, stages: Sequence[Stage], parallelism: int) -> list[StateBranch]:
     """The state that the stages need: one store per route, with a shard per partition. Empty if they keep nothing."""
     largest = [stage for stage in largest_per_route(stages) if stage.capacity]
-    if not largest:
-        return []
-    capacities = {stage.route.value: stage.capacity for stage in largest}
-    partitions = (stage.route.partition("seq", parallelism).cast("long").alias(stage.route.value) for stage in largest)
-    routed = emissions.select(*EMISSION, "payload", *partitions)
-    candidates = routed.mapInArrow(partial(drop_displaced, capacities=capacities), routed.schema)
-    rows = candidates.unpivot([*EMISSION, "payload"], list(capacities), "store", "shard")
-    return [StateBranch(rows, {route: partial(_retain, capacity) for route, capacity in capacities.items()})]
+    shards = (stage.route.partition("seq", parallelism).cast("long").alias(stage.route.value) for stage in largest)
+    stores = [buffer_store(stage) for stage in largest]
+    return [StateBranch(emissions.select(*EMISSION, "payload", *shards), stores)] if stores else []
+
+
+def buffer_store(stage: Stage) -> Store:
+    """A stage's buffers, named after its route. They emit nothing."""
+    return Store(stage.route.value, partial(_drop_displaced, stage.capacity), partial(_retain, stage.capacity))
 
 
 def saved_padded_buffers(spark: SparkSession, checkpoint: str, stages: Sequence[Stage]) -> DataFrame:
@@ -59,33 +56,22 @@ def saved_padded_buffers(spark: SparkSession, checkpoint: str, stages: Sequence[
     )
 
 
-def drop_displaced(
-    batches: Iterator[pa.RecordBatch], capacities: Mapping[str, int], gather_bytes: int = GATHER_BYTES
-) -> Iterator[pa.RecordBatch]:
-    """Of one task's emissions, those that a buffer may still hold. `capacities` is keyed by partition column."""
-    gathered, size = [], 0
-    for batch in batches:
-        gathered.append(batch)
-        size += batch.nbytes
-        if size >= gather_bytes:
-            newest = _newest(pa.Table.from_batches(gathered), capacities)
-            gathered, size = newest.to_batches(), newest.nbytes
-            if size >= gather_bytes // 2:
-                yield from gathered
-                gathered, size = [], 0
-    if gathered:
-        yield from _newest(pa.Table.from_batches(gathered), capacities).to_batches()
+def _drop_displaced(capacity: int, emissions: pa.Table) -> pa.Table:
+    run_id, shard, seq, attempt = (emissions[name].to_numpy() for name in ("run_id", "shard", "seq", "attempt"))
+    newest_first = np.lexsort((attempt, seq, shard, run_id))[::-1]
+    events = newest_first[_opens_group(run_id[newest_first], seq[newest_first])]
+    places = np.arange(len(events))
+    buffer_starts = np.maximum.accumulate(np.where(_opens_group(run_id[events], shard[events]), places, 0))
+    return emissions.take(np.sort(events[places - buffer_starts < capacity]))
 
 
-def _newest(emissions: pa.Table, capacities: Mapping[str, int]) -> pa.Table:
-    places = emissions.drop_columns("payload").to_pandas()
-    events = places.iloc[np.lexsort((places["attempt"], places["seq"]))[::-1]].drop_duplicates(EVENT)
-    held = [events.groupby(["run_id", route]).cumcount() < capacity for route, capacity in capacities.items()]
-    return emissions.take(np.sort(events.index[np.any(held, axis=0)]))
+def _opens_group(*keys: np.ndarray) -> np.ndarray:
+    """For rows in the order of their keys: true where a key differs from that of the row before."""
+    return np.r_[True, np.any([key[1:] != key[:-1] for key in keys], axis=0)]
 
 
 def _retain(capacity: int, held: pa.Table | None, arrivals: Iterator[pa.Table]) -> tuple[pa.Table, None]:
     for arrived in arrivals:
-        events = first_per_seq(arrived if held is None else pa.concat_tables([held, arrived]), "attempt", "descending")
-        held = events[-capacity:]
+        emissions = arrived if held is None else pa.concat_tables([held, arrived])
+        held = first_per_seq(emissions, rank=~emissions["attempt"].to_numpy())[-capacity:]
     return held, None

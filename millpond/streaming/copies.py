@@ -1,48 +1,17 @@
-"""Copies of a row on a stream, of which there may be very many."""
+"""Recognise the copies of a record on a stream, however late they come."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from millpond.functions import bitsets
 from millpond.operators.skew import join_lookup
 from millpond.storage.batch_table import BatchTable
 
-COPIES = "copies"
-
 _LOG_WORD = ["run_id", "log_partition", "word_no"]
 
 
-def fold_copies(stream: DataFrame, identity: Sequence[str]) -> DataFrame:
-    """Replace nearby rows that are equal in `identity` by one of them and its number of `copies`. No shuffle.
-
-    A stateful operator shuffles its input as it is, so all copies of a row would meet in one task. Folding them
-    first leaves one per Arrow batch.
-    """
-    identity = list(identity)
-
-    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            numbered = pa.table(batch.select(identity)).append_column("row", pa.array(np.arange(batch.num_rows)))
-            groups = numbered.group_by(identity, use_threads=False).aggregate([("row", "min"), ("row", "count")])
-            firsts, counts = groups["row_min"].combine_chunks(), groups["row_count"].combine_chunks()
-            yield batch.take(firsts).append_column(COPIES, counts)
-
-    return stream.mapInArrow(fold, StructType([*stream.schema, StructField(COPIES, LongType())]))
-
-
-def unfold_copies(folded: DataFrame) -> DataFrame:
-    """Repeat each row as often as it came. The rows are dealt out first, so that all tasks share a much copied one."""
-    spread = folded.repartition(folded.sparkSession.sparkContext.defaultParallelism)
-    return spread.withColumn(COPIES, F.explode(F.array_repeat(F.lit(1).cast("long"), F.col(COPIES).cast("int"))))
-
-
 class SeenPositions:
     """The log positions that a stream of records has brought so far, in a table of one bit each.
 

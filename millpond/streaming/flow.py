@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from itertools import cycle
 
 from pyspark.errors import StreamingQueryException
@@ -26,13 +26,14 @@ _STREAMING_CLASSES = "org.apache.spark.sql.execution.streaming"
 class Flow:
     """A stream with its sink and its checkpoint. Every start goes on from where the last one got to.
 
-    With `interval_s`, batches start no more often than that.
+    With `interval_s`, batches start no more often than that. `conf` holds defaults for this query's settings.
     """
 
     spark: SparkSession
     writer: DataStreamWriter
     checkpoint: str
     interval_s: float = 0
+    conf: Mapping[str, str] = field(default_factory=dict)
 
     def start(self) -> StreamingQuery:
         """Run until stopped."""
@@ -58,7 +59,10 @@ class Flow:
         self.drain()
 
     def _start(self, **trigger: str | bool) -> StreamingQuery:
-        with scoped_conf(self.spark, _missing_settings(self.spark, self.checkpoint)):
+        """A query copies the session's settings as it starts, so the defaults need to be in place only until then."""
+        defaults = {**_stream_defaults(self.spark, self.checkpoint), **self.conf}
+        missing = {key: value for key, value in defaults.items() if self.spark.conf.get(key, None) is None}
+        with scoped_conf(self.spark, missing):
             return self.writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
 
@@ -98,8 +102,7 @@ def await_first_batch(query: StreamingQuery) -> None:
     await_condition(query, lambda: query.status["message"].startswith("Waiting") or query.lastProgress is not None)
 
 
-def _missing_settings(spark: SparkSession, checkpoint: str) -> dict[str, str]:
-    """Defaults for what the session leaves open."""
+def _stream_defaults(spark: SparkSession, checkpoint: str) -> dict[str, str]:
     defaults = {
         # State lives on disk instead of in the heap, and a checkpoint uploads only what changed.
         "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING_CLASSES}.state.RocksDBStateStoreProvider",
@@ -111,4 +114,4 @@ def _missing_settings(spark: SparkSession, checkpoint: str) -> dict[str, str]:
         # Renames are atomic there anyway, and the standard manager starts shell processes for each of them.
         manager = f"{_STREAMING_CLASSES}.checkpointing.FileSystemBasedCheckpointFileManager"
         defaults["spark.sql.streaming.checkpointFileManagerClass"] = manager
-    return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+    return defaults

@@ -1,0 +1,50 @@
+"""Many rows as one row of lists.
+
+Spark's cost for taking a row through a shuffle and a Python state operator is many times that of a list element.
+These helpers run inside tasks, and turn Arrow tables into such parcels and back.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql.types import ArrayType, StructField, StructType
+
+
+def parcel_schema(schema: StructType) -> StructType:
+    """The same columns as lists."""
+    return StructType([StructField(field.name, ArrayType(field.dataType)) for field in schema])
+
+
+def pack_by(rows: pa.Table, keys: Sequence[str]) -> pa.Table:
+    """One parcel per key."""
+    contents = [name for name in rows.column_names if name not in keys]
+    parcels = rows.group_by(keys, use_threads=False).aggregate([(name, "list") for name in contents])
+    return parcels.rename_columns([*keys, *contents])
+
+
+def pack_evenly(rows: pa.Table, size: int) -> pd.DataFrame:
+    """Parcels of at most `size` rows."""
+    columns = {name: rows[name].to_numpy().tolist() for name in rows.column_names}
+    starts = range(0, rows.num_rows, size)
+    return pd.DataFrame({name: [values[at : at + size] for at in starts] for name, values in columns.items()})
+
+
+def unpack(parcels: pd.DataFrame, schema: pa.Schema) -> pa.Table:
+    """The rows of some parcels, with the columns of `schema`."""
+    return pa.table([np.concatenate(parcels[name].to_numpy()) for name in schema.names], schema=schema)
+
+
+def to_bytes(rows: pa.Table) -> bytes:
+    sink = pa.BufferOutputStream()
+    options = pa.ipc.IpcWriteOptions(compression="lz4", use_threads=False)
+    with pa.ipc.new_stream(sink, rows.schema, options=options) as writer:
+        writer.write_table(rows)
+    return sink.getvalue().to_pybytes()
+
+
+def from_bytes(value: bytes) -> pa.Table:
+    return pa.ipc.open_stream(value, options=pa.ipc.IpcReadOptions(use_threads=False)).read_all()

@@ -1,62 +1,87 @@
-"""Several kinds of state in one streaming query.
+"""Several kinds of state in one streaming query, with a map-side combine.
 
 The source's region needs both the registry and buffers, and Spark allows a query only one
-`applyInPandasWithState`. So each kind of state sends its rows to a shared operator, addressed to a `store`, a run and
-a `shard`. A shard's state is a small Arrow table, which goes in and out of the state store as a single value.
+`applyInPandasWithState`. So every store sends its rows to a shared operator, addressed to a run and a shard.
+
+That operator would shuffle its input as it is. Here each task first reduces its own rows, and sends what is left as
+one parcel per shard. A shard's state is a small Arrow table, which the state store holds as a single value.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import GroupedData, DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming.state import GroupState
 from pyspark.sql.types import StructType
 
 from millpond.storage import files
+from millpond.streaming.parcels import from_bytes, pack_by, pack_evenly, parcel_schema, to_bytes, unpack
 
-_ADDRESS = ["store", "run_id", "shard"]
+_ADDRESS = ["shard", "run_id", "store"]
 _ADDRESS_SCHEMA = "store string, run_id bigint, shard bigint"
 
-# From a shard's entries, None at first, and its arriving rows: the new entries, and the rows to emit, if any.
-Update = Callable[[pa.Table | None, Iterator[pa.Table]], tuple[pa.Table, pa.Table | None]]
+# A task reduces its rows whenever it has read this much, and sends them off once a quarter of it is left over.
+_GATHER_BYTES = 64 << 20
+# Spark buffers 10,000 of the operator's output rows, whatever their size.
+_ROWS_PER_OUTPUT_PARCEL = 32
+
+
+@dataclass(frozen=True)
+class Store:
+    """One kind of state. Its functions run inside tasks, and no numeric column that they see or return may be null.
+
+    name: also the name of the input column that holds a row's shard.
+    combine: reduces any rows, with their run_id and `shard`, to as few as will do. It is applied in steps.
+    update: from a shard's entries (None at first) and its arriving rows, the new entries and any rows to emit.
+    """
+
+    name: str
+    combine: Callable[[pa.Table], pa.Table]
+    update: Callable[[pa.Table | None, Iterator[pa.Table]], tuple[pa.Table, pa.Table | None]]
 
 
 @dataclass(frozen=True)
 class StateBranch:
-    """A stream of addressed `rows`, and for each store that they name, the function that takes them in."""
+    """A stream of `rows` that feeds some `stores`: run_id, a shard column for each store, and the `contents`."""
 
     rows: DataFrame
-    updates: Mapping[str, Update]
+    stores: Sequence[Store]
+
+    @property
+    def contents(self) -> StructType:
+        return self.rows.drop("run_id", *(store.name for store in self.stores)).schema.toNullable()
 
 
-def keep_state(branches: Sequence[StateBranch], output: StructType) -> DataFrame:
-    """The stream of the rows that the branches emit while they update their state."""
-    stores = {
-        store: (update, to_arrow_schema(branch.rows.drop(*_ADDRESS).schema.toNullable()))
-        for branch in branches
-        for store, update in branch.updates.items()
+def keep_state(branches: Sequence[StateBranch], emitted: StructType) -> DataFrame:
+    """The stream of the rows that the stores emit while they update their state, each with its run_id."""
+    updates = {
+        store.name: (store.update, to_arrow_schema(branch.contents)) for branch in branches for store in branch.stores
     }
 
     def update_shard(address: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        store, run_id, _ = address
-        update, schema = stores[store]
-        arrivals = (pa.table([chunk[name] for name in schema.names], schema=schema) for chunk in chunks)
-        entries, emitted = update(_decode(state.get[0]) if state.exists else None, arrivals)
-        state.update((_encode(entries),))
-        if emitted is not None:
-            yield emitted.to_pandas().assign(run_id=run_id)
-
-    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), (branch.rows for branch in branches))
-    shards = key_state_by(rows, *_ADDRESS)
-    return shards.applyInPandasWithState(update_shard, output.toNullable(), "entries binary", "append", "NoTimeout")
+        _, run_id, store = address
+        update, contents = updates[store]
+        held = from_bytes(state.get[0]) if state.exists else None
+        entries, rows = update(held, (unpack(chunk, contents) for chunk in chunks))
+        state.update((to_bytes(entries),))
+        if rows is not None:
+            yield pack_evenly(rows, _ROWS_PER_OUTPUT_PARCEL).assign(run_id=run_id)
+
+    parcels = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), map(_parcels, branches))
+    output = parcel_schema(emitted).add("run_id", "long")
+    return (
+        key_state_by(parcels, *_ADDRESS)
+        .applyInPandasWithState(update_shard, output, "entries binary", "append", "NoTimeout")
+        .select("run_id", F.inline(F.arrays_zip(*emitted.names)))
+    )
 
 
 def key_state_by(rows: DataFrame, *keys: str) -> GroupedData:
@@ -78,30 +103,56 @@ def saved_entries(spark: SparkSession, checkpoint: str, stores: Sequence[str], s
     if not files.entry_names(spark, f"{checkpoint}/commits") or not files.exists(spark, f"{checkpoint}/state"):
         return spark.createDataFrame([], layout)
 
-    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def list_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in (shard for batch in batches for shard in batch.to_pylist()):
-            entries = _decode(shard.pop("entries"))
+            entries = from_bytes(shard.pop("entries"))
             held = entries.num_rows
             places = {name: pa.repeat(value, held) for name, value in {**shard, "held": held}.items()}
             contents = dict(zip(entries.column_names, entries.columns))
             yield from pa.table({**places, "age": np.arange(held, 0, -1), **contents}).to_batches()
 
-    shards = spark.read.format("statestore").load(checkpoint).select("key.*", "value.groupState.entries")
-    return shards.where(F.col("store").isin(*stores)).mapInArrow(unpack, layout)
-
-
-def first_per_seq(rows: pa.Table, rank: str, order: str) -> pa.Table:
-    """One row per seq, sorted by seq: the first in the `order` of the column `rank`, and among equals the earliest."""
-    ordered = rows.combine_chunks().sort_by([("seq", "ascending"), (rank, order)])
-    return ordered.take(np.unique(ordered["seq"], return_index=True)[1])
-
-
-def _encode(entries: pa.Table) -> bytes:
-    sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, entries.schema, options=pa.ipc.IpcWriteOptions(compression="lz4")) as writer:
-        writer.write_table(entries)
-    return sink.getvalue().to_pybytes()
-
-
-def _decode(value: bytes) -> pa.Table:
-    return pa.ipc.open_stream(value).read_all()
+    state = spark.read.format("statestore").load(checkpoint)
+    shards = state.select("key.store", "key.run_id", "key.shard", "value.groupState.entries")
+    return shards.where(F.col("store").isin(*stores)).mapInArrow(list_entries, layout)
+
+
+def combine_in_task(
+    batches: Iterator[pa.RecordBatch], stores: Sequence[Store], gather_bytes: int = _GATHER_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """Turn one task's rows into parcels for each of the stores, in bounded memory."""
+    pending: dict[str, list[pa.Table]] = {store.name: [] for store in stores}
+    for rows, is_last in _gather(batches, gather_bytes):
+        for store in stores:
+            addressed = rows.drop_columns(list(pending)).append_column("shard", rows[store.name])
+            combined = store.combine(pa.concat_tables([*pending[store.name], addressed]).combine_chunks())
+            if is_last or combined.nbytes >= gather_bytes // 4:
+                pending[store.name] = []
+                parcels = pack_by(combined, ["run_id", "shard"])
+                yield from parcels.add_column(0, "store", pa.repeat(store.name, parcels.num_rows)).to_batches()
+            else:
+                pending[store.name] = [combined]
+
+
+def first_per_seq(rows: pa.Table, rank: np.ndarray) -> pa.Table:
+    """One row per seq, sorted by seq: that with the lowest rank, and among equals the earliest."""
+    seqs = rows["seq"].to_numpy()
+    order = np.lexsort((rank, seqs))
+    return rows.take(order[np.unique(seqs[order], return_index=True)[1]])
+
+
+def _parcels(branch: StateBranch) -> DataFrame:
+    schema = f"{_ADDRESS_SCHEMA}, {parcel_schema(branch.contents).toDDL()}"
+    return branch.rows.mapInArrow(partial(combine_in_task, stores=branch.stores), schema)
+
+
+def _gather(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[tuple[pa.Table, bool]]:
+    """Tables of about `limit` bytes, each with whether it is the last."""
+    gathered, size = [], 0
+    for batch in batches:
+        if size >= limit:
+            yield pa.Table.from_batches(gathered), False
+            gathered, size = [], 0
+        gathered.append(batch)
+        size += batch.nbytes
+    if gathered:
+        yield pa.Table.from_batches(gathered), True

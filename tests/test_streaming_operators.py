@@ -13,11 +13,12 @@ from millpond.queries.sources import rate_limited_replay, stream_sequence_number
 from millpond.sources.replay import replay_limited, replay_table
 from millpond.sources.sequence import PAYLOAD_CHARS, sequence_stream
 from millpond.storage.topics import Destination
-from millpond.streaming.buffers import drop_displaced, saved_padded_buffers, with_padded_buffers
+from millpond.streaming.buffers import buffer_store, saved_padded_buffers, with_padded_buffers
 from millpond.streaming.flow import Flow, supervise
 from millpond.streaming.keyed_buffers import keep_keyed_buffers
 from millpond.streaming.live_table import feed
 from millpond.streaming.numbering import number_stream
+from millpond.streaming.state import combine_in_task
 from tests import brute_force
 from tests.awkward_log import MAX_LONG, MIN_LONG, PAYLOADS
 from tests.support import Inbox, bag, forget_last_commit, write_log
@@ -49,19 +50,21 @@ def test_padded_buffers_are_right_after_every_batch_and_rows_pass_unchanged(spar
 @settings(deadline=None, database=None, max_examples=60)
 @given(
     st.lists(st.tuples(st.integers(1, 2), st.integers(-20, 20), st.integers(0, 2)), min_size=1, max_size=150),
-    st.sampled_from([1, 900, 10**9]),
+    st.sampled_from([1, 2500, 10**9]),
 )
 def test_a_task_drops_only_what_no_buffer_would_keep(emissions, gather_bytes):
-    stages = chain([2, 2, 3, 3, 2])
+    stages = chain([2, 2, 3, 3, 2])[1:3]
     rows = [(*emission, str(emission), 0) for emission in emissions]
     names = ["run_id", "seq", "attempt", "payload", "modulo", "block"]
     table = pa.Table.from_pylist([dict(zip(names, (*row[:4], row[1] % 2, row[1] // 2 % 2))) for row in rows])
 
-    batches = drop_displaced(iter(table.to_batches(7)), {"modulo": 2, "block": 3}, gather_bytes)
-    kept = [(*list(row.values())[:4], 0) for batch in batches for row in batch.to_pylist()]
-    assert brute_force.padded_contents(kept, stages, 2) == brute_force.padded_contents(rows, stages, 2)
-    if gather_bytes > table.nbytes:
-        assert len(kept) <= 2 * 2 * (2 + 3)
+    batches = combine_in_task(iter(table.to_batches(7)), list(map(buffer_store, stages)), gather_bytes)
+    parcels = pa.Table.from_batches(batches).to_pandas()
+    for stage in stages:
+        own = parcels[parcels.store == stage.route.value]
+        sent = own.explode(names[1:4])[[*names[:4], "shard"]].itertuples(index=False)
+        assert brute_force.padded_contents(sent, [stage], 2) == brute_force.padded_contents(rows, [stage], 2)
+        assert own.seq.map(len).max() <= stage.capacity
 
 
 def test_a_late_keyed_event_displaces_only_a_smaller_id(spark, tmp_path, work_dir):
