@@ -44,6 +44,12 @@ def rejected_runs(bench_runs: DataFrame) -> DataFrame:
     return bench_runs.join(reasons.where(F.col("reason").isNotNull()), "run_id")
 
 
+def unlisted_runs(emissions: DataFrame, bench_runs: DataFrame) -> DataFrame:
+    """The runs that emitted events although their settings are unknown, with that as their `reason`."""
+    unlisted = emissions.select("run_id").distinct().join(bench_runs, "run_id", "left_anti")
+    return unlisted.withColumn("reason", F.lit("run is not listed"))
+
+
 def accepted_runs(bench_runs: DataFrame) -> DataFrame:
     """The rows of `bench_runs` that `rejected_runs` leaves, with the defaults filled in."""
     return run_settings(bench_runs).where(_rejection().isNull())

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millpond.plans.runs import rejected_runs, stage_budgets
+from millpond.plans.runs import rejected_runs, stage_budgets, unlisted_runs
 from millpond.queries import sql_terms as sql
 from millpond.queries.standard import SETTINGS
 from millpond.reports.snapshots import buffers_at_snapshots
@@ -26,7 +26,8 @@ with {sql.BUDGETS} select run_id, stage, valid, units, units * 1024 as capacity,
 def configured_runs_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report how full every buffer ends up under its run's own settings, and quarantine runs with unusable ones."""
     emissions, runs = read_tables(spark, data_dir, "source_events", "bench_runs")
-    write_table(rejected_runs(runs), new_work_folder(spark, "rejected-runs"))
+    rejected = rejected_runs(runs).unionByName(unlisted_runs(emissions, runs), allowMissingColumns=True)
+    write_table(rejected, new_work_folder(spark, "quarantined-runs"))
     return buffer_fill(emissions, runs)
 
 

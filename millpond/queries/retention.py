@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from millpond.functions.records import payload_bytes
 from millpond.functions.routes import Route
 from millpond.jobs.buffer_loads import StoredBuffers
-from millpond.operators.keyed_buffers import evictions, keyed_chain, latest_per_key, restore_keyed
-from millpond.operators.padded_buffers import BUFFER, padded_chain, restore_padded
+from millpond.jobs.restore import update_key_state, update_partition_state
+from millpond.operators.keyed_buffers import evictions, keyed_chain, latest_per_key
+from millpond.operators.padded_buffers import padded_chain
 from millpond.plans.chain import Stage
 from millpond.plans.settings import ENTRIES_PER_UNIT
 from millpond.queries import sql_terms as sql
@@ -17,7 +16,7 @@ from millpond.queries.standard import DAY_MS, KEY_CAPACITY, KEYED_STAGES, SETTIN
 from millpond.sources.replay import replay_table
 from millpond.sources.tables import read_table, read_tables
 from millpond.storage.topics import Destination
-from millpond.storage.workspace import materialize, new_work_folder, write_table
+from millpond.storage.workspace import new_work_folder
 from millpond.streaming.buffers import saved_padded_buffers, with_padded_buffers
 from millpond.streaming.flow import Flow
 from millpond.streaming.keyed_buffers import keep_keyed_buffers
@@ -102,11 +101,7 @@ from routed where stage_no = 3 and age <= 1024
 def keyed_state_restore(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the keyed events on top of saved buffers, save the new buffers, and list their entries."""
     saved, events = read_tables(spark, data_dir, "saved_key_state", "keyed_events")
-    buffers = materialize(restore_keyed(saved, events, KEYED_STAGES))
-    write_table(buffers.select(*saved.columns), new_work_folder(spark, "saved-key-state"))
-    entries = buffers.select("*", F.posexplode("payloads").alias("index", "payload"))
-    slot, event_id = F.col("index") + 1, F.get("event_ids", "index")
-    return entries.select("stage", "event_key", slot.alias("slot"), "payload", event_id.alias("event_id"))
+    return update_key_state(saved, events, KEYED_STAGES, new_work_folder(spark, "saved-key-state"))
 
 
 KEYED_STATE_RESTORE_SQL = f"""
@@ -131,16 +126,8 @@ from kept
 def padded_state_restore(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the emissions on top of saved padded buffers of any length, save the new buffers, and describe them."""
     saved, emissions = read_tables(spark, data_dir, "saved_partition_state", "source_events")
-    restored = restore_padded(saved, emissions, SETTINGS.stages, SETTINGS.parallelism)
-    buffers = write_table(restored.buffers, new_work_folder(spark, "saved-partition-state"))
-    described = buffers.where(F.size("payloads") > 0).select(
-        *BUFFER,
-        F.size("payloads").cast("long").alias("entries"),
-        payload_bytes(F.concat_ws("", "payloads")).alias("payload_bytes"),
-        F.get("payloads", 0).alias("oldest_payload"),
-    )
-    figures = ["entries", "restored_entries", "payload_bytes", "oldest_payload"]
-    return described.join(restored.survivors, BUFFER).select(*BUFFER, *figures)
+    path = new_work_folder(spark, "saved-partition-state")
+    return update_partition_state(saved, emissions, SETTINGS.stages, SETTINGS.parallelism, path)
 
 
 PADDED_STATE_RESTORE_SQL = f"""

@@ -7,7 +7,11 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# A saved buffer is a list of thousands of payloads, and the vectorized reader would load 4096 such lists at once.
+READ_LISTS_ROW_BY_ROW = {"spark.sql.parquet.enableNestedColumnVectorizedReader": "false"}
+
 _DEFAULTS = {
+    **READ_LISTS_ROW_BY_ROW,
     "spark.ui.enabled": "false",
     # Recording the Python call site of every expression takes longer than running many a small job.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -6,7 +6,6 @@ A file stream takes whole files, so the size of a batch is set by how the table
 from __future__ import annotations
 
 import math
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -78,13 +77,12 @@ def _copy_once(table: DataFrame, folder: str, rows_per_file: int) -> tuple[str,
     A checkpoint remembers its input by file name, so a restarted job gets the copy that it began with.
     """
     spark = table.sparkSession
-    for entry in sorted(files.entry_names(spark, folder)):
-        if files.exists(spark, f"{folder}/{entry}/_complete"):
-            return f"{folder}/{entry}", int(entry.partition("_")[0])
-    copy = f"{folder}/{rows_per_file}_rows_{uuid.uuid4().hex[:8]}"
-    table.write.option("maxRecordsPerFile", rows_per_file).parquet(copy)
-    files.make_marker(spark, f"{copy}/_complete")
-    return copy, rows_per_file
+    if complete := files.entry_names(spark, f"{folder}/_complete"):
+        return f"{folder}/{complete[0]}", int(complete[0].partition("_")[0])
+    copy = files.OwnFolder(spark, folder, f"{rows_per_file}_rows")
+    table.write.option("maxRecordsPerFile", rows_per_file).parquet(copy.path)
+    copy.announce_in(f"{folder}/_complete")
+    return copy.path, rows_per_file
 
 
 def _stream_copy(table: DataFrame, copy: str, files_per_batch: int) -> DataFrame:

@@ -6,7 +6,6 @@ to a new folder, which counts only once its marker exists. A table has one write
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 from typing import NamedTuple
 
@@ -29,11 +28,7 @@ RETAINED_COPIES = 8
 class _Part(NamedTuple):
     batch_no: int
     kind: str
-    token: str
-
-    @property
-    def name(self) -> str:
-        return f"{self.kind}_{self.batch_no}_{self.token}"
+    path: str
 
 
 class BatchTable:
@@ -44,7 +39,7 @@ class BatchTable:
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str, merge: Merge | None = None) -> None:
         self.spark, self.path, self.schema, self._merge = spark, path, schema, merge
-        self._own_parts: set[_Part] = set()
+        self._own_folders: list[files.OwnFolder] = []
 
     def last_batch_no(self) -> int | None:
         parts = self._parts()
@@ -85,32 +80,26 @@ class BatchTable:
     def _commit(self, rows: DataFrame, batch_no: int, kind: str) -> None:
         if self.has(batch_no):
             return
-        part = _Part(batch_no, kind, uuid.uuid4().hex[:8])
-        rows.write.parquet(self._folder(part))
-        files.make_marker(self.spark, self._marker(part))
-        self._own_parts.add(part)
-        for outdated in self._own_parts.difference(_since_full_copy(self._parts(), RETAINED_COPIES)):
-            files.remove(self.spark, self._marker(outdated))
-            files.remove(self.spark, self._folder(outdated))
-            self._own_parts.remove(outdated)
+        folder = files.OwnFolder(self.spark, self.path, f"{kind}_{batch_no}")
+        rows.write.parquet(folder.path)
+        folder.announce_in(f"{self.path}/_commits")
+        self._own_folders.append(folder)
+        if kind == "full":
+            retained = {part.path for part in _since_full_copy(self._parts(), RETAINED_COPIES)}
+            while self._own_folders[0].path not in retained:
+                self._own_folders.pop(0).remove()
 
     def _is_copy_due(self, live: list[_Part]) -> bool:
-        full, *changes = (files.size_in_bytes(self.spark, self._folder(part)) for part in live)
+        full, *changes = (files.size_in_bytes(self.spark, part.path) for part in live)
         is_small = full <= REWRITE_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
         return is_small or sum(changes) >= full or len(changes) >= MAX_PENDING_BATCHES
 
     def _read(self, parts: list[_Part]) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*map(self._folder, parts))
+        return self.spark.read.schema(self.schema).parquet(*(part.path for part in parts))
 
     def _parts(self) -> list[_Part]:
-        names = (name.split("_") for name in files.entry_names(self.spark, f"{self.path}/_commits"))
-        return sorted(_Part(int(batch_no), kind, token) for kind, batch_no, token in names)
-
-    def _folder(self, part: _Part) -> str:
-        return f"{self.path}/{part.name}"
-
-    def _marker(self, part: _Part) -> str:
-        return f"{self.path}/_commits/{part.name}"
+        markers = ((name, *name.split("_")) for name in files.entry_names(self.spark, f"{self.path}/_commits"))
+        return sorted(_Part(int(batch_no), kind, f"{self.path}/{name}") for name, kind, batch_no, _ in markers)
 
 
 def _since_full_copy(parts: list[_Part], copies_back: int = 1) -> list[_Part]:

@@ -2,12 +2,36 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+class OwnFolder:
+    """A new folder with a name that nothing else uses. Only such a folder can be removed through this module."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
+        self.name = unique_name(label)
+        self.path = f"{parent}/{self.name}"
+        self._spark, self._markers = spark, []
+
+    def announce_in(self, folder: str) -> None:
+        """Tell readers that this folder is complete, by a marker of the same name in another one."""
+        make_marker(self._spark, f"{folder}/{self.name}")
+        self._markers.append(f"{folder}/{self.name}")
+
+    def remove(self) -> None:
+        for path in (*self._markers, self.path):
+            file_system, location = _locate(self._spark, path)
+            file_system.delete(location, True)
+
+    def remove_at_exit(self) -> None:
+        file_system, location = _locate(self._spark, self.path)
+        file_system.deleteOnExit(location)
+
+
+def unique_name(label: str) -> str:
+    return f"{label}_{uuid.uuid4().hex[:12]}"
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -26,7 +50,7 @@ def make_folder(spark: SparkSession, path: str) -> None:
 
 
 def make_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file. It appears in one step on every file system, object stores included."""
+    """Create a new, empty file. It appears in one step on every file system, object stores included."""
     file_system, location = _locate(spark, path)
     file_system.create(location, False).close()
 
@@ -50,13 +74,6 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
         raise OSError(f"could not rename {path} to {new_path}")
 
 
-def remove(spark: SparkSession, path: str) -> None:
-    """Remove a file or folder that this application made for its own use."""
-    file_system, location = _locate(spark, path)
-    file_system.delete(location, True)
-
-
-def discard_at_exit(spark: SparkSession, path: str) -> None:
-    """Have a folder that this application made for its own use removed when the application ends."""
-    file_system, location = _locate(spark, path)
-    file_system.deleteOnExit(location)
+def _locate(spark: SparkSession, path: str):
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

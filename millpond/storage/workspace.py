@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,7 +25,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_work_folder(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing else uses."""
-    return f"{shared_folder(spark)}/millpond/{label}-{uuid.uuid4().hex[:12]}"
+    return f"{shared_folder(spark)}/millpond/{files.unique_name(label)}"
 
 
 def write_table(frame: DataFrame, path: str, *partition_by: str, **options: str) -> DataFrame:
@@ -41,8 +40,8 @@ def materialize(frame: DataFrame, *partition_by: str) -> DataFrame:
     The table outlives any executor, cuts the lineage, and gives the planner a measured size on which to decide
     whether it may be broadcast.
     """
-    path = new_work_folder(frame.sparkSession, "scratch")
+    scratch = files.OwnFolder(frame.sparkSession, f"{shared_folder(frame.sparkSession)}/millpond", "scratch")
     # Without dictionaries it is written faster, and its size on disk is closer to its size in memory.
-    table = write_table(frame, path, *partition_by, **{"parquet.enable.dictionary": "false"})
-    files.discard_at_exit(frame.sparkSession, path)
+    table = write_table(frame, scratch.path, *partition_by, **{"parquet.enable.dictionary": "false"})
+    scratch.remove_at_exit()
     return table

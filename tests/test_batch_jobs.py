@@ -14,6 +14,7 @@ from millpond.jobs.ingest import RecordStore
 from millpond.jobs.registry import Registry
 from millpond.jobs.routing import write_partitions
 from millpond.operators.positions import resume_points
+from millpond.queries import budgets
 from millpond.queries.routing import route_key_hash
 from millpond.storage import files
 from tests.awkward_log import BROKEN_VALUES
@@ -43,6 +44,20 @@ def test_every_topic_gets_a_folder_whatever_its_name(spark, work_dir):
     assert sum(path.is_dir() for path in Path(work_dir).iterdir()) == len(topics)
 
 
+def test_runs_without_usable_settings_are_quarantined_with_a_reason(spark, tmp_path, work_dir):
+    settings = [(5, None, 2), (-5, None, 2), (5, "1,2", 2), (5, None, 0)]
+    runs = [(run_id, None, None, None, *given, datetime(2024, 1, 1)) for run_id, given in enumerate(settings)]
+    data_dir = write_log(tmp_path, bench_runs=runs, source_events=[(run_id, 0, 0, None, 0) for run_id in range(5)])
+    with patch.object(budgets, "new_work_folder", return_value=work_dir):
+        assert bag(budgets.configured_runs_job(spark, data_dir), "run_id", "kept", "padding") == {(0, 1, 1023): 5}
+    assert sorted(spark.read.parquet(work_dir).select("run_id", "reason").collect()) == [
+        (1, "negative statesize"),
+        (2, "fewer than five ratios"),
+        (3, "parallelism below 1"),
+        (4, "run is not listed"),
+    ]
+
+
 def test_loading_records_again_adds_only_new_positions(spark, work_dir):
     rows = [(n % 2, "test", 0, n, 0, value) for n, value in enumerate(["1,0.5", "1,0.5", *BROKEN_VALUES, "2,1.0E-6"])]
     store = RecordStore(spark, work_dir)

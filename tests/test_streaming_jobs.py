@@ -10,7 +10,7 @@ import pytest
 from millpond.jobs.keyed import KeyedJob
 from millpond.jobs.sequenced import SequencedJob
 from millpond.jobs.text import TextJob
-from millpond.plans.settings import JobSettings
+from millpond.plans.settings import InvalidSettings, JobSettings
 from millpond.queries.jobs import live_latency_job
 from millpond.storage.topics import Destination
 from tests import brute_force
@@ -74,6 +74,15 @@ def test_the_source_region_goes_on_while_the_next_one_is_down(spark, tmp_path, w
     assert job.buffers().isEmpty()
 
 
+@pytest.mark.parametrize("changed", [JobSettings(sg=1), JobSettings(parallelism=2)])
+def test_a_job_refuses_the_checkpoints_of_another_layout(spark, tmp_path, work_dir, changed):
+    emissions = Inbox(spark, tmp_path, "source_events").stream
+    SequencedJob(emissions, work_dir)
+    SequencedJob(emissions, work_dir, JobSettings(topic="other", rps=5))
+    with pytest.raises(InvalidSettings, match="cannot go on"):
+        SequencedJob(emissions, work_dir, changed)
+
+
 def test_on_the_wall_clock_every_row_is_published_with_one_time_per_event(spark, tmp_path):
     rows = [(1, seq, attempt, None, 5) for attempt in (1, 0) for seq in range(-3, 40)] + [(2, 0, 0, "x", 5)] * 30
     started_ms = int(time.time() * 1000)
