@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millpond.functions.integers import floor_div
 from millpond.functions.records import is_record
 from millpond.sources.published import LOG_POSITION, parse_records
 from millpond.storage import files
 
 _PLACE = "run_id bigint, log_partition int, log_offset bigint, appended_ms bigint"
+_OFFSETS_PER_STRETCH = 1 << 17
 
 
 class RecordStore:
@@ -25,8 +27,10 @@ class RecordStore:
 
     def load(self, topic_records: DataFrame) -> None:
         records = _unseen(parse_records(topic_records), self.records())
-        # Rebalancing keeps the files few, and still splits a long run over many tasks.
-        records.hint("rebalance", "run_id").write.mode("append").partitionBy("run_id").parquet(self._records_path)
+        # A short run gets a single file, and a long one is spread over many tasks.
+        stretch = floor_div("log_offset", _OFFSETS_PER_STRETCH)
+        by_run = records.repartition(self._spark.sparkContext.defaultParallelism, "run_id", stretch)
+        by_run.write.mode("append").partitionBy("run_id").parquet(self._records_path)
 
         text = F.coalesce("value", F.lit(""))
         status = F.when(text == "", "missing").otherwise("malformed").alias("status")

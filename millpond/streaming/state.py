@@ -30,8 +30,11 @@ _ADDRESS_SCHEMA = "store string, run_id bigint, shard bigint"
 
 # A task reduces its rows whenever it has read this much, and sends them off once a quarter of it is left over.
 _GATHER_BYTES = 64 << 20
-# Spark buffers 10,000 of the operator's output rows, whatever their size.
+
+# Spark holds the operator's output and all updated state in the Python worker until there are 10,000 output rows.
+# So output parcels are small, and a large state value is followed by empty ones in proportion to its size.
 _ROWS_PER_OUTPUT_PARCEL = 32
+_STATE_BYTES_PER_OUTPUT_PARCEL = 16 << 10
 
 
 @dataclass(frozen=True)
@@ -71,9 +74,12 @@ def keep_state(branches: Sequence[StateBranch], emitted: StructType) -> DataFram
         update, contents = updates[store]
         held = from_bytes(state.get[0]) if state.exists else None
         entries, rows = update(held, (unpack(chunk, contents) for chunk in chunks))
-        state.update((to_bytes(entries),))
+        value = to_bytes(entries)
+        state.update((value,))
         if rows is not None:
             yield pack_evenly(rows, _ROWS_PER_OUTPUT_PARCEL).assign(run_id=run_id)
+        elif empties := [[]] * (len(value) // _STATE_BYTES_PER_OUTPUT_PARCEL):
+            yield pd.DataFrame({**dict.fromkeys(emitted.names, empties), "run_id": run_id})
 
     parcels = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), map(_parcels, branches))
     output = parcel_schema(emitted).add("run_id", "long")
