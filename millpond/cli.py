@@ -1,26 +1,45 @@
-"""Run the streaming jobs and the ready-made queries from the command line."""
+"""Run the jobs, the experiments and the ready-made queries from the command line."""
 
 from __future__ import annotations
 
-import argparse
-from collections.abc import Sequence
+from argparse import ArgumentDefaultsHelpFormatter, ArgumentParser
+from collections.abc import Callable, Sequence
 from dataclasses import fields
 
-from pyspark.sql import SparkSession
-
-from millpond.jobs.keyed import KeyedJob
-from millpond.jobs.sequenced import SequencedJob
-from millpond.jobs.text import TextJob
+from millpond import commands
+from millpond.functions.routes import Route
 from millpond.plans.settings import InvalidSettings, JobSettings
 from millpond.queries.catalog import QUERIES
+from millpond.queries.standard import DAY_MS, KEY_CAPACITY
 from millpond.session import build_session
-from millpond.sources.replay import open_stream
-from millpond.sources.sequence import sequence_stream
-from millpond.sources.tables import stream_table
-from millpond.storage.topics import Destination
-from millpond.streaming.flow import supervise
+from millpond.sources.tables import SCHEMAS
+
+
+def key_and_value(text: str) -> tuple[str, str]:
+    key, value = text.split("=", 1)
+    return key, value
+
+
+_JOB = JobSettings()
+_PAIRS = {"type": key_and_value, "action": "append", "default": [], "metavar": "KEY=VALUE"}
 
-_DEFAULTS = JobSettings()
+_SHARED_OPTIONS = {
+    "--data": {"required": True, "help": "the folder of log tables"},
+    "--work": {"required": True, "help": "a shared folder for the job's checkpoints and tables"},
+    "--follow": {"action": "store_true", "help": "wait for more input instead of ending"},
+    "--output": {"help": "a new folder for the result, of which otherwise the first rows are shown"},
+    "--table": {"required": True, "choices": SCHEMAS, "metavar": "TABLE", "help": "the name of a log table"},
+    "--rps": {"type": int, "help": "the most rows to take in per second"},
+    "--statesize": {"type": int, "default": _JOB.statesize, "help": "the state budget in units of 1024 entries"},
+    "--stateratio": {"default": _JOB.stateratio, "help": "the five stages' percentages of the state budget"},
+    "--parallelism": {"type": int, "default": _JOB.parallelism, "help": "the number of partitions"},
+    "--topic": {"default": _JOB.topic, "help": "the topic of the records"},
+    "--sink": {"metavar": "FORMAT", "help": "a format such as kafka or noop, instead of Parquet under --work"},
+    "--sink-option": {**_PAIRS, "help": "an option of that format"},
+}
+_STREAM = ["--work", "--follow"]
+_LOAD = ["--rps", "--statesize", "--stateratio"]
+_SINK = ["--topic", "--sink", "--sink-option"]
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -33,117 +52,66 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     try:
         given = {field.name: getattr(args, field.name) for field in fields(JobSettings) if field.name in args}
-        settings = JobSettings(**given)
+        args.settings = JobSettings(**given)
+        result = args.run(build_session(f"millpond {args.command}", args.master, dict(args.conf)), args)
     except InvalidSettings as error:
         parser.error(str(error))
-    args.run(build_session(f"millpond {args.command}", args.master, dict(args.conf)), args, settings)
+    if result is not None and args.output:
+        result.write.parquet(args.output)
+    elif result is not None:
+        result.show()
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="millpond", description=__doc__)
+def build_parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="millpond", description=__doc__)
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
-    _add_pairs(parser, "--conf", "a Spark setting")
-    commands = parser.add_subparsers(dest="command", required=True)
-
-    sequenced = commands.add_parser("sequenced", help="publish the latency of events that pass five padded stages")
-    sequenced.set_defaults(run=_run_sequenced)
-    sequenced.add_argument("--data", help="the folder of log tables; without it, an endless sequence is the source")
-    sequenced.add_argument("--sg", type=int, default=_DEFAULTS.sg, help="1: two snapshot regions, 2: three")
-    sequenced.add_argument("--parallelism", type=int, default=_DEFAULTS.parallelism, help="buffers per run and stage")
-    sequenced.add_argument("--sink-clock-ms", type=int, help="replay history against this fixed time")
-    for add_options in (_add_stream_options, _add_load_options, _add_sink_options):
-        add_options(sequenced)
-
-    keyed = commands.add_parser("keyed", help="keep each key's latest events in five stages")
-    keyed.set_defaults(run=_run_keyed)
-    _add_stream_options(keyed)
-    _add_load_options(keyed)
-
-    text = commands.add_parser("text", help="publish text messages as they are")
-    text.set_defaults(run=_run_text)
-    _add_stream_options(text)
-    _add_sink_options(text)
-
-    query = commands.add_parser("query", help="run a ready-made query")
-    query.set_defaults(run=_run_query)
+    parser.add_argument("--conf", **_PAIRS, help="a Spark setting")
+    subparsers = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+    subparsers.add_parser("list", help="Show the ready-made queries.")
+
+    def add(run: Callable, *shared_options: str) -> ArgumentParser:
+        command = subparsers.add_parser(
+            run.__name__, help=run.__doc__, description=run.__doc__, formatter_class=ArgumentDefaultsHelpFormatter
+        )
+        command.set_defaults(run=run)
+        for flag in shared_options:
+            command.add_argument(flag, **_SHARED_OPTIONS[flag])
+        return command
+
+    query = add(commands.query, "--data", "--output")
     query.add_argument("name", choices=QUERIES, metavar="NAME", help="one of those that `list` shows")
-    query.add_argument("--output", help="a new folder for the result; without it, the first rows are shown")
-
-    for command in (keyed, text, query):
-        command.add_argument("--data", required=True, help="the folder of log tables")
-    commands.add_parser("list", help="show the ready-made queries")
-    return parser
-
-
-def _add_stream_options(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("--work", required=True, help="a shared folder for checkpoints; name it again to resume")
-    parser.add_argument("--follow", action="store_true", help="wait for more input instead of ending")
-
-
-def _add_load_options(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("--rps", type=int, help="the most rows to take in per second (default: no limit)")
-    parser.add_argument("--statesize", type=int, default=_DEFAULTS.statesize, help="state units of 1024 entries")
-    parser.add_argument("--stateratio", default=_DEFAULTS.stateratio, help="the five stages' percentages of them")
-
-
-def _add_sink_options(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("--topic", default=_DEFAULTS.topic, help="the topic of the records (default: %(default)s)")
-    parser.add_argument("--sink", metavar="FORMAT", help="such as kafka or noop (default: Parquet under --work)")
-    _add_pairs(parser, "--sink-option", "an option of that format")
-
-
-def _add_pairs(parser: argparse.ArgumentParser, flag: str, meaning: str) -> None:
-    def pair(text: str) -> tuple[str, str]:
-        key, value = text.split("=", 1)
-        return key, value
-
-    parser.add_argument(flag, type=pair, action="append", default=[], metavar="KEY=VALUE", help=meaning)
-
-
-def _destination(args: argparse.Namespace) -> Destination | None:
-    return Destination(args.sink or "parquet", dict(args.sink_option)) if args.sink or args.sink_option else None
-
-
-def _run_sequenced(spark: SparkSession, args: argparse.Namespace, settings: JobSettings) -> None:
-    if args.data:
-        emissions = open_stream(spark, args.data, "source_events", args.work, settings.rps)
-        entries = stream_table(spark, args.data, "registry_entries")
-    else:
-        emissions, entries = sequence_stream(spark, rps=settings.rps), None
-    job = SequencedJob(
-        emissions,
-        args.work,
-        settings,
-        registry_entries=entries,
-        destination=_destination(args),
-        sink_clock_ms=args.sink_clock_ms,
-    )
-    if args.follow or not args.data:
-        supervise(job.flows)
-    else:
-        job.drain()
-
-
-def _run_keyed(spark: SparkSession, args: argparse.Namespace, settings: JobSettings) -> None:
-    job = KeyedJob(open_stream(spark, args.data, "keyed_events", args.work, settings.rps), args.work, settings)
-    if args.follow:
-        supervise([job.flow])
-    else:
-        job.flow.drain()
-
-
-def _run_text(spark: SparkSession, args: argparse.Namespace, settings: JobSettings) -> None:
-    messages = open_stream(spark, args.data, "text_messages", args.work)
-    job = TextJob(messages, args.work, settings.topic, _destination(args))
-    if args.follow:
-        supervise(job.flows)
-    else:
-        job.drain()
 
+    sequenced = add(commands.sequenced, *_STREAM, *_LOAD, *_SINK, "--parallelism")
+    sequenced.add_argument("--data", help="the folder of log tables")
+    sequenced.add_argument("--sg", type=int, default=_JOB.sg, help="1: two snapshot regions, 2: three")
+    sequenced.add_argument("--sink-clock-ms", type=int, help="replay history against this fixed time")
 
-def _run_query(spark: SparkSession, args: argparse.Namespace, _: JobSettings) -> None:
-    result = QUERIES[args.name](spark, args.data)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show()
+    add(commands.keyed, "--data", *_STREAM, *_LOAD)
+    add(commands.text, "--data", *_STREAM, *_SINK)
+    add(commands.replay, "--data", "--table", "--work", "--rps")
+
+    monitor = add(commands.monitor, "--data", *_STREAM, "--output")
+    monitor.add_argument("view", choices=["windows", "spikes", "timeouts", "deliveries", "frontier"])
+    monitor.add_argument("--window-ms", type=int, default=30_000, help="the length of a window")
+    monitor.add_argument("--slide-ms", type=int, default=10_000, help="the time between the starts of windows")
+    monitor.add_argument("--slow-ms", type=int, default=1_000, help="the latency above which a record is in a spike")
+    monitor.add_argument("--quiet-ms", type=int, default=2_000, help="the time without such a record that ends one")
+    monitor.add_argument("--timeout-ms", type=int, default=5_000, help="the time that an emission has to be published")
+
+    route = add(commands.route, "--data", "--table", "--work", "--parallelism")
+    route.add_argument("by", choices=[rule.value for rule in Route])
+    route.add_argument("--column", default="seq", help="the column that decides a row's partition")
+
+    add(commands.ingest, "--data", "--work")
+    add(commands.registry, "--data", "--work").add_argument("step", choices=["merge", "prune"])
+
+    loads = add(commands.loads, "--data", "--work", "--output")
+    loads.add_argument("--capacity", type=int, default=KEY_CAPACITY, help="the events to keep per key")
+    loads.add_argument("--period-ms", type=int, default=7 * DAY_MS, help="the stretch of time that makes one load")
+
+    experiment = add(commands.experiment, "--data", "--output", "--stateratio", "--parallelism")
+    experiment.add_argument("kind", choices=["recovery", "rate"])
+    experiment.add_argument("--statesizes", type=int, nargs="+", default=[0, 20], help="the state budgets to try")
+    experiment.add_argument("--slices", type=int, default=5, help="the batches in a trial")
+    experiment.add_argument("--trials", type=int, default=6, help="the rates to try per setting")
+    return parser

@@ -1,22 +1,23 @@
-"""A Spark session with the settings that the command line and the tests use."""
+"""A Spark session with settings that suit the logs, and ways to apply settings for a while."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
 # A saved buffer is a list of thousands of payloads, and the vectorized reader would load 4096 such lists at once.
 READ_LISTS_ROW_BY_ROW = {"spark.sql.parquet.enableNestedColumnVectorizedReader": "false"}
+# The logs compress to a few bytes a row, so even a small file is worth several tasks.
+SPLIT_SMALL_FILES = {"spark.sql.files.openCostInBytes": "1m"}
 
 _DEFAULTS = {
     **READ_LISTS_ROW_BY_ROW,
+    **SPLIT_SMALL_FILES,
     "spark.ui.enabled": "false",
     # Recording the Python call site of every expression takes longer than running many a small job.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # The logs compress to a few bytes a row, so even a small file is worth several tasks.
-    "spark.sql.files.openCostInBytes": "512k",
 }
 
 
@@ -40,3 +41,8 @@ def scoped_conf(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def scoped_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> AbstractContextManager[None]:
+    """`scoped_conf` for those of the settings that the session leaves open."""
+    return scoped_conf(spark, {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None})

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from millpond.sources.tables import read_table, stream_table, table_path
 from millpond.storage import files
+from millpond.storage.workspace import write_table
 
 BATCH_BYTES_PER_CORE = 256 << 20
 
@@ -80,7 +81,7 @@ def _copy_once(table: DataFrame, folder: str, rows_per_file: int) -> tuple[str,
     if complete := files.entry_names(spark, f"{folder}/_complete"):
         return f"{folder}/{complete[0]}", int(complete[0].partition("_")[0])
     copy = files.OwnFolder(spark, folder, f"{rows_per_file}_rows")
-    table.write.option("maxRecordsPerFile", rows_per_file).parquet(copy.path)
+    write_table(table, copy.path, maxRecordsPerFile=rows_per_file)
     copy.announce_in(f"{folder}/_complete")
     return copy.path, rows_per_file
 

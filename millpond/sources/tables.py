@@ -53,5 +53,7 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, **options: int | str) -> DataFrame:
     """Read a table as a stream. If it is a folder, files added to it later are picked up too."""
+    # By default, a file that is a week older than the newest one read so far would be skipped.
+    reader = spark.readStream.schema(SCHEMAS[name]).options(maxFileAge="36500d", **options)
     # A file stream refuses the plain path of a single file, but accepts a pattern that matches it.
-    return spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(table_path(data_dir, f"{{{name}}}"))
+    return reader.parquet(table_path(data_dir, f"{{{name}}}"))

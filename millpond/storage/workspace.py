@@ -6,6 +6,7 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
+from millpond.session import SPLIT_SMALL_FILES, scoped_defaults
 from millpond.storage import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -28,9 +29,10 @@ def new_work_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/millpond/{files.unique_name(label)}"
 
 
-def write_table(frame: DataFrame, path: str, *partition_by: str, **options: str) -> DataFrame:
+def write_table(frame: DataFrame, path: str, *partition_by: str, **options: int | str) -> DataFrame:
     """Write a new Parquet table and return it as read back. An existing path is an error and stays untouched."""
-    frame.write.options(**options).partitionBy(*partition_by).parquet(path)
+    with scoped_defaults(frame.sparkSession, SPLIT_SMALL_FILES):
+        frame.write.options(**options).partitionBy(*partition_by).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path).select(*frame.columns)
 
 

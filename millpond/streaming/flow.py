@@ -12,7 +12,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from millpond.session import scoped_conf
+from millpond.session import scoped_defaults
 from millpond.storage import files
 
 _LOG = logging.getLogger(__name__)
@@ -60,9 +60,7 @@ class Flow:
 
     def _start(self, **trigger: str | bool) -> StreamingQuery:
         """A query copies the session's settings as it starts, so the defaults need to be in place only until then."""
-        defaults = {**_stream_defaults(self.spark, self.checkpoint), **self.conf}
-        missing = {key: value for key, value in defaults.items() if self.spark.conf.get(key, None) is None}
-        with scoped_conf(self.spark, missing):
+        with scoped_defaults(self.spark, {**_stream_defaults(self.spark, self.checkpoint), **self.conf}):
             return self.writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millpond.functions import bitsets
@@ -103,22 +103,26 @@ def delivery_timeouts(emissions: DataFrame, records: DataFrame, work_dir: str, t
     A record early in a period also goes to the period before, where its emission may lie.
     """
     period_ms = _TIMEOUTS_PER_PERIOD * max(timeout_ms, 1)
-    emission, record = F.struct("seq", "attempt", "emitted_ms"), F.struct("seq", "appended_ms")
-    emitted = emissions.select(*EVENT, floor_div("emitted_ms", period_ms).alias("period"), emission.alias("emission"))
-    periods = F.sequence(floor_div(F.col("appended_ms") - timeout_ms, period_ms), floor_div("appended_ms", period_ms))
-    published = records.select(*EVENT, F.explode(periods).alias("period"), record.alias("record"))
 
-    # A cell's records are sorted, so those of one seq lie side by side.
-    seqs = F.col("records.seq")
-    first, count = F.array_position(seqs, F.col("seq")), F.size(seqs) - F.size(F.array_remove(seqs, F.col("seq")))
-    own_times = F.slice("records.appended_ms", F.greatest(first, F.lit(1)).cast("int"), count)
-    in_time = F.filter(own_times, lambda time: time.between(F.col("emitted_ms"), F.col("emitted_ms") + timeout_ms))
+    def place(time_ms: str) -> Column:
+        """Seq and time as one number: a cell's seqs lie on a line, two periods apart."""
+        return F.pmod("seq", F.lit(_SEQS_PER_CELL)) * 2 * period_ms + (F.col(time_ms) - F.col("period") * period_ms)
+
+    emitted = emissions.withColumn("period", floor_div("emitted_ms", period_ms)).select(
+        *EVENT, "period", F.struct("seq", "attempt", place("emitted_ms").alias("sent")).alias("emission")
+    )
+    periods = F.sequence(floor_div(F.col("appended_ms") - timeout_ms, period_ms), floor_div("appended_ms", period_ms))
+    published = records.withColumn("period", F.explode(periods)).select(
+        *EVENT, "period", place("appended_ms").alias("arrival")
+    )
     sightings = emitted.unionByName(published, allowMissingColumns=True)
+    transit_ms = F.array_min(F.filter("arrivals", lambda arrival: arrival >= F.col("sent"))) - F.col("sent")
     outcomes = (
         key_state_by(sightings.withColumn("cell", floor_div("seq", _SEQS_PER_CELL)), "run_id", "cell", "period")
-        .agg(F.collect_set("emission").alias("emissions"), F.sort_array(F.collect_set("record")).alias("records"))
-        .select("run_id", "records", F.inline("emissions"))
-        .select(*EMISSION, (F.array_min(in_time) - F.col("emitted_ms")).alias("transit_ms"))
+        .agg(F.collect_set("emission").alias("emissions"), F.collect_set("arrival").alias("arrivals"))
+        .select("run_id", "arrivals", F.inline("emissions"))
+        .select(*EMISSION, transit_ms.alias("transit_ms"))
+        .withColumn("transit_ms", F.when(F.col("transit_ms") <= timeout_ms, F.col("transit_ms")))
     )
 
     def fastest(rows: DataFrame) -> DataFrame:

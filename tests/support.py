@@ -47,7 +47,7 @@ class Inbox:
     def add(self, rows):
         file_name = f"{len(list(self._path.iterdir()))}.parquet"
         pq.write_table(arrow_table(self._name, rows), self._path / f"_{file_name}")
-        (self._path / f"_{file_name}").rename(self._path / file_name)
+        return (self._path / f"_{file_name}").rename(self._path / file_name)
 
 
 def forget_last_commit(checkpoint):

@@ -3,7 +3,7 @@ from unittest.mock import patch
 
 import pytest
 
-from millpond import cli
+from millpond import cli, commands
 from millpond.queries.catalog import QUERIES
 from millpond.streaming.keyed_buffers import buffer_table
 from tests.support import bag, write_log
@@ -15,6 +15,7 @@ def data_dir(spark, tmp_path):
         tmp_path / "log",
         source_events=[(1, seq, 0, "x", 936) for seq in range(4)],
         keyed_events=[(1, 7, "x", 0), (2, None, "y", 0)],
+        topic_records=[(1, "test", 0, 0, 1000, "0,6.4E-5")],
         text_messages=[("hello",), (None,)],
     )
 
@@ -38,6 +39,45 @@ def test_the_text_job_with_a_sink_of_choice(spark, data_dir, work_dir):
     assert spark.read.json(f"{work_dir}/out").collect() == [("test", "hello")]
 
 
+@pytest.mark.parametrize(
+    ("command", "rows"),
+    [
+        ("monitor windows --window-ms 20 --slide-ms 10", 2),
+        ("monitor spikes --slow-ms 63", 1),
+        ("monitor timeouts", 4),
+        ("monitor deliveries", 1),
+        ("monitor frontier", 1),
+        ("loads --capacity 1", 1),
+    ],
+)
+def test_commands_that_report_their_table(spark, data_dir, work_dir, tmp_path, command, rows):
+    cli.main([*command.split(), "--data", data_dir, "--work", work_dir, "--output", str(tmp_path / "out")])
+    assert spark.read.parquet(str(tmp_path / "out")).count() == rows
+
+
+@pytest.mark.parametrize(
+    ("command", "folders", "rows"),
+    [
+        ("replay --table text_messages", "table/full_*", 2),
+        ("route block --table source_events --parallelism 2", "partition_no=1", 2),
+        ("ingest", "records", 1),
+        ("registry merge", "entries/changes_*", 4),
+        ("registry prune", "entries/full_1_*", 0),
+    ],
+)
+def test_commands_that_write_under_their_work_folder(spark, data_dir, work_dir, command, folders, rows):
+    cli.main([*command.split(), "--data", data_dir, "--work", work_dir])
+    assert spark.read.parquet(f"{work_dir}/{folders}").count() == rows
+
+
+@pytest.mark.parametrize(("kind", "function"), [("recovery", "measure_recovery"), ("rate", "search_rates")])
+def test_an_experiment_tries_every_region_mode_at_every_size(data_dir, kind, function):
+    with patch.object(commands, function) as experiment:
+        cli.main(["experiment", kind, "--data", data_dir, "--statesizes", "5", "50", "--parallelism", "3"])
+    grid = [(settings.statesize, settings.sg, settings.parallelism) for settings in experiment.call_args.args[1]]
+    assert grid == [(statesize, sg, 3) for statesize in (5, 50) for sg in (0, 1, 2)]
+
+
 def test_a_query_writes_its_result(spark, data_dir, work_dir):
     cli.main(["query", "last_n_keyed", "--data", data_dir, "--output", work_dir])
     assert spark.read.parquet(work_dir).collect() == [(7, 1, 1, "x")]

@@ -1,3 +1,4 @@
+import os
 import random
 import time
 from collections import Counter
@@ -126,6 +127,14 @@ def test_a_table_of_many_files_is_replayed_in_place(spark, tmp_path, work_dir):
     assert not (tmp_path / "work" / "replay").exists()
 
 
+def test_a_file_that_arrives_with_an_old_date_is_read_all_the_same(spark, tmp_path, work_dir):
+    inbox = Inbox(spark, tmp_path, "text_messages")
+    inbox.add([("new",)])
+    assert batch_sizes(inbox.stream, work_dir) == [1]
+    os.utime(inbox.add([("old",)] * 2), (0, 0))
+    assert batch_sizes(inbox.stream, work_dir) == [2]
+
+
 def test_the_endless_sequence_resumes_without_a_gap(spark, work_dir):
     writer = Destination.folder(f"{work_dir}/out").writer(sequence_stream(spark, rps=10))
     flow = Flow(spark, writer, f"{work_dir}/checkpoint")
