@@ -25,8 +25,8 @@ class KeyedJob:
     """
 
     def __init__(self, events: DataFrame, work_dir: str, settings: JobSettings = JobSettings()) -> None:
-        self._stages = settings.stages
-        self._buffers = buffer_table(events.sparkSession, f"{work_dir}/buffers", max(settings.capacities))
+        self._stages, self._capacity = settings.stages, max(settings.capacities)
+        self._buffers = buffer_table(events.sparkSession, f"{work_dir}/buffers", self._capacity)
         self._quarantine = BatchTable(events.sparkSession, f"{work_dir}/quarantine", events.schema)
         # Even the smallest capacity is above the limit that Spark applies on the map side by default.
         conf = {MAP_SIDE_LIMIT_SETTING: str(max_group_rows(events.sparkSession))}
@@ -34,7 +34,7 @@ class KeyedJob:
 
     def buffers(self) -> DataFrame:
         """What the stages hold according to the saved state, in the layout of `keyed_chain`."""
-        return keyed_contents(with_age(self._buffers.read(), ["event_key"], "event_id"), self._stages)
+        return keyed_contents(with_age(self._buffers.read(), ["event_key"], "event_id", self._capacity), self._stages)
 
     def quarantined(self) -> DataFrame:
         return self._quarantine.read()

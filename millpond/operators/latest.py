@@ -8,34 +8,45 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millpond.operators.running import count_of, with_running
+from millpond.operators.skew import has_heavy_repeats
 
-# Up to this limit, Spark applies a window's row limit on the map side, before the shuffle.
+# Up to this limit, Spark applies a window's rank limit on the map side, before the shuffle.
 MAP_SIDE_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 
+# Up to this capacity, one task can take a hot key's candidates from every task that reads the input.
+_SMALL_CAPACITY = 100
+
 
 def keep_latest(rows: DataFrame, keys: Sequence[str], position: str, capacity: int) -> DataFrame:
     """Keep each group's `capacity` highest positions. Rows equal in keys and position are copies of one row.
 
     Adds `age`, which is 1 for the newest row, and `held`, the number of rows that the group keeps.
 
-    No task sees the whole history of a hot key. Spark itself applies a small limit on the map side, and for a
-    larger one the hot keys are ranked in blocks.
+    No task sees the whole history of a hot key. Usually each task drops what it has seen displaced, and the rest is
+    shuffled once. That would let all copies of a new row through, so heavy repeats are removed first. Under a
+    capacity that is too large to help on the map side, hot keys are ranked in blocks.
     """
     if capacity > int(rows.sparkSession.conf.get(MAP_SIDE_LIMIT_SETTING)):
         counted = with_running(rows.distinct(), keys, position, {"age": count_of(total="held")}, descending=True)
         return counted.where(F.col("age") < capacity).withColumns(
             {"age": F.col("age") + 1, "held": F.least("held", F.lit(capacity))}
         )
-    return with_age(rows.distinct(), keys, position, max_age=capacity)
+    if capacity > _SMALL_CAPACITY or has_heavy_repeats(rows, position):
+        rows = rows.distinct()
+    return with_age(rows, keys, position, capacity)
 
 
-def with_age(rows: DataFrame, keys: Sequence[str], position: str, max_age: int | None = None) -> DataFrame:
-    """Add the columns of `keep_latest` to groups that are bounded, by their nature or by a small `max_age`."""
+def with_age(rows: DataFrame, keys: Sequence[str], position: str, capacity: int) -> DataFrame:
+    """`keep_latest` as one plain window, for rows of which no task will get too many."""
     newest_first = Window.partitionBy(*keys).orderBy(F.desc(position))
     whole_group = newest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    aged = rows.withColumn("age", F.row_number().over(newest_first))
-    kept = aged if max_age is None else aged.where(F.col("age") <= max_age)
-    return kept.withColumn("held", F.count("*").over(whole_group))
+    return (
+        rows.withColumn("age", F.dense_rank().over(newest_first))
+        .where(F.col("age") <= capacity)
+        .withColumns({"held": F.max("age").over(whole_group), "_age_before": F.lag("age", 1, 0).over(newest_first)})
+        .where(F.col("age") > F.col("_age_before"))
+        .drop("_age_before")
+    )
 
 
 def last_entries(entries: Column | str, capacity: Column | str) -> Column:

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millpond.functions.integers import floor_div
 from millpond.storage.workspace import materialize
 
 # A group with more rows than this is not sorted in one task, but cut into blocks.
@@ -31,6 +32,15 @@ def large_groups(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame
     return materialize(large) if keys else large
 
 
+def has_heavy_repeats(rows: DataFrame, identifier: str) -> bool:
+    """False if no value of an integer column occurs too often for one task.
+
+    Neighbouring values are counted together, so that the counts shrink before they are shuffled.
+    """
+    limit = max_group_rows(rows.sparkSession)
+    return large_groups(rows.select(floor_div(identifier, limit // 2).alias("stretch")), ["stretch"], limit) is not None
+
+
 def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join `rows` with a table that has few rows per key, without sending a hot key to a single task.
 

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from millpond.operators.keyed_buffers import with_key
@@ -17,10 +17,18 @@ QUANTILE_SKETCH_K = 4096
 # A standard error of about 0.4 percent, in at most 64 KB per run.
 DISTINCT_SKETCH_LG_K = 16
 
+# A large table is read by a million tasks, so their sketches are first merged in teams of this many.
+_TASKS_PER_TEAM = 1024
+
 
 def latency_sketches(records: DataFrame) -> DataFrame:
     """One KLL `sketch` of latency_ms per run. Sketches of different loads may simply be stored together."""
-    return records.groupBy("run_id").agg(F.kll_sketch_agg_bigint("latency_ms", QUANTILE_SKETCH_K).alias("sketch"))
+    return (
+        _by_team(records, "run_id")
+        .agg(F.kll_sketch_agg_bigint("latency_ms", QUANTILE_SKETCH_K).alias("sketch"))
+        .groupBy("run_id")
+        .agg(F.kll_merge_agg_bigint("sketch", QUANTILE_SKETCH_K).alias("sketch"))
+    )
 
 
 def sketch_percentiles(sketches: DataFrame) -> DataFrame:
@@ -40,10 +48,12 @@ def sketch_percentiles(sketches: DataFrame) -> DataFrame:
 
 def duplicate_rates(records: DataFrame) -> DataFrame:
     """Each run's rows, a HyperLogLog estimate of its distinct events, and the share of rows that repeat one."""
-    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("seq", DISTINCT_SKETCH_LG_K))
+    estimate = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
     return (
-        records.groupBy("run_id")
-        .agg(F.count("*").alias("row_count"), F.least(estimate, F.count("*")).alias("distinct_events"))
+        _by_team(records, "run_id")
+        .agg(F.count("*").alias("rows"), F.hll_sketch_agg("seq", DISTINCT_SKETCH_LG_K).alias("sketch"))
+        .groupBy("run_id")
+        .agg(F.sum("rows").alias("row_count"), F.least(estimate, F.sum("rows")).alias("distinct_events"))
         .withColumn("duplicate_share", 1 - F.col("distinct_events") / F.col("row_count"))
     )
 
@@ -57,10 +67,16 @@ def hot_keys(events: DataFrame, share: float) -> DataFrame:
     if not 0 < share <= 1:
         raise ValueError(f"share must be above 0 and at most 1, got {share}")
     candidates, tracked = math.ceil(2 / share), math.ceil(40 / share)
-    top = F.call_function("approx_top_k", F.col("event_key"), F.lit(candidates), F.lit(tracked))
+    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {candidates})")
     return (
-        with_key(events)
-        .agg(top.alias("top"), F.count("*").alias("total_rows"))
+        _by_team(with_key(events))
+        .agg(F.expr(f"approx_top_k_accumulate(event_key, {tracked})").alias("sketch"), F.count("*").alias("rows"))
+        .groupBy(F.lit("all"))
+        .agg(top.alias("top"), F.sum("rows").alias("total_rows"))
         .select(F.inline("top").alias("event_key", "estimated_rows"), "total_rows")
         .where(F.col("estimated_rows") >= 0.75 * share * F.col("total_rows"))
     )
+
+
+def _by_team(rows: DataFrame, *keys: str) -> GroupedData:
+    return rows.withColumn("team", F.floor(F.spark_partition_id() / _TASKS_PER_TEAM)).groupBy(*keys, "team")

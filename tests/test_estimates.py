@@ -26,6 +26,12 @@ def awkward(spark, tmp_path_factory):
     return write_log(tmp_path_factory.mktemp("awkward"), **awkward_log())
 
 
+@pytest.fixture(autouse=True)
+def small_teams(monkeypatch):
+    """Even the few tasks of a test have their sketches merged in two steps."""
+    monkeypatch.setattr(sketches, "_TASKS_PER_TEAM", 2)
+
+
 @pytest.fixture(params=["sample", "awkward"])
 def data_dir(request, data_root, awkward):
     return awkward if request.param == "awkward" else f"{data_root}/sf0.1"

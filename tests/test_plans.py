@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from millpond.operators.latest import keep_latest
 from millpond.operators.running import count_of, with_running
 from millpond.operators.skew import MAX_GROUP_ROWS_SETTING, join_lookup
 from millpond.queries.catalog import QUERIES
@@ -50,9 +51,13 @@ def test_running_aggregates_spread_a_hot_key_over_the_tasks(spark, skewed):
     assert max(task.rows for task in tasks) < 0.25 * sum(task.rows for task in tasks)
 
 
-def test_keyed_buffers_are_limited_before_the_shuffle_by_key(spark, data_root, plan_of):
-    plan = plan_of(QUERIES["retention_chain_keyed"](spark, f"{data_root}/sf0.001"))
-    assert "row_number(), 24, Partial" in plan
+@pytest.mark.parametrize(("copies", "shuffles"), [(100, 1), (40_000, 2)])
+def test_the_latest_rows_are_chosen_before_the_shuffle_once_heavy_repeats_are_gone(spark, plan_of, copies, shuffles):
+    rows = spark.range(1000 + copies).select(F.least("id", F.lit(999)).alias("id")).withColumn("key", F.col("id") % 2)
+    latest = keep_latest(rows, ["key"], "id", capacity=2)
+    assert sorted(row.id for row in latest.collect()) == [996, 997, 998, 999]
+    plan = plan_of(latest)
+    assert "2, Partial" in plan and len(re.findall(r"\) ShuffleQueryStage", plan)) == shuffles
 
 
 @pytest.mark.parametrize("name", ["first_seen_enrich", "delivery_reconciliation", "latency_audit", "source_continuity"])
