@@ -27,6 +27,11 @@ def build_session(app_name: str, master: str | None = None, conf: Mapping[str, s
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_local_session(spark: SparkSession) -> bool:
+    """True if all of Spark runs on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 @contextmanager
 def scoped_conf(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]:
     """Apply session settings for the length of a block, then put back what was there."""

@@ -14,7 +14,8 @@ from millpond.sources.tables import read_table, stream_table, table_path
 from millpond.storage import files
 from millpond.storage.workspace import write_table
 
-BATCH_BYTES_PER_CORE = 256 << 20
+# Of compressed logs, that is a few million rows: what a task sorts without spilling.
+BATCH_BYTES_PER_CORE = 64 << 20
 
 # A batch is spread over all cores, but not in files outside these sizes.
 _MIN_ROWS_PER_FILE = 1_000
@@ -34,13 +35,12 @@ def replay_table(spark: SparkSession, data_dir: str, name: str, work_dir: str, b
     table = read_table(spark, data_dir, name)
     file_count = len(table.inputFiles())
     if file_count >= batches:
-        size = files.size_in_bytes(spark, table_path(data_dir, name))
-        files_per_batch = math.ceil(file_count / max(batches, math.ceil(size / batch_bytes(spark))))
+        files_per_batch = _files_per_batch(spark, table_path(data_dir, name), file_count, batches)
         return stream_table(spark, data_dir, name, maxFilesPerTrigger=files_per_batch)
     rows_per_batch = max(1, math.ceil(table.count() / batches))
     copy, _ = _copy_once(table, f"{work_dir}/replay/{name}", math.ceil(rows_per_batch / _spread(spark, rows_per_batch)))
     file_count = sum(not entry.startswith(("_", ".")) for entry in files.entry_names(spark, copy))
-    return _stream_copy(table, copy, math.ceil(file_count / batches))
+    return _stream_copy(table, copy, _files_per_batch(spark, copy, file_count, batches))
 
 
 def replay_limited(table: DataFrame, work_dir: str, rows_per_batch: int) -> DataFrame:
@@ -66,6 +66,11 @@ def watch_folder(spark: SparkSession, path: str, schema: StructType) -> DataFram
     return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes(spark)).parquet(path)
 
 
+def _files_per_batch(spark: SparkSession, path: str, file_count: int, min_batches: int) -> int:
+    batches = max(min_batches, math.ceil(files.size_in_bytes(spark, path) / batch_bytes(spark)))
+    return math.ceil(file_count / batches)
+
+
 def _spread(spark: SparkSession, rows_per_batch: int) -> int:
     """The number of files that one batch should consist of."""
     busy_cores = min(spark.sparkContext.defaultParallelism, rows_per_batch // _MIN_ROWS_PER_FILE)

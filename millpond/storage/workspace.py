@@ -3,14 +3,19 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millpond.session import SPLIT_SMALL_FILES, scoped_defaults
+from millpond.session import SPLIT_SMALL_FILES, is_local_session, scoped_defaults
 from millpond.storage import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_SCRATCH_IN_SCOPE: ContextVar[list[files.OwnFolder] | None] = ContextVar("scratch_in_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints. Only a local session may go without one."""
@@ -18,7 +23,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if not is_local_session(spark):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="millpond-"))
     return context.getCheckpointDir()
@@ -37,7 +42,7 @@ def write_table(frame: DataFrame, path: str, *partition_by: str, **options: int
 
 
 def materialize(frame: DataFrame, *partition_by: str) -> DataFrame:
-    """Compute a frame once into a scratch table that lasts as long as the application.
+    """Compute a frame once into a scratch table that lasts as long as its `scratch_scope`, or else the application.
 
     The table outlives any executor, cuts the lineage, and gives the planner a measured size on which to decide
     whether it may be broadcast.
@@ -45,5 +50,21 @@ def materialize(frame: DataFrame, *partition_by: str) -> DataFrame:
     scratch = files.OwnFolder(frame.sparkSession, f"{shared_folder(frame.sparkSession)}/millpond", "scratch")
     # Without dictionaries it is written faster, and its size on disk is closer to its size in memory.
     table = write_table(frame, scratch.path, *partition_by, **{"parquet.enable.dictionary": "false"})
-    scratch.remove_at_exit()
+    if (in_scope := _SCRATCH_IN_SCOPE.get()) is None:
+        scratch.remove_at_exit()
+    else:
+        in_scope.append(scratch)
     return table
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch tables that a block makes when it ends. No frame that is built in it may be used later."""
+    made: list[files.OwnFolder] = []
+    token = _SCRATCH_IN_SCOPE.set(made)
+    try:
+        yield
+    finally:
+        _SCRATCH_IN_SCOPE.reset(token)
+        for scratch in made:
+            scratch.remove()

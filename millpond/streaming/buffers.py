@@ -57,6 +57,7 @@ def saved_padded_buffers(spark: SparkSession, checkpoint: str, stages: Sequence[
 
 
 def _drop_displaced(capacity: int, emissions: pa.Table) -> pa.Table:
+    """Of the rows for each buffer, the highest attempts of the `capacity` highest seqs."""
     run_id, shard, seq, attempt = (emissions[name].to_numpy() for name in ("run_id", "shard", "seq", "attempt"))
     newest_first = np.lexsort((attempt, seq, shard, run_id))[::-1]
     events = newest_first[_opens_group(run_id[newest_first], seq[newest_first])]
@@ -71,6 +72,7 @@ def _opens_group(*keys: np.ndarray) -> np.ndarray:
 
 
 def _retain(capacity: int, held: pa.Table | None, arrivals: Iterator[pa.Table]) -> tuple[pa.Table, None]:
+    """The same for one buffer's entries and its new rows, oldest first."""
     for arrived in arrivals:
         emissions = arrived if held is None else pa.concat_tables([held, arrived])
         held = first_per_seq(emissions, rank=~emissions["attempt"].to_numpy())[-capacity:]

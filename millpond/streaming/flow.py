@@ -12,13 +12,14 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from millpond.session import scoped_defaults
+from millpond.session import is_local_session, scoped_defaults
 from millpond.storage import files
 
 _LOG = logging.getLogger(__name__)
 
 _POLL_SECONDS = 0.02
 _WATCH_SECONDS = 0.25
+_MIN_CLUSTER_PARTITIONS = 200
 _STREAMING_CLASSES = "org.apache.spark.sql.execution.streaming"
 
 
@@ -101,12 +102,13 @@ def await_first_batch(query: StreamingQuery) -> None:
 
 
 def _stream_defaults(spark: SparkSession, checkpoint: str) -> dict[str, str]:
+    cores = spark.sparkContext.defaultParallelism
     defaults = {
         # State lives on disk instead of in the heap, and a checkpoint uploads only what changed.
         "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING_CLASSES}.state.RocksDBStateStoreProvider",
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        # Every state partition commits in every batch, and adaptive execution cannot merge them.
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        # Every state partition commits in every batch, and their number is fixed for good. A cluster may yet grow.
+        "spark.sql.shuffle.partitions": str(cores if is_local_session(spark) else max(cores, _MIN_CLUSTER_PARTITIONS)),
     }
     if files.is_local(spark, checkpoint):
         # Renames are atomic there anyway, and the standard manager starts shell processes for each of them.

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from millpond.storage.batch_table import BatchTable, Merge
 from millpond.storage.topics import discard
+from millpond.storage.workspace import scratch_scope
 from millpond.streaming.flow import Flow
 
 
@@ -26,8 +27,13 @@ class LiveTable:
 
 
 def feed(stream: DataFrame, work_dir: str, on_batch: Callable[[DataFrame, int], None], mode: str = "append") -> Flow:
-    """A flow that hands each batch and its number to a function."""
-    writer = stream.writeStream.outputMode(mode).foreachBatch(on_batch)
+    """A flow that hands each batch and its number to a function, and removes the scratch tables that it made."""
+
+    def process(batch: DataFrame, batch_no: int) -> None:
+        with scratch_scope():
+            on_batch(batch, batch_no)
+
+    writer = stream.writeStream.outputMode(mode).foreachBatch(process)
     return Flow(stream.sparkSession, writer, f"{work_dir}/checkpoint")
 
 

@@ -55,7 +55,7 @@ def test_one_buffer_per_route_serves_the_chain():
     assert [stage.name for stage in largest_per_route(chain([1, 2, 4, 3, 9]))] == ["stateful5", "stateful3"]
 
 
-def test_logged_runs_are_judged_by_the_same_rules(spark):
+def test_logged_runs_are_checked_by_the_same_rules(spark):
     runs = frame(spark, "bench_runs", awkward_log()["bench_runs"])
     rejected = {run.run_id for run in rejected_runs(runs).where("reason is not null").collect()}
     capacities = defaultdict(tuple)

@@ -5,10 +5,10 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from millpond.storage import batch_table
+from millpond.storage import batch_table, files
 from millpond.storage.batch_table import BatchTable
 from millpond.storage.topics import Destination
-from millpond.storage.workspace import materialize, shared_folder, write_table
+from millpond.storage.workspace import materialize, scratch_scope, shared_folder, write_table
 
 COUNTS = "key string, n bigint"
 
@@ -75,6 +75,14 @@ def test_scratch_tables_lie_in_the_folder_that_the_cluster_names(spark):
     assert stored and all(spark.conf.get("spark.checkpoint.dir") in path for path in stored)
 
 
+def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):
+    outside = materialize(spark.range(3))
+    with scratch_scope():
+        inside = materialize(outside).inputFiles()
+    assert inside and not any(files.exists(spark, path) for path in inside)
+    assert outside.count() == 3
+
+
 def test_a_cluster_gets_no_machine_local_folder():
     cluster = Mock(**{"conf.get.return_value": None})
     cluster.sparkContext = Mock(master="yarn", **{"getCheckpointDir.return_value": None})
