@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millpond.functions.integers import floor_div
+from millpond.operators.keyed_buffers import latest_per_key
 from millpond.storage.batch_table import BatchTable
 from millpond.storage.workspace import materialize
 from millpond.streaming.keyed_buffers import ENTRY, buffer_table
@@ -17,6 +18,7 @@ class StoredBuffers:
     """A table of every key's `capacity` highest event ids, and a ledger of what each load did to it."""
 
     def __init__(self, spark: SparkSession, folder: str, capacity: int) -> None:
+        self._capacity = capacity
         self._table = buffer_table(spark, f"{folder}/table", capacity)
         figures = "load_no bigint, offered bigint, inserted bigint, evicted bigint, table_rows bigint"
         self._ledger = BatchTable(spark, f"{folder}/ledger", figures)
@@ -24,7 +26,8 @@ class StoredBuffers:
     def apply_load(self, events: DataFrame, load_no: int) -> None:
         """Merge one load. Loads come in ascending order; one that was applied before changes nothing."""
         offered, before = events.select(*ENTRY), self._table.read(before=load_no)
-        self._table.upsert(offered, load_no)
+        # The ledger compares whole versions of the table, so storing only the changes would save nothing.
+        self._table.replace(latest_per_key(offered.unionByName(before), self._capacity).select(*ENTRY), load_no)
         changes = _count_changes(offered=offered, before=before, after=self._table.read(before=load_no + 1))
         self._ledger.append(changes.select(F.lit(load_no).cast("long").alias("load_no"), "*"), load_no)
 

@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millpond.operators.keyed_buffers import keyed_contents, with_key
-from millpond.operators.latest import MAP_SIDE_LIMIT_SETTING, with_age
-from millpond.operators.skew import max_group_rows
+from millpond.operators.latest import high_map_side_limit, with_age
 from millpond.plans.settings import JobSettings
 from millpond.storage.batch_table import BatchTable
 from millpond.storage.topics import discard
@@ -28,13 +27,13 @@ class KeyedJob:
         self._stages, self._capacity = settings.stages, max(settings.capacities)
         self._buffers = buffer_table(events.sparkSession, f"{work_dir}/buffers", self._capacity)
         self._quarantine = BatchTable(events.sparkSession, f"{work_dir}/quarantine", events.schema)
-        # Even the smallest capacity is above the limit that Spark applies on the map side by default.
-        conf = {MAP_SIDE_LIMIT_SETTING: str(max_group_rows(events.sparkSession))}
+        conf = high_map_side_limit(events.sparkSession)
         self.flow = replace(feed(events, work_dir, self._process), interval_s=settings.source_interval_s, conf=conf)
 
     def buffers(self) -> DataFrame:
         """What the stages hold according to the saved state, in the layout of `keyed_chain`."""
-        return keyed_contents(with_age(self._buffers.read(), ["event_key"], "event_id", self._capacity), self._stages)
+        latest = with_age(self._buffers.read_unmerged(), ["event_key"], "event_id", self._capacity)
+        return keyed_contents(latest, self._stages)
 
     def quarantined(self) -> DataFrame:
         return self._quarantine.read()

@@ -4,14 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millpond.operators.running import count_of, with_running
-from millpond.operators.skew import has_heavy_repeats
+from millpond.operators.skew import has_heavy_repeats, max_group_rows
 
-# Up to this limit, Spark applies a window's rank limit on the map side, before the shuffle.
-MAP_SIDE_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
+_MAP_SIDE_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 
 # Up to this capacity, one task can take a hot key's candidates from every task that reads the input.
 _SMALL_CAPACITY = 100
@@ -26,7 +25,7 @@ def keep_latest(rows: DataFrame, keys: Sequence[str], position: str, capacity: i
     shuffled once. That would let all copies of a new row through, so heavy repeats are removed first. Under a
     capacity that is too large to help on the map side, hot keys are ranked in blocks.
     """
-    if capacity > int(rows.sparkSession.conf.get(MAP_SIDE_LIMIT_SETTING)):
+    if not is_limited_on_map_side(rows.sparkSession, capacity):
         counted = with_running(rows.distinct(), keys, position, {"age": count_of(total="held")}, descending=True)
         return counted.where(F.col("age") < capacity).withColumns(
             {"age": F.col("age") + 1, "held": F.least("held", F.lit(capacity))}
@@ -49,6 +48,16 @@ def with_age(rows: DataFrame, keys: Sequence[str], position: str, capacity: int)
     )
 
 
+def is_limited_on_map_side(spark: SparkSession, rank: int) -> bool:
+    """True if Spark applies a window's limit to this rank before the shuffle too."""
+    return rank <= int(spark.conf.get(_MAP_SIDE_LIMIT_SETTING))
+
+
+def high_map_side_limit(spark: SparkSession) -> dict[str, str]:
+    """The setting under which Spark does so for any group that fits a task. Its default is below one state unit."""
+    return {_MAP_SIDE_LIMIT_SETTING: str(max_group_rows(spark))}
+
+
 def last_entries(entries: Column | str, capacity: Column | str) -> Column:
     """The last `capacity` elements of a buffer that is held as an array, or all of a shorter one."""
     kept = F.least(F.size(entries), capacity).cast("int")

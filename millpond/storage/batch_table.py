@@ -77,6 +77,10 @@ class BatchTable:
         rows = self._read(live)
         return self._merge(rows) if self._merge and len(live) > 1 else rows
 
+    def read_unmerged(self) -> DataFrame:
+        """The last full copy and the changes since, for a reader that merges them along with its own work."""
+        return self._read(_since_full_copy(self._parts()))
+
     def _commit(self, rows: DataFrame, batch_no: int, kind: str) -> None:
         if self.has(batch_no):
             return

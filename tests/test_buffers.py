@@ -6,7 +6,9 @@ import pytest
 
 from millpond.operators.keyed_buffers import evictions, keyed_chain, restore_keyed
 from millpond.operators.padded_buffers import BUFFER, padded_chain, restore_padded
+from millpond.operators.skew import MAX_GROUP_ROWS_SETTING
 from millpond.plans.chain import chain
+from millpond.session import scoped_conf
 from tests import brute_force
 from tests.awkward_log import MAX_LONG, MIN_LONG, PAYLOADS
 from tests.support import bag, frame
@@ -30,10 +32,12 @@ def test_the_first_event_fills_a_padded_buffer(spark):
 
 
 @pytest.mark.parametrize(("capacities", "parallelism"), [([0, 1, 49, 50, 51], 3), ([7, 200, 0, 0, 64], 1)])
-def test_padded_chain(spark, capacities, parallelism):
+@pytest.mark.parametrize("max_group_rows", ["2", "1000"])
+def test_padded_chain(spark, capacities, parallelism, max_group_rows):
     rows = emissions_with_replays({1: range(150), 2: range(-90, 90, 7), 3: [MIN_LONG, MAX_LONG]})
     stages = chain(capacities)
-    contents = padded_chain(frame(spark, "source_events", rows).drop("emitted_ms"), stages, parallelism)
+    with scoped_conf(spark, {MAX_GROUP_ROWS_SETTING: max_group_rows}):
+        contents = padded_chain(frame(spark, "source_events", rows).drop("emitted_ms"), stages, parallelism)
     assert bag(contents) == brute_force.padded_contents(rows, stages, parallelism)
 
 

@@ -12,6 +12,7 @@ from millpond.jobs.sequenced import SequencedJob
 from millpond.jobs.text import TextJob
 from millpond.plans.settings import InvalidSettings, JobSettings
 from millpond.queries.jobs import live_latency_job
+from millpond.storage import batch_table
 from millpond.storage.topics import Destination
 from tests import brute_force
 from tests.awkward_log import PAYLOADS
@@ -95,7 +96,9 @@ def test_on_the_wall_clock_every_row_is_published_with_one_time_per_event(spark,
         assert event.latency == (event.written_ms - event.first_seen_ms) / 1e6
 
 
-def test_the_keyed_job_keeps_its_state_and_quarantine_over_a_crash(spark, tmp_path, work_dir):
+@pytest.mark.parametrize("rewrite_bytes", [1 << 20, 0], ids=["small state", "large state"])
+def test_the_keyed_job_keeps_state_and_quarantine_over_a_crash(spark, tmp_path, work_dir, monkeypatch, rewrite_bytes):
+    monkeypatch.setattr(batch_table, "REWRITE_BYTES_PER_CORE", rewrite_bytes)
     rng = random.Random(1)
     events = [(n, rng.choice([1] * 9 + [None, n % 9]), rng.choice(PAYLOADS), None) for n in range(1500)]
     rng.shuffle(events)
