@@ -41,25 +41,31 @@ def write_table(frame: DataFrame, path: str, *partition_by: str, **options: int
     return frame.sparkSession.read.schema(frame.schema).parquet(path).select(*frame.columns)
 
 
+def new_scratch_folder(spark: SparkSession, label: str) -> str:
+    """A path in the shared folder that lasts as long as its `scratch_scope`, or else the application."""
+    scratch = files.OwnFolder(spark, f"{shared_folder(spark)}/millpond", "scratch")
+    files.make_folder(spark, scratch.path)
+    if (in_scope := _SCRATCH_IN_SCOPE.get()) is None:
+        scratch.remove_at_exit()
+    else:
+        in_scope.append(scratch)
+    return f"{scratch.path}/{label}"
+
+
 def materialize(frame: DataFrame, *partition_by: str) -> DataFrame:
-    """Compute a frame once into a scratch table that lasts as long as its `scratch_scope`, or else the application.
+    """Compute a frame once into a table in a scratch folder.
 
     The table outlives any executor, cuts the lineage, and gives the planner a measured size on which to decide
     whether it may be broadcast.
     """
-    scratch = files.OwnFolder(frame.sparkSession, f"{shared_folder(frame.sparkSession)}/millpond", "scratch")
+    path = new_scratch_folder(frame.sparkSession, "table")
     # Without dictionaries it is written faster, and its size on disk is closer to its size in memory.
-    table = write_table(frame, scratch.path, *partition_by, **{"parquet.enable.dictionary": "false"})
-    if (in_scope := _SCRATCH_IN_SCOPE.get()) is None:
-        scratch.remove_at_exit()
-    else:
-        in_scope.append(scratch)
-    return table
+    return write_table(frame, path, *partition_by, **{"parquet.enable.dictionary": "false"})
 
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove the scratch tables that a block makes when it ends. No frame that is built in it may be used later."""
+    """Remove the scratch folders that a block makes when it ends. No frame that is built in it may be used later."""
     made: list[files.OwnFolder] = []
     token = _SCRATCH_IN_SCOPE.set(made)
     try:
