@@ -30,14 +30,14 @@ def compact_windows(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray, le
     which is taken in one pass, so that a text of one repeated word is no deeper than any other.
     """
     levels = [(np.empty(0, np.int64),) * 3]
+    places = _possible_roots(hashes, length)
     while (wide := ends - starts >= length).any():
         starts, ends = starts[wide], ends[wide]
-        sizes = ends - starts
-        offsets = offsets_of(sizes)[:-1]
-        values = hashes[ranges(starts, sizes)]
-        minima = np.flatnonzero(values == np.repeat(np.minimum.reduceat(values, offsets), sizes))
-        subtree = np.searchsorted(offsets, minima, "right") - 1
-        roots = minima + (starts - offsets)[subtree]
+        lows, highs = np.searchsorted(places, starts), np.searchsorted(places, ends)
+        members, offsets = places[ranges(lows, highs - lows)], offsets_of(highs - lows)[:-1]
+        values = hashes[members]
+        minima = np.flatnonzero(values == np.repeat(np.minimum.reduceat(values, offsets), highs - lows))
+        subtree, roots = np.searchsorted(offsets, minima, "right") - 1, members[minima]
 
         opens_chain = np.concatenate([[True], subtree[1:] != subtree[:-1]])
         lefts = np.where(opens_chain, starts[subtree], np.concatenate([[0], roots[:-1] + 1]))
@@ -63,3 +63,12 @@ def join_windows(tokens: np.ndarray, per_function: list[Windows]) -> tuple[Windo
         signatures = (signatures * MIXER) ^ tokens[windows.root[at]]
     last = np.min([windows.last[at] for windows, at in zip(per_function, covering)], axis=0)
     return Windows(first, last, per_function[0].root[covering[0]]), signatures
+
+
+def _possible_roots(hashes: np.ndarray, length: int) -> np.ndarray:
+    """A passage around a token covers the block before or after the token's own, so most tokens lose to both."""
+    size = max((length + 1) // 3, 1)
+    if length == 1 or not len(hashes):
+        return np.arange(len(hashes))
+    minima = np.pad(np.minimum.reduceat(hashes, np.arange(0, len(hashes), size)), 1)
+    return np.flatnonzero(hashes <= np.repeat(np.maximum(minima[:-2], minima[2:]), size)[: len(hashes)])
