@@ -32,13 +32,14 @@ _SHARED_OPTIONS = {
     "--rps": {"type": int, "help": "the most rows to take in per second"},
     "--statesize": {"type": int, "default": _JOB.statesize, "help": "the state budget in units of 1024 entries"},
     "--stateratio": {"default": _JOB.stateratio, "help": "the five stages' percentages of the state budget"},
+    "--restore": {"metavar": "PATH", "help": "a table of saved buffers for the first start to begin from"},
     "--parallelism": {"type": int, "default": _JOB.parallelism, "help": "the number of partitions"},
     "--topic": {"default": _JOB.topic, "help": "the topic of the records"},
     "--sink": {"metavar": "FORMAT", "help": "a format such as kafka or noop, instead of Parquet under --work"},
     "--sink-option": {**_PAIRS, "help": "an option of that format"},
 }
 _STREAM = ["--work", "--follow"]
-_LOAD = ["--rps", "--statesize", "--stateratio"]
+_LOAD = ["--rps", "--statesize", "--stateratio", "--restore"]
 _SINK = ["--topic", "--sink", "--sink-option"]
 
 
@@ -81,8 +82,7 @@ def build_parser() -> ArgumentParser:
     query = add(commands.query, "--data", "--output")
     query.add_argument("name", choices=QUERIES, metavar="NAME", help="one of those that `list` shows")
 
-    sequenced = add(commands.sequenced, *_STREAM, *_LOAD, *_SINK, "--parallelism")
-    sequenced.add_argument("--data", help="the folder of log tables")
+    sequenced = add(commands.sequenced, "--data", *_STREAM, *_LOAD, *_SINK, "--parallelism")
     sequenced.add_argument("--sg", type=int, default=_JOB.sg, help="1: two snapshot regions, 2: three")
     sequenced.add_argument("--sink-clock-ms", type=int, help="replay history against this fixed time")
 
@@ -112,6 +112,6 @@ def build_parser() -> ArgumentParser:
     experiment = add(commands.experiment, "--data", "--output", "--stateratio", "--parallelism")
     experiment.add_argument("kind", choices=["recovery", "rate"])
     experiment.add_argument("--statesizes", type=int, nargs="+", default=[0, 20], help="the state budgets to try")
-    experiment.add_argument("--slices", type=int, default=5, help="the batches in a trial")
-    experiment.add_argument("--trials", type=int, default=6, help="the rates to try per setting")
+    experiment.add_argument("--slices", type=int, default=32, help="the steps in which the log is fed to the job")
+    experiment.add_argument("--feed-s", type=float, default=60, help="the least length of a recovery trial")
     return parser

@@ -22,30 +22,25 @@ from millpond.queries.catalog import QUERIES
 from millpond.reports.delivery import frontier
 from millpond.sources.published import parse_records
 from millpond.sources.replay import open_stream
-from millpond.sources.sequence import sequence_stream
-from millpond.sources.tables import read_table, stream_table
+from millpond.sources.tables import SCHEMAS, read_table, stream_table
 from millpond.storage.topics import Destination
 from millpond.streaming import monitors
 from millpond.streaming.flow import Flow, supervise
-from millpond.streaming.throttle import release_table
+from millpond.streaming.throttle import release_into_table
 
 
 def sequenced(spark: SparkSession, args: Namespace) -> None:
-    """Publish the latency of events that pass five padded stages. Without --data, they are an endless sequence."""
-    if args.data:
-        emissions = open_stream(spark, args.data, "source_events", args.work, args.rps)
-        entries = stream_table(spark, args.data, "registry_entries")
-    else:
-        emissions, entries = sequence_stream(spark, rps=args.rps), None
+    """Publish the latency of events that pass five padded stages."""
     job = SequencedJob(
-        emissions,
+        open_stream(spark, args.data, "source_events", args.rps),
         args.work,
         args.settings,
-        registry_entries=entries,
+        registry_entries=stream_table(spark, args.data, "registry_entries"),
+        saved_buffers=_saved_buffers(spark, args, "saved_partition_state"),
         destination=_destination(args),
         sink_clock_ms=args.sink_clock_ms,
     )
-    if args.follow or not args.data:
+    if args.follow:
         supervise(job.flows)
     else:
         job.drain()
@@ -53,30 +48,31 @@ def sequenced(spark: SparkSession, args: Namespace) -> None:
 
 def keyed(spark: SparkSession, args: Namespace) -> None:
     """Keep each key's latest events in five stages."""
-    events = open_stream(spark, args.data, "keyed_events", args.work, args.rps)
-    _run(args, KeyedJob(events, args.work, args.settings).flow)
+    events = open_stream(spark, args.data, "keyed_events", args.rps)
+    saved = _saved_buffers(spark, args, "saved_key_state")
+    _run(args, KeyedJob(events, args.work, args.settings, saved_buffers=saved).flow)
 
 
 def text(spark: SparkSession, args: Namespace) -> None:
     """Publish text messages as they are."""
-    messages = open_stream(spark, args.data, "text_messages", args.work)
+    messages = open_stream(spark, args.data, "text_messages")
     _run(args, *TextJob(messages, args.work, args.topic, _destination(args)).flows)
 
 
 def replay(spark: SparkSession, args: Namespace) -> None:
     """Let a table's rows through into another table at a limited rate."""
-    release_table(spark, args.data, args.table, args.work, args.rps).flow.drain()
+    release_into_table(open_stream(spark, args.data, args.table, args.rps), args.work, args.rps).flow.drain()
 
 
 def monitor(spark: SparkSession, args: Namespace) -> DataFrame:
     """Keep a live table over the published records."""
-    records = parse_records(open_stream(spark, args.data, "topic_records", args.work))
+    records = parse_records(open_stream(spark, args.data, "topic_records"))
     if args.view == "windows":
         live = monitors.latency_windows(records, args.work, args.window_ms, args.slide_ms)
     elif args.view == "spikes":
         live = monitors.latency_spikes(records, args.work, args.slow_ms, args.quiet_ms)
     elif args.view == "timeouts":
-        emissions = open_stream(spark, args.data, "source_events", args.work)
+        emissions = open_stream(spark, args.data, "source_events")
         live = monitors.delivery_timeouts(emissions, records, args.work, args.timeout_ms)
     elif args.view == "deliveries":
         live = monitors.first_deliveries(records, args.work)
@@ -117,8 +113,8 @@ def experiment(spark: SparkSession, args: Namespace) -> DataFrame:
     """Measure recovery or search the sustainable rate, for each region mode and state size."""
     emissions, grid = read_table(spark, args.data, "source_events"), settings_grid(args.statesizes, args.settings)
     if args.kind == "recovery":
-        return measure_recovery(emissions, grid, args.slices)
-    return search_rates(emissions, grid, args.trials, args.slices)
+        return measure_recovery(emissions, grid, args.feed_s, args.slices)
+    return search_rates(emissions, grid, args.slices)
 
 
 def query(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -126,6 +122,10 @@ def query(spark: SparkSession, args: Namespace) -> DataFrame:
     return QUERIES[args.name](spark, args.data)
 
 
+def _saved_buffers(spark: SparkSession, args: Namespace, layout: str) -> DataFrame | None:
+    return spark.read.schema(SCHEMAS[layout]).parquet(args.restore) if args.restore else None
+
+
 def _destination(args: Namespace) -> Destination | None:
     return Destination(args.sink or "parquet", dict(args.sink_option)) if args.sink or args.sink_option else None
 

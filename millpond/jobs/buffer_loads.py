@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millpond.functions.integers import floor_div
-from millpond.operators.keyed_buffers import latest_per_key
+from millpond.operators.keyed_buffers import latest_per_key, with_key
+from millpond.operators.skew import join_lookup
 from millpond.storage.batch_table import BatchTable
-from millpond.storage.workspace import materialize
+from millpond.storage.workspace import cached, materialize, scratch_scope
 from millpond.streaming.keyed_buffers import ENTRY, buffer_table
 
 
@@ -19,17 +18,25 @@ class StoredBuffers:
 
     def __init__(self, spark: SparkSession, folder: str, capacity: int) -> None:
         self._capacity = capacity
-        self._table = buffer_table(spark, f"{folder}/table", capacity)
+        self._table = buffer_table(spark, f"{folder}/table")
         figures = "load_no bigint, offered bigint, inserted bigint, evicted bigint, table_rows bigint"
         self._ledger = BatchTable(spark, f"{folder}/ledger", figures)
 
     def apply_load(self, events: DataFrame, load_no: int) -> None:
-        """Merge one load. Loads come in ascending order; one that was applied before changes nothing."""
-        offered, before = events.select(*ENTRY), self._table.read(before=load_no)
-        # The ledger compares whole versions of the table, so storing only the changes would save nothing.
-        self._table.replace(latest_per_key(offered.unionByName(before), self._capacity).select(*ENTRY), load_no)
-        changes = _count_changes(offered=offered, before=before, after=self._table.read(before=load_no + 1))
-        self._ledger.append(changes.select(F.lit(load_no).cast("long").alias("load_no"), "*"), load_no)
+        """Merge one load. Loads come in ascending order; one that was applied before changes nothing.
+
+        Only the load's own keys are ranked and counted, and only their buckets are rewritten.
+        """
+        if self._ledger.has(load_no):
+            return
+        offered = with_key(events).select(*ENTRY)
+        touched, keys = self._table.touched_by(offered), offered.select("event_key").distinct()
+        stored = self._table.read(touched, before=load_no)
+        rivals = _rivals(offered, join_lookup(stored, keys, ["event_key"], "left_semi"))
+        with cached(rivals), cached(latest_per_key(rivals, self._capacity)) as kept:
+            idle = join_lookup(stored, keys, ["event_key"], "left_anti")
+            self._table.rewrite(touched, kept.select(*ENTRY).unionByName(idle), load_no)
+            self._ledger.append(self._count_changes(rivals, kept, load_no), load_no)
 
     def catch_up(self, events: DataFrame, period_ms: int) -> None:
         """Cut a log into one load per period of emitted_ms, and apply those after the last finished one."""
@@ -37,10 +44,11 @@ class StoredBuffers:
         pending = events.dropna(subset=["event_key", "emitted_ms"]).select(*ENTRY, load_no.alias("load_no"))
         if (finished := self._ledger.last_batch_no()) is not None:
             pending = pending.where(F.col("load_no") > finished)
-        # Divided by load, the log is read once instead of once per load.
-        loads = materialize(pending, "load_no")
-        for (number,) in sorted(loads.select("load_no").distinct().collect()):
-            self.apply_load(loads.where(F.col("load_no") == number), number)
+        with scratch_scope():
+            # Divided by load, the log is read once instead of once per load.
+            loads = materialize(pending, "load_no")
+            for (number,) in loads.select("load_no").distinct().orderBy("load_no").toLocalIterator():
+                self.apply_load(loads.where(F.col("load_no") == number), number)
 
     def read(self) -> DataFrame:
         return self._table.read()
@@ -48,17 +56,21 @@ class StoredBuffers:
     def ledger(self) -> DataFrame:
         return self._ledger.read()
 
-
-def _count_changes(**sides: DataFrame) -> DataFrame:
-    tagged = (rows.select("event_id", F.lit(side).alias("side")) for side, rows in sides.items())
-    return (
-        reduce(DataFrame.unionByName, tagged)
-        .groupBy("event_id")
-        .agg(*(F.bool_or(F.col("side") == side).alias(side) for side in sides))
-        .agg(
-            F.count_if("offered").alias("offered"),
-            F.count_if(F.col("offered") & F.col("after")).alias("inserted"),
-            F.count_if(F.col("before") & ~F.col("after")).alias("evicted"),
-            F.count_if("after").alias("table_rows"),
+    def _count_changes(self, rivals: DataFrame, kept: DataFrame, load_no: int) -> DataFrame:
+        rows_before = self.ledger().agg(F.max_by("table_rows", "load_no")).first()[0] or 0
+        before = rivals.selectExpr("is_offered", "was_stored", "false as is_kept")
+        after = kept.selectExpr("is_offered", "was_stored", "true as is_kept")
+        return before.union(after).selectExpr(
+            f"{load_no}L as load_no",
+            "count_if(is_offered and not is_kept) as offered",
+            "count_if(is_offered and is_kept) as inserted",
+            "count_if(was_stored and not is_kept) - count_if(was_stored and is_kept) as evicted",
+            f"{rows_before}L - count_if(was_stored and not is_kept) + count_if(is_kept) as table_rows",
         )
-    )
+
+
+def _rivals(offered: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each event of either side once, with whether it `is_offered` and whether it `was_stored`."""
+    sides = offered.withColumn("is_offered", F.lit(True)).unionByName(stored.withColumn("is_offered", F.lit(False)))
+    is_offered = F.col("is_offered")
+    return sides.groupBy(*ENTRY).agg(F.max(is_offered).alias("is_offered"), F.max(~is_offered).alias("was_stored"))

@@ -2,43 +2,49 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millpond.operators.keyed_buffers import keyed_contents, with_key
-from millpond.operators.latest import high_map_side_limit, with_age
+from millpond.operators.keyed_buffers import with_key
 from millpond.plans.settings import JobSettings
+from millpond.session import side_by_side
 from millpond.storage.batch_table import BatchTable
 from millpond.storage.topics import discard
-from millpond.streaming.keyed_buffers import ENTRY, buffer_table
-from millpond.streaming.live_table import feed
+from millpond.streaming.flow import feed
+from millpond.streaming.keyed_buffers import KeyedBuffers
+from millpond.streaming.throttle import let_in
 
 
 class KeyedJob:
     """Its `flow` keeps each key's latest events of the stream `events`, and sets rows without a key aside.
 
-    All stages share the key, so one buffer of the largest capacity serves them. The job has a single region, and
-    of the `settings` only rps, statesize and stateratio matter.
+    The job has a single region. Of the `settings` only rps, statesize and stateratio matter, and all three may change
+    between starts. At the first start, the buffers begin as the lists in `saved_buffers`, a saved_key_state table.
     """
 
-    def __init__(self, events: DataFrame, work_dir: str, settings: JobSettings = JobSettings()) -> None:
-        self._stages, self._capacity = settings.stages, max(settings.capacities)
-        self._buffers = buffer_table(events.sparkSession, f"{work_dir}/buffers", self._capacity)
+    def __init__(
+        self,
+        events: DataFrame,
+        work_dir: str,
+        settings: JobSettings = JobSettings(),
+        *,
+        saved_buffers: DataFrame | None = None,
+    ) -> None:
+        self._buffers = KeyedBuffers(events.sparkSession, f"{work_dir}/buffers", settings.stages, saved_buffers)
         self._quarantine = BatchTable(events.sparkSession, f"{work_dir}/quarantine", events.schema)
-        conf = high_map_side_limit(events.sparkSession)
-        self.flow = replace(feed(events, work_dir, self._process), interval_s=settings.source_interval_s, conf=conf)
+        self.flow = feed(let_in(events, settings.rps).select(*events.columns), work_dir, self._process)
 
     def buffers(self) -> DataFrame:
-        """What the stages hold according to the saved state, in the layout of `keyed_chain`."""
-        latest = with_age(self._buffers.read_unmerged(), ["event_key"], "event_id", self._capacity)
-        return keyed_contents(latest, self._stages)
+        """The saved state: one row of (stage, event_key, event_id, payload, origin, age) per entry."""
+        return self._buffers.entries()
 
     def quarantined(self) -> DataFrame:
         return self._quarantine.read()
 
     def _process(self, batch: DataFrame, batch_no: int) -> None:
-        self._quarantine.append(batch.where(F.col("event_key").isNull()), batch_no)
-        self._buffers.upsert(batch.select(*ENTRY), batch_no)
-        discard(with_key(batch))
+        side_by_side(
+            batch.sparkSession,
+            lambda: self._quarantine.append(batch.where(F.col("event_key").isNull()), batch_no),
+            lambda: self._buffers.take(batch, batch_no),
+            lambda: discard(with_key(batch)),
+        )

@@ -9,10 +9,7 @@ time is linked to the time that would succeed it, and the links are followed in
 
 from __future__ import annotations
 
-from bisect import bisect_left
-
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millpond.functions.integers import floor_div
@@ -22,18 +19,20 @@ from millpond.storage.workspace import materialize
 
 # The most times that one task holds for a key: 8 MB.
 MAX_WALKED_TIMES = 1 << 20
+# Each registration copies the list of those before it.
+_MAX_WALKED_GENERATIONS = 1 << 12
 
 
 def register_with_expiry(events: DataFrame, ttl_ms: int, max_walked_times: int = MAX_WALKED_TIMES) -> DataFrame:
     """Give each distinct event that has a key and a time its `first_seen_ms`, and that entry's `generation`."""
     if ttl_ms < 1:
         raise ValueError(f"entries must live for at least 1 ms, got {ttl_ms}")
-    events = events.select("event_id", "event_key", "emitted_ms").dropna()
+    events = materialize(events.select("event_id", "event_key", "emitted_ms").dropna().distinct())
     entries = _registrations(events, ttl_ms, max_walked_times)
     # An entry's life overlaps two periods of that length, and no two entries of a key start in the same period.
     period = floor_div("first_seen_ms", ttl_ms)
     alive = entries.withColumn("period", F.explode(F.array(period, period + 1)))
-    placed = events.distinct().withColumn("period", floor_div("emitted_ms", ttl_ms))
+    placed = events.withColumn("period", floor_div("emitted_ms", ttl_ms))
     return (
         join_lookup(placed, alive, ["event_key", "period"])
         .where((F.col("emitted_ms") - F.col("first_seen_ms")).between(0, ttl_ms - 1))
@@ -43,31 +42,26 @@ def register_with_expiry(events: DataFrame, ttl_ms: int, max_walked_times: int =
 
 def _registrations(events: DataFrame, ttl_ms: int, max_walked_times: int) -> DataFrame:
     times = events.select("event_key", F.col("emitted_ms").alias("first_seen_ms"))
-    large_keys = times.groupBy("event_key").count().where(F.col("count") > max_walked_times).select("event_key")
+    lifetimes = F.max("first_seen_ms") / ttl_ms - F.min("first_seen_ms") / ttl_ms
+    is_large = (F.count("*") > max_walked_times) | (F.least(F.count("*"), lifetimes) > _MAX_WALKED_GENERATIONS)
+    large_keys = materialize(times.groupBy("event_key").agg(is_large.alias("is_large")).where("is_large"))
     if large_keys.isEmpty():
         return _walk(times, ttl_ms)
-    large_keys = materialize(large_keys)
     small = join_lookup(times, large_keys, ["event_key"], "left_anti")
     large = join_lookup(times, large_keys, ["event_key"], "left_semi")
     return _walk(small, ttl_ms).unionByName(_follow_links(large.distinct(), ttl_ms))
 
 
 def _walk(times: DataFrame, ttl_ms: int) -> DataFrame:
-    def registered(ordered: list[int]) -> list[int]:
-        chosen, index = [], 0
-        while index < len(ordered):
-            chosen.append(ordered[index])
-            index = bisect_left(ordered, ordered[index] + ttl_ms, index)
-        return chosen
-
-    @F.pandas_udf("array<bigint>")
-    def registered_times(lists: pd.Series) -> pd.Series:
-        return lists.map(lambda ordered: registered(ordered.tolist()))
+    def register(entries: Column, time: Column) -> Column:
+        has_expired = time >= F.try_add(F.element_at(entries, -1), F.lit(ttl_ms))
+        return F.when(has_expired, F.array_append(entries, time)).otherwise(entries)
 
+    registered = F.aggregate("times", F.array(F.get("times", 0)), register)
     return (
         times.groupBy("event_key")
         .agg(F.sort_array(F.collect_list("first_seen_ms")).alias("times"))
-        .select("event_key", F.posexplode(registered_times("times")).alias("index", "first_seen_ms"))
+        .select("event_key", F.posexplode(registered).alias("index", "first_seen_ms"))
         .select("event_key", "first_seen_ms", (F.col("index") + 1).cast("long").alias("generation"))
     )
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from millpond.operators.latest import keep_latest, last_entries
 from millpond.operators.running import count_of, with_running
-from millpond.operators.skew import max_group_rows
+from millpond.operators.skew import join_lookup, max_group_rows
 from millpond.plans.chain import Stage, each_stage
 
 
@@ -25,16 +25,36 @@ def latest_per_key(events: DataFrame, capacity: int) -> DataFrame:
 
 def keyed_chain(events: DataFrame, stages: Sequence[Stage]) -> DataFrame:
     """What each `stage` retains per key. All stages see the same events, so one ranking serves them all."""
-    return keyed_contents(_retained(events, max(stage.capacity for stage in stages)), stages)
+    ranked = _retained(events, max(stage.capacity for stage in stages))
+    contents = in_each_stage(ranked, stages).withColumn("slot", _slot(F.col("capacity")))
+    return contents.drop("age", "held", "capacity")
 
 
-def keyed_contents(ranked: DataFrame, stages: Sequence[Stage]) -> DataFrame:
-    """Turn each key's latest events, with their `age` and the number `held`, into the stages' contents."""
+def in_each_stage(ranked: DataFrame, stages: Sequence[Stage]) -> DataFrame:
+    """Repeat each of a key's events for every `stage` whose `capacity` reaches back to its `age`."""
+    return ranked.select("*", each_stage(stages)).where(F.col("age") <= F.col("capacity"))
+
+
+def saved_keyed_entries(saved: DataFrame, stages: Sequence[Stage]) -> DataFrame:
+    """The entries of saved lists with their `age`, which is 1 for the last. They have `origin` 0 and no event_id."""
+    lists = saved.where(F.col("stage").isin([stage.name for stage in stages]))
+    length, entry = F.size("payloads").alias("length"), F.posexplode("payloads").alias("index", "payload")
+    return lists.select("stage", "event_key", length, entry).selectExpr(
+        "stage", "event_key", "cast(null as bigint) as event_id", "payload", "0 as origin", "length - index as age"
+    )
+
+
+def push_back(entries: DataFrame, ranked: DataFrame, stages: Sequence[Stage]) -> DataFrame:
+    """What is left of the stages' `entries` behind newer events, which come with their `age` and the number `held`.
+
+    Only an event makes a buffer drop entries, so an idle key may stay above the capacity.
+    """
+    arrivals = ranked.where(F.col("age") == 1).select("event_key", "held", each_stage(stages))
     return (
-        ranked.select("*", each_stage(stages))
-        .where(F.col("age") <= F.col("capacity"))
-        .withColumn("slot", _slot(F.col("capacity")))
-        .drop("age", "held", "capacity")
+        join_lookup(entries, arrivals, ["stage", "event_key"], "left")
+        .withColumn("age", F.col("age") + F.zeroifnull("held"))
+        .where(F.col("held").isNull() | (F.col("age") <= F.col("capacity")))
+        .select(*entries.columns)
     )
 
 

@@ -8,13 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millpond.operators.running import count_of, with_running
-from millpond.operators.skew import has_heavy_repeats, max_group_rows
+from millpond.operators.skew import fold_heavy_repeats, max_group_rows
 
 _MAP_SIDE_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 
-# Up to this capacity, one task can take a hot key's candidates from every task that reads the input.
-_SMALL_CAPACITY = 100
-
 
 def keep_latest(rows: DataFrame, keys: Sequence[str], position: str, capacity: int) -> DataFrame:
     """Keep each group's `capacity` highest positions. Rows equal in keys and position are copies of one row.
@@ -30,9 +27,7 @@ def keep_latest(rows: DataFrame, keys: Sequence[str], position: str, capacity: i
         return counted.where(F.col("age") < capacity).withColumns(
             {"age": F.col("age") + 1, "held": F.least("held", F.lit(capacity))}
         )
-    if capacity > _SMALL_CAPACITY or has_heavy_repeats(rows, position):
-        rows = rows.distinct()
-    return with_age(rows, keys, position, capacity)
+    return with_age(fold_heavy_repeats(rows, position), keys, position, capacity)
 
 
 def with_age(rows: DataFrame, keys: Sequence[str], position: str, capacity: int) -> DataFrame:

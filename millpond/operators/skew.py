@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millpond.functions.integers import floor_div
-from millpond.storage.workspace import materialize
+from millpond.storage.workspace import cached, materialize
 
 # A group with more rows than this is not sorted in one task, but cut into blocks.
 MAX_GROUP_ROWS_SETTING = "spark.millpond.maxGroupRows"
@@ -26,19 +26,18 @@ def max_group_rows(spark: SparkSession) -> int:
 
 def large_groups(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame | None:
     """The keys of the groups with more than `limit` rows, or None if there is no such group."""
-    large = rows.groupBy(*keys).count().where(F.col("count") > limit).select(*keys)
-    if large.isEmpty():
-        return None
-    return materialize(large) if keys else large
+    with cached(rows.groupBy(*keys).count().where(F.col("count") > limit)) as large:
+        return None if large.isEmpty() else materialize(large).select(*keys)
 
 
-def has_heavy_repeats(rows: DataFrame, identifier: str) -> bool:
-    """False if no value of an integer column occurs too often for one task.
+def fold_heavy_repeats(rows: DataFrame, identifier: str, within: Sequence[str] = ()) -> DataFrame:
+    """The distinct rows, if a value of an integer column may occur too often for one task. Otherwise all of them.
 
-    Neighbouring values are counted together, so that the counts shrink before they are shuffled.
+    Neighbouring values are counted together, `within` some keys, so that the counts shrink before they are shuffled.
     """
     limit = max_group_rows(rows.sparkSession)
-    return large_groups(rows.select(floor_div(identifier, limit // 2).alias("stretch")), ["stretch"], limit) is not None
+    stretches = rows.groupBy(*within, floor_div(identifier, limit // 2)).count()
+    return rows if stretches.where(F.col("count") > limit).isEmpty() else rows.distinct()
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:

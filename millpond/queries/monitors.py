@@ -44,7 +44,7 @@ qualify row_number() over (partition by run_id, seq order by appended_ms, log_pa
 def stream_delivery_timeouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match the stream of emissions with the output, and flag those that were not published within five seconds."""
     records, work_dir = _record_stream(spark, data_dir)
-    emissions = replay_table(spark, data_dir, "source_events", work_dir)
+    emissions = replay_table(spark, data_dir, "source_events")
     return monitors.delivery_timeouts(emissions, records, work_dir, timeout_ms=5_000).read_after_restart()
 
 
@@ -85,5 +85,4 @@ from numbered group by run_id, episode
 
 
 def _record_stream(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str]:
-    work_dir = new_work_folder(spark, "monitor")
-    return parse_records(replay_table(spark, data_dir, "topic_records", work_dir)), work_dir
+    return parse_records(replay_table(spark, data_dir, "topic_records")), new_work_folder(spark, "monitor")

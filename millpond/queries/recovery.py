@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from millpond.queries import sql_terms as sql
-from millpond.reports import recovery, reliability, snapshots
+from millpond.reports import recovery, reliability, rollback, snapshots
 from millpond.sources.published import read_records
 from millpond.sources.tables import read_table, read_tables
 
@@ -64,6 +64,29 @@ from compared
 """
 
 
+def region_rollback_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Work out what each failure costs its region: state to reload, time rolled back and events to process again."""
+    return rollback.rollback_costs(*read_tables(spark, data_dir, "run_failures", "snapshot_log", "source_events"))
+
+
+REGION_ROLLBACK_COST_SQL = """
+with restored as (
+    select failure_id, f.run_id, coalesce(f.region_no, 0) as region_no, failed_ms, snapshot_id, state_bytes, started_ms
+    from run_failures f
+    left join snapshot_log s on s.run_id = f.run_id and s.region_no = coalesce(f.region_no, 0)
+                            and completed_ms between started_ms and failed_ms
+    qualify row_number() over (partition by failure_id order by completed_ms desc, snapshot_id desc) = 1
+), redone as (
+    select failure_id, seq, arg_max(coalesce(strlen(payload), 0), attempt) as bytes
+    from restored join source_events using (run_id)
+    where emitted_ms between coalesce(started_ms, emitted_ms) and failed_ms group by all
+)
+select failure_id, run_id, region_no, snapshot_id, state_bytes, failed_ms - started_ms as rollback_ms,
+       count(seq) as redo_events, coalesce(sum(bytes), 0)::bigint as redo_bytes
+from restored left join redone using (failure_id) group by all
+"""
+
+
 def snapshot_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report per run and region how many snapshots completed, how long they took, and the longest time without one."""
     return snapshots.summarize_snapshots(read_table(spark, data_dir, "snapshot_log"))
@@ -107,8 +130,11 @@ def run_availability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 RUN_AVAILABILITY_SQL = f"""
 with {sql.SPANS}, reports as (
-    select distinct run_id, greatest(failed_ms, first_ms) as from_ms, least(restored_ms, last_ms) as to_ms
-    from run_failures join spans using (run_id) where restored_ms is not null and to_ms > from_ms
+    select distinct run_id, greatest(failed_ms, first_ms) as from_ms, least(ended_ms, last_ms) as to_ms
+    from (select *, coalesce(restored_ms, (
+              select min(emitted_ms) from source_events e where e.run_id = f.run_id and e.attempt > f.attempt
+          )) as ended_ms from run_failures f)
+    join spans using (run_id) where to_ms > from_ms
 ), reached as (
     select *, max(to_ms) over (
         partition by run_id order by from_ms, to_ms rows between unbounded preceding and 1 preceding) as reach
@@ -119,7 +145,8 @@ with {sql.SPANS}, reports as (
     group by run_id, nth
 )
 select run_id, span_ms, count(length) as outages, coalesce(sum(length), 0)::bigint as down_ms,
-       max(length) as longest_outage_ms, 1 - down_ms / nullif(span_ms, 0) as availability
+       max(length) as longest_outage_ms, 1 - down_ms / nullif(span_ms, 0) as availability,
+       (select count(*) from run_failures f where f.run_id = spans.run_id and restored_ms is null) as open_reports
 from spans left join outages using (run_id) group by run_id, span_ms
 """
 
@@ -141,5 +168,5 @@ with {sql.SPANS}, snapshots as (
 )
 select run_id, avg(duration) as snapshot_ms, between_failures_ms, avg(pause) as interval_ms,
        sqrt(2 * avg(duration) * between_failures_ms) as advised_interval_ms
-from snapshots join failures using (run_id) group by run_id, between_failures_ms
+from spans left join snapshots using (run_id) left join failures using (run_id) group by run_id, between_failures_ms
 """

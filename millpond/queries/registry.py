@@ -95,8 +95,8 @@ where emitted_ms >= first_seen_ms and emitted_ms < first_seen_ms + {DAY_MS}
 
 def stream_first_seen_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a table of every key's earliest time over the stream of keyed events."""
-    work_dir = new_work_folder(spark, "first-seen")
-    return first_seen_by_key(replay_table(spark, data_dir, "keyed_events", work_dir), work_dir).read_after_restart()
+    events = replay_table(spark, data_dir, "keyed_events")
+    return first_seen_by_key(events, new_work_folder(spark, "first-seen")).read_after_restart()
 
 
 STREAM_FIRST_SEEN_BY_KEY_SQL = """

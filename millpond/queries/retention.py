@@ -17,9 +17,8 @@ from millpond.sources.replay import replay_table
 from millpond.sources.tables import read_table, read_tables
 from millpond.storage.topics import Destination
 from millpond.storage.workspace import new_work_folder
-from millpond.streaming.buffers import saved_padded_buffers, with_padded_buffers
-from millpond.streaming.flow import Flow
 from millpond.streaming.keyed_buffers import keep_keyed_buffers
+from millpond.streaming.padded_buffers import PaddedBuffers, pass_through
 
 _PADDED_ENTRY = ["run_id", "seq", "partition_no", "payload", "copies"]
 
@@ -72,9 +71,8 @@ from keyed join stages on age <= capacity
 
 def stream_last_n_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the latest eight events of every key over a stream, and return the saved state."""
-    work_dir = new_work_folder(spark, "keyed-buffers")
-    events = replay_table(spark, data_dir, "keyed_events", work_dir)
-    return keep_keyed_buffers(events, work_dir, KEY_CAPACITY).read_after_restart()
+    events = replay_table(spark, data_dir, "keyed_events")
+    return keep_keyed_buffers(events, new_work_folder(spark, "keyed-buffers"), KEY_CAPACITY).read_after_restart()
 
 
 STREAM_LAST_N_KEYED_SQL = f"with {sql.KEYED} select event_key, event_id, payload from keyed where age <= 8"
@@ -83,12 +81,11 @@ STREAM_LAST_N_KEYED_SQL = f"with {sql.KEYED} select event_key, event_id, payload
 def stream_last_n_padded(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a padded buffer of 1024 entries per run and block partition over a stream, and return the saved state."""
     work_dir = new_work_folder(spark, "padded-buffers")
-    emissions = replay_table(spark, data_dir, "source_events", work_dir)
     stages = [Stage("buffer", Route.BLOCK, ENTRIES_PER_UNIT)]
-    outgoing = with_padded_buffers(emissions, stages, SETTINGS.parallelism)
-    flow = Flow(spark, Destination.discard().writer(outgoing.select()), f"{work_dir}/checkpoint")
-    flow.drain_with_restart()
-    return saved_padded_buffers(spark, flow.checkpoint, stages).select(*_PADDED_ENTRY)
+    buffers = PaddedBuffers(spark, f"{work_dir}/buffers", stages, SETTINGS.parallelism)
+    emissions = replay_table(spark, data_dir, "source_events")
+    pass_through(emissions, buffers, Destination.discard(), work_dir).drain_with_restart()
+    return buffers.contents().select(*_PADDED_ENTRY)
 
 
 STREAM_LAST_N_PADDED_SQL = f"""

@@ -5,19 +5,18 @@ from __future__ import annotations
 import math
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from millpond.operators.emissions import seq_words
+from millpond.functions.integers import epoch_second
 from millpond.operators.numbering import number_events
 from millpond.operators.positions import resume_points
 from millpond.queries import sql_terms as sql
-from millpond.reports.delivery import frontier
+from millpond.reports.delivery import continuity
 from millpond.reports.recovery import pending_events, resume_summary
-from millpond.sources.replay import replay_limited
+from millpond.sources.replay import open_stream, replay_table
 from millpond.sources.tables import read_table
 from millpond.storage.workspace import materialize, new_work_folder, write_table
 from millpond.streaming.numbering import number_stream
-from millpond.streaming.throttle import release_table
+from millpond.streaming.throttle import release_into_table
 
 
 def sequence_numbering(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,18 +32,18 @@ from (select distinct event_id, payload, emitted_ms from keyed_events)
 
 def stream_sequence_numbering(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give streamed text messages offsets from 0 without gaps, going on from the saved one after a restart."""
-    work_dir = new_work_folder(spark, "numbering")
-    messages = read_table(spark, data_dir, "text_messages")
-    half = max(1, math.ceil(messages.count() / 2))
-    return number_stream(replay_limited(messages, work_dir, half), work_dir).read_after_restart()
+    messages = replay_table(spark, data_dir, "text_messages")
+    return number_stream(messages, new_work_folder(spark, "numbering")).read_after_restart()
 
 
 def rate_limited_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the keyed events at no more than a quarter of them per second, and tell when each was let through."""
     rps = max(1, math.ceil(read_table(spark, data_dir, "keyed_events").count() / 4))
-    released = release_table(spark, data_dir, "keyed_events", new_work_folder(spark, "throttle"), rps)
+    work_dir = new_work_folder(spark, "throttle")
+    released = release_into_table(open_stream(spark, data_dir, "keyed_events", rps), work_dir, rps)
     released.flow.drain()
-    return released.table.read().select("event_id", "event_key", "payload", "released_second")
+    second = epoch_second("released_ms").alias("released_second")
+    return released.table.read().select("event_id", "event_key", "payload", second)
 
 
 def resume_positions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,8 +64,12 @@ from source_events left join resume_points using (run_id) group by all
 
 def source_continuity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that each run's source counted up from 0 without skipping, and tell how much is missing from where on."""
-    offsets = read_table(spark, data_dir, "source_events").where(F.col("seq") >= 0)
-    return frontier(seq_words(offsets, "seqs"))
+    return continuity(read_table(spark, data_dir, "source_events"))
 
 
-SOURCE_CONTINUITY_SQL = sql.frontier("(from source_events where seq >= 0)")
+SOURCE_CONTINUITY_SQL = f"""
+select run_id, negative_seqs, coalesce(frontier_seq, 0) as frontier_seq, high_seq, coalesce(missing, 0) as missing,
+       coalesce(holes, 0) as holes, negative_seqs = 0 and coalesce(holes, 0) = 0 as is_continuous
+from (select run_id, count(distinct seq) filter (seq < 0) as negative_seqs from source_events group by run_id)
+left join ({sql.frontier("(from source_events where seq >= 0)")}) using (run_id)
+"""

@@ -37,6 +37,34 @@ group by run_id
 """
 
 
+def padded_period(number: int) -> str:
+    """The padded buffers after a period: the entries of the one before it, and its own `arrivals`."""
+    return f"""period_{number} as (
+    select run_id, stage, partition_no, origin, place, payload,
+           if(max(origin) over buffer < {number}, weight, least(weight, capacity + weight - sum(weight) over (
+               buffer order by origin desc, place desc rows unbounded preceding))) as copies
+    from (
+        select *, coalesce(held, if(place > min(place) filter (origin = {number}) over buffer, 1,
+                                    greatest(capacity + 1 - coalesce(sum(held) over buffer, 0), 0))) as weight
+        from (select run_id, stage, partition_no, origin, place, payload, copies as held from period_{number - 1}
+              union all
+              select run_id, stage, partition_no, origin, seq, payload, null from arrivals where origin = {number})
+        join periods using (stage) where period_no = {number}
+        window buffer as (partition by run_id, stage, partition_no)
+    ) window buffer as (partition by run_id, stage, partition_no) qualify copies > 0)"""
+
+
+def keyed_period(number: int) -> str:
+    """The same for keyed buffers."""
+    return f"""period_{number} as (
+    select stage, event_key, origin, place, payload
+    from (from period_{number - 1}
+          union all select stage, event_key, origin, event_id, payload from arrivals where origin = {number})
+    join periods using (stage) where period_no = {number} window buffer as (partition by stage, event_key)
+    qualify max(origin) over buffer < {number}
+         or row_number() over (buffer order by origin desc, place desc) <= capacity)"""
+
+
 IS_RECORD = r"regexp_full_match(value, '[0-9]{1,18},-?[0-9]{1,7}\.[0-9]+(E-[0-9])?')"
 
 RECORD_ROWS = f"""record_rows as (
@@ -99,6 +127,10 @@ STAGES = """stages(stage_no, stage, capacity) as (values
     (1, 'stateful1', 1024), (2, 'stateful2', 2048), (3, 'stateful3', 3072), (4, 'stateful4', 2048),
     (5, 'stateful5', 2048))"""
 
+PERIODS = """periods as (
+    select stage, 1 as period_no, capacity from stages
+    union all select stage, 2, [2048, 1024, 1024, 4096, 0][stage_no] from stages)"""
+
 PADDED = f"""{EVENTS}, {STAGES}, routed as (
     select *, row_number() over (partition by run_id, stage, partition_no order by seq desc) as age,
            count(*) over (partition by run_id, stage, partition_no) as k

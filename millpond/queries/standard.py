@@ -5,6 +5,8 @@ from millpond.plans.settings import JobSettings
 
 # Capacities of 1024, 2048, 3072, 2048 and 2048 entries, in four partitions.
 SETTINGS = JobSettings(statesize=10, stateratio="10,20,30,20,20", parallelism=4)
+# What a restart changes them to: 2048, 1024, 1024, 4096 and 0.
+LATER_SETTINGS = JobSettings(statesize=8, stateratio="25,12.5,12.5,50,0", parallelism=4)
 
 # Most keys have only a few dozen events, so keyed buffers are smaller.
 KEY_CAPACITY = 8

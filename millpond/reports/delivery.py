@@ -9,7 +9,7 @@ from millpond.functions import bitsets
 from millpond.operators.emissions import seq_words
 from millpond.operators.intervals import merge_intervals
 from millpond.operators.running import max_of, with_running
-from millpond.operators.skew import join_lookup
+from millpond.operators.skew import fold_heavy_repeats, join_lookup
 from millpond.sources.published import LOG_POSITION
 from millpond.storage.workspace import materialize
 
@@ -46,8 +46,9 @@ def unpublished_ranges(emissions: DataFrame, records: DataFrame) -> DataFrame:
         .select(*_WORD, bitsets.without("emitted", F.coalesce("delivered", F.lit(0))).alias("lost"))
         .where(F.col("lost") != 0)
     )
+    times = fold_heavy_repeats(emissions.select("run_id", "seq", "emitted_ms"), "seq", ["run_id"])
     lost = (
-        join_lookup(emissions.withColumn("word_no", bitsets.word_no("seq")), lost_words, _WORD)
+        join_lookup(times.withColumn("word_no", bitsets.word_no("seq")), lost_words, _WORD)
         .where(bitsets.contains("lost", "seq"))
         .select("run_id", "seq", F.col("emitted_ms").alias("first_emitted_ms"))
     )
@@ -69,6 +70,19 @@ def disorder(records: DataFrame) -> DataFrame:
     )
 
 
+def continuity(emissions: DataFrame) -> DataFrame:
+    """Per run: the `frontier` of its seqs from 0 on, its number of `negative_seqs`, and whether it `is_continuous`."""
+    words = materialize(seq_words(emissions, "seqs"))
+    negative = F.sum(F.when(F.col("word_no") < 0, F.bit_count("seqs"))).alias("negative_seqs")
+    return (
+        words.groupBy("run_id")
+        .agg(negative)
+        .join(frontier(words.where(F.col("word_no") >= 0)), "run_id", "left")
+        .fillna(0, ["negative_seqs", "frontier_seq", "missing", "holes"])
+        .withColumn("is_continuous", (F.col("negative_seqs") == 0) & (F.col("holes") == 0))
+    )
+
+
 def frontier(words: DataFrame) -> DataFrame:
     """From the bit sets `seqs` of `seq_words`: each run's first missing seq, and what is missing beyond it.
 

@@ -9,7 +9,7 @@ from millpond.functions.integers import power_of_two_floor
 from millpond.functions.routes import Route
 from millpond.operators.emissions import EVENT, first_emissions
 from millpond.operators.percentiles import distribution, mean, median, percentile, row_count, stddev
-from millpond.operators.skew import join_lookup
+from millpond.operators.skew import fold_heavy_repeats, join_lookup
 from millpond.plans.runs import routable_runs
 from millpond.sources.published import count_records
 from millpond.storage.workspace import materialize
@@ -60,7 +60,7 @@ def slowest_per_run(records: DataFrame, emissions: DataFrame, places: int) -> Da
         .where(F.col("place") <= places)
     )
     details = (
-        join_lookup(emissions, slowest, EVENT, "left_semi")
+        join_lookup(fold_heavy_repeats(emissions, "seq", ["run_id"]), slowest, EVENT, "left_semi")
         .groupBy(*EVENT)
         .agg(F.count_distinct("attempt").alias("attempts"), F.max_by("payload", "attempt").alias("payload"))
     )

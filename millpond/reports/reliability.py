@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from millpond.operators.emissions import EVENT
 from millpond.operators.intervals import merge_intervals
 from millpond.operators.positions import SOURCE_REGION
+from millpond.operators.running import as_of, min_of
 from millpond.operators.skew import join_lookup
 from millpond.reports.snapshots import is_completed
 from millpond.storage.workspace import materialize
@@ -30,33 +31,43 @@ def diverging_replays(emissions: DataFrame) -> DataFrame:
 
 
 def availability(emissions: DataFrame, run_failures: DataFrame) -> DataFrame:
-    """Per run: the share of the time between its first and last emission that it was up, and its outages.
+    """Per run with emissions: the share of the time between its first and last one that it was up, and its outages.
 
-    Failure reports that overlap or touch make one outage, so a failure that several monitors saw counts once.
+    Failure reports that overlap or touch make one outage, so a failure that several monitors saw counts once. A report
+    without `restored_ms` lasts until a later attempt first emits, or else to the end; `open_reports` counts those.
     """
-    spans = materialize(_spans(emissions))
-    reported = join_lookup(run_failures.dropna(subset="restored_ms"), spans, ["run_id"]).select(
-        "run_id", F.greatest("failed_ms", "first_ms").alias("from_ms"), F.least("restored_ms", "last_ms").alias("to_ms")
+    attempts = materialize(_spans(emissions, "run_id", "attempt"))
+    spans = attempts.groupBy("run_id").agg(F.min("first_ms").alias("first_ms"), F.max("last_ms").alias("last_ms"))
+    failed, onward = run_failures.select("run_id", "attempt").distinct(), {"resumed_ms": min_of("first_ms")}
+    resumed = as_of(failed, attempts, ["run_id"], "attempt", onward, inclusive=False, descending=True)
+    reported = join_lookup(join_lookup(run_failures, resumed, failed.columns), spans, ["run_id"]).select(
+        "run_id",
+        F.greatest("failed_ms", "first_ms").alias("from_ms"),
+        F.least(F.coalesce("restored_ms", "resumed_ms"), "last_ms").alias("to_ms"),
     )
+    left_open = run_failures.groupBy("run_id").agg(F.count_if(F.col("restored_ms").isNull()).alias("open_reports"))
     length = F.col("to_ms") - F.col("from_ms")
     outages = (
         merge_intervals(reported.where(length > 0), ["run_id"], "from_ms", "to_ms", max_gap=0, measures={})
         .groupBy("run_id")
         .agg(F.count("*").alias("outages"), F.sum(length).alias("down_ms"), F.max(length).alias("longest_outage_ms"))
     )
-    up_share = 1 - F.try_divide("down_ms", "span_ms")
+    up_share = (1 - F.try_divide("down_ms", "span_ms")).alias("availability")
     return (
-        spans.join(outages, "run_id", "left")
-        .fillna(0, ["outages", "down_ms"])
-        .select("run_id", "span_ms", "outages", "down_ms", "longest_outage_ms", up_share.alias("availability"))
+        spans.withColumn("span_ms", F.col("last_ms") - F.col("first_ms"))
+        .join(outages, "run_id", "left")
+        .join(left_open, "run_id", "left")
+        .fillna(0, ["outages", "down_ms", "open_reports"])
+        .select("run_id", "span_ms", "outages", "down_ms", "longest_outage_ms", up_share, "open_reports")
     )
 
 
 def advise_snapshot_intervals(emissions: DataFrame, snapshot_log: DataFrame, run_failures: DataFrame) -> DataFrame:
-    """Per run that had snapshots and failures: the interval between source snapshots, and the one that wastes least.
+    """Per run with emissions: the interval between source snapshots, and the one that wastes least.
 
     Frequent snapshots cost their own time, and rare ones cost the work that is redone after a failure. The sum is
     smallest at sqrt(2 * snapshot time * time between failures): J. W. Young, Communications of the ACM 17(9), 1974.
+    There is no advice for a run without a completed snapshot or without a failure.
     """
     snapshots = (
         snapshot_log.where(is_completed() & (F.col("region_no") == SOURCE_REGION))
@@ -67,11 +78,11 @@ def advise_snapshot_intervals(emissions: DataFrame, snapshot_log: DataFrame, run
         )
     )
     failures = run_failures.groupBy("run_id").agg(F.count_distinct("attempt").alias("failures"))
-    between_failures = F.col("span_ms") / F.col("failures")
+    between_failures = (F.col("last_ms") - F.col("first_ms")) / F.col("failures")
     return (
-        _spans(emissions)
-        .join(snapshots, "run_id")
-        .join(failures, "run_id")
+        _spans(emissions, "run_id")
+        .join(snapshots, "run_id", "left")
+        .join(failures, "run_id", "left")
         .select(
             "run_id",
             "snapshot_ms",
@@ -82,7 +93,5 @@ def advise_snapshot_intervals(emissions: DataFrame, snapshot_log: DataFrame, run
     )
 
 
-def _spans(emissions: DataFrame) -> DataFrame:
-    first, last = F.min("emitted_ms"), F.max("emitted_ms")
-    runs = emissions.groupBy("run_id")
-    return runs.agg(first.alias("first_ms"), last.alias("last_ms"), (last - first).alias("span_ms"))
+def _spans(emissions: DataFrame, *keys: str) -> DataFrame:
+    return emissions.groupBy(*keys).agg(F.min("emitted_ms").alias("first_ms"), F.max("emitted_ms").alias("last_ms"))

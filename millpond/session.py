@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
+from contextvars import copy_context
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # A saved buffer is a list of thousands of payloads, and the vectorized reader would load 4096 such lists at once.
@@ -12,6 +15,9 @@ READ_LISTS_ROW_BY_ROW = {"spark.sql.parquet.enableNestedColumnVectorizedReader":
 # The logs compress to a few bytes a row, so even a small file is worth several tasks.
 SPLIT_SMALL_FILES = {"spark.sql.files.openCostInBytes": "1m"}
 
+# A cluster may yet grow.
+_MIN_CLUSTER_PARTITIONS = 200
+
 _DEFAULTS = {
     **READ_LISTS_ROW_BY_ROW,
     **SPLIT_SMALL_FILES,
@@ -32,6 +38,12 @@ def is_local_session(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def state_partitions(spark: SparkSession) -> int:
+    """Into how many parts to divide state. Each costs a write per batch, and their number is fixed for good."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores if is_local_session(spark) else max(cores, _MIN_CLUSTER_PARTITIONS)
+
+
 @contextmanager
 def scoped_conf(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]:
     """Apply session settings for the length of a block, then put back what was there."""
@@ -51,3 +63,10 @@ def scoped_conf(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]:
 def scoped_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> AbstractContextManager[None]:
     """`scoped_conf` for those of the settings that the session leaves open."""
     return scoped_conf(spark, {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None})
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run independent steps at once, and return their results. Their Spark jobs are cancelled with the caller's."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        started = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in started]

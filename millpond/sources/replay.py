@@ -1,96 +1,87 @@
-"""Play a stored table back as a stream whose batches have a known size.
-
-A file stream takes whole files, so the size of a batch is set by how the table is cut into files.
-"""
+"""Stored and growing tables as streams. A file stream takes whole files, so a batch is at least one of them."""
 
 from __future__ import annotations
 
 import math
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from millpond.sources.tables import read_table, stream_table, table_path
+from millpond.sources.tables import read_table, stream_files, stream_table, table_path
 from millpond.storage import files
-from millpond.storage.workspace import write_table
+from millpond.storage.topics import Destination
+from millpond.storage.workspace import new_scratch_folder, write_once
 
 # Of compressed logs, that is a few million rows: what a task sorts without spilling.
 BATCH_BYTES_PER_CORE = 64 << 20
 
-# A batch is spread over all cores, but not in files outside these sizes.
-_MIN_ROWS_PER_FILE = 1_000
-_MAX_ROWS_PER_FILE = 1_000_000
+# Under a rate limit a batch takes so much input per row and second, which keeps it to a few seconds.
+_BATCH_BYTES_PER_RPS = 64
+# A cut file is spread over all cores, but not in pieces outside these sizes.
+_MIN_ROWS_PER_PIECE = 1_000
+_MAX_ROWS_PER_PIECE = 1_000_000
+_IN_PLACE, _CUT = "in_place", "cut_"
 
 
-def batch_bytes(spark: SparkSession) -> int:
-    """How much input one batch should take at most on this cluster."""
-    return spark.sparkContext.defaultParallelism * BATCH_BYTES_PER_CORE
+def open_stream(spark: SparkSession, data_dir: str, name: str, rps: int | None = None) -> DataFrame:
+    """Follow a table in place, in batches that suit the cluster. For a job with the limit `rps`, they are smaller."""
+    size = _batch_bytes(spark) if rps is None else min(_batch_bytes(spark), rps * _BATCH_BYTES_PER_RPS)
+    return stream_table(spark, data_dir, name, maxBytesPerTrigger=size)
 
 
-def replay_table(spark: SparkSession, data_dir: str, name: str, work_dir: str, batches: int = 2) -> DataFrame:
-    """Stream a table in about `batches` batches, or in more if those would be too large for the cluster.
+def watch_folder(spark: SparkSession, path: str, schema: StructType, **options: str) -> DataFrame:
+    """Stream the Parquet files that appear in a folder, as many per batch as fit. It is made if it is missing."""
+    files.make_folder(spark, path)
+    return stream_files(spark, path, schema, maxBytesPerTrigger=_batch_bytes(spark), **options)
 
-    The table is read in place. Only one with fewer files than batches is first copied into smaller files.
-    """
-    table = read_table(spark, data_dir, name)
-    file_count = len(table.inputFiles())
-    if file_count >= batches:
-        files_per_batch = _files_per_batch(spark, table_path(data_dir, name), file_count, batches)
-        return stream_table(spark, data_dir, name, maxFilesPerTrigger=files_per_batch)
-    rows_per_batch = max(1, math.ceil(table.count() / batches))
-    copy, _ = _copy_once(table, f"{work_dir}/replay/{name}", math.ceil(rows_per_batch / _spread(spark, rows_per_batch)))
-    file_count = sum(not entry.startswith(("_", ".")) for entry in files.entry_names(spark, copy))
-    return _stream_copy(table, copy, _files_per_batch(spark, copy, file_count, batches))
 
+def replay_table(
+    spark: SparkSession, data_dir: str, name: str, work_dir: str | None = None, batches: int = 2
+) -> DataFrame:
+    """Follow a table so that what it holds takes at least `batches` batches, between which a job can be stopped.
 
-def replay_limited(table: DataFrame, work_dir: str, rows_per_batch: int) -> DataFrame:
-    """Stream a table so that no batch has more than `rows_per_batch` rows."""
-    if rows_per_batch < 1:
-        raise ValueError(f"a batch needs room for at least one row, got {rows_per_batch}")
-    wanted_rows_per_file = rows_per_batch // _spread(table.sparkSession, rows_per_batch)
-    copy, rows_per_file = _copy_once(table, f"{work_dir}/replay/limited", wanted_rows_per_file)
-    if rows_per_file > rows_per_batch:
-        raise ValueError(f"the replay in {work_dir} has begun with files of {rows_per_file} rows and cannot go slower")
-    return _stream_copy(table, copy, rows_per_batch // rows_per_file)
+    The table is read in place. Only if it is a single file at the first start is that file read from a copy in pieces.
+    This choice and the copy are kept in `work_dir`; without one, they serve this stream alone and go at exit.
+    """
+    table, folder = read_table(spark, data_dir, name), f"{work_dir or new_scratch_folder(spark, 'input')}/replay/{name}"
+    names = [path.rpartition("/")[2] for path in table.inputFiles()]
+    files_per_batch = _files_per_batch(spark, table_path(data_dir, name), len(names), batches)
+    in_place = stream_table(spark, data_dir, name, maxFilesPerTrigger=files_per_batch)
+    choice = files.first_choice(spark, f"{folder}/choice", _CUT + quote(names[0]) if len(names) == 1 else _IN_PLACE)
+    if choice == _IN_PLACE:
+        return in_place
 
+    is_cut, pieces = F.col("_metadata.file_name") == unquote(choice.removeprefix(_CUT)), f"{folder}/pieces"
+    write_once(table.where(is_cut), pieces, maxRecordsPerFile=_rows_per_piece(table, batches))
+    files_per_batch = _files_per_batch(spark, pieces, len(files.entry_names(spark, pieces)), batches)
+    return stream_files(spark, pieces, table.schema, maxFilesPerTrigger=files_per_batch).union(in_place.where(~is_cut))
 
-def open_stream(spark: SparkSession, data_dir: str, name: str, work_dir: str, rps: int | None = None) -> DataFrame:
-    """The input of a job that starts one batch a second at most: `rps` rows per batch, or as many as fit."""
-    if rps is None:
-        return stream_table(spark, data_dir, name, maxBytesPerTrigger=batch_bytes(spark))
-    return replay_limited(read_table(spark, data_dir, name), work_dir, rps)
 
+class Deliveries:
+    """A growing table, into which stored rows are played back part by part, and the `stream` that follows it."""
 
-def watch_folder(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Stream the Parquet files that appear under a path, as many per batch as fit."""
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes(spark)).parquet(path)
+    def __init__(self, spark: SparkSession, schema: StructType) -> None:
+        path = new_scratch_folder(spark, "deliveries")
+        self.stream = watch_folder(spark, path, schema)
+        self._table, self._delivered = Destination.folder(path), 0
 
+    def deliver(self, rows: DataFrame) -> None:
+        self._delivered += 1
+        self._table.send(rows, self._delivered)
 
-def _files_per_batch(spark: SparkSession, path: str, file_count: int, min_batches: int) -> int:
-    batches = max(min_batches, math.ceil(files.size_in_bytes(spark, path) / batch_bytes(spark)))
-    return math.ceil(file_count / batches)
 
+def _batch_bytes(spark: SparkSession) -> int:
+    return spark.sparkContext.defaultParallelism * BATCH_BYTES_PER_CORE
 
-def _spread(spark: SparkSession, rows_per_batch: int) -> int:
-    """The number of files that one batch should consist of."""
-    busy_cores = min(spark.sparkContext.defaultParallelism, rows_per_batch // _MIN_ROWS_PER_FILE)
-    return max(busy_cores, math.ceil(rows_per_batch / _MAX_ROWS_PER_FILE))
 
+def _files_per_batch(spark: SparkSession, path: str, file_count: int, min_batches: int) -> int:
+    batches = max(min_batches, math.ceil(files.size_in_bytes(spark, path) / _batch_bytes(spark)))
+    return max(1, math.ceil(file_count / batches))
 
-def _copy_once(table: DataFrame, folder: str, rows_per_file: int) -> tuple[str, int]:
-    """The path of a copy of the table, and the most rows in any of its files.
 
-    A checkpoint remembers its input by file name, so a restarted job gets the copy that it began with.
-    """
-    spark = table.sparkSession
-    if complete := files.entry_names(spark, f"{folder}/_complete"):
-        return f"{folder}/{complete[0]}", int(complete[0].partition("_")[0])
-    copy = files.OwnFolder(spark, folder, f"{rows_per_file}_rows")
-    write_table(table, copy.path, maxRecordsPerFile=rows_per_file)
-    copy.announce_in(f"{folder}/_complete")
-    return copy.path, rows_per_file
-
-
-def _stream_copy(table: DataFrame, copy: str, files_per_batch: int) -> DataFrame:
-    reader = table.sparkSession.readStream.schema(table.schema)
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(copy)
+def _rows_per_piece(table: DataFrame, batches: int) -> int:
+    rows_per_batch = max(1, math.ceil(table.count() / batches))
+    busy_cores = min(table.sparkSession.sparkContext.defaultParallelism, rows_per_batch // _MIN_ROWS_PER_PIECE)
+    return math.ceil(rows_per_batch / max(busy_cores, math.ceil(rows_per_batch / _MAX_ROWS_PER_PIECE)))

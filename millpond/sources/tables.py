@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 SCHEMAS = {
     # The settings of each submitted run; null means that a setting was not given.
@@ -53,7 +54,10 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, **options: int | str) -> DataFrame:
     """Read a table as a stream. If it is a folder, files added to it later are picked up too."""
-    # By default, a file that is a week older than the newest one read so far would be skipped.
-    reader = spark.readStream.schema(SCHEMAS[name]).options(maxFileAge="36500d", **options)
     # A file stream refuses the plain path of a single file, but accepts a pattern that matches it.
-    return reader.parquet(table_path(data_dir, f"{{{name}}}"))
+    return stream_files(spark, table_path(data_dir, f"{{{name}}}"), SCHEMAS[name], **options)
+
+
+def stream_files(spark: SparkSession, path: str, schema: StructType | str, **options: int | str) -> DataFrame:
+    # By default, a file that is a week older than the newest one read so far would be skipped.
+    return spark.readStream.schema(schema).options(maxFileAge="36500d", **options).parquet(path)

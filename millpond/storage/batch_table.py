@@ -1,112 +1,61 @@
 """A Parquet table that takes numbered batches, each exactly once.
 
-Plain Parquet has neither transactions nor MERGE, and a restarted job repeats its last batch. So every batch goes
-to a new folder, which counts only once its marker exists. A table has one writer at a time.
+A restarted job repeats its last batch. So every batch is a folder of its own, which appears only when it is complete.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from millpond.storage import files
 
-# Reduces rows to the current ones of each key. It must give the same result when it is applied in steps.
-Merge = Callable[[DataFrame], DataFrame]
-
-# A table up to this size is rewritten by every upsert, because that takes the cluster only a moment.
-REWRITE_BYTES_PER_CORE = 2 << 20
-# Readers never merge more than this many batches on top of a full copy.
-MAX_PENDING_BATCHES = 32
-# So many full copies stay readable, for readers that began before the latest one was written.
-RETAINED_COPIES = 8
-
-
-class _Part(NamedTuple):
-    batch_no: int
-    kind: str
-    path: str
+# So many versions stay readable, for readers that began before the latest one was written.
+RETAINED_VERSIONS = 8
 
 
 class BatchTable:
-    """Batches come in ascending order. Writing one that was written before changes nothing.
+    """Batches come in ascending order, from one writer at a time. One that was written before changes nothing.
 
-    A writer removes the outdated folders that it made itself, and no others.
+    A writer removes the outdated copies that it made itself, and no others. `options` are for the Parquet writer.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, merge: Merge | None = None) -> None:
-        self.spark, self.path, self.schema, self._merge = spark, path, schema, merge
-        self._own_folders: list[files.OwnFolder] = []
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, **options: str) -> None:
+        self._spark, self._path, self._schema, self._options = spark, path, schema, options
+        self._own_copies: list[files.OwnFolder] = []
 
     def last_batch_no(self) -> int | None:
-        parts = self._parts()
-        return parts[-1].batch_no if parts else None
+        return max((batch_no for batch_no, _ in self._batches()), default=None)
 
     def has(self, batch_no: int) -> bool:
-        last = self.last_batch_no()
-        return last is not None and batch_no <= last
+        return any(batch_no <= written for written, _ in self._batches())
 
     def append(self, rows: DataFrame, batch_no: int) -> None:
-        """Add rows as they are. In a table with a `merge`, they must be merged among themselves already."""
-        self._commit(rows, batch_no, "changes" if self._parts() else "full")
+        if not self.has(batch_no):
+            self._write(rows, f"added_{batch_no}")
 
     def replace(self, rows: DataFrame, batch_no: int) -> None:
         """Make `rows` the table's whole contents."""
-        self._commit(rows, batch_no, "full")
-
-    def upsert(self, rows: DataFrame, batch_no: int, is_merged: bool = False) -> None:
-        """Merge rows into the table. Set `is_merged` if they are merged among themselves already.
-
-        A large table stores them as changes, which are merged on reading, until those outweigh its last full copy.
-        The work per batch thus follows the size of the batch and not that of the table.
-        """
-        if self.has(batch_no):
-            return
-        live = _since_full_copy(self._parts())
-        if live and self._is_copy_due(live):
-            self.replace(self._merge(rows.unionByName(self._read(live))), batch_no)
-        else:
-            self.append(rows if is_merged else self._merge(rows), batch_no)
+        if not self.has(batch_no):
+            self._own_copies.append(self._write(rows, f"full_{batch_no}"))
+        if len(self._own_copies) > RETAINED_VERSIONS:
+            self._own_copies.pop(0).remove()
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current contents, or those `before` a recent batch. Later batches don't change the frame."""
-        live = _since_full_copy([part for part in self._parts() if before is None or part.batch_no < before])
-        rows = self._read(live)
-        return self._merge(rows) if self._merge and len(live) > 1 else rows
-
-    def read_unmerged(self) -> DataFrame:
-        """The last full copy and the changes since, for a reader that merges them along with its own work."""
-        return self._read(_since_full_copy(self._parts()))
-
-    def _commit(self, rows: DataFrame, batch_no: int, kind: str) -> None:
-        if self.has(batch_no):
-            return
-        folder = files.OwnFolder(self.spark, self.path, f"{kind}_{batch_no}")
-        rows.write.parquet(folder.path)
-        folder.announce_in(f"{self.path}/_commits")
-        self._own_folders.append(folder)
-        if kind == "full":
-            retained = {part.path for part in _since_full_copy(self._parts(), RETAINED_COPIES)}
-            while self._own_folders[0].path not in retained:
-                self._own_folders.pop(0).remove()
-
-    def _is_copy_due(self, live: list[_Part]) -> bool:
-        full, *changes = (files.size_in_bytes(self.spark, part.path) for part in live)
-        is_small = full <= REWRITE_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
-        return is_small or sum(changes) >= full or len(changes) >= MAX_PENDING_BATCHES
-
-    def _read(self, parts: list[_Part]) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*(part.path for part in parts))
-
-    def _parts(self) -> list[_Part]:
-        markers = ((name, *name.split("_")) for name in files.entry_names(self.spark, f"{self.path}/_commits"))
-        return sorted(_Part(int(batch_no), kind, f"{self.path}/{name}") for name, kind, batch_no, _ in markers)
-
-
-def _since_full_copy(parts: list[_Part], copies_back: int = 1) -> list[_Part]:
-    """The parts from the last full copy on, or from an earlier one."""
-    full_copies = [index for index, part in enumerate(parts) if part.kind == "full"]
-    return parts[min(full_copies[-copies_back:], default=0) :]
+        paths = []
+        for batch_no, kind in self._batches():
+            if before is None or batch_no < before:
+                if kind == "full":
+                    paths.clear()
+                paths.append(f"{self._path}/{kind}_{batch_no}")
+        return self._spark.read.schema(self._schema).parquet(*paths)
+
+    def _write(self, rows: DataFrame, name: str) -> files.OwnFolder:
+        with files.new_folder(self._spark, f"{self._path}/{name}") as folder:
+            rows.write.options(**self._options).parquet(folder.path)
+        return folder
+
+    def _batches(self) -> list[tuple[int, str]]:
+        names = (name.split("_") for name in files.entry_names(self._spark, self._path))
+        return sorted((int(batch_no), kind) for kind, batch_no in names)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -11,25 +13,38 @@ class OwnFolder:
     """A new folder with a name that nothing else uses. Only such a folder can be removed through this module."""
 
     def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
-        self.name = unique_name(label)
-        self.path = f"{parent}/{self.name}"
-        self._spark, self._markers = spark, []
+        self._spark, self.path = spark, f"{parent}/{unique_name(label)}"
 
-    def announce_in(self, folder: str) -> None:
-        """Tell readers that this folder is complete, by a marker of the same name in another one."""
-        make_marker(self._spark, f"{folder}/{self.name}")
-        self._markers.append(f"{folder}/{self.name}")
-
-    def remove(self) -> None:
-        for path in (*self._markers, self.path):
-            file_system, location = _locate(self._spark, path)
-            file_system.delete(location, True)
+    def remove(self, *names: str) -> None:
+        """Remove the folder, or only what `names` lead to inside it."""
+        file_system, location = _locate(self._spark, "/".join([self.path, *names]))
+        file_system.delete(location, True)
 
     def remove_at_exit(self) -> None:
         file_system, location = _locate(self._spark, self.path)
         file_system.deleteOnExit(location)
 
 
+@contextmanager
+def new_folder(spark: SparkSession, path: str) -> Iterator[OwnFolder]:
+    """A hidden folder to fill. If the block succeeds, one rename makes it appear at `path`."""
+    folder = OwnFolder(spark, path.rpartition("/")[0], "_unfinished")
+    yield folder
+    if exists(spark, path):
+        raise FileExistsError(path)
+    make_folder(spark, folder.path)
+    rename(spark, folder.path, path)
+    folder.path = path
+
+
+def first_choice(spark: SparkSession, folder: str, choice: str) -> str:
+    """Record a choice that has to outlast restarts, unless an earlier start has made it. Returns the one that holds."""
+    if earlier := entry_names(spark, folder):
+        return earlier[0]
+    make_folder(spark, f"{folder}/{choice}")
+    return choice
+
+
 def unique_name(label: str) -> str:
     return f"{label}_{uuid.uuid4().hex[:12]}"
 
@@ -49,18 +64,13 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
-def make_marker(spark: SparkSession, path: str) -> None:
-    """Create a new, empty file. It appears in one step on every file system, object stores included."""
-    file_system, location = _locate(spark, path)
-    file_system.create(location, False).close()
-
-
 def entry_names(spark: SparkSession, path: str) -> list[str]:
-    """The names directly inside a folder; none if it does not exist."""
+    """The names directly inside a folder, without those that Spark takes as hidden; none if it does not exist."""
     file_system, location = _locate(spark, path)
     if not file_system.exists(location):
         return []
-    return [status.getPath().getName() for status in file_system.listStatus(location)]
+    names = (status.getPath().getName() for status in file_system.listStatus(location))
+    return [name for name in names if not name.startswith(("_", "."))]
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:

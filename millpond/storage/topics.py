@@ -10,6 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from millpond.functions.records import matches_wholly
+from millpond.storage import files
+from millpond.storage.workspace import write_once
+
+# The columns that a broker takes.
+RECORD = ["topic", "key", "value"]
 
 _PLAIN_TOPIC_PATTERN = r"[A-Za-z0-9][A-Za-z0-9._-]{0,199}"
 
@@ -39,6 +44,17 @@ class Destination:
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         return stream.writeStream.format(self.format).options(**self.options)
 
+    def send(self, rows: DataFrame, batch_no: int) -> None:
+        """Write one batch of a stream. A folder takes it exactly once, even if an earlier attempt got part way."""
+        spark, options = rows.sparkSession, dict(self.options)
+        if (folder := options.pop("path", None)) is None:
+            rows.write.format(self.format).options(**options).mode("append").save()
+            return
+        staged = f"{folder}/_batches/{batch_no}"
+        write_once(rows, staged, self.format, **options)
+        for name in files.entry_names(spark, staged):
+            files.rename(spark, f"{staged}/{name}", f"{folder}/{name}")
+
 
 def discard(rows: DataFrame) -> None:
     """Compute a batch in full and write nothing."""
@@ -46,7 +62,7 @@ def discard(rows: DataFrame) -> None:
 
 
 def keyless_record(topic: Column, value: Column) -> dict[str, Column]:
-    """The columns that a broker takes. Without a key, it is free to spread the records over its partitions."""
+    """A RECORD without a key, which leaves a broker free to spread the records over its partitions."""
     return {"topic": topic, "key": F.lit(None).cast("string"), "value": value}
 
 

@@ -41,6 +41,13 @@ def write_table(frame: DataFrame, path: str, *partition_by: str, **options: int
     return frame.sparkSession.read.schema(frame.schema).parquet(path).select(*frame.columns)
 
 
+def write_once(frame: DataFrame, path: str, file_format: str = "parquet", **options: int | str) -> None:
+    """Write a folder that appears whole or not at all. If it is there already, nothing is computed."""
+    if not files.exists(frame.sparkSession, path):
+        with files.new_folder(frame.sparkSession, path) as folder:
+            frame.write.format(file_format).options(**options).save(folder.path)
+
+
 def new_scratch_folder(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that lasts as long as its `scratch_scope`, or else the application."""
     scratch = files.OwnFolder(spark, f"{shared_folder(spark)}/millpond", "scratch")
@@ -63,6 +70,15 @@ def materialize(frame: DataFrame, *partition_by: str) -> DataFrame:
     return write_table(frame, path, *partition_by, **{"parquet.enable.dictionary": "false"})
 
 
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Keep a frame on the executors for the length of a block. What is lost with one of them is computed again."""
+    try:
+        yield frame.persist()
+    finally:
+        frame.unpersist()
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove the scratch folders that a block makes when it ends. No frame that is built in it may be used later."""

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from millpond.functions import bitsets
 from millpond.operators.skew import join_lookup
-from millpond.storage.batch_table import BatchTable
+from millpond.storage.bucketed_table import BucketedTable, stretch_of
 
 _LOG_WORD = ["run_id", "log_partition", "word_no"]
+_WORDS_PER_STRETCH = 1 << 10
 
 
 class SeenPositions:
@@ -20,12 +21,13 @@ class SeenPositions:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         schema = "run_id bigint, log_partition int, word_no bigint, seen bigint"
-        self._table = BatchTable(spark, path, schema, _merge_words)
+        self._table = BucketedTable(spark, path, schema, stretch_of("word_no", _WORDS_PER_STRETCH))
 
     def admit(self, records: DataFrame, batch_no: int) -> DataFrame:
         """Remember a batch, and return its records that no earlier batch had. Copies within the batch remain."""
         placed = records.withColumn("word_no", bitsets.word_no("log_offset"))
-        self._table.upsert(placed.select(*_LOG_WORD, bitsets.bit_of("log_offset").alias("seen")), batch_no)
+        bits = placed.select(*_LOG_WORD, bitsets.bit_of("log_offset").alias("seen"))
+        self._table.upsert(bits, _merge_words, batch_no)
         return (
             join_lookup(placed, self._table.read(before=batch_no), _LOG_WORD, "left")
             .where(~bitsets.contains(F.zeroifnull("seen"), "log_offset"))

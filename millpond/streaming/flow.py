@@ -9,17 +9,19 @@ from dataclasses import dataclass, field
 from itertools import cycle
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from millpond.session import is_local_session, scoped_defaults
+from millpond.operators.latest import high_map_side_limit
+from millpond.session import scoped_conf, scoped_defaults, state_partitions
 from millpond.storage import files
+from millpond.storage.workspace import cached, scratch_scope
 
 _LOG = logging.getLogger(__name__)
 
 _POLL_SECONDS = 0.02
 _WATCH_SECONDS = 0.25
-_MIN_CLUSTER_PARTITIONS = 200
 _STREAMING_CLASSES = "org.apache.spark.sql.execution.streaming"
 
 
@@ -27,27 +29,22 @@ _STREAMING_CLASSES = "org.apache.spark.sql.execution.streaming"
 class Flow:
     """A stream with its sink and its checkpoint. Every start goes on from where the last one got to.
 
-    With `interval_s`, batches start no more often than that. `conf` holds defaults for this query's settings.
+    `conf` holds defaults for this query's settings.
     """
 
     spark: SparkSession
     writer: DataStreamWriter
     checkpoint: str
-    interval_s: float = 0
     conf: Mapping[str, str] = field(default_factory=dict)
 
     def start(self) -> StreamingQuery:
         """Run until stopped."""
-        return self._start(processingTime=f"{round(self.interval_s * 1000)} milliseconds")
+        return self._start(processingTime="0 seconds")
 
     def drain(self) -> None:
         """Process the input that is there, then end."""
-        if self.interval_s:
-            with stopping(self.start()) as query:
-                query.processAllAvailable()
-        else:
-            with stopping(self._start(availableNow=True)) as query:
-                query.awaitTermination()
+        with stopping(self._start(availableNow=True)) as query:
+            query.awaitTermination()
 
     def run_one_batch(self) -> None:
         """Process the next batch and stop, leaving the rest of the input for a later start."""
@@ -65,6 +62,31 @@ class Flow:
             return self.writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
 
+def feed(stream: DataFrame, work_dir: str, on_batch: Callable[[DataFrame, int], None], mode: str = "append") -> Flow:
+    """A flow that hands each batch and its number to a function, and removes the scratch tables that it made.
+
+    The batch is read once, however often the function uses it.
+    """
+
+    def process(batch: DataFrame, batch_no: int) -> None:
+        # A query with state turns adaptive execution off, but the function's own joins need it for their hot keys.
+        with scoped_conf(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}), scratch_scope(), cached(batch):
+            on_batch(batch, batch_no)
+
+    writer = stream.writeStream.outputMode(mode).foreachBatch(process)
+    conf = {**high_map_side_limit(stream.sparkSession), "spark.sql.inMemoryColumnarStorage.compressed": "false"}
+    return Flow(stream.sparkSession, writer, f"{work_dir}/checkpoint", conf)
+
+
+def key_state_by(rows: DataFrame, *keys: str) -> GroupedData:
+    """Group a union of streams by numbers that are never null, and declare them so.
+
+    Spark plans each batch without the sources that have no rows. That may change which columns are nullable, and it
+    refuses a checkpoint whose keys differ in this.
+    """
+    return rows.withColumns({key: F.coalesce(key, F.lit(0)) for key in keys}).groupBy(*keys)
+
+
 def supervise(flows: Sequence[Flow], max_restarts: int = 10) -> None:
     """Run flows side by side until one of them is stopped. One that fails is restarted alone from its checkpoint."""
     with ExitStack() as running:
@@ -81,6 +103,19 @@ def supervise(flows: Sequence[Flow], max_restarts: int = 10) -> None:
                 queries[index] = running.enter_context(stopping(flows[index].start()))
 
 
+@contextmanager
+def following(flows: Sequence[Flow]) -> Iterator[Callable[[], None]]:
+    """Run flows, upstream first, for the length of a block. It gets a function that waits for them to catch up."""
+    with ExitStack() as running:
+        queries = [running.enter_context(stopping(flow.start())) for flow in flows]
+
+        def catch_up() -> None:
+            for query in queries:
+                query.processAllAvailable()
+
+        yield catch_up
+
+
 @contextmanager
 def stopping(query: StreamingQuery) -> Iterator[StreamingQuery]:
     """Stop a query at the end of a block, however the block ends."""
@@ -102,13 +137,15 @@ def await_first_batch(query: StreamingQuery) -> None:
 
 
 def _stream_defaults(spark: SparkSession, checkpoint: str) -> dict[str, str]:
-    cores = spark.sparkContext.defaultParallelism
     defaults = {
         # State lives on disk instead of in the heap, and a checkpoint uploads only what changed.
         "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING_CLASSES}.state.RocksDBStateStoreProvider",
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        # Every state partition commits in every batch, and their number is fixed for good. A cluster may yet grow.
-        "spark.sql.shuffle.partitions": str(cores if is_local_session(spark) else max(cores, _MIN_CLUSTER_PARTITIONS)),
+        "spark.sql.shuffle.partitions": str(state_partitions(spark)),
+        # Counting the state's rows would cost a read before every write.
+        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+        # An idle query would otherwise list its input a hundred times a second.
+        "spark.sql.streaming.pollingDelay": "100ms",
     }
     if files.is_local(spark, checkpoint):
         # Renames are atomic there anyway, and the standard manager starts shell processes for each of them.

@@ -1,28 +1,58 @@
 """Keyed buffers on a stream.
 
 There is no bound on the number of keys, and a Python state operator spends milliseconds on each. So these buffers
-are the rows of a table, and every batch is merged in by the operator that also serves stored logs. Nothing runs in
-Python, and no buffer has to fit in memory.
+are the rows of a table that is divided by a hash of the key, and every batch is merged in by the operator that also
+serves stored logs. No key ever has more stored rows than its capacity, and no buffer has to fit in memory.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from millpond.operators.keyed_buffers import latest_per_key
-from millpond.storage.batch_table import BatchTable
-from millpond.streaming.live_table import LiveTable, feed
+from millpond.operators.keyed_buffers import in_each_stage, latest_per_key, push_back, saved_keyed_entries, with_key
+from millpond.operators.latest import with_age
+from millpond.storage.bucketed_table import BucketedTable
+from millpond.streaming.live_table import LiveTable, merge_into_table
+from millpond.streaming.stage_buffers import StageBuffers
 
 ENTRY = ["event_key", "event_id", "payload"]
 
 
-def buffer_table(spark: SparkSession, path: str, capacity: int) -> BatchTable:
-    """A table that holds the `capacity` highest event ids of each key among all that are upserted."""
-    schema = "event_key bigint, event_id bigint, payload string"
-    return BatchTable(spark, path, schema, lambda events: latest_per_key(events, capacity).select(*ENTRY))
+def buffer_table(spark: SparkSession, path: str) -> BucketedTable:
+    """A table of buffer entries, with all those of a key in one bucket."""
+    return BucketedTable(spark, path, "event_key bigint, event_id bigint, payload string", F.hash("event_key"))
 
 
 def keep_keyed_buffers(events: DataFrame, work_dir: str, capacity: int) -> LiveTable:
     """Each key's latest `capacity` events. A late row displaces only a smaller id, and a repeated one nothing."""
-    table = buffer_table(events.sparkSession, f"{work_dir}/table", capacity)
-    return LiveTable(feed(events.select(*ENTRY), work_dir, table.upsert), table)
+    return merge_into_table(with_key(events).select(*ENTRY), work_dir, F.hash("event_key"), partial(_latest, capacity))
+
+
+class KeyedBuffers(StageBuffers):
+    """All stages share the key, so one stored buffer of the largest capacity serves them."""
+
+    def entries(self) -> DataFrame:
+        ranked = with_age(self.table.read(), ["event_key"], "event_id", self._depth())
+        origin = F.lit(self._period_no).alias("origin")
+        added = in_each_stage(ranked, self._stages).select("stage", *ENTRY, origin, "age")
+        return added if self._inherited is None else added.unionByName(push_back(self._inherited, ranked, self._stages))
+
+    def _saved_entries(self, saved: DataFrame) -> DataFrame:
+        return saved_keyed_entries(saved, self._wanted)
+
+    def _table_at(self, path: str) -> BucketedTable:
+        return buffer_table(self._spark, path)
+
+    def _store(self, events: DataFrame, batch_no: int) -> None:
+        self.table.upsert(with_key(events).select(*ENTRY), partial(_latest, self._depth()), batch_no)
+
+    def _depth(self) -> int:
+        """Even where no stage keeps an event, it takes one to tell that a key's inherited entries are gone."""
+        return max(int(self._inherited is not None), *(stage.capacity for stage in self._stages))
+
+
+def _latest(capacity: int, events: DataFrame) -> DataFrame:
+    return latest_per_key(events, capacity).select(*ENTRY)

@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
-from millpond.storage.batch_table import BatchTable, Merge
+from millpond.storage.batch_table import BatchTable
+from millpond.storage.bucketed_table import BucketedTable, Merge
 from millpond.storage.topics import discard
-from millpond.storage.workspace import scratch_scope
-from millpond.streaming.flow import Flow
+from millpond.streaming.flow import Flow, feed
 
 
 @dataclass(frozen=True)
@@ -18,7 +17,7 @@ class LiveTable:
     """Run the `flow` to feed the `table`, which can be read at any time."""
 
     flow: Flow
-    table: BatchTable
+    table: BatchTable | BucketedTable
 
     def read_after_restart(self) -> DataFrame:
         """The table once all input is in, with a stop and a restart on the way."""
@@ -26,32 +25,15 @@ class LiveTable:
         return self.table.read()
 
 
-def feed(stream: DataFrame, work_dir: str, on_batch: Callable[[DataFrame, int], None], mode: str = "append") -> Flow:
-    """A flow that hands each batch and its number to a function, and removes the scratch tables that it made."""
+def merge_into_table(stream: DataFrame, work_dir: str, place: Column, merge: Merge) -> LiveTable:
+    """Upsert the rows of each batch, or those that it changes in a streaming aggregate, into a `BucketedTable`."""
+    table = BucketedTable(stream.sparkSession, f"{work_dir}/table", stream.schema, place)
 
-    def process(batch: DataFrame, batch_no: int) -> None:
-        with scratch_scope():
-            on_batch(batch, batch_no)
-
-    writer = stream.writeStream.outputMode(mode).foreachBatch(process)
-    return Flow(stream.sparkSession, writer, f"{work_dir}/checkpoint")
-
-
-def merge_into_table(stream: DataFrame, work_dir: str, merge: Merge) -> LiveTable:
-    """Upsert each batch with `merge`. The table is the state, so no state store holds it again."""
-    table = BatchTable(stream.sparkSession, f"{work_dir}/table", stream.schema, merge)
-    return LiveTable(feed(stream, work_dir, table.upsert), table)
-
-
-def update_table(aggregate: DataFrame, work_dir: str, newest: Merge) -> LiveTable:
-    """Upsert the rows that a streaming aggregate changes. `newest` picks the current one among a key's versions."""
-    table = BatchTable(aggregate.sparkSession, f"{work_dir}/table", aggregate.schema, newest)
-
-    def upsert(changes: DataFrame, batch_no: int) -> None:
+    def upsert(batch: DataFrame, batch_no: int) -> None:
         if table.has(batch_no):
-            # The aggregate saves its state only when its output is read, in a repeated batch too.
-            discard(changes)
+            # An aggregate saves its state only when its output is read, in a repeated batch too.
+            discard(batch)
         else:
-            table.upsert(changes, batch_no, is_merged=True)
+            table.upsert(batch, merge, batch_no)
 
-    return LiveTable(feed(aggregate, work_dir, upsert, mode="update"), table)
+    return LiveTable(feed(stream, work_dir, upsert, mode="update"), table)

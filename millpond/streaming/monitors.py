@@ -16,14 +16,18 @@ from millpond.functions.integers import floor_div, round_down
 from millpond.operators.emissions import EMISSION, EVENT
 from millpond.operators.intervals import merge_intervals
 from millpond.sources.published import LOG_POSITION
-from millpond.storage.batch_table import BatchTable, Merge
+from millpond.storage.bucketed_table import BucketedTable, Merge, stretch_of
+from millpond.storage.workspace import cached
 from millpond.streaming.copies import SeenPositions
-from millpond.streaming.live_table import LiveTable, feed, merge_into_table, update_table
-from millpond.streaming.state import key_state_by
+from millpond.streaming.flow import feed, key_state_by
+from millpond.streaming.live_table import LiveTable, merge_into_table
 
 # Emissions and records are matched in cells of this many consecutive seqs, and periods of this many timeouts.
 _SEQS_PER_CELL = 16
 _TIMEOUTS_PER_PERIOD = 64
+# Rows this close together share a bucket, so that a batch of a live run rewrites only a few of them.
+_SEQS_PER_STRETCH = 1 << 16
+_WINDOWS_PER_STRETCH = 1 << 10
 
 
 def first_seen_by_key(events: DataFrame, work_dir: str) -> LiveTable:
@@ -31,13 +35,13 @@ def first_seen_by_key(events: DataFrame, work_dir: str) -> LiveTable:
     sightings = events.select(
         "event_key", F.col("emitted_ms").alias("first_seen_ms"), F.col("event_id").alias("first_event_id")
     )
-    return merge_into_table(sightings.dropna(), work_dir, _smallest_row_per("event_key"))
+    return merge_into_table(sightings.dropna(), work_dir, F.hash("event_key"), _smallest_row_per("event_key"))
 
 
 def first_deliveries(records: DataFrame, work_dir: str) -> LiveTable:
     """Each event's earliest record: the output as a consumer that wants it exactly once should see it."""
     deliveries = records.select(*EVENT, "appended_ms", "log_partition", "log_offset", "latency_ms")
-    return merge_into_table(deliveries, work_dir, _smallest_row_per(*EVENT))
+    return merge_into_table(deliveries, work_dir, stretch_of("seq", _SEQS_PER_STRETCH), _smallest_row_per(*EVENT))
 
 
 def delivered_seqs(records: DataFrame, work_dir: str) -> LiveTable:
@@ -47,7 +51,7 @@ def delivered_seqs(records: DataFrame, work_dir: str) -> LiveTable:
         return words.groupBy("run_id", "word_no").agg(F.bit_or("seqs").alias("seqs"))
 
     bits = records.select("run_id", bitsets.word_no("seq").alias("word_no"), bitsets.bit_of("seq").alias("seqs"))
-    return merge_into_table(bits, work_dir, merge)
+    return merge_into_table(bits, work_dir, stretch_of("word_no", _SEQS_PER_STRETCH // bitsets.WORD_BITS), merge)
 
 
 def latency_windows(records: DataFrame, work_dir: str, length_ms: int, slide_ms: int) -> LiveTable:
@@ -69,7 +73,8 @@ def latency_windows(records: DataFrame, work_dir: str, length_ms: int, slide_ms:
             F.sum("records").alias("records"), F.sum("total_ms").alias("total_ms"), F.max("max_ms").alias("max_ms")
         )
 
-    return _count_each_once(records, work_dir, to_windows, add_up)
+    place = stretch_of("window_start_ms", _WINDOWS_PER_STRETCH * slide_ms)
+    return _count_each_once(records, work_dir, to_windows, place, add_up)
 
 
 def latency_spikes(records: DataFrame, work_dir: str, slow_ms: int, quiet_ms: int) -> LiveTable:
@@ -92,7 +97,8 @@ def latency_spikes(records: DataFrame, work_dir: str, slow_ms: int, quiet_ms: in
         measures = {"records": F.sum, "peak_ms": F.max}
         return merge_intervals(episodes, ["run_id"], "start_ms", "end_ms", quiet_ms - 1, measures)
 
-    return _count_each_once(records.where(F.col("latency_ms") > slow_ms), work_dir, to_episodes, merge)
+    slow = records.where(F.col("latency_ms") > slow_ms)
+    return _count_each_once(slow, work_dir, to_episodes, F.hash("run_id"), merge)
 
 
 def delivery_timeouts(emissions: DataFrame, records: DataFrame, work_dir: str, timeout_ms: int) -> LiveTable:
@@ -128,7 +134,7 @@ def delivery_timeouts(emissions: DataFrame, records: DataFrame, work_dir: str, t
     def fastest(rows: DataFrame) -> DataFrame:
         return _flag_timeouts(rows.groupBy(*EMISSION).agg(F.min("transit_ms").alias("transit_ms")))
 
-    return update_table(_flag_timeouts(outcomes), work_dir, fastest)
+    return merge_into_table(_flag_timeouts(outcomes), work_dir, stretch_of("seq", _SEQS_PER_STRETCH), fastest)
 
 
 def _flag_timeouts(outcomes: DataFrame) -> DataFrame:
@@ -136,18 +142,16 @@ def _flag_timeouts(outcomes: DataFrame) -> DataFrame:
 
 
 def _count_each_once(
-    records: DataFrame, work_dir: str, summarize: Callable[[DataFrame], DataFrame], merge: Merge
+    records: DataFrame, work_dir: str, summarize: Callable[[DataFrame], DataFrame], place: Column, merge: Merge
 ) -> LiveTable:
     """Upsert what `summarize` makes of the records, leaving out their copies in the same and in later batches."""
     timed = records.select(*LOG_POSITION, "appended_ms", "latency_ms")
     seen = SeenPositions(records.sparkSession, f"{work_dir}/seen")
-    table = BatchTable(records.sparkSession, f"{work_dir}/table", summarize(timed).schema, merge)
+    table = BucketedTable(records.sparkSession, f"{work_dir}/table", summarize(timed).schema, place)
 
     def upsert(batch: DataFrame, batch_no: int) -> None:
-        try:
-            table.upsert(summarize(seen.admit(batch.persist(), batch_no).distinct()), batch_no)
-        finally:
-            batch.unpersist()
+        with cached(summarize(seen.admit(batch, batch_no).distinct())) as summary:
+            table.upsert(summary, merge, batch_no)
 
     return LiveTable(feed(timed, work_dir, upsert), table)
 

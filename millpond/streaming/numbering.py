@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millpond.storage.batch_table import BatchTable
-from millpond.streaming.live_table import LiveTable, feed
+from millpond.streaming.flow import feed
+from millpond.streaming.live_table import LiveTable
 
 # The lower bits of `monotonically_increasing_id` count the rows of a task.
 _ROW_IN_TASK_MASK = (1 << 33) - 1

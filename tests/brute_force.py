@@ -30,6 +30,16 @@ def padded_contents(emissions, stages, parallelism):
     )
 
 
+def keyed_buffers(events, stages, saved):
+    """Lists of payloads by (stage, event_key)."""
+    buffers = defaultdict(list, saved)
+    for _, key, payload, _ in sorted({event for event in events if event[1] is not None}):
+        for stage in stages:
+            overfull = [*buffers[stage.name, key], payload]
+            buffers[stage.name, key] = overfull[max(len(overfull) - stage.capacity, 0) :]
+    return buffers
+
+
 def keyed_contents(events, stages):
     """Keyed buffers as rows of (stage, event_key, slot, event_id, payload)."""
     by_key = defaultdict(dict)

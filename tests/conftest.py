@@ -25,7 +25,9 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root():
-    """The folder that holds the sample logs sf0.001, sf0.01 and sf0.1."""
+    """The folder that holds the sample logs sf0.001, sf0.01 and sf0.1. Without it, the tests on them are skipped."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the samples")
     return os.environ["TEST_DATA_DIR"]
 
 

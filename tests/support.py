@@ -80,3 +80,8 @@ def assert_same_rows(actual, expected):
             pairs = zip(actual[name].to_pylist(), expected[name].to_pylist())
             at = next((index for index, (left, right) in enumerate(pairs) if left != right), None)
             assert at is None, f"{actual.slice(at, 1).to_pylist()} != {expected.slice(at, 1).to_pylist()}"
+
+
+def data_files(folder):
+    """The sizes of the Parquet files anywhere under a folder, by path."""
+    return {path: path.stat().st_size for path in Path(folder).rglob("*.parquet")}

@@ -18,7 +18,7 @@ from millpond.queries import budgets
 from millpond.queries.routing import route_key_hash
 from millpond.storage import files
 from tests.awkward_log import BROKEN_VALUES
-from tests.support import bag, frame, write_log
+from tests.support import bag, data_files, frame, write_log
 
 
 def test_each_partition_gets_a_folder(spark, work_dir):
@@ -108,3 +108,14 @@ def test_loads_go_on_after_a_stop_between_table_and_ledger(spark, work_dir):
 
     assert sorted(buffers.ledger().collect()) == [(-1, 3, 2, 0, 2), (0, 2, 1, 1, 2), (3, 1, 0, 0, 2)]
     assert sorted(buffers.read().collect()) == [(1, 6, "x"), (1, 7, "x")]
+
+
+def test_a_load_of_one_key_rewrites_one_bucket(spark, work_dir):
+    buffers = StoredBuffers(spark, work_dir, capacity=2)
+    buffers.apply_load(frame(spark, "keyed_events", [(n, n % 100, "x", 0) for n in range(300)]), load_no=0)
+    earlier = data_files(f"{work_dir}/table")
+    buffers.apply_load(frame(spark, "keyed_events", [(300, 7, "x", 0), (7, 7, "x", 0)]), load_no=1)
+
+    assert len(data_files(f"{work_dir}/table")) == len(earlier) + 1
+    assert sorted(buffers.ledger().collect()) == [(0, 300, 200, 0, 200), (1, 2, 1, 1, 200)]
+    assert buffers.read().count() == 200

@@ -1,11 +1,11 @@
-from pathlib import Path
 from unittest.mock import patch
 
 import pytest
 
 from millpond import cli, commands
+from millpond.plans.settings import JobSettings
 from millpond.queries.catalog import QUERIES
-from millpond.streaming.keyed_buffers import buffer_table
+from millpond.streaming.keyed_buffers import KeyedBuffers
 from tests.support import bag, write_log
 
 
@@ -15,6 +15,7 @@ def data_dir(spark, tmp_path):
         tmp_path / "log",
         source_events=[(1, seq, 0, "x", 936) for seq in range(4)],
         keyed_events=[(1, 7, "x", 0), (2, None, "y", 0)],
+        saved_key_state=[(7, "stateful1", ["saved"])],
         topic_records=[(1, "test", 0, 0, 1000, "0,6.4E-5")],
         text_messages=[("hello",), (None,)],
     )
@@ -25,12 +26,15 @@ def test_the_sequenced_job_under_a_rate_limit(spark, data_dir, work_dir):
     cli.main(["sequenced", "--data", data_dir, "--work", work_dir, *options])
     published = spark.read.parquet(f"{work_dir}/topic")
     assert bag(published, "topic", "value") == {("lat", f"{seq},6.4E-5"): 1 for seq in range(4)}
-    assert Path(work_dir, "region_0/checkpoint/commits/1").exists()
+    journal = spark.read.parquet(f"{work_dir}/journal/*")
+    assert list(bag(journal.selectExpr("released_ms div 1000 as second")).values()) == [2, 2]
 
 
-def test_the_keyed_job(spark, data_dir, work_dir):
-    cli.main(["keyed", "--data", data_dir, "--work", work_dir, "--statesize", "5"])
-    assert buffer_table(spark, f"{work_dir}/buffers", 1024).read().collect() == [(7, 1, "x")]
+def test_the_keyed_job_from_saved_buffers(spark, data_dir, work_dir):
+    restore = ["--restore", f"{data_dir}/saved_key_state.parquet"]
+    cli.main(["keyed", "--data", data_dir, "--work", work_dir, "--statesize", "5", *restore])
+    entries = KeyedBuffers(spark, f"{work_dir}/buffers", JobSettings(statesize=5).stages).entries()
+    assert bag(entries, "event_key", "event_id", "payload") == {(7, 1, "x"): 5, (7, None, "saved"): 1}
 
 
 def test_the_text_job_with_a_sink_of_choice(spark, data_dir, work_dir):
@@ -58,11 +62,11 @@ def test_commands_that_report_their_table(spark, data_dir, work_dir, tmp_path, c
 @pytest.mark.parametrize(
     ("command", "folders", "rows"),
     [
-        ("replay --table text_messages", "table/full_*", 2),
+        ("replay --table text_messages", "table/added_*", 2),
         ("route block --table source_events --parallelism 2", "partition_no=1", 2),
         ("ingest", "records", 1),
-        ("registry merge", "entries/changes_*", 4),
-        ("registry prune", "entries/full_1_*", 0),
+        ("registry merge", "entries/added_1", 4),
+        ("registry prune", "entries/full_1", 0),
     ],
 )
 def test_commands_that_write_under_their_work_folder(spark, data_dir, work_dir, command, folders, rows):

@@ -6,19 +6,12 @@ import pytest
 
 from millpond.reports.delivery import frontier
 from millpond.sources.published import parse_records
-from millpond.storage import batch_table
 from millpond.streaming import monitors
 from tests.support import Inbox, forget_last_commit
 
 OFFSETS = count()
 
 
-@pytest.fixture(autouse=True)
-def large_tables(monkeypatch):
-    """The tables store changes and merge them on reading, as they do once they are large."""
-    monkeypatch.setattr(batch_table, "REWRITE_BYTES_PER_CORE", 0)
-
-
 @pytest.fixture
 def topic(spark, tmp_path):
     return Inbox(spark, tmp_path, "topic_records")

@@ -60,7 +60,10 @@ def test_the_latest_rows_are_chosen_before_the_shuffle_once_heavy_repeats_are_go
     assert "2, Partial" in plan and len(re.findall(r"\) ShuffleQueryStage", plan)) == shuffles
 
 
-@pytest.mark.parametrize("name", ["first_seen_enrich", "delivery_reconciliation", "latency_audit", "source_continuity"])
+@pytest.mark.parametrize(
+    "name",
+    ["first_seen_enrich", "first_seen_with_expiry", "delivery_reconciliation", "latency_audit", "source_continuity"],
+)
 def test_reports_on_offsets_and_times_read_no_payloads_and_run_no_python(spark, data_root, plan_of, name):
     plan = plan_of(QUERIES[name](spark, f"{data_root}/sf0.001"))
     scans = re.findall(r"ReadSchema: .*", plan)

@@ -1,14 +1,16 @@
 from pathlib import Path
-from unittest.mock import Mock
+from unittest.mock import Mock, patch
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from millpond.storage import batch_table, files
+from millpond.storage import batch_table, bucketed_table, files
 from millpond.storage.batch_table import BatchTable
+from millpond.storage.bucketed_table import BucketedTable
 from millpond.storage.topics import Destination
 from millpond.storage.workspace import materialize, scratch_scope, shared_folder, write_table
+from tests.support import data_files
 
 COUNTS = "key string, n bigint"
 
@@ -18,7 +20,7 @@ def add_up(rows):
 
 
 def part_names(path):
-    return sorted(part.name.rsplit("_", 1)[0] for part in Path(path).iterdir() if not part.name.startswith("_"))
+    return sorted(part.name for part in Path(path).iterdir() if not part.name.startswith("_"))
 
 
 def test_a_repeated_batch_is_written_once(spark, work_dir):
@@ -38,23 +40,30 @@ def test_a_failed_batch_leaves_no_trace_and_can_be_repeated(spark, work_dir):
     assert table.read().count() == 100
 
 
-@pytest.mark.parametrize(
-    ("rewrite_bytes", "parts"), [(1 << 20, ["full_0", "full_1", "full_2"]), (0, ["changes_1", "full_0", "full_2"])]
-)
-def test_upserts_rewrite_a_small_table_and_add_changes_to_a_large_one(
-    spark, work_dir, monkeypatch, rewrite_bytes, parts
-):
-    monkeypatch.setattr(batch_table, "REWRITE_BYTES_PER_CORE", rewrite_bytes)
-    table, keys = BatchTable(spark, work_dir, COUNTS, add_up), ""
-    for batch_no, batch in enumerate(["aa", "abcdef", "bb"]):
-        table.upsert(spark.createDataFrame([(key, 1) for key in batch], COUNTS), batch_no)
+def test_upserts_store_one_row_per_key_and_leave_other_buckets_alone(spark, work_dir):
+    table, keys = BucketedTable(spark, work_dir, COUNTS, F.ascii("key"), min_buckets=6), ""
+    for batch_no, batch in enumerate(["aa", "abcdef", "", "bb"]):
+        earlier = data_files(work_dir)
+        for _ in range(2):
+            table.upsert(spark.createDataFrame([(key, 1) for key in batch], COUNTS), add_up, batch_no)
         keys += batch
-        assert sorted(table.read().collect()) == [(key, keys.count(key)) for key in sorted(set(keys))]
-    assert part_names(work_dir) == parts
+        stored = spark.read.parquet(*table.read().inputFiles())
+        assert sorted(stored.collect()) == [(key, keys.count(key)) for key in sorted(set(keys))]
+        assert len(data_files(work_dir)) - len(earlier) == len(set(batch))
+    assert table.read(before=1).collect() == [("a", 2)]
+
+
+def test_an_emptied_bucket_stays_empty_and_outdated_versions_go(spark, work_dir, monkeypatch):
+    monkeypatch.setattr(bucketed_table, "RETAINED_VERSIONS", 1)
+    table = BucketedTable(spark, work_dir, "id bigint", F.col("id"), min_buckets=3)
+    for batch_no, (buckets, ids) in enumerate([([0, 1, 2], (0, 3)), ([0], (0, 1)), ([0, 1], (0, 1))]):
+        table.rewrite(buckets, spark.range(*ids), batch_no)
+    assert sorted(row.id for row in table.read().collect()) == [0, 2]
+    assert part_names(work_dir) == ["batch_0", "batch_2"] and len(data_files(work_dir)) == 2
 
 
 def test_a_writer_removes_only_its_own_outdated_copies(spark, work_dir, monkeypatch):
-    monkeypatch.setattr(batch_table, "RETAINED_COPIES", 2)
+    monkeypatch.setattr(batch_table, "RETAINED_VERSIONS", 2)
     BatchTable(spark, work_dir, "id bigint").replace(spark.range(1), 0)
     restarted = BatchTable(spark, work_dir, "id bigint")
     for batch_no in (1, 2, 3, 4):
@@ -90,5 +99,12 @@ def test_a_cluster_gets_no_machine_local_folder():
         shared_folder(cluster)
 
 
-def test_a_broker_is_addressed_through_the_kafka_format():
-    assert Destination.kafka("broker:9092") == Destination("kafka", {"kafka.bootstrap.servers": "broker:9092"})
+def test_a_folder_gets_a_batch_once_although_the_first_attempt_broke_off(spark, work_dir):
+    folder, rows, rename = Destination.folder(work_dir), spark.range(40, numPartitions=4), files.rename
+    outcomes = iter([rename, rename, Mock(side_effect=OSError)])
+    with patch.object(files, "rename", lambda *paths: next(outcomes)(*paths)), pytest.raises(OSError):
+        folder.send(rows, 0)
+    assert spark.read.parquet(work_dir).count() == 10
+    for _ in range(2):
+        folder.send(rows, 0)
+        assert sorted(spark.read.parquet(work_dir).collect()) == rows.collect()

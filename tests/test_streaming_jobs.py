@@ -4,18 +4,20 @@ import random
 import time
 from collections import Counter
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from millpond.jobs.keyed import KeyedJob
 from millpond.jobs.sequenced import SequencedJob
 from millpond.jobs.text import TextJob
 from millpond.plans.settings import InvalidSettings, JobSettings
-from millpond.queries.jobs import live_latency_job
-from millpond.storage import batch_table
+from millpond.queries.jobs import live_feed_job, live_latency_job
 from millpond.storage.topics import Destination
+from millpond.streaming.flow import following
 from tests import brute_force
-from tests.awkward_log import PAYLOADS
+from tests.awkward_log import DAY_MS, PAYLOADS, START_MS
 from tests.support import Inbox, bag, forget_last_commit, write_log
 
 
@@ -56,9 +58,52 @@ def test_regions_that_crash_before_their_commit_lose_and_repeat_nothing(spark, t
     job.drain()
 
     assert len({flow.checkpoint for flow in job.flows}) == sg + 1
-    published = job.published().groupBy("run_id", "seq").sum("copies").collect()
-    assert {row[:2]: row[2] for row in published} == Counter(row[:2] for row in rows)
-    assert bag(job.buffers().drop("region_no")) == brute_force.padded_contents(rows, settings.stages, 2)
+    assert bag(job.published(), "run_id", "seq") == Counter(row[:2] for row in rows)
+    assert bag(spark.read.parquet(f"{work_dir}/topic")) == bag(job.published(), "topic", "key", "value")
+    assert bag(job.buffers().drop("origin", "region_no")) == brute_force.padded_contents(rows, settings.stages, 2)
+
+
+def test_a_growing_input_is_published_once_under_a_limit_that_changes_between_starts(spark, tmp_path, work_dir):
+    inbox, limits = Inbox(spark, tmp_path, "source_events"), [None, 60, 40, None]
+    for attempt, rps in enumerate(limits):
+        inbox.add([(1, seq, attempt, "while stopped", 0) for seq in range(50 * attempt, 50 * attempt + 100)])
+        job = SequencedJob(inbox.stream, work_dir, JobSettings(rps=rps))
+        with following(job.flows) as catch_up:
+            catch_up()
+            inbox.add([(2, 0, attempt, "while running", 0)] * 3)
+            catch_up()
+
+    records = job.published().toPandas()
+    assert records.groupby("attempt").size().tolist() == [103] * len(limits)
+    assert records.first_seen_ms.equals(records.groupby(["run_id", "seq"]).released_ms.transform("min"))
+    busiest_seconds = records.groupby(["attempt", records.released_ms // 1000]).size().groupby("attempt").max()
+    assert busiest_seconds.tolist()[1:3] == [60, 40]
+
+
+def test_a_live_feed_releases_its_deliveries_in_order_and_within_their_limits(spark, tmp_path):
+    rows = [(1, seq, day, None, START_MS + day * DAY_MS) for day in (25, 9, 10) for seq in (day, day, 1, 2)]
+    records = live_feed_job(spark, write_log(tmp_path, source_events=rows)).orderBy("released_ms").toPandas()
+
+    assert Counter(zip(records.run_id, records.seq, records.attempt)) == Counter(row[:3] for row in rows)
+    assert list(zip(records.delivery_no, records.rps)) == [(1, 2)] * 4 + [(2, 2)] * 4 + [(3, 1)] * 4
+    assert (records.groupby(records.released_ms // 1000).seq.transform("size") <= records.rps).all()
+    assert (records.released_ms <= records.written_ms).all()
+    latency = (records.written_ms - records.groupby("seq").released_ms.transform("min")) / 1e6
+    assert [tuple(map(float, value.split(","))) for value in records.value] == list(zip(records.seq, latency))
+
+
+def test_a_broker_gets_only_topic_key_and_value(spark, tmp_path, work_dir):
+    inbox, sent = Inbox(spark, tmp_path, "source_events"), []
+    inbox.add([(1, 433, 0, "payload", 936)])
+    job = SequencedJob(inbox.stream, work_dir, destination=Destination.kafka("broker:9092"), sink_clock_ms=1000)
+    save = DataFrameWriter.save
+
+    def intercept(writer, path=None):
+        return save(writer, path) if path else sent.extend(row.asDict() for row in writer._df.collect())
+
+    with patch.object(DataFrameWriter, "save", intercept):
+        job.drain()
+    assert sent == [{"topic": "test", "key": None, "value": "433,6.4E-5"}]
 
 
 def test_the_source_region_goes_on_while_the_next_one_is_down(spark, tmp_path, work_dir):
@@ -96,9 +141,7 @@ def test_on_the_wall_clock_every_row_is_published_with_one_time_per_event(spark,
         assert event.latency == (event.written_ms - event.first_seen_ms) / 1e6
 
 
-@pytest.mark.parametrize("rewrite_bytes", [1 << 20, 0], ids=["small state", "large state"])
-def test_the_keyed_job_keeps_state_and_quarantine_over_a_crash(spark, tmp_path, work_dir, monkeypatch, rewrite_bytes):
-    monkeypatch.setattr(batch_table, "REWRITE_BYTES_PER_CORE", rewrite_bytes)
+def test_the_keyed_job_keeps_state_and_quarantine_over_a_crash(spark, tmp_path, work_dir):
     rng = random.Random(1)
     events = [(n, rng.choice([1] * 9 + [None, n % 9]), rng.choice(PAYLOADS), None) for n in range(1500)]
     rng.shuffle(events)
@@ -112,8 +155,9 @@ def test_the_keyed_job_keeps_state_and_quarantine_over_a_crash(spark, tmp_path,
     inbox.add(events[800:])
     job.flow.drain()
 
-    columns = ["stage", "event_key", "slot", "event_id", "payload"]
-    assert bag(job.buffers(), *columns) == brute_force.keyed_contents(events, settings.stages)
+    slot = "row_number() over (partition by stage, event_key order by age desc) as slot"
+    buffers = job.buffers().selectExpr("stage", "event_key", slot, "event_id", "payload")
+    assert bag(buffers) == brute_force.keyed_contents(events, settings.stages)
     assert bag(job.quarantined()) == Counter(event for event in events + events[800:900] if event[1] is None)
 
 

@@ -1,28 +1,24 @@
 import os
 import random
 import time
-from collections import Counter
+from collections import Counter, defaultdict
 
-import pyarrow as pa
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from millpond.plans.chain import chain
+from millpond.plans.settings import JobSettings
 from millpond.queries.sources import rate_limited_replay, stream_sequence_numbering
-from millpond.sources.replay import replay_limited, replay_table
-from millpond.sources.sequence import PAYLOAD_CHARS, sequence_stream
+from millpond.sources.replay import replay_table
 from millpond.storage.topics import Destination
-from millpond.streaming.buffers import buffer_store, saved_padded_buffers, with_padded_buffers
-from millpond.streaming.flow import Flow, supervise
-from millpond.streaming.keyed_buffers import keep_keyed_buffers
-from millpond.streaming.live_table import feed
+from millpond.streaming.flow import Flow, feed, supervise
+from millpond.streaming.keyed_buffers import KeyedBuffers, keep_keyed_buffers
 from millpond.streaming.numbering import number_stream
-from millpond.streaming.state import combine_in_task
+from millpond.streaming.padded_buffers import FullLengthBuffers, PaddedBuffers, pass_through
 from tests import brute_force
 from tests.awkward_log import MAX_LONG, MIN_LONG, PAYLOADS
-from tests.support import Inbox, bag, forget_last_commit, write_log
+from tests.support import Inbox, bag, data_files, forget_last_commit, frame, write_log
 
 
 def batch_sizes(stream, work_dir):
@@ -31,41 +27,87 @@ def batch_sizes(stream, work_dir):
     return sizes
 
 
-def test_padded_buffers_are_right_after_every_batch_and_rows_pass_unchanged(spark, tmp_path, work_dir):
+def as_lists(entries, *buffer):
+    """The payloads of each buffer that is not empty, oldest first."""
+    lists = defaultdict(list)
+    for entry in entries.orderBy(F.desc("age")).collect():
+        lists[tuple(entry[name] for name in buffer)] += [entry.payload] * entry.asDict().get("copies", 1)
+    return lists
+
+
+@pytest.mark.parametrize("kind", [PaddedBuffers, FullLengthBuffers])
+def test_padded_buffers_are_right_after_every_batch_and_rows_pass_unchanged(spark, tmp_path, work_dir, kind):
     rng, stages = random.Random(2), chain([0, 3, 40, 5, 9])
     late = [(1, MIN_LONG, 0, "takes over the padding", 0), (1, MAX_LONG, 0, None, 0), (1, 29, 7, None, 0)]
     rows = [(run_id, seq, no, rng.choice(PAYLOADS), seq) for run_id in (1, 2) for seq in range(30) for no in (0, 1)]
     rng.shuffle(rows)
     inbox, seen = Inbox(spark, tmp_path, "source_events"), []
-    outgoing = with_padded_buffers(inbox.stream, stages, parallelism=3)
-    flow = Flow(spark, Destination.folder(f"{work_dir}/out").writer(outgoing), f"{work_dir}/checkpoint")
+    buffers = kind(spark, f"{work_dir}/buffers", stages, parallelism=3)
+    flow = pass_through(inbox.stream, buffers, Destination.folder(f"{work_dir}/out"), work_dir)
 
     for batch in (rows[:70], rows[60:], late):
         inbox.add(batch)
         flow.drain()
         seen += batch
-        assert bag(saved_padded_buffers(spark, flow.checkpoint, stages)) == brute_force.padded_contents(seen, stages, 3)
+        expected = brute_force.padded_contents(seen, stages, 3)
+        assert bag(buffers.contents().drop("origin")) == expected
+        assert set(bag(buffers.table.read(), "run_id", "seq")) == {(entry[0], entry[2]) for entry in expected}
     assert bag(spark.read.parquet(f"{work_dir}/out")) == Counter(seen)
 
 
-@settings(deadline=None, database=None, max_examples=60)
-@given(
-    st.lists(st.tuples(st.integers(1, 2), st.integers(-20, 20), st.integers(0, 2)), min_size=1, max_size=150),
-    st.sampled_from([1, 2500, 10**9]),
-)
-def test_a_task_drops_only_what_no_buffer_would_keep(emissions, gather_bytes):
-    stages = chain([2, 2, 3, 3, 2])[1:3]
-    rows = [(*emission, str(emission), 0) for emission in emissions]
-    names = ["run_id", "seq", "attempt", "payload", "modulo", "block"]
-    table = pa.Table.from_pylist([dict(zip(names, (*row[:4], row[1] % 2, row[1] // 2 % 2))) for row in rows])
-
-    batches = combine_in_task(iter(table.to_batches(7)), list(map(buffer_store, stages)), gather_bytes)
-    parcels = pa.Table.from_batches(batches).to_pandas()
-    for stage in stages:
-        own = parcels[parcels.store == stage.route.value]
-        sent = own.explode(names[1:4])[[*names[:4], "shard"]].itertuples(index=False)
-        assert brute_force.padded_contents(sent, [stage], 2) == brute_force.padded_contents(rows, [stage], 2)
-        assert own.seq.map(len).max() <= stage.capacity
+def test_one_event_rewrites_only_a_few_chunks_of_large_buffers(spark, work_dir):
+    buffers = PaddedBuffers(spark, work_dir, JobSettings(statesize=500).stages, parallelism=1)
+    for batch_no, seqs in enumerate([(0, 110_000), (110_000, 110_001)]):
+        earlier = data_files(work_dir)
+        buffers.take(spark.range(*seqs).selectExpr("1L run_id", "id seq", "0 attempt", "uuid() payload"), batch_no)
+    rewritten = [str(path) for path in data_files(work_dir) if path not in earlier]
+    assert spark.read.parquet(*rewritten).count() <= 2 * 1024
+    assert buffers.table.read().agg(F.count("*"), F.min("seq")).first() == (102_400, 110_001 - 102_400)
+
+
+def test_padded_buffers_go_on_from_saved_lists_under_changing_capacities(spark, work_dir):
+    rng, periods = random.Random(3), [chain([0, 3, 6, 1, 4]), chain([5, 3, 2, 0, 9]), chain([2, 8, 2, 3, 4])]
+    owners = [(run_id, stage.name, no) for run_id in range(30) for stage in periods[0] for no in (0, 1)]
+    lists = {owner: rng.choices(PAYLOADS, k=rng.randrange(9)) for owner in rng.sample(owners, 200)}
+    saved = frame(spark, "saved_partition_state", [(*owner, payloads) for owner, payloads in lists.items()])
+
+    for period_no, stages in enumerate(periods):
+        seqs = {run_id: rng.sample(range(-5, 20), rng.randrange(14)) for run_id in range(30)}
+        rows = [(run_id, seq, 0, f"{period_no}:{seq}", 0) for run_id in seqs for seq in seqs[run_id]]
+        buffers = PaddedBuffers(spark, work_dir, stages, 2, saved)
+        for part in (0, 1):
+            buffers.take(frame(spark, "source_events", rows[part::2]), 2 * period_no + part)
+        expected = brute_force.padded_buffers(rows, stages, 2, lists)
+        lists = {owner: [payload for _, payload in entries] for owner, entries in expected.items() if entries}
+        assert as_lists(buffers.entries(), "run_id", "stage", "partition_no") == lists
+
+
+def test_keyed_buffers_go_on_from_saved_lists_under_changing_capacities(spark, work_dir):
+    rng, periods = random.Random(4), [chain([0, 3, 6, 1, 4]), chain([5, 3, 2, 0, 9]), chain([0] * 5)]
+    lists = {(stage.name, key): rng.choices(PAYLOADS, k=rng.randrange(9)) for key in range(20) for stage in periods[0]}
+    saved = frame(spark, "saved_key_state", [(key, stage, payloads) for (stage, key), payloads in lists.items()])
+
+    for period_no, stages in enumerate(periods):
+        rows = [(n, rng.choice([None, 1, rng.randrange(30)]), f"{period_no}:{n}", 0) for n in range(90)]
+        buffers = KeyedBuffers(spark, work_dir, stages, saved)
+        # A restart repeats the last batch, which the period before has applied already.
+        for batch_no in range(max(period_no - 1, 0), period_no + 1):
+            buffers.take(frame(spark, "keyed_events", rows if batch_no == period_no else [(999, 1, "", 0)]), batch_no)
+        lists = {owner: held for owner, held in brute_force.keyed_buffers(rows, stages, lists).items() if held}
+        assert as_lists(buffers.entries(), "stage", "event_key") == lists
+
+
+def test_a_large_keyed_table_never_stores_more_than_the_capacity(spark, tmp_path, work_dir):
+    inbox, rng = Inbox(spark, tmp_path, "keyed_events"), random.Random(5)
+    buffers = keep_keyed_buffers(inbox.stream, work_dir, capacity=8)
+    many_keys = [(n, n % 20_000, rng.randbytes(100).hex(), 0) for n in range(200_000)]
+    for batch in (many_keys, *([(first + n, 7, None, 0) for n in range(8)] for first in (300_000, 400_000))):
+        earlier = set(buffers.table.read().inputFiles())
+        inbox.add(batch)
+        buffers.flow.drain()
+        current = set(buffers.table.read().inputFiles())
+        assert bag(spark.read.parquet(*current).groupBy("event_key").count(), "count") == {(8,): 20_000}
+        assert len(earlier - current) == (batch is not many_keys)
 
 
 def test_a_late_keyed_event_displaces_only_a_smaller_id(spark, tmp_path, work_dir):
@@ -109,9 +151,14 @@ def test_the_rate_limit_delays_rows_and_drops_none(spark, tmp_path):
     assert started <= min(per_second) <= max(per_second) <= time.time()
 
 
-def test_a_limited_replay_never_exceeds_its_batch_size(spark, work_dir):
-    sizes = batch_sizes(replay_limited(spark.range(10_000, numPartitions=3), work_dir, 3_500), work_dir)
-    assert sum(sizes) == 10_000 and max(sizes) <= 3_500
+@pytest.mark.parametrize("files_at_first", [0, 1, 2])
+def test_a_replayed_table_may_grow_between_starts(spark, tmp_path, work_dir, files_at_first):
+    inbox = Inbox(spark, tmp_path, "text_messages")
+    for added in (files_at_first, 1, 1):
+        for _ in range(added):
+            path = inbox.add([("x",)] * 10)
+            path.rename(path.with_name(f"odd name 100%{path.name}"))
+        assert sum(batch_sizes(replay_table(spark, str(tmp_path), "text_messages", work_dir), work_dir)) == 10 * added
 
 
 def test_a_table_of_one_file_is_replayed_in_several_batches(spark, tmp_path, work_dir):
@@ -124,7 +171,7 @@ def test_a_table_of_many_files_is_replayed_in_place(spark, tmp_path, work_dir):
     for _ in range(4):
         inbox.add([("x",)])
     assert batch_sizes(replay_table(spark, str(tmp_path), "text_messages", work_dir), work_dir) == [2, 2]
-    assert not (tmp_path / "work" / "replay").exists()
+    assert not data_files(work_dir)
 
 
 def test_a_file_that_arrives_with_an_old_date_is_read_all_the_same(spark, tmp_path, work_dir):
@@ -135,15 +182,6 @@ def test_a_file_that_arrives_with_an_old_date_is_read_all_the_same(spark, tmp_pa
     assert batch_sizes(inbox.stream, work_dir) == [2]
 
 
-def test_the_endless_sequence_resumes_without_a_gap(spark, work_dir):
-    writer = Destination.folder(f"{work_dir}/out").writer(sequence_stream(spark, rps=10))
-    flow = Flow(spark, writer, f"{work_dir}/checkpoint")
-    flow.run_one_batch()
-    flow.run_one_batch()
-    emitted = spark.read.parquet(f"{work_dir}/out").orderBy("seq").collect()
-    assert [(row.seq, len(row.payload)) for row in emitted] == [(seq, PAYLOAD_CHARS) for seq in range(20)]
-
-
 def test_a_failing_flow_is_restarted_alone_until_the_limit(spark, tmp_path, work_dir):
     inbox, attempts = Inbox(spark, tmp_path, "text_messages"), []
     inbox.add([("x",)])
