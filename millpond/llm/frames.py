@@ -25,6 +25,14 @@ def stored(frame: DataFrame) -> DataFrame:
         return materialize(frame)
 
 
+def growing(lookup: DataFrame) -> DataFrame:
+    """Mark the smaller side of a join, which has a row per key, as one that grows with the corpus.
+
+    It is then never broadcast, so the plan is the same at every size, and the texts on the other side are not sorted.
+    """
+    return lookup.hint("shuffle_hash")
+
+
 def arrow_type(ddl: str) -> pa.DataType:
     return to_arrow_type(DataType.fromDDL(ddl))
 
@@ -65,7 +73,7 @@ def rewritten(docs: DataFrame, findings: DataFrame, new_text: Column, added: Map
     """
     hidden = {name.lower(): f"passing_{number}" for number, name in enumerate(docs.columns)} | {"text": "text"}
     keyed = docs.select("*", document_key()).toDF(*hidden.values(), "document")
-    joined = keyed.join(findings, "document", "left").withColumns({"new_text": new_text, **added})
+    joined = keyed.join(growing(findings), "document", "left").withColumns({"new_text": new_text, **added})
 
     values = {name: F.col(alias) for name, alias in hidden.items()} | {"text": F.coalesce("new_text", "text")}
     if dict(docs.dtypes).get("n_chars") in ("int", "bigint"):
@@ -85,4 +93,5 @@ def without_documents(docs: DataFrame, documents: DataFrame) -> DataFrame:
 
 
 def _matched(docs: DataFrame, documents: DataFrame, how: str) -> DataFrame:
-    return docs.select(document_key(), F.struct("*").alias("row")).join(documents, "document", how).select("row.*")
+    keyed = docs.select(document_key(), F.struct("*").alias("row"))
+    return keyed.join(growing(documents), "document", how).select("row.*")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millpond.llm.frames import document_key, rewritten, stored
+from millpond.llm.frames import document_key, growing, rewritten, stored
 
 
 def remove_repeated_lines(docs: DataFrame, min_lines: int = 3, listed_in: str | None = "removed_lines") -> DataFrame:
@@ -29,11 +29,11 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 3, listed_in: str |
         raise ValueError("min_lines must be at least 1")
     fingerprints = stored(winnow(docs, min_lines))
     shared = stored(fingerprints.groupBy("fingerprint").count().where("count > 1").select("fingerprint"))
-    runs = stored(_extended(fingerprints.join(shared, "fingerprint"), min_lines))
+    runs = stored(_extended(fingerprints.join(growing(shared), "fingerprint"), min_lines))
 
     place = F.struct("document", "first_line")
     firsts = runs.groupBy("run").agg(F.min(place).alias("first_place"), F.count("*").alias("count"))
-    later = runs.join(stored(firsts.where("count > 1")), "run").where(place > F.col("first_place"))
+    later = runs.join(growing(stored(firsts.where("count > 1"))), "run").where(place > F.col("first_place"))
     removals = (
         later.select("document", F.explode(F.sequence("first_line", "last_line")).alias("line"))
         .groupBy("document")

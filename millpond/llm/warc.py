@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millpond.llm import warc_format
-from millpond.llm.frames import arrow_type, stored
+from millpond.llm.frames import arrow_type, growing, stored
 from millpond.llm.warc_format import ArchiveEncoder, Record, WarcError
 from millpond.llm.words import text_slices
 from millpond.storage import files
@@ -55,7 +55,7 @@ def write_archives(
         .groupBy("digest")
         .agg(F.max("page_id").alias("response_id"), F.count("*").alias("holders"))
     )
-    records = rows.join(stored(responses.where("holders > 1")), "digest", "left").select(
+    records = rows.join(growing(stored(responses.where("holders > 1"))), "digest", "left").select(
         *rows.columns, F.nullif("response_id", "page_id").alias("revisits")
     )
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
