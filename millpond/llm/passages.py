@@ -12,7 +12,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 
 from millpond.llm.arrays import bounded_slices, merge_overlaps, offsets_of, ranges
 from millpond.llm.compact_windows import compact_windows, join_windows
-from millpond.llm.words import MIXER, WordSequence, as_bytes, rehash, spaced_word_extents, spaced_words, text_slices
+from millpond.llm.words import MIXER, SPACED, WordSequence, as_bytes, rehash, text_slices
 
 # `salt` is 0 for a batch's first window of a signature. Positions count words, and the bytes are those of every
 # passage through the root. Pairs of numbers share a long, high half first, since there is a row for every few words.
@@ -66,24 +66,22 @@ def sign_passages(batches: Iterator[pa.RecordBatch], rule: PassageRule) -> Itera
 
 
 def _signed(ids: np.ndarray, texts: list[bytes], rule: PassageRule) -> Iterator[tuple[np.ndarray, ...]]:
-    words = WordSequence(list(map(spaced_words, texts)))
+    words = WordSequence(texts, SPACED)
     tokens = words.shingles(rule.shingle_words)
     starts, ends = words.bounds[:-1], words.bounds[1:]
-    word_starts, word_ends = spaced_word_extents(b" ".join(texts))
-    text_starts = offsets_of(np.array([len(text) + 1 for text in texts]))
     for band in range(rule.bands):
         functions = range(band * rule.hashes_per_band, (band + 1) * rule.hashes_per_band)
         token_ends = ends - rule.shingle_words + 1
         trees = [compact_windows(rehash(tokens, number), starts, token_ends, rule.shingles) for number in functions]
         (first, last, root), signatures = join_windows(tokens, trees)
         text = words.text_at(root)
-        bytes_from = word_starts[np.maximum(root - rule.shingles + 1, starts[text])]
-        bytes_to = word_ends[np.minimum(root + rule.words, ends[text]) - 1]
+        bytes_from = words.starts[np.maximum(root - rule.shingles + 1, starts[text])]
+        bytes_to = words.ends[np.minimum(root + rule.words, ends[text]) - 1]
         yield (
             (signatures * MIXER + np.uint64(band)).view(np.int64),
             ids[text],
             (root - starts[text]) << 32 | (root - first) << 16 | (root - last),
-            (bytes_from - text_starts[text]) << 32 | (bytes_to - bytes_from),
+            (bytes_from - words.text_starts[text]) << 32 | (bytes_to - bytes_from),
         )
 
 
@@ -98,7 +96,7 @@ def verify_candidates(texts: list[bytes], candidates: list[list[dict]], rule: Pa
     first, last, aligned_at, sources = (
         np.array([each[name] for each in flat], np.int64) for name in ("first", "last", "aligned_at", "source_id")
     )
-    words = WordSequence([*map(spaced_words, texts), *(spaced_words(each["excerpt"]) for each in flat)])
+    words = WordSequence([*texts, *(each["excerpt"] for each in flat)], SPACED)
     tokens = words.shingles(rule.shingle_words)
     sizes = np.maximum(np.minimum(last, words.counts[owners] - rule.words) - first + 1, 0)
 
@@ -166,7 +164,8 @@ def _cut(text: bytes, spans: list[dict], min_words: int) -> tuple[str, list[tupl
     united = [span for span in zip(starts[opening], ends, sources[opening]) if span[1] - span[0] >= min_words]
     if not united:
         return None
-    word_starts = np.append(spaced_word_extents(text)[0], len(text))
+    words = WordSequence([text], SPACED)
+    word_starts = np.append(words.starts - words.text_starts[0], len(text))
     edges = [0, *(word_starts[edge] for span in united for edge in span[:2]), len(text)]
     kept = b"".join(text[start:end] for start, end in zip(edges[0::2], edges[1::2]))
     return (kept.rstrip() if edges[-2] == len(text) else kept).decode(errors="replace"), united

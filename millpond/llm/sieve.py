@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from millpond.llm.arrays import merge_overlaps, offsets_of
 from millpond.llm.frames import map_texts
-from millpond.llm.words import MIXER, WordSequence, plain_words
+from millpond.llm.words import MIXER, PLAIN, WordSequence
 
 SUSPECTS_TYPE = "struct<n_words: long, passages: array<struct<start: int, passage: string>>>"
 
@@ -50,12 +50,12 @@ class Sieve:
 
     @classmethod
     def of(cls, windows: DataFrame, containment: Containment) -> Sieve:
-        """From rows (window, length), a window being its `plain_words` joined by blanks."""
+        """From rows (window, length), a window being its plain words joined by blanks."""
         count, lengths = windows.agg(F.count("*"), F.collect_set("length")).first()
         address_bits = min(((count + 1) * _BITS_PER_WINDOW).bit_length(), _MAX_ADDRESS_BITS)
 
         def addresses(texts: list[bytes]) -> list[np.ndarray]:
-            words = WordSequence([text.split() for text in texts])
+            words = WordSequence(texts, PLAIN)
             counts = words.counts.tolist()
             of_length = {length: _addresses(words, length, containment, address_bits) for length in set(counts)}
             return [of_length[n][start : start + containment.shingles(n)] for n, start in zip(counts, words.bounds)]
@@ -75,18 +75,16 @@ class Sieve:
         return map_texts(self._suspects, SUSPECTS_TYPE, text)
 
     def _suspects(self, texts: list[bytes]) -> list[tuple[int, list[tuple[int, bytes]]]]:
-        split = list(map(plain_words, texts))
-        words = WordSequence(split)
+        words = WordSequence(texts, PLAIN)
         starts = ends = np.empty(0, np.int64)
         for length in self.lengths:
             found = self._suspect_starts(words, length)
             starts, ends = np.concatenate([starts, found]), np.concatenate([ends, found + length])
         firsts, ends = merge_overlaps(starts, ends)
 
-        suspects = [(len(each), []) for each in split]
+        suspects = [(count, []) for count in words.counts.tolist()]
         for number, start, end in zip(words.text_at(starts[firsts]), starts[firsts], ends):
-            start, end = start - words.bounds[number], end - words.bounds[number]
-            suspects[number][1].append((start, b" ".join(split[number][start:end])))
+            suspects[number][1].append((start - words.bounds[number], words.passage(start, end)))
         return suspects
 
     def _suspect_starts(self, words: WordSequence, length: int) -> np.ndarray:

@@ -22,7 +22,7 @@ from xxhash import xxh64_intdigest
 from millpond.llm.arrays import bounded_slices, offsets_of, ranges
 from millpond.llm.components import connected_components, spanning_stars
 from millpond.llm.frames import document_key, map_texts, only_documents, stored, without_documents
-from millpond.llm.words import spaced_words
+from millpond.llm.words import SPACED, split_words
 
 SHINGLE_SEED = 42
 SEGMENTS = 32
@@ -123,7 +123,7 @@ def grid_masks(point_count: int, max_distance: int) -> list[int]:
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> int:
-    words = spaced_words(text)
+    words = split_words(text, SPACED)
     shingles = map(b" ".join, zip(*(words[step:] for step in range(min(shingle_words, len(words))))))
     hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(SHINGLE_SEED)), "<u8")
     votes = np.zeros(64, np.int64)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from millpond.llm.block_max import BlockMaxIndex, SparseVector
 from millpond.llm.frames import map_texts, stored
 from millpond.llm.labels import usable_labels
-from millpond.llm.words import WordSequence, plain_words, rehash
+from millpond.llm.words import PLAIN, WordSequence, rehash, split_words
 
 VERDICT_TYPE = (
     "struct<score: double, terms: array<string>,"
@@ -138,7 +138,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
 
 
 def _terms_of(text: bytes) -> list[bytes]:
-    return plain_words(text if text.isascii() else text.decode(errors="replace").lower().encode())
+    return split_words(text if text.isascii() else text.decode(errors="replace").lower().encode(), PLAIN)
 
 
 def _axes(terms: list[str]) -> dict[bytes, int]:
@@ -173,10 +173,12 @@ def _distinct_examples(docs: DataFrame, labels: DataFrame, max_examples: int) ->
 
 
 def _sketches(texts: list[bytes]) -> list[list[int]]:
-    sketches = []
-    for words in map(_terms_of, texts):
-        shingles = WordSequence([words]).shingles(min(len(words), _SKETCH_SHINGLE_WORDS))
-        sketches.append([rehash(shingles, number).min() for number in range(_SKETCH_HASHES)] if words else [])
+    words, sketches = WordSequence(texts, PLAIN), []
+    shingles = {width: words.shingles(width) for width in set(np.minimum(words.counts, _SKETCH_SHINGLE_WORDS))}
+    for start, count in zip(words.bounds, words.counts):
+        width = min(count, _SKETCH_SHINGLE_WORDS)
+        own = shingles[width][start : start + count - width + 1]
+        sketches.append([rehash(own, number).min() for number in range(_SKETCH_HASHES)] if count else [])
     return sketches
 
 
