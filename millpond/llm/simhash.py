@@ -4,13 +4,15 @@ A fingerprint is embedded as the bit counts of its 32 two-bit segments. A differ
 one, so the Manhattan distance of two embeddings is a lower bound of the fingerprints' Hamming distance. Points within
 Manhattan distance d differ on at most d axes. The axes are therefore dealt into groups, and there is a grid for every
 way to leave out d groups: two such points share a cell of at least one grid.
+
+Points are shuffled only to a few coarse grids, whose cells just fit a task. The task divides them by finer grids over
+the remaining axes.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Iterator, Sequence
 from itertools import combinations, repeat
 
 import numpy as np
@@ -19,10 +21,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from millpond.llm.arrays import bounded_slices, offsets_of, ranges
+from millpond.llm.arrays import bounded_slices, ranges
 from millpond.llm.components import connected_components, spanning_stars
 from millpond.llm.frames import document_key, map_texts, only_documents, stored, without_documents
-from millpond.llm.words import SPACED, split_words
+from millpond.llm.words import MIXER, SPACED, split_words
 
 SHINGLE_SEED = 42
 SEGMENTS = 32
@@ -30,8 +32,8 @@ SEGMENTS = 32
 _LOW_BITS = 0x5555555555555555
 # The chance that two random segments have the same bit count.
 _SAME_COUNT = 3 / 8
-# Shuffling a point to one more grid costs about as much as comparing so many pairs.
-_PAIRS_PER_ROW = 100
+# Sorting a point into one more grid costs about as much as comparing so many pairs.
+_PAIRS_PER_SORT = 20
 _PAIRS_AT_ONCE = 1 << 19
 _SHINGLES_AT_ONCE = 1 << 15
 
@@ -74,34 +76,34 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance:
     return kept.union(only_documents(docs, repeated_firsts).dropDuplicates(["doc_id", "text"]))
 
 
-def fingerprint_links(points: DataFrame, max_distance: int, tile_points: int = 1024) -> DataFrame:
+def fingerprint_links(points: DataFrame, max_distance: int, tile_points: int = 4096) -> DataFrame:
     """Links (node, root) that connect the same distinct points (node, fingerprint) as all near pairs would.
 
-    A cell of more than `tile_points` points is cut into parts of about that size, and each pair of parts is a tile
-    that any task can take. Tasks return a spanning forest of what they find, not the pairs.
+    A cell of more than `tile_points` points is cut into parts of about that size, and each pair of parts is a tile that
+    any task can take. Smaller cells are bundled. Tasks return a spanning forest of what they find, not the pairs.
     """
     if not 0 <= max_distance < SEGMENTS:
         raise ValueError(f"max_distance must be from 0 to {SEGMENTS - 1}")
-    masks = F.array(*(F.lit(mask).cast("long") for mask in grid_masks(points.count(), max_distance)))
-    point = F.struct("node", "fingerprint", segment_counts(F.col("fingerprint")).alias("counts")).alias("point")
-    cell = F.xxhash64("mask", F.col("point.counts").bitwiseAND(F.col("mask"))).alias("cell")
-    cells = points.select(point, F.explode(masks).alias("mask")).select("point", cell)
-    crowded = cells.groupBy("cell").agg(F.ceil(F.count("*") / tile_points).alias("parts")).where("parts > 1")
-
-    parts = F.coalesce("parts", F.lit(1))
-    dealt = cells.join(stored(crowded), "cell", "left").select(
-        "cell",
-        "point",
-        F.pmod(F.xxhash64("point.fingerprint"), parts).alias("own"),
-        F.explode(F.sequence(F.lit(0), parts - 1)).alias("other"),
-    )
-    own, other = F.col("own"), F.col("other")
-    tiles = dealt.groupBy("cell", F.least(own, other), F.greatest(own, other)).agg(
-        F.collect_list(F.when(own <= other, F.col("point"))).alias("left"),
-        F.collect_list(F.when(own >= other, F.col("point"))).alias("right"),
+    point_count, counts = points.count(), segment_counts(F.col("fingerprint"))
+    masks = F.array(*(F.lit(mask).cast("long") for mask in coarse_grids(point_count, max_distance, tile_points)))
+    cell = F.xxhash64("mask", counts.bitwiseAND(F.col("mask")))
+    placed = points.select("node", "fingerprint", F.explode(masks).alias("mask")).withColumn("cell", cell)
+    crowded = placed.groupBy("cell").agg(F.ceil(F.count("*") / tile_points).alias("parts")).where("parts > 1")
+
+    own, other = F.pmod(F.xxhash64("fingerprint"), "parts"), F.col("other")
+    others = F.explode_outer(F.array_remove(F.sequence(F.lit(0), F.col("parts") - 1), own))
+    tile = F.xxhash64("cell", F.least(own, other), F.greatest(own, other))
+    bundle = F.when(other.isNull(), F.pmod(tile, F.lit(point_count // tile_points + 1))).otherwise(tile)
+    dealt = (
+        placed.join(stored(crowded), "cell", "left")
+        .withColumn("other", others)
+        .select("node", "fingerprint", counts.alias("counts"), "mask", tile.alias("tile"), bundle.alias("bundle"))
     )
-    tiles = tiles.where((F.size("left") > 1) | (F.col("left") != F.col("right"))).select("left", "right")
-    return tiles.mapInArrow(partial(_link_tiles, max_distance=max_distance), "node long, root long")
+
+    def link(tiles: pa.Table) -> pa.Table:
+        return _link_tiles(tiles, max_distance)
+
+    return dealt.groupBy("mask", "bundle").applyInArrow(link, "node long, root long")
 
 
 def segment_counts(fingerprint: Column) -> Column:
@@ -110,16 +112,32 @@ def segment_counts(fingerprint: Column) -> Column:
     return low.bitwiseOR(high).bitwiseOR(F.shiftleft(low.bitwiseAND(high), 1))
 
 
-def grid_masks(point_count: int, max_distance: int) -> list[int]:
-    """The axes of each grid, as masks of an embedding. More points get more and finer grids; the links are the same."""
+def coarse_grids(point_count: int, max_distance: int, cell_points: int) -> list[int]:
+    """The fewest grids, as masks of an embedding, in which a random point shares its cell with `cell_points` at most."""
+    groups = max_distance + 1
+    while groups < SEGMENTS and _cell_mates(point_count, SEGMENTS, groups, max_distance) > cell_points:
+        groups += 1
+    return _grids(range(SEGMENTS), groups, max_distance)
+
+
+def _fine_grids(point_count: int, max_distance: int, coarse_mask: int) -> list[int]:
+    """The grids over the other axes with which a cell of so many points is searched soonest."""
+    axes = [axis for axis in range(SEGMENTS) if not coarse_mask >> 2 * axis & 1]
 
     def cost(groups: int) -> float:
-        cell_mates = point_count * _SAME_COUNT ** (SEGMENTS * (groups - max_distance) / groups)
-        return math.comb(groups, max_distance) * (_PAIRS_PER_ROW + cell_mates)
+        cell_mates = _cell_mates(point_count, len(axes), groups, max_distance)
+        return math.comb(groups, max_distance) * (_PAIRS_PER_SORT + cell_mates)
 
-    groups = min(range(max_distance + 1, SEGMENTS + 1), key=cost)
-    axes = [sum(0b11 << 2 * segment for segment in range(group, SEGMENTS, groups)) for group in range(groups)]
-    return [int.from_bytes(sum(kept).to_bytes(8), signed=True) for kept in combinations(axes, groups - max_distance)]
+    return _grids(axes, min(range(max_distance + 1, SEGMENTS + 1), key=cost), max_distance)
+
+
+def _cell_mates(point_count: int, axis_count: int, groups: int, max_distance: int) -> float:
+    return point_count * _SAME_COUNT ** (axis_count * (groups - max_distance) / groups)
+
+
+def _grids(axes: Sequence[int], groups: int, max_distance: int) -> list[int]:
+    masks = [sum(0b11 << 2 * axis for axis in axes[group::groups]) for group in range(groups)]
+    return [int.from_bytes(sum(kept).to_bytes(8), signed=True) for kept in combinations(masks, groups - max_distance)]
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> int:
@@ -133,22 +151,23 @@ def _fingerprint(text: bytes, shingle_words: int) -> int:
     return int.from_bytes(np.packbits(2 * votes > len(hashes)).tobytes(), "little", signed=True)
 
 
-def _link_tiles(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
-    for tiles in batches:
-        (left_nodes, left_prints, left_counts), (right_nodes, right_prints, right_counts) = (
-            [field.to_numpy() for field in side.flatten().flatten()] for side in tiles.columns
-        )
-        left_sizes, right_sizes = (side.value_lengths().to_numpy() for side in tiles.columns)
-        first_partner = np.repeat(offsets_of(right_sizes)[:-1], left_sizes)
-        partners = np.repeat(right_sizes, left_sizes)
-        nodes = roots = np.empty(0, np.int64)
-        for part in bounded_slices(partners, _PAIRS_AT_ONCE):
-            left = np.repeat(np.arange(part.start, part.stop), partners[part])
-            right = ranges(first_partner[part], partners[part])
-            in_range = np.bitwise_count((left_counts[left] ^ right_counts[right]).view(np.uint64)) <= max_distance
+def _link_tiles(points: pa.Table, max_distance: int) -> pa.Table:
+    ids = points["node"].to_numpy()
+    prints, counts, tiles = (points[name].to_numpy().view(np.uint64) for name in ("fingerprint", "counts", "tile"))
+    largest_tile = np.unique(tiles, return_counts=True)[1].max()
+    nodes = roots = np.empty(0, np.int64)
+    for mask in np.array(_fine_grids(largest_tile, max_distance, points["mask"][0].as_py())).view(np.uint64):
+        for left, right in _cell_mate_pairs(tiles * MIXER + (counts & mask)):
+            in_range = np.bitwise_count(counts[left] ^ counts[right]) <= max_distance
             left, right = left[in_range], right[in_range]
-            near = np.bitwise_count((left_prints[left] ^ right_prints[right]).view(np.uint64)) <= max_distance
-            nodes, roots = spanning_stars(
-                np.concatenate([nodes, left_nodes[left[near]]]), np.concatenate([roots, right_nodes[right[near]]])
-            )
-        yield pa.record_batch({"node": nodes, "root": roots})
+            near = np.bitwise_count(prints[left] ^ prints[right]) <= max_distance
+            nodes, roots = spanning_stars(np.append(nodes, ids[left[near]]), np.append(roots, ids[right[near]]))
+    return pa.table({"node": nodes, "root": roots})
+
+
+def _cell_mate_pairs(cells: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The numbers of the points that share a cell, in portions of bounded size."""
+    order, places = np.argsort(cells), np.arange(len(cells))
+    later_mates = np.searchsorted(cells[order], cells[order], "right") - places - 1
+    for part in bounded_slices(later_mates, _PAIRS_AT_ONCE):
+        yield np.repeat(order[part], later_mates[part]), order[ranges(places[part] + 1, later_mates[part])]

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from millpond.llm import queries
 from millpond.llm.components import connected_components
 from millpond.llm.simhash import (
+    coarse_grids,
     drop_near_duplicates,
     fingerprint_links,
-    grid_masks,
     near_duplicate_groups,
     segment_counts,
 )
@@ -74,7 +74,7 @@ def test_the_embedding_holds_the_bit_count_of_each_segment(spark):
 
 @pytest.mark.parametrize("points", [10, 10**6, 10**10])
 def test_some_grid_ignores_any_four_axes(points):
-    masks, rng = grid_masks(points, 4), random.Random(points)
+    masks, rng = coarse_grids(points, 4, 4096), random.Random(points)
     for _ in range(200):
         moved = sum(3 << 2 * axis for axis in rng.sample(range(32), 4))
         assert any(mask & moved == 0 for mask in masks)
