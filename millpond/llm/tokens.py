@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import struct
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -18,9 +20,13 @@ from millpond.llm.words import as_bytes, text_slices
 ID_BYTES = 4
 PIECE_SCHEMA = "doc_id long, start long, length long, doc_tokens long, ids binary"
 
-_REMEMBERED_WORDS = 1 << 19
-_LONGEST_REMEMBERED_WORD = 64
-_SPACING_PROBE = " It's a  plain\ttext,\n\nwith 12 words\r\nand (é)\x0bmore\x0c. "
+_REMEMBERED_BYTES = 48 << 20
+_TEXT_BYTES_AT_ONCE = 4 << 20
+_WORD_BYTES_PER_CALL = 4 << 10
+# A rare word that is put after each of the words in one call, to tell where their ids end.
+_MARK = b"^"
+# A shortcut is taken only with a tokenizer that gives this text the same ids either way.
+_PROBE = " It's a  Plain\tTEXT,\n\nwith 12 words.\r\nAnd (é)\x0bmore, Qzxvy.\x0c. "
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, max_tokens: int) -> DataFrame:
@@ -32,56 +38,87 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, max_tokens:
     """
     if max_tokens < 1:
         raise ValueError("max_tokens must be at least 1")
-    definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    # A worker keeps a broadcast value between its tasks, and with it the encoder and the words that this has seen.
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer_file).read_text(encoding="utf-8")})
     piece_type, end = arrow_type(PIECE_SCHEMA), _packed([end_id])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
-        for batch in batches:
-            encoder = encoder or TextEncoder(definition)
-            for rows in text_slices(batch["text"]):
-                pieces = []
-                for doc_id, text in zip(batch["doc_id"][rows].to_pylist(), as_bytes(batch["text"][rows])):
-                    ids = encoder.encode(text) + end
-                    count = len(ids) // ID_BYTES
-                    for start in range(0, count, max_tokens):
-                        piece = ids[start * ID_BYTES : (start + max_tokens) * ID_BYTES]
-                        pieces.append((doc_id, start, len(piece) // ID_BYTES, count, piece))
-                yield pa.RecordBatch.from_struct_array(pa.array(pieces, piece_type))
+        if (encoder := shared.value.get("encoder")) is None:
+            encoder = shared.value["encoder"] = TextEncoder(shared.value["definition"])
+        for part in (batch[rows] for batch in batches for rows in text_slices(batch["text"], _TEXT_BYTES_AT_ONCE)):
+            pieces = []
+            for doc_id, text_ids in zip(part["doc_id"].to_pylist(), encoder.encode(part["text"]).to_pylist()):
+                ids = text_ids + end
+                count = len(ids) // ID_BYTES
+                for start in range(0, count, max_tokens):
+                    piece = ids[start * ID_BYTES : (start + max_tokens) * ID_BYTES]
+                    pieces.append((doc_id, start, len(piece) // ID_BYTES, count, piece))
+            yield pa.RecordBatch.from_struct_array(pa.array(pieces, piece_type))
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, PIECE_SCHEMA)
 
 
 class TextEncoder:
-    """A tokenizer that remembers the ids of words, if it cuts at white space and drops it. Others get whole texts."""
+    """Gives the ids of whole texts, but tokenizes each word only once if the tokenizer drops white space.
 
-    def __init__(self, definition: str) -> None:
-        tokenizer = Tokenizer.from_str(definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        self._words = _WordIds(tokenizer)
-        probe = _SPACING_PROBE.encode()
-        self.works_by_word = self._by_word(probe) == self._words.tokenize(probe)
-
-    def encode(self, text: bytes) -> bytes:
-        return self._by_word(text) if self.works_by_word else self._words.tokenize(text)
-
-    def _by_word(self, text: bytes) -> bytes:
-        return b"".join(map(self._words.__getitem__, text.split()))
-
-
-class _WordIds(dict):
-    def __init__(self, tokenizer: Tokenizer) -> None:
-        self._tokenizer = tokenizer
-
-    def tokenize(self, text: bytes) -> bytes:
-        return _packed(self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids)
+    If it also ignores case and sets punctuation apart, "Word," and "word" share that work too.
+    """
 
-    def __missing__(self, word: bytes) -> bytes:
-        ids = self.tokenize(word)
-        if len(self) < _REMEMBERED_WORDS and len(word) <= _LONGEST_REMEMBERED_WORD:
-            self[word] = ids
-        return ids
+    def __init__(self, definition: str) -> None:
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
+        self._mark_ids = self._ids_of(_MARK)
+        probe, ways = pa.array([_PROBE]), (self._by_bare_word, self._by_word, self._one_by_one)
+        self._way = next(way for way in ways if way(probe) == self._one_by_one(probe))
+
+    def encode(self, texts: pa.Array) -> pa.BinaryArray:
+        return self._way(texts.cast(pa.string()).fill_null(""))
+
+    def _by_word(self, texts: pa.StringArray) -> pa.BinaryArray:
+        return _word_by_word(texts, self._remembered)
+
+    def _by_bare_word(self, texts: pa.StringArray) -> pa.BinaryArray:
+        return _word_by_word(texts, lambda words: self._by_word(_bare(words)))
+
+    def _remembered(self, words: pa.StringArray) -> pa.BinaryArray:
+        is_asked_for = pc.is_in(self._words, words)
+        known, known_ids = self._words.filter(is_asked_for), self._ids.filter(is_asked_for)
+        new = words.filter(pc.invert(pc.is_in(words, known)))
+        calls = [self._in_one_call(new[rows]) for rows in text_slices(new, _WORD_BYTES_PER_CALL)]
+        new_ids = pa.chunked_array(calls, pa.binary()).combine_chunks()
+        if self._words.nbytes + self._ids.nbytes < _REMEMBERED_BYTES:
+            self._words, self._ids = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._ids, new_ids])
+        return pa.concat_arrays([known_ids, new_ids]).take(pc.index_in(words, pa.concat_arrays([known, new])))
+
+    def _in_one_call(self, words: pa.StringArray) -> pa.BinaryArray:
+        ids = np.array(self._ids_of((b" %b " % _MARK).join([*as_bytes(words), b""])), "<u4")
+        marks = np.flatnonzero(np.isin(ids, self._mark_ids))
+        if len(marks) != len(words):
+            return self._one_by_one(words)
+        offsets = (np.append(0, marks - np.arange(len(marks))) * ID_BYTES).astype(np.int32)
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(np.delete(ids, marks))]
+        return pa.Array.from_buffers(pa.binary(), len(words), buffers)
+
+    def _one_by_one(self, texts: pa.StringArray) -> pa.BinaryArray:
+        return pa.array([_packed(self._ids_of(text)) for text in as_bytes(texts)], pa.binary())
+
+    def _ids_of(self, text: bytes) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text.decode(errors="replace")], add_special_tokens=False)[0].ids
+
+
+def _word_by_word(texts: pa.StringArray, encode: Callable[[pa.StringArray], pa.BinaryArray]) -> pa.BinaryArray:
+    """Encode the distinct words of some texts, and join each text's ids."""
+    words = pc.ascii_split_whitespace(texts)
+    coded = words.flatten().dictionary_encode()
+    return pc.binary_join(pa.ListArray.from_arrays(words.offsets, encode(coded.dictionary).take(coded.indices)), b"")
+
+
+def _bare(words: pa.StringArray) -> pa.StringArray:
+    """Words of ASCII letters in lower case, and a full stop or comma after such a letter as a word of its own."""
+    lowered = pc.if_else(pc.ascii_is_alpha(pc.ascii_rtrim(words, ".,")), pc.ascii_lower(words), words)
+    return pc.replace_substring_regex(lowered, r"([a-z])([.,])$", r"\1 \2")
 
 
 def _packed(ids: list[int]) -> bytes:

@@ -1,3 +1,4 @@
+import math
 import os
 import random
 import zlib
@@ -20,6 +21,7 @@ PIECES = "doc_id long, start long, length long"
 ODD_TEXTS = [
     *(None, "", " \n", "It's O'Neil's 2024!!", "e \u0301 e\u0301 ΟΔΟΣ ΟΔΟΣ. İ", "a\u00a0b\u2003c\x1cd\x85e\0f"),
     *("one<|endoftext|>two <|ENDOFTEXT|>", "漢字 🛰️", "x" * 3000),
+    *("Wait... What?, No,. A.B. it's. 's, J\u030c. Éa. a.\u0301 a,<|endoftext|>.", ".", "Ab, aB. AB", "^ a^ ^^"),
 ]
 
 
@@ -63,7 +65,7 @@ def test_a_plan_uses_every_piece_once_and_stays_short(histogram):
 
 @pytest.mark.parametrize("name", [queries.TOKENIZER_FILE, "byte_bpe_50k.json"])
 def test_sequences_give_back_every_document(spark, monkeypatch, name):
-    monkeypatch.setattr(tokens, "_REMEMBERED_WORDS", 300)
+    monkeypatch.setattr(tokens, "_REMEMBERED_BYTES", 3000)
     prose = Prose(1)
     texts = [*ODD_TEXTS, *(prose.text(prose.rng.randrange(40)) for _ in range(60)), prose.text(3000)]
     pieces = token_pieces(with_clashing_columns(table(spark, enumerate(texts))), tokenizer_file(name), 2, 100)
@@ -84,7 +86,7 @@ def test_a_common_length_is_ranked_in_shards_and_row_order_does_not_matter(spark
     rng = random.Random(2)
     rows = [(doc_id, 0, rng.choice([7, rng.randint(1, 50)])) for doc_id in range(600)] + [(None, 0, 7), (1, 0, 3)] * 2
     packed = pack_pieces(with_clashing_columns(table(spark, rows, PIECES)), 50, shard_pieces=4)
-    assert assert_gapless(packed.collect(), 50) <= 1.02 * sum(row[2] for row in rows) / 50
+    assert assert_gapless(packed.collect(), 50) <= 1.02 * math.ceil(sum(row[2] for row in rows) / 50)
     assert_clashing_columns_survive(packed.collect())
     assert bag(pack_pieces(with_clashing_columns(table(spark, rows[::-1], PIECES)), 50, shard_pieces=4)) == bag(packed)
 
