@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import chain
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -92,7 +93,7 @@ def verify_candidates(texts: list[bytes], candidates: list[list[dict]], rule: Pa
     `source_id`, which is laid with its first word against word `aligned_at` of the text.
     """
     owners = np.repeat(np.arange(len(texts)), [len(own) for own in candidates])
-    flat = list(chain.from_iterable(candidates))
+    flat = [each for own in candidates for each in sorted(own, key=itemgetter("source_id"))]
     first, last, aligned_at, sources = (
         np.array([each[name] for each in flat], np.int64) for name in ("first", "last", "aligned_at", "source_id")
     )
@@ -159,7 +160,7 @@ def cut_spans(texts: list[bytes], spans: list[list[dict] | None], rule: PassageR
 
 
 def _cut(text: bytes, spans: list[dict], min_words: int) -> tuple[str, list[tuple[int, int, int]]] | None:
-    starts, ends, sources = np.array(sorted(tuple(span.values()) for span in spans)).T
+    starts, sources, ends = np.array(sorted(map(itemgetter("start", "source_id", "end"), spans))).T
     opening, ends = merge_overlaps(starts, ends)
     united = [span for span in zip(starts[opening], ends, sources[opening]) if span[1] - span[0] >= min_words]
     if not united:
