@@ -1,16 +1,21 @@
 """Toxicity by the votes of the nearest labelled examples, under exact TF-IDF cosine.
 
 A few words make a text toxic, so over all words its nearest examples would only share its language and subject. The
-axes of the vector space are therefore the terms that mark toxic examples, and one more on which all other words are
-pooled. That axis makes plain texts neighbours of each other, and tells a long text with one doubtful word from abuse.
+axes of the vector space are therefore the terms that mark toxic examples, and two on which words are pooled: all plain
+ones, and all marking ones. The first makes plain texts neighbours of each other, the second texts that abuse in
+different words, and together they tell a long text with one doubtful word from abuse.
 """
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,8 +29,9 @@ VERDICT_TYPE = (
     " evidence: array<struct<example_id: long, cosine: double, toxic_share: double>>>"
 )
 
-# A text's (axis, count) pairs in order of axis. Axis 0 counts the words that have no axis of their own.
+# A text's (axis, count) pairs in order of axis. The two pooled axes come before those of the terms.
 TermCounts = tuple[tuple[int, int], ...]
+_PLAIN_AXIS, _MARKING_AXIS, FIRST_TERM_AXIS = range(3)
 
 _EVIDENCE_EXAMPLES = 3
 # Added to a neighbour's distance, so that an identical example has a large but finite vote.
@@ -33,7 +39,10 @@ _NEAREST_DISTANCE = 0.01
 # Keeps the log-odds of a unanimous vote finite.
 _VOTE_SMOOTHING = 0.01
 _SKETCH_HASHES, _SKETCH_SHINGLE_WORDS = 4, 5
-_CONFIDENCE_Z = 1.645
+# How densely a text is marked says more than by which terms.
+_MARKING_AXIS_WEIGHT = 3
+# What is assumed of a marking term: the share of its texts that are toxic, and the odds against any term being one.
+_MARKED_TOXIC_SHARE, _ODDS_AGAINST_MARKING = 0.9, 300
 
 
 @dataclass(frozen=True)
@@ -45,6 +54,11 @@ class ExampleGroup:
     clean: int
     toxic: int
 
+    @property
+    def density(self) -> float:
+        counts = dict(self.counts)
+        return counts.get(_MARKING_AXIS, 0) / counts.get(_PLAIN_AXIS, 1)
+
 
 class ToxicityModel:
     """An index of example vectors, and the curve that turns their votes into a probability."""
@@ -60,29 +74,40 @@ class ToxicityModel:
 
         A text without words, null included, has no neighbours and scores 0. So does any if there were no examples.
         """
-        axes = _axes(self.terms)
+        term_hashes = _term_hashes(self.terms)
 
         def verdicts(texts: list[bytes]) -> list[tuple]:
-            counts = [_term_counts(each, axes) for each in texts]
+            counts = _term_counts(term_hashes, texts)
             verdict_on = {each: self._verdict(each) for each in set(counts)}
             return [verdict_on[each] for each in counts]
 
         return map_texts(verdicts, VERDICT_TYPE, text)
 
     def vector(self, counts: TermCounts) -> SparseVector:
-        """Logarithmic term frequency times inverse document frequency, at unit length."""
+        """The square root of term frequency times inverse document frequency, at unit length."""
         axes, frequencies = np.array(counts, np.int64).reshape(-1, 2).T
-        weights = (1 + np.log(frequencies)) * self.idf[axes]
+        weights = np.sqrt(frequencies) * self.idf[axes] * np.where(axes == _MARKING_AXIS, _MARKING_AXIS_WEIGHT, 1)
         return SparseVector(axes, weights / (np.linalg.norm(weights) or 1))
 
     def _verdict(self, counts: TermCounts) -> tuple[float, list[str], list[tuple[int, float, float]]]:
         nearest, cosines = self._index.search(self.vector(counts), self.neighbours)
-        terms = [self.terms[axis - 1] for axis, _ in counts if axis]
+        terms = [self.terms[axis - FIRST_TERM_AXIS] for axis, _ in counts if axis >= FIRST_TERM_AXIS]
         if not len(nearest):
             return 0.0, terms, []
         shares = self._labels[nearest, 1] / self._labels[nearest].sum(axis=1)
         evidence = zip((self.groups[number].first_id for number in nearest[:_EVIDENCE_EXAMPLES]), cosines, shares)
-        return _sigmoid(self._slope * _vote(cosines, shares) + self._intercept), terms, list(evidence)
+        vote = self._vote(cosines, self._labels[nearest])
+        return _sigmoid(self._slope * vote + self._intercept), terms, list(evidence)
+
+    def _vote(self, cosines: np.ndarray, labels: np.ndarray) -> float:
+        """The log-odds of the neighbours' (clean, toxic) examples, each weighted by the inverse of its cosine distance.
+
+        Examples with the same vector cast no more than `neighbours` votes between them.
+        """
+        examples = labels.sum(axis=1)
+        weights = np.minimum(examples, self.neighbours) / (1 - cosines + _NEAREST_DISTANCE)
+        share = weights @ (labels[:, 1] / examples) / weights.sum()
+        return np.log((share + _VOTE_SMOOTHING) / (1 - share + _VOTE_SMOOTHING))
 
     def _calibrate(self) -> tuple[float, float]:
         """Fit the curve to the vote that each example gets from all the others."""
@@ -94,8 +119,7 @@ class ToxicityModel:
                 others[nearest == number, label] -= 1
                 voters = np.flatnonzero(others.any(axis=1))[: self.neighbours]
                 if len(voters):
-                    vote = _vote(cosines[voters], others[voters, 1] / others[voters].sum(axis=1))
-                    votes.append((vote, label, self._labels[number, label]))
+                    votes.append((self._vote(cosines[voters], others[voters]), label, self._labels[number, label]))
         return _fit_logistic(*np.array(votes, np.float64).reshape(-1, 3).T)
 
 
@@ -110,11 +134,7 @@ def fit_toxicity(
     """
     examples = _distinct_examples(docs, labels, max_examples)
     terms = _marking_terms(examples, max_terms)
-    axes = _axes(terms)
-
-    def term_counts(texts: list[bytes]) -> list[TermCounts]:
-        return [_term_counts(text, axes) for text in texts]
-
+    term_counts = partial(_term_counts, _term_hashes(terms))
     counts = map_texts(term_counts, "array<struct<axis: int, count: int>>", "text").alias("counts")
     grouped = (
         examples.select("doc_id", "label", counts)
@@ -122,9 +142,10 @@ def fit_toxicity(
         .agg(F.min("doc_id"), F.count_if(F.col("label") == 0), F.count_if(F.col("label") == 1))
     )
     groups = [ExampleGroup(first, tuple(map(tuple, pairs)), *sizes) for pairs, first, *sizes in grouped.collect()]
-    # Examples with the same rarest term share blocks of the index, which keeps the blocks' bounds tight.
-    groups.sort(key=lambda group: group.counts[::-1])
-    return ToxicityModel(terms, _inverse_frequencies(docs.select(counts), len(terms) + 1), groups, neighbours)
+    # Examples that are marked about as densely share blocks of the index, which keeps the blocks' bounds tight.
+    groups.sort(key=lambda group: (group.density, group.counts))
+    idf = _inverse_frequencies(docs.select(counts), FIRST_TERM_AXIS + len(terms))
+    return ToxicityModel(terms, idf, groups, neighbours)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -137,21 +158,30 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
     return docs.where(model.judge("text").score < threshold)
 
 
-def _terms_of(text: bytes) -> list[bytes]:
-    return split_words(text if text.isascii() else text.decode(errors="replace").lower().encode(), PLAIN)
+def _lowered(text: bytes) -> bytes:
+    return text if text.isascii() else text.decode(errors="replace").lower().encode()
 
 
-def _axes(terms: list[str]) -> dict[bytes, int]:
-    return {term.encode(): axis for axis, term in enumerate(terms, 1)}
+def _distinct_terms(texts: list[bytes]) -> list[list[bytes]]:
+    return [list(set(split_words(_lowered(text), PLAIN))) for text in texts]
 
 
-def _term_counts(text: bytes, axes: dict[bytes, int]) -> TermCounts:
-    words = _terms_of(text)
-    counts = Counter(filter(None, map(axes.get, words)))
-    if pooled := len(words) - counts.total():
-        # Texts that lie on the pooled axis alone point the same way, however long they are.
-        counts[0] = pooled if counts else 1
-    return tuple(sorted(counts.items()))
+def _term_hashes(terms: list[str]) -> pa.Array:
+    return pa.array(WordSequence([term.encode() for term in terms], PLAIN).hashes)
+
+
+def _term_counts(term_hashes: pa.Array, texts: list[bytes]) -> list[TermCounts]:
+    words = WordSequence(list(map(_lowered, texts)), PLAIN)
+    term_numbers = pc.index_in(words.hashes, term_hashes).fill_null(-1).to_numpy()
+    marked = np.flatnonzero(term_numbers >= 0)
+    axes = np.split(FIRST_TERM_AXIS + term_numbers[marked], np.searchsorted(marked, words.bounds[1:-1]))
+    return [_with_pooled_axes(own.tolist(), count) for own, count in zip(axes, words.counts.tolist())]
+
+
+def _with_pooled_axes(axes: list[int], word_count: int) -> TermCounts:
+    # Texts that lie on the plain axis alone point the same way, however long they are.
+    plain = word_count - len(axes) if axes else min(word_count, 1)
+    return tuple(sorted((Counter(axes) + Counter({_PLAIN_AXIS: plain, _MARKING_AXIS: len(axes)})).items()))
 
 
 def _distinct_examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
@@ -183,17 +213,19 @@ def _sketches(texts: list[bytes]) -> list[list[int]]:
 
 
 def _marking_terms(examples: DataFrame, max_terms: int) -> list[str]:
-    """The terms whose examples are confidently more often toxic than not (Wilson's bound), the surest first."""
-    terms = map_texts(lambda texts: [list(set(_terms_of(text))) for text in texts], "array<string>", "text")
+    """The terms whose labels are better explained by their marking toxicity than by chance, the surest first."""
+    total, toxic_total = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+    chance = min((toxic_total + 1) / (total + 2), 0.5)
+    terms = map_texts(_distinct_terms, "array<string>", "text")
     usage = (
         examples.select("label", F.explode(terms).alias("term"))
         .groupBy("term")
         .agg(F.count("*").alias("examples"), F.sum("label").alias("toxic"))
     )
-    n, toxic, z = F.col("examples"), F.col("toxic"), _CONFIDENCE_Z
-    least_share = (toxic + z**2 / 2 - z * F.sqrt(toxic * (n - toxic) / n + z**2 / 4)) / (n + z**2)
-    marking = usage.where(least_share > 0.5).orderBy(least_share.desc(), "term").limit(max_terms)
-    return [row.term for row in marking.collect()]
+    toxic, clean, marked = F.col("toxic"), F.col("examples") - F.col("toxic"), _MARKED_TOXIC_SHARE
+    log_ratio = toxic * math.log(marked / chance) + clean * math.log((1 - marked) / (1 - chance))
+    marking = usage.where(log_ratio > math.log(_ODDS_AGAINST_MARKING)).orderBy(log_ratio.desc(), "term")
+    return [row.term for row in marking.limit(max_terms).collect()]
 
 
 def _inverse_frequencies(counted: DataFrame, axis_count: int) -> np.ndarray:
@@ -205,12 +237,6 @@ def _inverse_frequencies(counted: DataFrame, axis_count: int) -> np.ndarray:
     return 1 + np.log((1 + frequencies[-1]) / (1 + frequencies[:-1]))
 
 
-def _vote(cosines: np.ndarray, toxic_shares: np.ndarray) -> float:
-    """The log-odds of the neighbours' labels, each weighted by the inverse of its cosine distance."""
-    share = np.average(toxic_shares, weights=1 / (1 - cosines + _NEAREST_DISTANCE))
-    return np.log((share + _VOTE_SMOOTHING) / (1 - share + _VOTE_SMOOTHING))
-
-
 def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(log_odds / 2)) / 2
 

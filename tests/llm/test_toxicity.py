@@ -5,7 +5,7 @@ import pytest
 
 from millpond.llm import queries
 from millpond.llm.block_max import BlockMaxIndex, SparseVector
-from millpond.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
+from millpond.llm.toxicity import FIRST_TERM_AXIS, drop_toxic, fit_toxicity, score_toxicity
 from tests.llm.corpus import Prose, assert_clashing_columns_survive, table, with_clashing_columns
 
 LABELS = "doc_id long, label int"
@@ -46,14 +46,14 @@ def test_unseen_documents_are_judged_right_and_with_evidence(spark, corpus, mode
     assert sorted(model.terms) == sorted(SLURS)
     for row in score_toxicity(table(spark, list(corpus.items())[400:]), model).collect():
         is_toxic = row.doc_id % 5 == 0
-        assert row.score == pytest.approx(is_toxic, abs=0.05)
+        assert row.score == pytest.approx(int(is_toxic), abs=0.05)
         assert set(row.terms) == set(SLURS).intersection(corpus[row.doc_id].split())
         assert row.evidence[0].example_id < 400 and row.evidence[0].toxic_share == is_toxic
 
 
 def test_document_frequencies_come_from_all_documents(corpus, model):
     holders = [sum(term in text.split() for text in [*corpus.values(), corpus[5]]) for term in model.terms]
-    assert model.idf[1:] == pytest.approx(1 + np.log((1 + 603) / (1 + np.array(holders))))
+    assert model.idf[FIRST_TERM_AXIS:] == pytest.approx(1 + np.log((1 + 603) / (1 + np.array(holders))))
 
 
 def test_odd_rows_are_judged_like_any_others(spark, model):
