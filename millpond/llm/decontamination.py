@@ -15,7 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from millpond.llm.frames import ascii_lower, document_key, stored, without_documents
+from millpond.llm.frames import ascii_lower, document_key, growing, stored, without_documents
 from millpond.llm.sieve import Containment, Sieve
 
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -43,7 +43,7 @@ def find_contamination(
 
     matches = _set_join(stored(suspects.select("passage_id", "passage").distinct()), distinct_windows, sieve)
     per_passage = (
-        matches.join(windows.drop("length"), "window")
+        matches.join(growing(windows.drop("length")), "window")
         .groupBy("passage_id")
         .agg(
             F.array_distinct(F.flatten(F.collect_set(F.expr("sequence(start, start + length - 1)")))).alias("hits"),
@@ -52,7 +52,7 @@ def find_contamination(
     )
     per_document = (
         suspects.select("document", "start", "passage_id")
-        .join(stored(per_passage), "passage_id")
+        .join(growing(stored(per_passage)), "passage_id")
         .groupBy("document")
         .agg(
             F.flatten(F.collect_set(F.transform("hits", lambda hit: hit + F.col("start")))).alias("hit_words"),
@@ -60,7 +60,8 @@ def find_contamination(
         )
     )
     listed = (F.sort_array(F.coalesce(name, F.array())).alias(name) for name in ("hit_words", "item_ids"))
-    return scanned.join(per_document, "document", "left").select("document.doc_id", "n_words", *listed, "document")
+    found = scanned.join(growing(per_document), "document", "left")
+    return found.select("document.doc_id", "n_words", *listed, "document")
 
 
 def is_contaminated(words_per_hit: int = 20) -> Column:
@@ -102,7 +103,7 @@ def _set_join(passages: DataFrame, windows: DataFrame, sieve: Sieve) -> DataFram
     prefixes = (
         windows.select("*", F.split("window", " ").alias("words"), F.explode(offsets).alias("offset"))
         .withColumn("shingle", F.xxhash64(F.slice("words", F.col("offset") + 1, width)))
-        .join(tokens.groupBy("shingle").count(), "shingle", "left")
+        .join(growing(tokens.groupBy("shingle").count()), "shingle", "left")
         .withColumn("rarity_rank", F.row_number().over(rarest_first))
         .where((F.col("rarity_rank") <= shingles - needed + 1) & F.col("count").isNotNull())
     )
@@ -116,7 +117,7 @@ def _set_join(passages: DataFrame, windows: DataFrame, sieve: Sieve) -> DataFram
         return found == F.slice("words", offset + 1, width)
 
     verified = F.when(long_enough & has_room, F.size(F.filter(offsets, is_in_place)) >= needed)
-    return tokens.join(prefixes, "shingle").where(verified).select("passage_id", start.alias("start"), "window", "length")
+    return tokens.join(growing(prefixes), "shingle").where(verified).select("passage_id", start.alias("start"), "window", "length")
 
 
 def _passage_shingles(passages: DataFrame, widths: list[int], longest: int) -> DataFrame:

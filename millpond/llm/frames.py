@@ -26,7 +26,7 @@ def stored(frame: DataFrame) -> DataFrame:
 
 
 def growing(lookup: DataFrame) -> DataFrame:
-    """Mark the smaller side of a join, which has a row per key, as one that grows with the corpus.
+    """Mark the smaller side of a join, which has few rows per key, as one that grows with the input.
 
     It is then never broadcast, so the plan is the same at every size, and the texts on the other side are not sorted.
     """
