@@ -6,15 +6,20 @@ return documents with the columns that they were given.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from millpond.llm import queries
 from millpond.llm.decontamination import drop_contaminated
-from millpond.llm.frames import stored
+from millpond.llm.frames import store_at
 from millpond.llm.line_dedup import remove_repeated_lines
 from millpond.llm.packing import pack_pieces
 from millpond.llm.simhash import drop_near_duplicates
 from millpond.llm.toxicity import drop_toxic
+from millpond.session import build_session
+from millpond.storage import files
+from millpond.storage.workspace import new_scratch_folder, scratch_scope
 
 
 def filter_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,9 +58,24 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each result is written as Parquet to the shared folder and read by the next."""
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply the stages to `documents`. Each result is written as Parquet, named after its stage, and read by the next.
+
+    They go to `work_dir`, where a later start skips the finished stages, or else to a scratch folder.
+    """
+    work_dir = work_dir or new_scratch_folder(spark, "stages")
     docs = queries.read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        if not files.exists(spark, f"{work_dir}/{name}"):
+            with scratch_scope():
+                store_at(stage(spark, docs, sf_dir), f"{work_dir}/{name}")
+        docs = spark.read.parquet(f"{work_dir}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("corpus", help="the folder of the corpus tables")
+    parser.add_argument("work", help="a shared folder for the result of each stage")
+    args = parser.parse_args()
+    run(build_session("millpond corpus pipeline"), args.corpus, args.work)

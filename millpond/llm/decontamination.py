@@ -31,7 +31,8 @@ def find_contamination(
     the same length has `min_containment` of its shingles in place: at 1, word for word. All words there are hit.
 
     Null texts have no words, on either side. Repeated documents are repeated in the result, and repeated items count
-    once. An item without an id hits words but is not listed. Other columns are ignored.
+    once. An item without an id hits words but is not listed. Other columns are ignored. Texts of any length are read
+    whole. Without documents the result is empty, and without items nothing is hit.
     """
     if min(window_words, shingle_words) < 1 or not 0 < min_containment <= 1:
         raise ValueError("window_words and shingle_words must be at least 1, and min_containment in (0, 1]")
@@ -117,7 +118,8 @@ def _set_join(passages: DataFrame, windows: DataFrame, sieve: Sieve) -> DataFram
         return found == F.slice("words", offset + 1, width)
 
     verified = F.when(long_enough & has_room, F.size(F.filter(offsets, is_in_place)) >= needed)
-    return tokens.join(growing(prefixes), "shingle").where(verified).select("passage_id", start.alias("start"), "window", "length")
+    matches = tokens.join(growing(prefixes), "shingle").where(verified)
+    return matches.select("passage_id", start.alias("start"), "window", "length")
 
 
 def _passage_shingles(passages: DataFrame, widths: list[int], longest: int) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql.types import DataType
 
 from millpond.llm.words import as_bytes, text_slices
 from millpond.session import scoped_defaults
-from millpond.storage.workspace import materialize
+from millpond.storage.workspace import materialize, write_once
 
 # Once a table is written, the shuffles that led to it are never read again.
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -25,6 +25,12 @@ def stored(frame: DataFrame) -> DataFrame:
         return materialize(frame)
 
 
+def store_at(frame: DataFrame, path: str) -> None:
+    """The same into a folder of the caller's, which appears whole or not at all."""
+    with scoped_defaults(frame.sparkSession, _RELEASE_SHUFFLES):
+        write_once(frame, path)
+
+
 def growing(lookup: DataFrame) -> DataFrame:
     """Mark the smaller side of a join, which has few rows per key, as one that grows with the input.
 

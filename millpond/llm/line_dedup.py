@@ -24,6 +24,7 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 3, listed_in: str |
 
     Every row is kept with its other columns, even if its text becomes empty. Null stays null. Repeated rows are one
     document and get the same result; different texts under one doc_id are ordered by their hash.
+    Texts of any length are read whole, and an empty table gives an empty result.
     """
     if min_lines < 1:
         raise ValueError("min_lines must be at least 1")

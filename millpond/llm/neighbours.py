@@ -24,7 +24,7 @@ def nearest_neighbours(queries: DataFrame, vectors: DataFrame, k: int = 5, block
 
     A vector with the query's id, or of another length, is no candidate. Ties go to the smaller vec_id. Rows that share
     an id count once, with their best score. Rows take no part if they have no id, or a vector that is null, empty or
-    zero or has a null or non-finite component. Other columns are ignored.
+    zero or has a null or non-finite component. Other columns are ignored. If a side is empty, so is the result.
     """
     if k < 1:
         raise ValueError("k must be at least 1")

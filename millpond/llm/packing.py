@@ -28,7 +28,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, shard_pieces: int = 256) -> Da
     Lengths must be from 1 to `capacity`, as those of `token_pieces` are. Every row gets a place of its own, also a
     repeated one or one without a doc_id, and the places do not depend on the order of rows. Other columns pass through,
     except for those with the names of the two new ones. Pieces of one length are ranked in shards of about
-    `shard_pieces`, or of the square root of their number if that is more.
+    `shard_pieces`, or of the square root of their number if that is more. No pieces make no sequences.
     """
     pieces = stored(pieces.drop("sequence_id", "offset"))
     histogram = dict(pieces.groupBy(F.when(F.col("length").between(1, capacity), F.col("length"))).count().collect())

@@ -127,13 +127,14 @@ def verify_candidates(texts: list[bytes], candidates: list[list[dict]], rule: Pa
     for step in range(rule.words):
         hashes = hashes * MIXER + words.hashes[unmatched + step]
     text = words.text_at(unmatched)
-    for number, *passage in zip(text.tolist(), (unmatched - words.bounds[text]).tolist(), hashes.view(np.int64).tolist()):
+    starts = unmatched - words.bounds[text]
+    for number, *passage in zip(text.tolist(), starts.tolist(), hashes.view(np.int64).tolist()):
         verdicts[number][1].append(tuple(passage))
     return verdicts
 
 
 def _compare(own: np.ndarray, theirs: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Per pair of rows of shingles: whether their sets are similar, and how many at each end of `own` are not shared."""
+    """Per pair of rows of shingles: whether their sets are similar, and how many at each end only `own` has."""
     similar = (own == theirs).all(axis=1)
     lead, trail = np.zeros((2, len(own)), np.int64)
     unequal = np.flatnonzero(~similar)

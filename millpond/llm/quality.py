@@ -65,8 +65,8 @@ class QualityModel:
 def score_quality(docs: DataFrame, labels: DataFrame, pooling: float = 0.05, shrinkage: float = 0.1) -> DataFrame:
     """Learn from `labels` (doc_id, label) and return (doc_id, score) for every row of (doc_id, text).
 
-    The texts are read once. Repeated rows and rows without a doc_id are scored like any others, null and blank texts
-    score 0, and other columns are ignored.
+    Each text is read once, and whole. Repeated rows and rows without a doc_id are scored like any others, null and
+    blank texts score 0, and other columns are ignored. An empty table gives an empty result.
     """
     measured = stored(docs.select("doc_id", text_statistics("text").alias("statistics")))
     model = fit_quality(measured, labels, pooling, shrinkage)

@@ -53,6 +53,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_distance:
     Documents are linked if their fingerprints differ in at most `max_distance` bits, and component_id is the smallest
     doc_id that links lead to. Null and blank texts are linked like any others. Repeated rows are repeated in the
     result. A row without a doc_id takes no part and has a null component_id. Other columns are ignored.
+    Texts of any length are read whole, and an empty table gives an empty result.
     """
     prints = stored(docs.select("doc_id", simhash("text", shingle_words).alias("fingerprint"), document_key()))
     points = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").cast("long").alias("node")).dropna())
@@ -113,7 +114,7 @@ def segment_counts(fingerprint: Column) -> Column:
 
 
 def coarse_grids(point_count: int, max_distance: int, cell_points: int) -> list[int]:
-    """The fewest grids, as masks of an embedding, in which a random point shares its cell with `cell_points` at most."""
+    """The fewest grids, as masks of an embedding, in which a random point has at most `cell_points` mates."""
     groups = max_distance + 1
     while groups < SEGMENTS and _cell_mates(point_count, SEGMENTS, groups, max_distance) > cell_points:
         groups += 1

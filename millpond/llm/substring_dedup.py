@@ -33,6 +33,7 @@ def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule())
 
     Every row is kept with its other columns, even if its text becomes empty. Null texts, and rows without a doc_id,
     take no part and stay as they are. Repeated rows are one document and get the same result.
+    Texts of any length are read whole, and an empty table gives an empty result.
     """
     texts = docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text")
     verdicts = _verified(texts, _candidates(_recurring_windows(texts, rule), rule), rule)
@@ -99,7 +100,7 @@ def _verified(texts: DataFrame, candidates: DataFrame, rule: PassageRule) -> Dat
         candidates.alias("own")
         .join(texts.alias("source"), F.col("own.source_id") == F.col("source.doc_id"))
         .groupBy("own.doc_id")
-        .agg(F.collect_list(candidate).alias("candidates"))
+        .agg(F.collect_set(candidate).alias("candidates"))
     )
     verdicts = map_texts(partial(passages.verify_candidates, rule=rule), passages.VERDICTS_TYPE, "text", "candidates")
     verified = texts.join(per_document, "doc_id").select(document_key(), verdicts.alias("verdicts"))

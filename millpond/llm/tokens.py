@@ -34,7 +34,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, max_tokens:
 
     `tokenizer_file` is a JSON file of the tokenizers library that the calling process can read. It adds no special
     tokens. A null or empty text is the end id alone. Every row is cut, also a repeated one or one without a doc_id.
-    Other columns are ignored.
+    Other columns are ignored. Texts of any length are read whole, and an empty table gives an empty result.
     """
     if max_tokens < 1:
         raise ValueError("max_tokens must be at least 1")

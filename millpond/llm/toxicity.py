@@ -149,7 +149,11 @@ def fit_toxicity(
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Per row of (doc_id, text), repeated or not: doc_id, score, terms and evidence. Other columns are ignored."""
+    """Per row of (doc_id, text), repeated or not: doc_id, score, terms and evidence. Other columns are ignored.
+
+    Null and empty texts score 0. Among equally near examples, the less densely marked one is taken.
+    Texts of any length are read whole, and an empty table gives an empty result.
+    """
     return docs.select("doc_id", model.judge("text").alias("verdict")).select("doc_id", "verdict.*")
 
 

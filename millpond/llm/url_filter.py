@@ -1,4 +1,4 @@
-"""Allow and block lists for URLs, matched by hashed host-suffix and path-prefix expressions. No Python runs in tasks."""
+"""Allow and block lists for URLs, matched by hashed host-suffix and path-prefix expressions. Tasks run no Python."""
 
 from __future__ import annotations
 
@@ -35,6 +35,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     The host runs from the first "://" to a "/", "?" or "#", with A-Z in lower case, and the path from there to a "?"
     or "#". Both are empty if the URL is null or has no "://". Every row is kept, repeated or not; columns with the
     names of the four new ones are replaced. A rule without host or verdict is ignored, and a null path is empty.
+    A URL may have any length, and an empty table gives an empty result.
     """
     rules = stored(_hashed_rules(rules))
     label_counts, path_lengths = _rule_shapes(rules)

@@ -44,7 +44,8 @@ def write_archives(
 
     The payload is the html in UTF-8, and empty for null. Of equal payloads with at least `min_revisit_bytes`, that of
     the largest page_id is a response, and those of other ids or of none are revisits of it. Repeated rows give repeated
-    records. A null url is written as about:blank. Other columns are ignored.
+    records. A null url is written as about:blank. Other columns are ignored. No payload is cut or divided between
+    files, and an empty table gives no records.
 
     Spark's own writer commits the files, so a task that is repeated leaves nothing twice, on any file system.
     """

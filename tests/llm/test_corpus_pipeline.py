@@ -1,6 +1,7 @@
 import pytest
 
 import corpus_pipeline
+from millpond.llm.__main__ import main
 from millpond.llm.queries import SCHEMAS
 from millpond.sources.tables import table_path
 from tests.llm.corpus import Prose, assert_clashing_columns_survive, table, with_clashing_columns
@@ -16,7 +17,8 @@ def planted(spark, tmp_path_factory):
     texts = {n: "\n".join(prose.text(30) for _ in range(4)) for n in range(60)} | {60: prose.text(3000)}
     question = prose.text(40)
     texts |= {n: f"{prose.text(90)} {ABUSE}" for n in range(100, 120)}
-    texts |= {200: f"{prose.text(50)}\n{texts[1]}", 300: prose.edited(texts[60], 1), 400: f"{prose.text(99)} {question}"}
+    texts |= {200: f"{prose.text(50)}\n{texts[1]}", 300: prose.edited(texts[60], 1)}
+    texts[400] = f"{prose.text(99)} {question}"
     tables = {
         "documents": [(n, text, "en", "test", len(text)) for n, text in texts.items()],
         "labels": [(n, 1, int(n >= 100)) for n in (*range(40), *range(100, 115))],
@@ -50,8 +52,10 @@ def test_each_stage_removes_its_own_fault_and_nothing_else(spark, planted):
     assert {piece.doc_id for piece in pieces} == {*range(61), 200, 500, None}
 
 
-def test_the_whole_run_packs_what_is_left(spark, planted):
-    pieces = corpus_pipeline.run(spark, planted[0]).collect()
+def test_the_whole_run_packs_what_is_left_and_is_not_repeated(spark, planted, work_dir, monkeypatch):
+    corpus_pipeline.run(spark, planted[0], work_dir)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, None) for name, _ in corpus_pipeline.STAGES])
+    pieces = corpus_pipeline.run(spark, planted[0], work_dir).collect()
     assert {piece.doc_id for piece in pieces} == {*range(61), 200}
     assert all(len(piece.ids) == 4 * piece.length and piece.offset + piece.length <= 4096 for piece in pieces)
 
@@ -59,3 +63,8 @@ def test_the_whole_run_packs_what_is_left(spark, planted):
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_a_stage_takes_an_empty_table(spark, planted, name, stage):
     assert stage(spark, table(spark, [], SCHEMAS["documents"]), planted[0]).collect() == []
+
+
+def test_a_single_operator_runs_from_the_command_line(spark, planted, work_dir):
+    main(["quality_scores", "--data", planted[0], "--output", work_dir])
+    assert spark.read.parquet(work_dir).count() == len(planted[1])

@@ -52,7 +52,7 @@ def test_findings_equal_a_look_at_every_place(spark, monkeypatch, size, share, s
     rng = random.Random(size)
 
     def text(count):
-        return "".join(rng.choice(["a", "A", "b", "é", "É", "7"]) + rng.choice([" ", ", ", "\n_"]) for _ in range(count))
+        return "".join(rng.choice("aAbéÉ7") + rng.choice([" ", ", ", "\n_"]) for _ in range(count))
 
     items = [(n, text(rng.randrange(4, 20))) for n in range(12)]
     items += [(20, "solo"), (21, "two words"), (22, None), (23, "?!"), items[0], (24, items[1][1]), (None, "no id")]

@@ -17,7 +17,8 @@ def cosine(left, right):
 def assert_equals_brute_force(found, query_rows, rows, k):
     expected = []
     for query_id, query in query_rows:
-        scored = [(-cosine(query, row), vec_id) for vec_id, row in rows if vec_id != query_id and len(row) == len(query)]
+        others = [(vec_id, row) for vec_id, row in rows if vec_id != query_id and len(row) == len(query)]
+        scored = [(-cosine(query, row), vec_id) for vec_id, row in others]
         expected += [(query_id, rank, vec_id, -score) for rank, (score, vec_id) in enumerate(sorted(scored)[:k], 1)]
     found, expected = sorted(found.collect()), sorted(expected)
     assert [row[:3] for row in found] == [row[:3] for row in expected]

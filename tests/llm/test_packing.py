@@ -19,7 +19,8 @@ from tests.support import bag
 
 PIECES = "doc_id long, start long, length long"
 ODD_TEXTS = [
-    *(None, "", " \n", "It's O'Neil's 2024!!", "e \u0301 e\u0301 ΟΔΟΣ ΟΔΟΣ. İ", "a\u00a0b\u2003c\x1cd\x85e\0f"),
+    *(None, "", " \n", "It's O'Neil's 2024!!", "e \u0301 e\u0301 ΟΔΟΣ ΟΔΟΣ. İ"),
+    *("UPPER.", "a\u00a0b\u2003c\x1cd\x85e\0f"),
     *("one<|endoftext|>two <|ENDOFTEXT|>", "漢字 🛰️", "x" * 3000),
     *("Wait... What?, No,. A.B. it's. 's, J\u030c. Éa. a.\u0301 a,<|endoftext|>.", ".", "Ab, aB. AB", "^ a^ ^^"),
 ]

@@ -40,7 +40,8 @@ def test_junk_is_told_from_prose_and_odd_rows_get_a_score(spark):
     odd = [(900, None), (901, ""), (902, " \n"), (None, text(1)), (905, "x"), (908, "#" * 500_000)]
     docs = [(n, text(n)) for n in range(300)]
     labels = [(n, int(n % 4 > 0)) for n in range(200)] + [(0, 1), (1, None), (None, 0), (900, 1), (999, 0)]
-    scored = score_quality(with_clashing_columns(table(spark, docs + odd + odd)), table(spark, labels, LABELS)).collect()
+    rows = with_clashing_columns(table(spark, docs + odd + odd))
+    scored = score_quality(rows, table(spark, labels, LABELS)).collect()
 
     scores = dict(scored)
     assert len(scored) == len(docs) + 2 * len(odd) and all(0 <= score <= 1 for score in scores.values())

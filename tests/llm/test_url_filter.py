@@ -20,9 +20,11 @@ RULES = [
     ("allow", "é.net", "/É"),
     ("block", "org", "/fr/"),
 ]
-HOSTS = ["net", "Example.NET", "a.example.com", "notexample.net", "x.b.example.org", "É.net", "é.net", "", ".net", "net."]
+HOSTS = ["net", "Example.NET", "a.example.com", "notexample.net", "x.b.example.org", "É.net", "é.net"]
+HOSTS += ["", ".net", "net."]
 PATHS = ["", "/", "/en", "/en/", "/EN/1", "/de/x.html", "/de/y", "/fr/?/en/", "/Été", "?/en/", "#/", "/en/\n#a"]
-ODD_URLS = [None, "", "example.net/en/", "://", "a://b://net/", "http://net:80/", "x://" + "a." * 5000 + "net" + "/b" * 9999]
+ODD_URLS = [None, "", "example.net/en/", "://", "a://b://net/", "http://net:80/"]
+ODD_URLS += ["x://" + "a." * 5000 + "net" + "/b" * 9999]
 
 
 def plain_verdict(url, rules):

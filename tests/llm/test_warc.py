@@ -35,7 +35,8 @@ def test_pages_come_back_whole_and_equal_payloads_are_stored_once(spark, tmp_pat
     just_enough, too_short = "é" * 500, "x" * 999
     pages = [(n, f"http://example.com/{n}", f"<html><p>{prose.text(200)}</p></html>") for n in range(100, 300)]
     pages += [(n, "http://example.com/", html) for n, html in enumerate([just_enough] * 3 + [too_short] * 2, -1)]
-    pages += [(10, None, None), (11, "a\r\nWARC-Type: b", ""), (12, "é", "\r\n\r\nWARC/1.1\0"), (13, "", "z" * 3_000_000)]
+    pages += [(10, None, None), (11, "a\r\nWARC-Type: b", ""), (12, "é", "\r\n\r\nWARC/1.1\0")]
+    pages += [(13, "", "z" * 3_000_000)]
     pages += [pages[200], pages[202], (None, "http://example.com/", just_enough)]
     rows = with_clashing_columns(table(spark, pages, PAGES)).coalesce(2)
     write_archives(rows, folder, datetime(2024, 5, 1, tzinfo=UTC), archive_bytes=40_000)
@@ -99,13 +100,15 @@ def test_a_bad_record_is_reported_and_the_next_is_read(record, complaint):
 def test_a_damaged_file_fails_the_job_unless_errors_are_wanted(spark, tmp_path):
     # These files are deliberately corrupted for the test.
     frame = zstandard.ZstdCompressor(write_checksum=True).compress(GOOD)
-    contents = {"cut": frame + frame[:-3], "junk": frame + b"junk", "flipped": frame[:-4] + bytes(4) + frame, "empty": b""}
+    contents = {"cut": frame + frame[:-3], "junk": frame + b"junk", "flipped": frame[:-4] + bytes(4) + frame}
+    contents["empty"] = b""
     for name, data in contents.items():
         (tmp_path / f"{name}.warc.zst").write_bytes(data)
     with pytest.raises(PySparkException, match="WarcError"):
         read_archives(spark, str(tmp_path)).collect()
     records = read_archives(spark, str(tmp_path), strict=False).collect()
-    assert Counter((record.payload, record.error is None) for record in records) == {(b"hello", True): 3, (None, False): 3}
+    outcomes = Counter((record.payload, record.error is None) for record in records)
+    assert outcomes == {(b"hello", True): 3, (None, False): 3}
 
 
 def test_an_empty_table_makes_no_records(spark, work_dir):
