@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millpond.llm.frames import stored
+from millpond.operators.skew import join_lookup
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -42,14 +43,14 @@ def _smallest_neighbours(links: DataFrame, name: str) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Move the lower end of each link on to that node's smallest neighbour."""
-    moved = links.join(_smallest_neighbours(links, "root"), "root", "left")
+    moved = join_lookup(links, _smallest_neighbours(links, "root"), ["root"], "left")
     return moved.select("node", F.coalesce("smallest", "root").alias("root"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Leave each node the link to its smallest neighbour, and hang its other smaller neighbours from that one."""
     node = F.when(F.col("root") == F.col("smallest"), F.col("node")).otherwise(F.col("root"))
-    joined = links.join(_smallest_neighbours(links, "node"), "node")
+    joined = join_lookup(links, _smallest_neighbours(links, "node"), ["node"])
     return joined.select(node.alias("node"), F.col("smallest").alias("root"))
 
 

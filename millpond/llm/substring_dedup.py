@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millpond.llm import passages
-from millpond.llm.frames import document_key, map_texts, rewritten, stored
+from millpond.llm.frames import document_key, growing, map_texts, rewritten, stored
 from millpond.llm.passages import PassageRule
 
 # Links are joined within stretches of so many words, which bounds the gaps that an excerpt carries along.
@@ -63,7 +63,7 @@ def _candidates(windows: DataFrame, rule: PassageRule) -> DataFrame:
     root, bytes_from = _bits("root_and_reach", 32, 31), _bits("bytes_from_and_length", 32, 31)
     bytes_to = bytes_from + _bits("bytes_from_and_length", 0, 31)
     holder = F.struct("doc_id", root.alias("root"), bytes_from.alias("bytes_from"), bytes_to.alias("bytes_to"))
-    firsts = windows.groupBy("signature").agg(F.min(holder).alias("source"))
+    firsts = growing(stored(windows.groupBy("signature").agg(F.min(holder).alias("source"))))
 
     shift = root - F.col("source.root")
     links = windows.join(firsts, "signature").where((F.col("doc_id") != F.col("source.doc_id")) | (shift != 0))
@@ -114,5 +114,5 @@ def _literal_repeats(verdicts: DataFrame, rule: PassageRule) -> DataFrame:
     firsts = unmatched.groupBy("hash").agg(F.min(place).alias("source"), F.count("*").alias("holders"))
     after_source = F.struct("source.doc_id", (F.col("source.start") + rule.words).alias("start"))
     span = F.struct("start", (F.col("start") + rule.words).alias("end"), F.col("source.doc_id").alias("source_id"))
-    later = unmatched.join(stored(firsts.where("holders > 1")), "hash").where(place >= after_source)
+    later = unmatched.join(growing(stored(firsts.where("holders > 1"))), "hash").where(place >= after_source)
     return later.select("document", span.alias("span"))
