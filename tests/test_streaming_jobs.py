@@ -1,6 +1,7 @@
 """The streaming jobs with late rows, replays, restarts and crashes."""
 
 import random
+import re
 import time
 from collections import Counter
 from pathlib import Path
@@ -15,7 +16,7 @@ from millpond.jobs.text import TextJob
 from millpond.plans.settings import InvalidSettings, JobSettings
 from millpond.queries.jobs import live_feed_job, live_latency_job
 from millpond.storage.topics import Destination
-from millpond.streaming.flow import following
+from millpond.streaming.flow import following, stopping
 from tests import brute_force
 from tests.awkward_log import DAY_MS, PAYLOADS, START_MS
 from tests.support import Inbox, bag, forget_last_commit, write_log
@@ -92,6 +93,18 @@ def test_a_live_feed_releases_its_deliveries_in_order_and_within_their_limits(sp
     assert [tuple(map(float, value.split(","))) for value in records.value] == list(zip(records.seq, latency))
 
 
+def test_the_registry_runs_no_python_however_sparse_the_seqs_are(spark, tmp_path, work_dir, capsys):
+    inbox = Inbox(spark, tmp_path, "source_events")
+    inbox.add([(1, n << 40, attempt, None, n + attempt) for n in range(10_000) for attempt in (1, 0)])
+    job = SequencedJob(inbox.stream, work_dir, sink_clock_ms=0)
+    with stopping(job.flows[0].start()) as query:
+        query.processAllAvailable()
+        query.explain()
+    plan = capsys.readouterr().out
+    assert "StateStoreSave" in plan and not re.search("Python|Pandas|Arrow", plan)
+    assert bag(job.published(), "seq", "first_seen_ms") == {(n << 40, n): 2 for n in range(10_000)}
+
+
 def test_a_broker_gets_only_topic_key_and_value(spark, tmp_path, work_dir):
     inbox, sent = Inbox(spark, tmp_path, "source_events"), []
     inbox.add([(1, 433, 0, "payload", 936)])
