@@ -15,19 +15,23 @@ from millpond.llm.words import as_bytes, text_slices
 from millpond.session import scoped_defaults
 from millpond.storage.workspace import materialize, write_once
 
-# Once a table is written, the shuffles that led to it are never read again.
-_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_WHILE_STORING = {
+    # Once a table is written, the shuffles that led to it are never read again.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch on its way to Python is held several times over, outside the executor's heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def stored(frame: DataFrame) -> DataFrame:
     """Compute a frame once into the shared folder, where it outlives any executor, and free its shuffle files."""
-    with scoped_defaults(frame.sparkSession, _RELEASE_SHUFFLES):
+    with scoped_defaults(frame.sparkSession, _WHILE_STORING):
         return materialize(frame)
 
 
 def store_at(frame: DataFrame, path: str) -> None:
     """The same into a folder of the caller's, which appears whole or not at all."""
-    with scoped_defaults(frame.sparkSession, _RELEASE_SHUFFLES):
+    with scoped_defaults(frame.sparkSession, _WHILE_STORING):
         write_once(frame, path)
 
 

@@ -4,25 +4,26 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain
+from itertools import chain, compress
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 
-from millpond.llm.arrays import bounded_slices, merge_overlaps, offsets_of, ranges
+from millpond.llm.arrays import bounded_slices, merge_overlaps, ranges
 from millpond.llm.compact_windows import compact_windows, join_windows
 from millpond.llm.words import MIXER, SPACED, WordSequence, as_bytes, rehash, text_slices
 
-# `salt` is 0 for a batch's first window of a signature. Positions count words, and the bytes are those of every
-# passage through the root. Pairs of numbers share a long, high half first, since there is a row for every few words.
-WINDOW_SCHEMA = "signature long, salt int, doc_id long, root_and_reach long, bytes_from_and_length long"
+# Positions count words, and the bytes are those of every passage through the root. The reach tells how far before the
+# root the first and the last passage start. Numbers share a long, high part first, as there is a row every few words.
+WINDOW_SCHEMA = "signature long, recurs boolean, salt int, doc_id long, root_and_reach long, bytes_from_and_length long"
 SPANS_TYPE = "array<struct<start: int, end: int, source_id: long>>"
 VERDICTS_TYPE = f"struct<spans: {SPANS_TYPE}, unmatched: array<struct<start: int, hash: long>>>"
 CUT_TYPE = f"struct<text: string, spans: {SPANS_TYPE}>"
 
-_PASSAGES_AT_ONCE = 1 << 13
+_PASSAGES_AT_ONCE = 1 << 12
+_SIGNED_BYTES_AT_ONCE = 10 << 20
 
 
 @dataclass(frozen=True)
@@ -53,17 +54,17 @@ class PassageRule:
 def sign_passages(batches: Iterator[pa.RecordBatch], rule: PassageRule) -> Iterator[pa.RecordBatch]:
     """The compact windows of texts (doc_id, text) under every band, as WINDOW_SCHEMA.
 
-    Windows whose signature recurs within their batch get a salt of their own, and one of them is also sent without.
+    Where a signature `recurs` among texts that are signed together, only its earliest window has `salt` 0.
     """
-    for batch in batches:
-        ids, texts = batch["doc_id"].to_numpy(), batch["text"]
-        parts = chain.from_iterable(_signed(ids[rows], as_bytes(texts[rows]), rule) for rows in text_slices(texts))
-        signatures, *columns = map(np.concatenate, zip(*parts))
+    for group in (batch[rows] for batch in batches for rows in text_slices(batch["text"], _SIGNED_BYTES_AT_ONCE)):
+        ids, texts = group.sort_by("doc_id").columns
+        parts = (_signed(ids[rows].to_numpy(), as_bytes(texts[rows]), rule) for rows in text_slices(texts))
+        signatures, *columns = map(np.concatenate, zip(*chain.from_iterable(parts)))
         _, firsts, groups, sizes = np.unique(signatures, return_index=True, return_inverse=True, return_counts=True)
-        recurring = np.flatnonzero(sizes[groups] > 1)
-        for rows, salts in (np.sort(firsts), np.zeros(len(firsts))), (recurring, recurring + 1):
-            arrays = [signatures[rows], salts.astype(np.int32), *(column[rows] for column in columns)]
-            yield pa.record_batch(arrays, names=WINDOW_SCHEMA.replace(",", "").split()[::2])
+        salts = np.arange(1, len(signatures) + 1, dtype=np.int32)
+        salts[firsts] = 0
+        arrays = [signatures, sizes[groups] > 1, salts, *columns]
+        yield pa.record_batch(arrays, names=WINDOW_SCHEMA.replace(",", "").split()[::2])
 
 
 def _signed(ids: np.ndarray, texts: list[bytes], rule: PassageRule) -> Iterator[tuple[np.ndarray, ...]]:
@@ -89,28 +90,30 @@ def _signed(ids: np.ndarray, texts: list[bytes], rule: PassageRule) -> Iterator[
 def verify_candidates(texts: list[bytes], candidates: list[list[dict]], rule: PassageRule) -> list[tuple[list, list]]:
     """A VERDICTS_TYPE per text: the spans of its passages that match a candidate, and the hashes of those that fail.
 
-    A candidate says that the passages starting from `first` to `last` may repeat those of an `excerpt` from document
-    `source_id`, which is laid with its first word against word `aligned_at` of the text.
+    A candidate says that the passages of some `windows` may repeat those of an `excerpt` from document `source_id`,
+    which is laid with its first word against word `aligned_at` of the text. Without an excerpt, the text itself is.
     """
     owners = np.repeat(np.arange(len(texts)), [len(own) for own in candidates])
     flat = [each for own in candidates for each in sorted(own, key=itemgetter("source_id"))]
-    first, last, aligned_at, sources = (
-        np.array([each[name] for each in flat], np.int64) for name in ("first", "last", "aligned_at", "source_id")
-    )
-    words = WordSequence([*texts, *(each["excerpt"] for each in flat)], SPACED)
+    aligned_at, sources = (np.array([each[name] for each in flat], np.int64) for name in ("aligned_at", "source_id"))
+    has_excerpt = np.array([each["excerpt"] is not None for each in flat])
+    partners = np.where(has_excerpt, len(texts) + np.cumsum(has_excerpt) - 1, owners)
+    words = WordSequence([*texts, *(each["excerpt"] for each in compress(flat, has_excerpt))], SPACED)
     tokens = words.shingles(rule.shingle_words)
-    sizes = np.maximum(np.minimum(last, words.counts[owners] - rule.words) - first + 1, 0)
+    numbers, first, last = _intervals([each["windows"] for each in flat])
+    sizes = np.maximum(np.minimum(last, words.counts[owners[numbers]] - rule.words) - first + 1, 0)
 
     tried = np.zeros(len(words.hashes), bool)
     matched = tried.copy()
     verdicts = [([], []) for _ in texts]
     for part in bounded_slices(sizes, _PASSAGES_AT_ONCE):
-        candidate = np.repeat(np.arange(part.start, part.stop), sizes[part])
+        candidate = np.repeat(numbers[part], sizes[part])
         starts = ranges(first[part], sizes[part])
         own, theirs = words.bounds[owners[candidate]] + starts, starts - aligned_at[candidate]
         tried[own] = True
-        fits = (theirs >= 0) & (theirs + rule.words <= words.counts[len(texts) + candidate])
-        candidate, own, theirs = candidate[fits], own[fits], (words.bounds[len(texts) + candidate] + theirs)[fits]
+        fits = (theirs >= 0) & (theirs + rule.words <= words.counts[partners[candidate]])
+        fits &= has_excerpt[candidate] | (theirs + rule.words <= starts)
+        candidate, own, theirs = candidate[fits], own[fits], (words.bounds[partners[candidate]] + theirs)[fits]
         if not len(own):
             continue
         passages = sliding_window_view(tokens, rule.shingles)
@@ -133,6 +136,17 @@ def verify_candidates(texts: list[bytes], candidates: list[list[dict]], rule: Pa
     return verdicts
 
 
+def _intervals(windows: list[list[int]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Unite the overlapping windows of each list. Returns per union the list's number, and its first and last start."""
+    packed = np.fromiter(chain.from_iterable(windows), np.int64)
+    numbers = np.repeat(np.arange(len(windows)), list(map(len, windows)))
+    # With its number in the high half, the positions of one list overlap those of no other.
+    roots = numbers << 32 | packed >> 32
+    first, last = roots - (packed >> 16 & 0xFFFF), roots - (packed & 0xFFFF)
+    opening, ends = merge_overlaps(first, last + 1)
+    return numbers[opening], first[opening] & 0xFFFFFFFF, ends - 1 & 0xFFFFFFFF
+
+
 def _compare(own: np.ndarray, theirs: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Per pair of rows of shingles: whether their sets are similar, and how many at each end only `own` has."""
     similar = (own == theirs).all(axis=1)

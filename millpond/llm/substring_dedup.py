@@ -50,8 +50,11 @@ def _recurring_windows(texts: DataFrame, rule: PassageRule) -> DataFrame:
     signed = texts.withColumn("doc_id", F.col("doc_id").cast("long")).mapInArrow(
         partial(passages.sign_passages, rule=rule), passages.WINDOW_SCHEMA
     )
-    counted = signed.withColumn("holders", F.count("*").over(Window.partitionBy("signature", "salt")))
-    return stored(counted.where("holders > 1 or salt != 0").drop("holders", "salt"))
+    holders = Window.partitionBy("signature", "salt").orderBy("doc_id", "root_and_reach")
+    ranked = signed.withColumns({"place": F.row_number().over(holders), "next": F.lead("salt").over(holders)})
+    is_first = ((F.col("salt") == 0) & (F.col("place") == 1)).alias("is_first")
+    recurring = ranked.where("recurs or place > 1 or next is not null")
+    return stored(recurring.select("signature", "doc_id", "root_and_reach", "bytes_from_and_length", is_first))
 
 
 def _bits(name: str, lowest: int, count: int) -> Column:
@@ -59,43 +62,32 @@ def _bits(name: str, lowest: int, count: int) -> Column:
 
 
 def _candidates(windows: DataFrame, rule: PassageRule) -> DataFrame:
-    """The intervals of each document to verify, with the bytes of the earlier text to verify them against."""
+    """The windows of each document to verify, with the bytes of the earlier text to verify them against."""
     root, bytes_from = _bits("root_and_reach", 32, 31), _bits("bytes_from_and_length", 32, 31)
-    bytes_to = bytes_from + _bits("bytes_from_and_length", 0, 31)
-    holder = F.struct("doc_id", root.alias("root"), bytes_from.alias("bytes_from"), bytes_to.alias("bytes_to"))
-    firsts = growing(stored(windows.groupBy("signature").agg(F.min(holder).alias("source"))))
-
-    shift = root - F.col("source.root")
-    links = windows.join(firsts, "signature").where((F.col("doc_id") != F.col("source.doc_id")) | (shift != 0))
-    intervals = links.groupBy(
-        "doc_id", F.col("source.doc_id").alias("source_id"), shift.alias("shift"), F.floor(root / _STRETCH_WORDS)
-    ).agg(
-        F.min(root - _bits("root_and_reach", 16, 16)).alias("first"),
-        F.max(root - _bits("root_and_reach", 0, 16)).alias("last"),
-        F.min("source.root").alias("source_root"),
-        F.min("source.bytes_from").alias("bytes_from"),
-        F.max("source.bytes_to").alias("bytes_to"),
+    firsts = windows.where("is_first").select(
+        "signature",
+        F.col("doc_id").alias("source_id"),
+        root.alias("source_root"),
+        bytes_from.alias("bytes_from"),
+        (bytes_from + _bits("bytes_from_and_length", 0, 31)).alias("bytes_to"),
     )
-    aligned_at = F.greatest(F.col("source_root") - rule.shingles + 1, F.lit(0)) + F.col("shift")
-    overlaps_itself = (F.col("doc_id") == F.col("source_id")) & (F.col("shift") < rule.words)
-    bytes_length = F.when(overlaps_itself, 0).otherwise(F.col("bytes_to") - F.col("bytes_from"))
-    return stored(
-        intervals.select(
-            "doc_id",
-            "first",
-            "last",
-            aligned_at.alias("aligned_at"),
-            "source_id",
-            "bytes_from",
-            bytes_length.alias("bytes_length"),
-        )
+    is_other, shift = F.col("doc_id") != F.col("source_id"), root - F.col("source_root")
+    links = windows.where("not is_first").join(growing(firsts), "signature").where(is_other | (shift != 0))
+    intervals = links.groupBy("doc_id", "source_id", shift.alias("shift"), F.floor(root / _STRETCH_WORDS)).agg(
+        F.collect_set("root_and_reach").alias("windows"),
+        F.greatest(F.min("source_root") - rule.shingles + 1, F.lit(0)).alias("first_word"),
+        F.min("bytes_from").alias("bytes_from"),
+        (F.max("bytes_to") - F.min("bytes_from")).alias("bytes_length"),
     )
+    aligned_at = (F.col("shift") + F.when(is_other, F.col("first_word")).otherwise(0)).alias("aligned_at")
+    bytes_length = F.when(is_other, F.col("bytes_length")).alias("bytes_length")
+    return stored(intervals.select("doc_id", "windows", aligned_at, "source_id", "bytes_from", bytes_length))
 
 
 def _verified(texts: DataFrame, candidates: DataFrame, rule: PassageRule) -> DataFrame:
     """(document, spans, unmatched) for the documents with candidates. Only excerpts of the sources travel to them."""
     excerpt = F.substring(F.col("text").cast("binary"), F.col("bytes_from") + 1, F.col("bytes_length"))
-    candidate = F.struct("first", "last", "aligned_at", "source_id", excerpt.alias("excerpt"))
+    candidate = F.struct("windows", "aligned_at", "source_id", excerpt.alias("excerpt"))
     per_document = (
         candidates.alias("own")
         .join(texts.alias("source"), F.col("own.source_id") == F.col("source.doc_id"))
