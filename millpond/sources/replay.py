@@ -54,7 +54,8 @@ def replay_table(
         return in_place
 
     is_cut, pieces = F.col("_metadata.file_name") == unquote(choice.removeprefix(_CUT)), f"{folder}/pieces"
-    write_once(table.where(is_cut), pieces, maxRecordsPerFile=_rows_per_piece(table, batches))
+    if not files.exists(spark, pieces):
+        write_once(table.where(is_cut), pieces, maxRecordsPerFile=_rows_per_piece(table, batches))
     files_per_batch = _files_per_batch(spark, pieces, len(files.entry_names(spark, pieces)), batches)
     return stream_files(spark, pieces, table.schema, maxFilesPerTrigger=files_per_batch).union(in_place.where(~is_cut))
 

@@ -49,9 +49,13 @@ class BucketedTable:
     def has(self, batch_no: int) -> bool:
         return any(batch_no <= written for written in self._batch_numbers())
 
-    def touched_by(self, rows: DataFrame) -> list[int]:
-        """The buckets that may already hold rows of the same places as these."""
-        return [row.bucket for row in rows.select(self._bucket).distinct().collect()] if self._batch_numbers() else []
+    def buckets(self) -> set[int]:
+        """Those that may hold rows: all of them, or none before the first batch."""
+        return set(range(self._bucket_count if self._batch_numbers() else 0))
+
+    def touched_by(self, rows: DataFrame) -> set[int]:
+        """Those of the `buckets` that these rows belong to."""
+        return {row.bucket for row in rows.select(self._bucket).distinct().collect()} if self.buckets() else set()
 
     def upsert(self, rows: DataFrame, merge: Merge, batch_no: int) -> None:
         """Merge rows with the stored ones of their buckets. They are computed twice, unless they are cached."""
@@ -75,7 +79,7 @@ class BucketedTable:
 
     def read(self, buckets: Collection[int] | None = None, before: int | None = None) -> DataFrame:
         """The rows of all or some buckets, now or `before` a recent batch. Later batches don't change the frame."""
-        missing, paths = set(range(self._bucket_count) if buckets is None else buckets), []
+        missing, paths = self.buckets() if buckets is None else set(buckets), []
         for batch_no in sorted(self._batch_numbers(), reverse=True):
             if missing and (before is None or batch_no < before):
                 folder = f"{self._path}/batch_{batch_no}"

@@ -24,6 +24,12 @@ _LOG = logging.getLogger(__name__)
 _POLL_SECONDS = 0.02
 _WATCH_SECONDS = 0.25
 _STREAMING_CLASSES = "org.apache.spark.sql.execution.streaming"
+_BATCH_DEFAULTS = {
+    # A batch is cached too briefly for compression to pay.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    # The logs compress to a few bytes a row, so even a small shuffle is worth several tasks.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+}
 
 
 @dataclass(frozen=True)
@@ -79,7 +85,7 @@ def feed(stream: DataFrame, work_dir: str, on_batch: Callable[[DataFrame, int],
                 raise RuntimeError(f"batch {batch_no} did not finish: {error}") from None
 
     writer = stream.writeStream.outputMode(mode).foreachBatch(process)
-    conf = {**high_map_side_limit(stream.sparkSession), "spark.sql.inMemoryColumnarStorage.compressed": "false"}
+    conf = {**_BATCH_DEFAULTS, **high_map_side_limit(stream.sparkSession)}
     return Flow(stream.sparkSession, writer, f"{work_dir}/checkpoint", conf)
 
 
