@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain, compress
+from itertools import chain, count
 from operator import itemgetter
 
 import numpy as np
@@ -96,9 +96,10 @@ def verify_candidates(texts: list[bytes], candidates: list[list[dict]], rule: Pa
     owners = np.repeat(np.arange(len(texts)), [len(own) for own in candidates])
     flat = [each for own in candidates for each in sorted(own, key=itemgetter("source_id"))]
     aligned_at, sources = (np.array([each[name] for each in flat], np.int64) for name in ("aligned_at", "source_id"))
-    has_excerpt = np.array([each["excerpt"] is not None for each in flat])
-    partners = np.where(has_excerpt, len(texts) + np.cumsum(has_excerpt) - 1, owners)
-    words = WordSequence([*texts, *(each["excerpt"] for each in compress(flat, has_excerpt))], SPACED)
+    excerpts = {each["excerpt"] for each in flat} - {None}
+    words, number_of = WordSequence([*texts, *excerpts], SPACED), dict(zip(excerpts, count(len(texts))))
+    partners = np.array([number_of.get(each["excerpt"], owner) for each, owner in zip(flat, owners)])
+    has_excerpt = partners != owners
     tokens = words.shingles(rule.shingle_words)
     numbers, first, last = _intervals([each["windows"] for each in flat])
     sizes = np.maximum(np.minimum(last, words.counts[owners[numbers]] - rule.words) - first + 1, 0)

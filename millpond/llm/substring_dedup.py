@@ -91,8 +91,9 @@ def _verified(texts: DataFrame, candidates: DataFrame, rule: PassageRule) -> Dat
     per_document = (
         candidates.alias("own")
         .join(texts.alias("source"), F.col("own.source_id") == F.col("source.doc_id"))
-        .groupBy("own.doc_id")
-        .agg(F.collect_set(candidate).alias("candidates"))
+        .select("own.doc_id", candidate.alias("candidate"))
+        .groupBy("doc_id")
+        .agg(F.collect_set("candidate").alias("candidates"))
     )
     verdicts = map_texts(partial(passages.verify_candidates, rule=rule), passages.VERDICTS_TYPE, "text", "candidates")
     verified = texts.join(per_document, "doc_id").select(document_key(), verdicts.alias("verdicts"))
