@@ -77,12 +77,13 @@ def feed(stream: DataFrame, work_dir: str, on_batch: Callable[[DataFrame, int],
 
     def process(batch: DataFrame, batch_no: int) -> None:
         # A query with state turns adaptive execution off, but the function's own joins need it for their hot keys.
-        with scoped_conf(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}), scratch_scope(), cached(batch):
-            try:
+        adaptive = scoped_conf(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"})
+        try:
+            with adaptive, scratch_scope(), cached(batch):
                 on_batch(batch, batch_no)
-            except Py4JJavaError as error:
-                # Spark's stack overflows when it examines an error of this type from a batch that it has cancelled.
-                raise RuntimeError(f"batch {batch_no} did not finish: {error}") from None
+        except Py4JJavaError as error:
+            # Spark's stack overflows when it examines an error of this type from a batch that it has cancelled.
+            raise RuntimeError(f"batch {batch_no} did not finish: {error}") from None
 
     writer = stream.writeStream.outputMode(mode).foreachBatch(process)
     conf = {**_BATCH_DEFAULTS, **high_map_side_limit(stream.sparkSession)}
