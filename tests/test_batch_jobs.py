@@ -75,7 +75,7 @@ def test_the_registry_is_merged_and_pruned_without_changing_a_known_time(spark,
     emissions = frame(spark, "source_events", [(1, 0, 0, None, 10), (1, 1, 1, None, 5), (1, 1, 0, None, 11)])
     registry = Registry(spark, work_dir)
     registry.start_from(entries)
-    with patch.object(files, "make_marker", side_effect=OSError), pytest.raises(OSError):
+    with patch.object(files, "rename", side_effect=OSError), pytest.raises(OSError):
         registry.merge(emissions)
     for _ in range(2):
         registry.start_from(entries)
@@ -93,14 +93,14 @@ def test_the_registry_is_merged_and_pruned_without_changing_a_known_time(spark,
 def test_loads_go_on_after_a_stop_between_table_and_ledger(spark, work_dir):
     loads = {-1: [4, 5, 6], 0: [1, 7], 3: [2]}
     rows = [(event_id, 1, "x", 10 * load_no) for load_no, ids in loads.items() for event_id in ids]
-    events, make_marker = frame(spark, "keyed_events", rows * 2), files.make_marker
+    events, rename = frame(spark, "keyed_events", rows * 2), files.rename
 
-    def stop_at_the_second_ledger_entry(session, path):
-        if "ledger/_commits/changes" in path:
+    def stop_at_the_second_ledger_entry(session, path, new_path):
+        if new_path.endswith("ledger/added_0"):
             raise OSError
-        make_marker(session, path)
+        rename(session, path, new_path)
 
-    with patch.object(files, "make_marker", stop_at_the_second_ledger_entry), pytest.raises(OSError):
+    with patch.object(files, "rename", stop_at_the_second_ledger_entry), pytest.raises(OSError):
         StoredBuffers(spark, work_dir, capacity=2).catch_up(events, period_ms=10)
     buffers = StoredBuffers(spark, work_dir, capacity=2)
     buffers.catch_up(events, period_ms=10)
