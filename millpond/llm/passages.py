@@ -22,7 +22,7 @@ SPANS_TYPE = "array<struct<start: int, end: int, source_id: long>>"
 VERDICTS_TYPE = f"struct<spans: {SPANS_TYPE}, unmatched: array<struct<start: int, hash: long>>>"
 CUT_TYPE = f"struct<text: string, spans: {SPANS_TYPE}>"
 
-_PASSAGES_AT_ONCE = 1 << 12
+PASSAGES_AT_ONCE = 1 << 12
 _SIGNED_BYTES_AT_ONCE = 10 << 20
 
 
@@ -107,7 +107,7 @@ def verify_candidates(texts: list[bytes], candidates: list[list[dict]], rule: Pa
     tried = np.zeros(len(words.hashes), bool)
     matched = tried.copy()
     verdicts = [([], []) for _ in texts]
-    for part in bounded_slices(sizes, _PASSAGES_AT_ONCE):
+    for part in bounded_slices(sizes, PASSAGES_AT_ONCE):
         candidate = np.repeat(numbers[part], sizes[part])
         starts = ranges(first[part], sizes[part])
         own, theirs = words.bounds[owners[candidate]] + starts, starts - aligned_at[candidate]
@@ -118,7 +118,7 @@ def verify_candidates(texts: list[bytes], candidates: list[list[dict]], rule: Pa
         if not len(own):
             continue
         passages = sliding_window_view(tokens, rule.shingles)
-        similar, lead, trail = _compare(passages[own], passages[theirs], rule.similarity)
+        similar, lead, trail = compare(passages[own], passages[theirs], rule.similarity)
         matched[own[similar]] = True
         span_starts = (own + lead)[similar]
         opening, span_ends = merge_overlaps(span_starts, (own + rule.words - trail)[similar])
@@ -148,21 +148,21 @@ def _intervals(windows: list[list[int]]) -> tuple[np.ndarray, np.ndarray, np.nda
     return numbers[opening], first[opening] & 0xFFFFFFFF, ends - 1 & 0xFFFFFFFF
 
 
-def _compare(own: np.ndarray, theirs: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def compare(own: np.ndarray, theirs: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Per pair of rows of shingles: whether their sets are similar, and how many at each end only `own` has."""
     similar = (own == theirs).all(axis=1)
     lead, trail = np.zeros((2, len(own)), np.int64)
     unequal = np.flatnonzero(~similar)
     own, theirs = own[unequal], theirs[unequal]
-    union = _distinct(np.hstack([own, theirs]))
-    near = (_distinct(own) + _distinct(theirs) - union) / union >= similarity
+    union = distinct(np.hstack([own, theirs]))
+    near = (distinct(own) + distinct(theirs) - union) / union >= similarity
     shared = (own[near, :, None] == theirs[near, None, :]).any(axis=2)
     similar[unequal[near]] = True
     lead[unequal[near]], trail[unequal[near]] = shared.argmax(axis=1), shared[:, ::-1].argmax(axis=1)
     return similar, lead, trail
 
 
-def _distinct(rows: np.ndarray) -> np.ndarray:
+def distinct(rows: np.ndarray) -> np.ndarray:
     ordered = np.sort(rows, axis=1)
     return 1 + (ordered[:, 1:] != ordered[:, :-1]).sum(axis=1)
 

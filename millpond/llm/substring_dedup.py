@@ -1,11 +1,13 @@
 """Removal of passages that repeat, word for word or nearly, what an earlier text already says.
 
 1. Compact windows give every passage a signature per band of min-hashes, at a row for every few words.
-2. Each window with a recurring signature is linked to the first one that has it, never to all of them.
+2. Each window with a recurring signature is linked to the first one that has it, which settles most of them.
 3. Links that lay the same two texts against each other in the same way are joined into intervals, and every passage
    there is verified by the exact Jaccard similarity of its shingles.
 4. The first holder of a signature may share too little with the others. The passages that matched nothing are
    therefore compared with each other by their whole content, so that no literal repeat is lost.
+5. Where a window is still not wholly within a span, the distinct holders of its signature meet, and each passage is
+   looked up among all the earlier ones, so that no near copy is lost to the first holder either.
 """
 
 from __future__ import annotations
@@ -15,8 +17,8 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from millpond.llm import passages
-from millpond.llm.frames import document_key, growing, map_texts, rewritten, stored
+from millpond.llm import partners, passages
+from millpond.llm.frames import arrow_type, document_key, growing, map_texts, rewritten, stored
 from millpond.llm.passages import PassageRule
 
 # Links are joined within stretches of so many words, which bounds the gaps that an excerpt carries along.
@@ -36,8 +38,10 @@ def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule())
     Texts of any length are read whole, and an empty table gives an empty result.
     """
     texts = docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text")
-    verdicts = _verified(texts, _candidates(_recurring_windows(texts, rule), rule), rule)
+    windows = _recurring_windows(texts, rule)
+    verdicts = _verified(texts, _candidates(windows, rule), rule)
     spans = verdicts.select("document", F.explode("spans").alias("span")).union(_literal_repeats(verdicts, rule))
+    spans = spans.union(_near_repeats(_open_holders(texts, windows, verdicts, rule), rule))
     findings = stored(spans.groupBy("document").agg(F.collect_set("span").alias("spans")))
 
     affected_text = F.when(F.col("spans").isNotNull(), F.col("text"))
@@ -109,3 +113,34 @@ def _literal_repeats(verdicts: DataFrame, rule: PassageRule) -> DataFrame:
     span = F.struct("start", (F.col("start") + rule.words).alias("end"), F.col("source.doc_id").alias("source_id"))
     later = unmatched.join(growing(stored(firsts.where("holders > 1"))), "hash").where(place >= after_source)
     return later.select("document", span.alias("span"))
+
+
+def _open_holders(texts: DataFrame, windows: DataFrame, verdicts: DataFrame, rule: PassageRule) -> DataFrame:
+    """All windows, with their shingles, of the signatures that have a later window outside the verified spans."""
+    root = _bits("root_and_reach", 32, 31)
+    start, end = root - _bits("root_and_reach", 16, 16), root - _bits("root_and_reach", 0, 16) + rule.words
+    found = verdicts.select("document.*", "spans").dropDuplicates(["doc_id", "text_hash"])
+    later = windows.where("not is_first").join(growing(found), "doc_id")
+    unsettled = later.where(~F.exists("spans", lambda span: (span.start <= start) & (end <= span.end)))
+    per_document = stored(
+        windows.join(growing(stored(unsettled.select("signature").distinct())), "signature")
+        .groupBy("doc_id")
+        .agg(F.collect_set(F.struct("signature", "root_and_reach")).alias("windows"))
+    )
+    by_text = F.map_from_entries(F.collect_list(F.struct("text_hash", "spans"))).alias("by_text")
+    spans = F.try_element_at("by_text", document_key().text_hash)
+    holders = map_texts(partial(partners.read_windows, rule=rule), partners.HOLDERS_TYPE, "text", "windows", spans)
+    return (
+        texts.join(growing(per_document), "doc_id")
+        .join(growing(found.groupBy("doc_id").agg(by_text)), "doc_id", "left")
+        .select(document_key(), F.inline(holders))
+    )
+
+
+def _near_repeats(holders: DataFrame, rule: PassageRule) -> DataFrame:
+    """(document, span) for the matches among the holders of a signature. Of equal ones, only the first takes part."""
+    first = F.min(F.struct("document", "start", "settled")).alias("first")
+    firsts = holders.groupBy("signature", "shingles").agg(first).select("signature", "shingles", "first.*")
+    ordered = firsts.repartition("signature").sortWithinPartitions("signature", "document", "start")
+    match = partial(partners.match_holders, rule=rule, result=arrow_type(partners.MATCH_SCHEMA))
+    return stored(ordered.mapInArrow(match, partners.MATCH_SCHEMA))

@@ -91,6 +91,19 @@ def test_a_repeat_is_found_although_earlier_texts_hold_all_its_signatures(spark)
     assert {row.doc_id: row.removed_spans for row in cleaned if row.removed_spans} == {101: [(0, 55, 100)]}
 
 
+def test_a_near_copy_is_found_although_earlier_texts_hold_all_its_signatures(spark):
+    prose = Prose(2)
+    passage = prose.words(55)
+    parts = [passage[start : start + 36] for start in (0, 10, 19)] * 12
+    docs = list(enumerate(" ".join([*prose.words(30), *part, *prose.words(30)]) for part in parts))
+    near = [*passage[:27], "changed", *passage[28:]]
+    # The last text is similar only to the one before it, which is a near copy itself.
+    docs += [(100, " ".join(passage)), (101, " ".join(near)), (102, " ".join([*near[:15], "other", *near[16:]]))]
+    cleaned = remove_repeated_passages(table(spark, docs), PassageRule(bands=1, hashes_per_band=1)).collect()
+    expected = {101: [(0, 55, 100)], 102: [(0, 55, 101)]}
+    assert {row.doc_id: row.removed_spans for row in cleaned if row.removed_spans} == expected
+
+
 @pytest.mark.parametrize("rule", [PassageRule(), PassageRule(words=12, shingle_words=2)])
 def test_a_tangle_of_copies_is_cleaned_alike_in_any_partitioning(spark, rule):
     prose = Prose(3)
