@@ -4,18 +4,38 @@ Every window of `min_lines` lines selects its smallest line hash as a fingerprin
 are sure to select the same one. Positions with the same fingerprint are joined, and each match is extended in both
 directions to the windows that selected it. A longer run is the union of its windows. An occurrence is only ever
 compared with the first one, so a run that is in a third of all documents costs no more than any other lines.
+
+A line may be a whole paragraph, and boilerplate is often a single line. Runs too short for a window are therefore all
+fingerprinted, and judged by their size and by how many documents share them.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millpond.llm.frames import document_key, growing, rewritten, stored
 
 
-def remove_repeated_lines(docs: DataFrame, min_lines: int = 3, listed_in: str | None = "removed_lines") -> DataFrame:
-    """Delete from each `text` the runs of at least `min_lines` lines that also stand at an earlier place.
+@dataclass(frozen=True)
+class ShortRunRule:
+    """A repeat of few lines is no chance match if it has `chars` characters or stands in `documents` documents."""
+
+    chars: int = 40
+    documents: int = 10
+
+
+def remove_repeated_lines(
+    docs: DataFrame,
+    min_lines: int = 3,
+    listed_in: str | None = "removed_lines",
+    short_runs: ShortRunRule | None = ShortRunRule(),
+) -> DataFrame:
+    """Delete from each `text` the runs of lines that also stand at an earlier place.
+
+    Runs of at least `min_lines` lines always go, and shorter ones if they meet the rule `short_runs`.
 
     Earlier means under a smaller doc_id, null being the smallest, or further up in the same text. Lines end at "\\n"
     and are compared by 64-bit hashes, without outer blanks, tabs and "\\r". Blank lines neither count nor interrupt a
@@ -35,6 +55,9 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 3, listed_in: str |
     place = F.struct("document", "first_line")
     firsts = runs.groupBy("run").agg(F.min(place).alias("first_place"), F.count("*").alias("count"))
     later = runs.join(growing(stored(firsts.where("count > 1"))), "run").where(place > F.col("first_place"))
+    later = later.select("document", "first_line", "last_line")
+    if short_runs and min_lines > 1:
+        later = later.union(_short_repeats(docs, min_lines - 1, short_runs))
     removals = (
         later.select("document", F.explode(F.sequence("first_line", "last_line")).alias("line"))
         .groupBy("document")
@@ -48,15 +71,9 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 3, listed_in: str |
 def winnow(docs: DataFrame, window: int) -> DataFrame:
     """One row (document, fingerprint, context) for each line that is the leftmost minimum of some window.
 
-    The context holds the (hash, number) of all lines in the windows that selected it.
+    The context holds the (hash, number, chars) of all lines in the windows that selected it.
     """
-    numbered = F.transform(
-        F.split("text", "\n"),
-        lambda line, number: F.struct(F.xxhash64(F.btrim(line, F.lit(" \t\r"))).alias("hash"), number.alias("number")),
-    )
-    filled = F.filter(numbered, lambda line: line.hash != F.xxhash64(F.lit("")))
-    # Exploding an array of one value keeps the optimizer from computing that value anew wherever it is used.
-    texts = docs.select(document_key(), F.explode(F.array(filled)).alias("lines")).where(F.size("lines") >= window)
+    texts = _filled_lines(docs).where(F.size("lines") >= window)
 
     starts = F.sequence(F.lit(0), F.size("lines") - window)
     minima = F.transform(starts, lambda start: F.array_min(F.slice("lines", start + 1, window)))
@@ -72,6 +89,46 @@ def winnow(docs: DataFrame, window: int) -> DataFrame:
     return texts.select("document", F.inline(F.transform("changes", selection)))
 
 
+def _filled_lines(docs: DataFrame) -> DataFrame:
+    """(document, lines), with the (hash, number, chars) of each line that is not blank."""
+
+    def described(line: Column, number: Column) -> Column:
+        return F.struct(F.xxhash64(line).alias("hash"), number.alias("number"), F.length(line).alias("chars"))
+
+    trimmed = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(" \t\r")))
+    filled = F.filter(F.transform(trimmed, described), lambda line: line.chars > 0)
+    # Exploding an array of one value keeps the optimizer from computing that value anew wherever it is used.
+    return docs.select(document_key(), F.explode(F.array(filled)).alias("lines"))
+
+
+def _short_repeats(docs: DataFrame, max_lines: int, rule: ShortRunRule) -> DataFrame:
+    """(document, first_line, last_line) of the later repeats of up to `max_lines` lines that meet the rule."""
+
+    def run(lines: Column) -> Column:
+        return F.struct(
+            F.xxhash64(lines.hash).alias("run"),
+            (F.aggregate(lines.chars, F.lit(0), lambda total, chars: total + chars) >= rule.chars).alias("is_long"),
+            lines[0].number.alias("first_line"),
+            F.element_at(lines, -1).number.alias("last_line"),
+        )
+
+    def runs_from(_: Column, start: Column) -> Column:
+        widths = F.sequence(F.lit(1), F.least(F.lit(max_lines), F.size("lines") - start))
+        return F.transform(F.transform(widths, lambda width: F.slice("lines", start + 1, width)), run)
+
+    runs = stored(_filled_lines(docs).select("document", F.inline(F.flatten(F.transform("lines", runs_from)))))
+    place = F.struct("document", "first_line")
+    holders = runs.groupBy("run", "is_long", "document").agg(
+        F.min("first_line").alias("first_line"), F.count("*").alias("count")
+    )
+    firsts = holders.groupBy("run", "is_long").agg(
+        F.min(place).alias("first_place"), F.sum("count").alias("count"), F.count("*").alias("documents")
+    )
+    telling = firsts.where("count > 1").where(F.col("is_long") | (F.col("documents") >= rule.documents))
+    later = runs.join(growing(stored(telling.select("run", "first_place"))), "run").where(place > F.col("first_place"))
+    return later.select("document", "first_line", "last_line")
+
+
 def _extended(matches: DataFrame, window: int) -> DataFrame:
     """Extend each matched line upwards and downwards to every full window around it: the run's hash and extent."""
     starts = F.sequence(F.lit(1), F.size("context") - window + 1)

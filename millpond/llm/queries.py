@@ -84,7 +84,7 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without its runs of three lines or more that repeat an earlier one."""
+    """Every document without its repeats of three lines or more, and of fewer that are long or widely shared."""
     cleaned = remove_repeated_lines(read_corpus_table(spark, data_dir, "documents"))
     return cleaned.select("doc_id", "text", F.size("removed_lines").cast("long").alias("n_removed_lines"))
 

@@ -1,38 +1,59 @@
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
 
 from millpond.llm import queries
-from millpond.llm.line_dedup import remove_repeated_lines, winnow
+from millpond.llm.line_dedup import ShortRunRule, remove_repeated_lines, winnow
 from tests.llm.corpus import DOCS, assert_clashing_columns_survive, table, with_clashing_columns
 from tests.support import bag
 
 
-def plain_dedup(docs, min_lines):
+def windows_of(text, widths):
+    filled = [(number, line.strip(" \t\r")) for number, line in enumerate(text.split("\n")) if line.strip(" \t\r")]
+    return [zip(*filled[start : start + width]) for width in widths for start in range(len(filled) - width + 1)]
+
+
+def plain_dedup(docs, min_lines, short_runs=ShortRunRule()):
     """By doc_id: the text without every window of lines that was seen before, and the numbers of those lines."""
-    seen, cleaned = set(), {}
+    seen, cleaned, holders = set(), {}, defaultdict(set)
+    widths = range(1 if short_runs else min_lines, min_lines + 1)
+    for doc_id, text in docs:
+        for _, window in windows_of(text, widths):
+            holders[window].add(doc_id)
     for doc_id, text in sorted(docs):
         lines, removed = text.split("\n"), set()
-        filled = [(number, line.strip(" \t\r")) for number, line in enumerate(lines) if line.strip(" \t\r")]
-        for start in range(len(filled) - min_lines + 1):
-            numbers, window = zip(*filled[start : start + min_lines])
-            if window in seen:
+        for numbers, window in windows_of(text, widths):
+            if window in seen and (
+                len(window) == min_lines
+                or sum(map(len, window)) >= short_runs.chars
+                or len(holders[window]) >= short_runs.documents
+            ):
                 removed.update(range(numbers[0], numbers[-1] + 1))
             seen.add(window)
         cleaned[doc_id] = "\n".join(line for number, line in enumerate(lines) if number not in removed), sorted(removed)
     return cleaned
 
 
+@pytest.mark.parametrize("short_runs", [None, ShortRunRule(), ShortRunRule(chars=14, documents=45)])
 @pytest.mark.parametrize(("min_lines", "distinct_lines"), [(1, 400), (3, 9), (5, 3)])
-def test_winnowing_finds_what_a_look_at_every_window_finds(spark, min_lines, distinct_lines):
+def test_winnowing_finds_what_a_look_at_every_window_finds(spark, min_lines, distinct_lines, short_runs):
     rng = random.Random(min_lines)
     lines = [f"line é{n}" for n in range(distinct_lines)] + ["", " \t", "line é0\r", "  line é1"]
     docs = [(doc_id, "\n".join(rng.choices(lines, k=rng.randrange(25)))) for doc_id in rng.sample(range(-50, 50), 60)]
     docs += [(60, docs[0][1]), (61, "same\n" * 40), (62, "\n".join(f"long {n % 9000}" for n in range(10_000)))]
 
-    cleaned = remove_repeated_lines(table(spark, docs), min_lines).collect()
-    assert {row.doc_id: (row.text, row.removed_lines) for row in cleaned} == plain_dedup(docs, min_lines)
+    cleaned = remove_repeated_lines(table(spark, docs), min_lines, short_runs=short_runs).collect()
+    assert {row.doc_id: (row.text, row.removed_lines) for row in cleaned} == plain_dedup(docs, min_lines, short_runs)
+
+
+def test_long_or_widely_shared_lines_go_and_chance_matches_stay(spark):
+    paragraph, pair = "a paragraph of many words " * 10, "the first half of a couplet\n\nand the second half of it"
+    docs = [(1, paragraph), (2, paragraph), (3, f"top\n{paragraph}\nYes."), (4, pair), (5, f"Yes.\n{pair}")]
+    docs += [(n, f"page {n}\nShare this") for n in range(10, 20)]
+    expected = {1: paragraph, 2: "", 3: "top\nYes.", 4: pair, 5: "Yes.", 10: "page 10\nShare this"}
+    cleaned = remove_repeated_lines(table(spark, docs)).collect()
+    assert {row.doc_id: row.text for row in cleaned} == expected | {n: f"page {n}" for n in range(11, 20)}
 
 
 def test_odd_rows_and_other_columns_are_kept(spark):
