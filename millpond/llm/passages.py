@@ -88,7 +88,7 @@ def _signed(ids: np.ndarray, texts: list[bytes], rule: PassageRule) -> Iterator[
 
 
 def verify_candidates(texts: list[bytes], candidates: list[list[dict]], rule: PassageRule) -> list[tuple[list, list]]:
-    """A VERDICTS_TYPE per text: the spans of its passages that match a candidate, and the hashes of those that fail.
+    """A VERDICTS_TYPE per text: the spans that match a candidate, and the hashes of passages that match none in full.
 
     A candidate says that the passages of some `windows` may repeat those of an `excerpt` from document `source_id`,
     which is laid with its first word against word `aligned_at` of the text. Without an excerpt, the text itself is.
@@ -119,7 +119,8 @@ def verify_candidates(texts: list[bytes], candidates: list[list[dict]], rule: Pa
             continue
         passages = sliding_window_view(tokens, rule.shingles)
         similar, lead, trail = compare(passages[own], passages[theirs], rule.similarity)
-        matched[own[similar]] = True
+        # A trimmed span may be too short to be cut, so its passage must still meet its literal repeats.
+        matched[own[similar & (lead + trail == 0)]] = True
         span_starts = (own + lead)[similar]
         opening, span_ends = merge_overlaps(span_starts, (own + rule.words - trail)[similar])
         for start, end, number in zip(span_starts[opening], span_ends, candidate[similar][opening]):

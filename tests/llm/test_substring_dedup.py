@@ -104,6 +104,17 @@ def test_a_near_copy_is_found_although_earlier_texts_hold_all_its_signatures(spa
     assert {row.doc_id: row.removed_spans for row in cleaned if row.removed_spans} == expected
 
 
+def test_a_repeat_is_found_although_an_earlier_text_holds_nearly_all_of_it(spark):
+    prose, docs = Prose(5), []
+    for doc_id in range(0, 30, 3):
+        passage = prose.words(52)
+        part = " ".join([*prose.words(30), *passage[2:50], *prose.words(30)])
+        docs += [(doc_id, part), (doc_id + 1, " ".join(passage)), (doc_id + 2, " ".join(passage))]
+    cleaned = remove_repeated_passages(table(spark, docs)).collect()
+    expected = {doc_id: [(0, 52, doc_id - 1)] for doc_id in range(2, 30, 3)}
+    assert {row.doc_id: row.removed_spans for row in cleaned if row.removed_spans} == expected
+
+
 @pytest.mark.parametrize("rule", [PassageRule(), PassageRule(words=12, shingle_words=2)])
 def test_a_tangle_of_copies_is_cleaned_alike_in_any_partitioning(spark, rule):
     prose = Prose(3)
