@@ -6,7 +6,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from millpond.llm.arrays import ranges
+from millpond.llm.arrays import offsets_of, ranges
 
 # A bound and a product are summed in different orders, so they may differ by this much when they should be equal.
 _ROUNDING = 1e-12
@@ -18,45 +18,61 @@ class SparseVector(NamedTuple):
 
 
 class BlockMaxIndex:
-    """Postings in order of term and vector, with each term's largest weight in every block of vectors."""
+    """The commonest terms' weights in blocks of vectors, with each block's largest, and postings for all other terms.
 
-    def __init__(self, vectors: list[SparseVector], term_count: int, block_size: int = 64) -> None:
-        self._size, self._block_size = len(vectors), block_size
-        blocks = -(-len(vectors) // block_size)
-        terms = np.concatenate([np.empty(0, np.int64)] + [vector.terms for vector in vectors])
-        order = np.argsort(terms, kind="stable")
-        self._numbers = np.repeat(np.arange(len(vectors)), [len(vector.terms) for vector in vectors])[order]
-        self._weights = np.concatenate([np.empty(0)] + [vector.weights for vector in vectors])[order]
+    Weights are kept in single precision, and products are summed in double.
+    """
 
-        cells = terms[order] * blocks + self._numbers // block_size
-        self._cell_starts = np.searchsorted(cells, np.arange(term_count * blocks + 1))
-        self._block_max = np.zeros((term_count, blocks))
-        np.maximum.at(self._block_max.reshape(-1), cells, self._weights)
+    def __init__(
+        self, vectors: list[SparseVector], term_count: int, block_size: int = 64, common_terms: int = 192
+    ) -> None:
+        self._shape = blocks, _ = -(-len(vectors) // block_size), block_size
+        terms = np.concatenate([np.empty(0, np.int32)] + [vector.terms for vector in vectors], dtype=np.int32)
+        weights = np.concatenate([np.empty(0)] + [vector.weights for vector in vectors], dtype=np.float32)
+        numbers = np.repeat(np.arange(len(vectors), dtype=np.int32), [len(vector.terms) for vector in vectors])
+
+        common = np.argsort(-np.bincount(terms, minlength=term_count), kind="stable")[:common_terms]
+        self._rows = np.full(term_count, -1, np.int32)
+        self._rows[common] = np.arange(len(common))
+        rare = self._rows[terms] < 0
+        table = np.zeros((len(common), blocks * block_size), np.float32)
+        table[self._rows[terms[~rare]], numbers[~rare]] = weights[~rare]
+        self._blocks = table.reshape(len(common), *self._shape)
+        self._block_max = self._blocks.max(axis=2).astype(np.float64)
+
+        order = np.argsort(terms[rare], kind="stable")
+        self._numbers, self._weights = numbers[rare][order], weights[rare][order]
+        self._starts = offsets_of(np.bincount(terms[rare], minlength=term_count)).astype(np.uint32)
 
     def search(self, query: SparseVector, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The numbers and products of the `k` best vectors that share a term with the query. Ties go to the smaller.
 
         Blocks are read in falling order of what they could score, until none of the rest can reach the k-th best.
         """
-        bounds = query.weights @ self._block_max[query.terms]
+        query = query._replace(weights=query.weights.astype(np.float64))
+        rare_products, rows = self._rare_products(query), self._rows[query.terms]
+        rows, weights = rows[rows >= 0], query.weights[rows >= 0]
+        bounds = weights @ self._block_max[rows] + rare_products.max(axis=1)
         waiting = np.argsort(-bounds, kind="stable")[: np.count_nonzero(bounds)]
         numbers, products = np.empty(0, np.int64), np.empty(0)
-        step = 4
+        step, least = 16, 0.0
         while len(waiting):
-            found, scores = self._score_blocks(query, waiting[:step])
-            numbers, products = np.concatenate([numbers, found]), np.concatenate([products, scores])
+            blocks = waiting[:step]
+            scores = rare_products[blocks] + np.einsum("t,tbv->bv", weights, self._blocks[rows[:, None], blocks])
+            block, place = np.nonzero(scores >= least if least else scores)
+            numbers = np.concatenate([numbers, blocks[block] * self._shape[1] + place])
+            products = np.concatenate([products, scores[block, place]])
             best = np.lexsort((numbers, -products))[:k]
             numbers, products, waiting = numbers[best], products[best], waiting[step:]
             if len(best) == k:
-                waiting = waiting[bounds[waiting] >= products[-1] - _ROUNDING]
+                least = products[-1]
+                waiting = waiting[bounds[waiting] >= least - _ROUNDING]
             step *= 4
         return numbers, products
 
-    def _score_blocks(self, query: SparseVector, blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        cells = (query.terms[:, None] * self._block_max.shape[1] + blocks).ravel()
-        sizes = self._cell_starts[cells + 1] - self._cell_starts[cells]
-        postings = ranges(self._cell_starts[cells], sizes)
-        shares = self._weights[postings] * np.repeat(np.repeat(query.weights, len(blocks)), sizes)
-        products = np.bincount(self._numbers[postings], shares, self._size)
-        found = np.flatnonzero(products)
-        return found, products[found]
+    def _rare_products(self, query: SparseVector) -> np.ndarray:
+        starts = self._starts[query.terms].astype(np.int64)
+        sizes = self._starts[query.terms + 1] - starts
+        postings = ranges(starts, sizes)
+        shares = self._weights[postings] * np.repeat(query.weights, sizes)
+        return np.bincount(self._numbers[postings], shares, self._shape[0] * self._shape[1]).reshape(self._shape)

@@ -1,97 +1,126 @@
 """Toxicity by the votes of the nearest labelled examples, under exact TF-IDF cosine.
 
-A few words make a text toxic, so over all words its nearest examples would only share its language and subject. The
-axes of the vector space are therefore the terms that mark toxic examples, and two on which words are pooled: all plain
-ones, and all marking ones. The first makes plain texts neighbours of each other, the second texts that abuse in
-different words, and together they tell a long text with one doubtful word from abuse.
+Every word of the examples has an axis of its own. A few words make a text toxic, so under equal weights its nearest
+examples would only share its language and subject. The terms that mark toxic examples are therefore weighted up.
 """
 
 from __future__ import annotations
 
 import math
-from collections import Counter
-from dataclasses import dataclass
+from collections.abc import Iterator
 from functools import partial
+from typing import Generic, NamedTuple, TypeVar
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from millpond.llm.block_max import BlockMaxIndex, SparseVector
 from millpond.llm.frames import map_texts, stored
 from millpond.llm.labels import usable_labels
-from millpond.llm.words import PLAIN, WordSequence, rehash, split_words
+from millpond.llm.words import PLAIN, WordSequence, as_bytes, rehash, split_words, text_slices
 
 VERDICT_TYPE = (
     "struct<score: double, terms: array<string>,"
     " evidence: array<struct<example_id: long, cosine: double, toxic_share: double>>>"
 )
 
-# A text's (axis, count) pairs in order of axis. The two pooled axes come before those of the terms.
-TermCounts = tuple[tuple[int, int], ...]
-_PLAIN_AXIS, _MARKING_AXIS, FIRST_TERM_AXIS = range(3)
-
 _EVIDENCE_EXAMPLES = 3
 # Added to a neighbour's distance, so that an identical example has a large but finite vote.
 _NEAREST_DISTANCE = 0.01
 # Keeps the log-odds of a unanimous vote finite.
 _VOTE_SMOOTHING = 0.01
 _SKETCH_HASHES, _SKETCH_SHINGLE_WORDS = 4, 5
-# How densely a text is marked says more than by which terms.
-_MARKING_AXIS_WEIGHT = 3
+# Unweighted, marking terms drown among the other words. With much more, one doubtful word condemns a long text.
+_MARKING_WEIGHT = 4
 # What is assumed of a marking term: the share of its texts that are toxic, and the odds against any term being one.
 _MARKED_TOXIC_SHARE, _ODDS_AGAINST_MARKING = 0.9, 300
 
+_T = TypeVar("_T")
+
 
-@dataclass(frozen=True)
-class ExampleGroup:
+class ExampleGroup(NamedTuple):
     """The labelled examples that have the same vector."""
 
     first_id: int
-    counts: TermCounts
     clean: int
     toxic: int
 
+
+class WordSpace:
+    """An axis for each of the sorted word `hashes`, with its smoothed inverse document frequency."""
+
+    def __init__(self, hashes: np.ndarray, holders: np.ndarray, documents: int, terms: list[str]) -> None:
+        self._hashes, self._documents = hashes, documents
+        # The last count is that of a word without an axis, which is taken to stand in one document.
+        self._holders = np.append(holders, 1).astype(np.min_scalar_type(documents))
+        self.term_at = dict(zip(self.axes_of(terms).tolist(), terms))
+
+    def __len__(self) -> int:
+        return len(self._hashes)
+
+    def idf(self, axes: np.ndarray) -> np.ndarray:
+        return 1 + np.log((1 + self._documents) / (1.0 + self._holders[axes]))
+
+    def axes_of(self, words: list[str]) -> np.ndarray:
+        return _axes(self._hashes, WordSequence([word.encode() for word in words], PLAIN).hashes)
+
+    def vectors(self, texts: list[bytes]) -> list[SparseVector]:
+        """The square root of term frequency times each axis's weight, at unit length.
+
+        Words that no example holds add nothing to any product, and count only towards the length.
+        """
+        owners, axes, counts = _word_counts(self._hashes, texts)
+        weights = np.sqrt(counts) * self.idf(axes) * np.where(np.isin(axes, list(self.term_at)), _MARKING_WEIGHT, 1)
+        weights /= np.sqrt(np.bincount(owners, weights**2))[owners]
+        known = axes >= 0
+        cuts = np.searchsorted(owners[known], np.arange(1, len(texts)))
+        return list(map(SparseVector, np.split(axes[known], cuts), np.split(weights[known], cuts)))
+
+    def terms_in(self, vector: SparseVector) -> list[str]:
+        return sorted(self.term_at[axis] for axis in self.term_at.keys() & vector.terms.tolist())
+
+
+class _Shared(Generic[_T]):
+    """An object made of large arrays, which reach each executor once, however many jobs use them."""
+
+    def __init__(self, spark: SparkSession, value: _T) -> None:
+        self._kind, self._state = type(value), spark.sparkContext.broadcast(vars(value))
+
     @property
-    def density(self) -> float:
-        counts = dict(self.counts)
-        return counts.get(_MARKING_AXIS, 0) / counts.get(_PLAIN_AXIS, 1)
+    def value(self) -> _T:
+        value = object.__new__(self._kind)
+        value.__dict__ = self._state.value
+        return value
 
 
 class ToxicityModel:
     """An index of example vectors, and the curve that turns their votes into a probability."""
 
-    def __init__(self, terms: list[str], idf: np.ndarray, groups: list[ExampleGroup], neighbours: int) -> None:
-        self.terms, self.idf, self.groups, self.neighbours = terms, idf, groups, neighbours
-        self._labels = np.array([(group.clean, group.toxic) for group in groups], np.int64).reshape(-1, 2)
-        self._index = BlockMaxIndex([self.vector(group.counts) for group in groups], len(idf))
-        self._slope, self._intercept = self._calibrate()
+    def __init__(self, space: _Shared[WordSpace], grouped: DataFrame, neighbours: int) -> None:
+        self._space, self.neighbours = space, neighbours
+        self.terms = list(self.space.term_at.values())
+        self.groups, index = _indexed(grouped, len(self.space))
+        self._index = _Shared(grouped.sparkSession, index)
+        self._labels = np.array([(group.clean, group.toxic) for group in self.groups], np.int64).reshape(-1, 2)
+        self._toxic_share = self._labels[:, 1].sum() / max(self._labels.sum(), 1)
+        self._slope, self._intercept = self._calibrate(grouped)
+
+    @property
+    def space(self) -> WordSpace:
+        return self._space.value
 
     def judge(self, text: Column | str) -> Column:
         """A VERDICT_TYPE: the chance that a text is toxic, the marking terms in it, and its nearest examples.
 
-        A text without words, null included, has no neighbours and scores 0. So does any if there were no examples.
+        A text that shares no word with any example, null included, has no neighbours and scores 0.
         """
-        term_hashes = _term_hashes(self.terms)
-
-        def verdicts(texts: list[bytes]) -> list[tuple]:
-            counts = _term_counts(term_hashes, texts)
-            verdict_on = {each: self._verdict(each) for each in set(counts)}
-            return [verdict_on[each] for each in counts]
+        return map_texts(lambda texts: list(map(self._verdict, self.space.vectors(texts))), VERDICT_TYPE, text)
 
-        return map_texts(verdicts, VERDICT_TYPE, text)
-
-    def vector(self, counts: TermCounts) -> SparseVector:
-        """The square root of term frequency times inverse document frequency, at unit length."""
-        axes, frequencies = np.array(counts, np.int64).reshape(-1, 2).T
-        weights = np.sqrt(frequencies) * self.idf[axes] * np.where(axes == _MARKING_AXIS, _MARKING_AXIS_WEIGHT, 1)
-        return SparseVector(axes, weights / (np.linalg.norm(weights) or 1))
-
-    def _verdict(self, counts: TermCounts) -> tuple[float, list[str], list[tuple[int, float, float]]]:
-        nearest, cosines = self._index.search(self.vector(counts), self.neighbours)
-        terms = [self.terms[axis - FIRST_TERM_AXIS] for axis, _ in counts if axis >= FIRST_TERM_AXIS]
+    def _verdict(self, vector: SparseVector) -> tuple[float, list[str], list[tuple[int, float, float]]]:
+        nearest, cosines = self._index.value.search(vector, self.neighbours)
+        terms, cosines = self.space.terms_in(vector), np.minimum(cosines, 1)
         if not len(nearest):
             return 0.0, terms, []
         shares = self._labels[nearest, 1] / self._labels[nearest].sum(axis=1)
@@ -102,56 +131,53 @@ class ToxicityModel:
     def _vote(self, cosines: np.ndarray, labels: np.ndarray) -> float:
         """The log-odds of the neighbours' (clean, toxic) examples, each weighted by the inverse of its cosine distance.
 
-        Examples with the same vector cast no more than `neighbours` votes between them.
+        Examples with the same vector cast no more than `neighbours` votes between them. If too few share a word
+        with the text, all examples fill the other places at cosine 0, so that one chance word does not decide.
         """
         examples = labels.sum(axis=1)
         weights = np.minimum(examples, self.neighbours) / (1 - cosines + _NEAREST_DISTANCE)
-        share = weights @ (labels[:, 1] / examples) / weights.sum()
+        filling = (self.neighbours - len(cosines)) / (1 + _NEAREST_DISTANCE)
+        share = (weights @ (labels[:, 1] / examples) + filling * self._toxic_share) / (weights.sum() + filling)
         return np.log((share + _VOTE_SMOOTHING) / (1 - share + _VOTE_SMOOTHING))
 
-    def _calibrate(self) -> tuple[float, float]:
+    def _calibrate(self, grouped: DataFrame) -> tuple[float, float]:
         """Fit the curve to the vote that each example gets from all the others."""
-        votes = []
-        for number, group in enumerate(self.groups):
-            nearest, cosines = self._index.search(self.vector(group.counts), self.neighbours + 1)
+        spread = grouped.repartition(grouped.sparkSession.sparkContext.defaultParallelism, "first_id")
+        votes = spread.mapInArrow(self._votes_of_others, "vote double, label double, examples double").collect()
+        return _fit_logistic(*np.array(sorted(votes), np.float64).reshape(-1, 3).T)
+
+    def _votes_of_others(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number_of, votes = {group.first_id: number for number, group in enumerate(self.groups)}, []
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            number = number_of[row["first_id"]]
+            nearest, cosines = self._index.value.search(_unpacked(row), self.neighbours + 1)
             for label in np.flatnonzero(self._labels[number]):
                 others = self._labels[nearest]
                 others[nearest == number, label] -= 1
                 voters = np.flatnonzero(others.any(axis=1))[: self.neighbours]
                 if len(voters):
                     votes.append((self._vote(cosines[voters], others[voters]), label, self._labels[number, label]))
-        return _fit_logistic(*np.array(votes, np.float64).reshape(-1, 3).T)
+        yield pa.record_batch(list(np.array(votes, np.float64).reshape(-1, 3).T), names=["vote", "label", "examples"])
 
 
-def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 30_000, max_terms: int = 2048, neighbours: int = 15
-) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 30_000, neighbours: int = 15) -> ToxicityModel:
     """Index up to `max_examples` of the documents (doc_id, text) that `labels` (doc_id, label) marks 1 or 0.
 
-    Examples are drawn by a hash of their id, and near copies among them count once. They decide on at most `max_terms`
-    terms, whose document frequencies are then counted over all of `docs`. The two bounds limit the model's size.
+    Examples are drawn by a hash of their id, and near copies among them count once. They decide on the marking terms
+    and limit the model's size. The document frequencies of all their words are counted over all of `docs`.
     Labels that are null, conflicting or without a document are ignored, as are examples without words.
     """
     examples = _distinct_examples(docs, labels, max_examples)
-    terms = _marking_terms(examples, max_terms)
-    term_counts = partial(_term_counts, _term_hashes(terms))
-    counts = map_texts(term_counts, "array<struct<axis: int, count: int>>", "text").alias("counts")
-    grouped = (
-        examples.select("doc_id", "label", counts)
-        .groupBy("counts")
-        .agg(F.min("doc_id"), F.count_if(F.col("label") == 0), F.count_if(F.col("label") == 1))
-    )
-    groups = [ExampleGroup(first, tuple(map(tuple, pairs)), *sizes) for pairs, first, *sizes in grouped.collect()]
-    # Examples that are marked about as densely share blocks of the index, which keeps the blocks' bounds tight.
-    groups.sort(key=lambda group: (group.density, group.counts))
-    idf = _inverse_frequencies(docs.select(counts), FIRST_TERM_AXIS + len(terms))
-    return ToxicityModel(terms, idf, groups, neighbours)
+    hashes = _vocabulary(examples)
+    holders, documents = _document_frequencies(docs, hashes)
+    space = _Shared(docs.sparkSession, WordSpace(hashes, holders, documents, _marking_terms(examples)))
+    return ToxicityModel(space, _example_groups(examples, space), neighbours)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Per row of (doc_id, text), repeated or not: doc_id, score, terms and evidence. Other columns are ignored.
 
-    Null and empty texts score 0. Among equally near examples, the less densely marked one is taken.
+    Null and empty texts score 0. Among equally near examples, one without marking terms is taken first.
     Texts of any length are read whole, and an empty table gives an empty result.
     """
     return docs.select("doc_id", model.judge("text").alias("verdict")).select("doc_id", "verdict.*")
@@ -170,22 +196,63 @@ def _distinct_terms(texts: list[bytes]) -> list[list[bytes]]:
     return [list(set(split_words(_lowered(text), PLAIN))) for text in texts]
 
 
-def _term_hashes(terms: list[str]) -> pa.Array:
-    return pa.array(WordSequence([term.encode() for term in terms], PLAIN).hashes)
+def _axes(vocabulary: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """The place of each hash among the sorted ones of the vocabulary, or -1."""
+    if not len(vocabulary):
+        return np.full(len(hashes), -1)
+    places = np.searchsorted(vocabulary, hashes)
+    return np.where(vocabulary.take(places, mode="clip") == hashes, places, -1)
 
 
-def _term_counts(term_hashes: pa.Array, texts: list[bytes]) -> list[TermCounts]:
+def _word_counts(vocabulary: np.ndarray, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per distinct word of each text, in order of text: the text's number, the word's axis, and how often it stands."""
     words = WordSequence(list(map(_lowered, texts)), PLAIN)
-    term_numbers = pc.index_in(words.hashes, term_hashes).fill_null(-1).to_numpy()
-    marked = np.flatnonzero(term_numbers >= 0)
-    axes = np.split(FIRST_TERM_AXIS + term_numbers[marked], np.searchsorted(marked, words.bounds[1:-1]))
-    return [_with_pooled_axes(own.tolist(), count) for own, count in zip(axes, words.counts.tolist())]
+    hashes, numbers = np.unique(words.hashes, return_inverse=True)
+    pairs, counts = np.unique(np.repeat(np.arange(len(texts)), words.counts) << 32 | numbers, return_counts=True)
+    return pairs >> 32, _axes(vocabulary, hashes)[pairs & 0xFFFFFFFF], counts
+
+
+def _vocabulary(examples: DataFrame) -> np.ndarray:
+    """The sorted hashes of all words of the examples."""
+
+    def distinct_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for texts in _sliced_texts(batches):
+            hashes = WordSequence(list(map(_lowered, texts)), PLAIN).hashes
+            yield pa.record_batch([pa.array(hashes.view(np.int64)).unique()], names=["hash"])
+
+    hashes = stored(examples.select("text").mapInArrow(distinct_hashes, "hash long").distinct()).toArrow()["hash"]
+    return np.sort(hashes.to_numpy().view(np.uint64))
+
+
+def _sliced_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[list[bytes]]:
+    return (as_bytes(batch["text"][rows]) for batch in batches for rows in text_slices(batch["text"]))
 
 
-def _with_pooled_axes(axes: list[int], word_count: int) -> TermCounts:
-    # Texts that lie on the plain axis alone point the same way, however long they are.
-    plain = word_count - len(axes) if axes else min(word_count, 1)
-    return tuple(sorted((Counter(axes) + Counter({_PLAIN_AXIS: plain, _MARKING_AXIS: len(axes)})).items()))
+def _example_groups(examples: DataFrame, space: _Shared[WordSpace]) -> DataFrame:
+    """A row per distinct vector of the examples: its packed axes and weights, what it is like, and its ExampleGroup."""
+
+    def packed(vector: SparseVector) -> tuple[bytes, bytes, bool, int]:
+        axes, weights = vector.terms.astype(np.int32), vector.weights.astype(np.float32)
+        commonest = axes[space.value.idf(axes).argmin()]
+        return axes.tobytes(), weights.tobytes(), bool(space.value.terms_in(vector)), commonest
+
+    packed_type = "struct<axes: binary, weights: binary, is_marked: boolean, commonest_axis: int>"
+    vector = map_texts(lambda texts: list(map(packed, space.value.vectors(texts))), packed_type, "text")
+    sizes = (F.count_if(F.col("label") == label).alias(name) for label, name in enumerate(("clean", "toxic")))
+    vectors = examples.select("doc_id", "label", vector.alias("vector"))
+    grouped = vectors.groupBy("vector").agg(F.min("doc_id").alias("first_id"), *sizes)
+    return stored(grouped.select("vector.*", *ExampleGroup._fields))
+
+
+def _unpacked(row: Row | dict) -> SparseVector:
+    return SparseVector(np.frombuffer(row["axes"], np.int32), np.frombuffer(row["weights"], np.float32))
+
+
+def _indexed(grouped: DataFrame, axis_count: int) -> tuple[list[ExampleGroup], BlockMaxIndex]:
+    # Examples of one language and about one length share blocks of the index, which keeps the blocks' bounds tight.
+    rows = sorted(grouped.collect(), key=lambda row: (row.is_marked, row.commonest_axis, len(row.axes), row.first_id))
+    groups = [ExampleGroup(row.first_id, row.clean, row.toxic) for row in rows]
+    return groups, BlockMaxIndex(list(map(_unpacked, rows)), axis_count)
 
 
 def _distinct_examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
@@ -216,8 +283,8 @@ def _sketches(texts: list[bytes]) -> list[list[int]]:
     return sketches
 
 
-def _marking_terms(examples: DataFrame, max_terms: int) -> list[str]:
-    """The terms whose labels are better explained by their marking toxicity than by chance, the surest first."""
+def _marking_terms(examples: DataFrame) -> list[str]:
+    """The terms whose labels are better explained by their marking toxicity than by chance."""
     total, toxic_total = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     chance = min((toxic_total + 1) / (total + 2), 0.5)
     terms = map_texts(_distinct_terms, "array<string>", "text")
@@ -228,17 +295,25 @@ def _marking_terms(examples: DataFrame, max_terms: int) -> list[str]:
     )
     toxic, clean, marked = F.col("toxic"), F.col("examples") - F.col("toxic"), _MARKED_TOXIC_SHARE
     log_ratio = toxic * math.log(marked / chance) + clean * math.log((1 - marked) / (1 - chance))
-    marking = usage.where(log_ratio > math.log(_ODDS_AGAINST_MARKING)).orderBy(log_ratio.desc(), "term")
-    return [row.term for row in marking.limit(max_terms).collect()]
+    marking = usage.where(log_ratio > math.log(_ODDS_AGAINST_MARKING)).select("term")
+    return sorted(row.term for row in stored(marking).collect())
+
+
+def _document_frequencies(docs: DataFrame, vocabulary: np.ndarray) -> tuple[np.ndarray, int]:
+    """How many documents hold each word, and how many there are. One more axis counts those in the same pass."""
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        holders = np.zeros(len(vocabulary) + 1, np.int64)
+        for texts in _sliced_texts(batches):
+            _, axes, _ = _word_counts(vocabulary, texts)
+            np.add.at(holders, axes[axes >= 0], 1)
+            holders[-1] += len(texts)
+        yield pa.record_batch([np.flatnonzero(holders), holders[holders > 0]], names=["axis", "holders"])
 
-def _inverse_frequencies(counted: DataFrame, axis_count: int) -> np.ndarray:
-    """The smoothed IDF of each axis. One more axis, which every document gets, counts them in the same pass."""
-    holders = counted.select(F.explode(F.array_append("counts.axis", axis_count)).alias("axis")).groupBy("axis").count()
-    frequencies = np.zeros(axis_count + 1)
-    for axis, count in holders.collect():
-        frequencies[axis] = count
-    return 1 + np.log((1 + frequencies[-1]) / (1 + frequencies[:-1]))
+    counted = docs.select(F.col("text").alias("text")).mapInArrow(count, "axis long, holders long")
+    axes, sums = stored(counted.groupBy("axis").agg(F.sum("holders").alias("holders"))).toArrow().columns
+    frequencies = np.bincount(axes.to_numpy(), sums.to_numpy(), len(vocabulary) + 1)
+    return frequencies[:-1], int(frequencies[-1])
 
 
 def _sigmoid(log_odds: np.ndarray) -> np.ndarray:

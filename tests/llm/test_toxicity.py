@@ -1,11 +1,12 @@
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
 
 from millpond.llm import queries
 from millpond.llm.block_max import BlockMaxIndex, SparseVector
-from millpond.llm.toxicity import FIRST_TERM_AXIS, drop_toxic, fit_toxicity, score_toxicity
+from millpond.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
 from tests.llm.corpus import Prose, assert_clashing_columns_survive, table, with_clashing_columns
 
 LABELS = "doc_id long, label int"
@@ -30,13 +31,14 @@ def model(spark, corpus):
     return fit_toxicity(with_clashing_columns(docs), table(spark, labels, LABELS))
 
 
+@pytest.mark.parametrize("common_terms", [0, 10, 30])
 @pytest.mark.parametrize(("block_size", "k"), [(1, 3), (8, 10), (64, 1000)])
-def test_the_index_finds_what_a_full_scan_finds(block_size, k):
+def test_the_index_finds_what_a_full_scan_finds(block_size, k, common_terms):
     rng = np.random.default_rng(block_size)
     # Weights of a few whole numbers make many exact ties.
     dense = rng.integers(1, 4, size=(500, 30)) * (rng.random((500, 30)) < np.linspace(0.6, 0.01, 30))
     vectors = [SparseVector(np.flatnonzero(row), row[row > 0].astype(float)) for row in dense]
-    index = BlockMaxIndex(vectors, 30, block_size)
+    index = BlockMaxIndex(vectors, 30, block_size, common_terms)
     for query, products in zip(vectors[:60], dense @ dense.T):
         best = [number for number in np.argsort(-products, kind="stable")[:k] if products[number]]
         assert [found.tolist() for found in index.search(query, k)] == [best, products[best].tolist()]
@@ -52,8 +54,35 @@ def test_unseen_documents_are_judged_right_and_with_evidence(spark, corpus, mode
 
 
 def test_document_frequencies_come_from_all_documents(corpus, model):
-    holders = [sum(term in text.split() for text in [*corpus.values(), corpus[5]]) for term in model.terms]
-    assert model.idf[FIRST_TERM_AXIS:] == pytest.approx(1 + np.log((1 + 603) / (1 + np.array(holders))))
+    terms = [*model.terms, *corpus[7].split()]
+    holders = [sum(term in text.split() for text in [*corpus.values(), corpus[5], "no id"]) for term in terms]
+    idf = model.space.idf(model.space.axes_of(terms))
+    assert idf == pytest.approx(1 + np.log((1 + 603) / (1 + np.array(holders))))
+
+
+def test_the_evidence_is_the_nearest_examples_by_all_their_words(spark, corpus):
+    docs = table(spark, corpus.items())
+    model = fit_toxicity(docs, table(spark, [(n, int(n % 5 == 0)) for n in range(400)], LABELS))
+    counts = [Counter(text.split()) for text in corpus.values()]
+    words = sorted(set().union(*counts))
+    frequencies = np.array([[own[word] for word in words] for own in counts])
+    idf = 1 + np.log((1 + 600) / (1 + np.count_nonzero(frequencies, axis=0)))
+    vectors = np.sqrt(frequencies) * idf * np.where(np.isin(words, SLURS), 4, 1)
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    for row in score_toxicity(docs, model).collect():
+        cosines = vectors[:400] @ vectors[row.doc_id]
+        assert [each.example_id for each in row.evidence] == np.argsort(-cosines)[:3].tolist()
+        assert [each.cosine for each in row.evidence] == pytest.approx(-np.sort(-cosines)[:3])
+
+
+def test_a_copy_of_a_toxic_example_without_marking_terms_is_toxic(spark, corpus):
+    # A veiled insult, made up for the test.
+    veiled = "nobody would notice your absence"
+    docs = table(spark, [*corpus.items(), (1000, veiled)])
+    model = fit_toxicity(docs, table(spark, [(n, int(n % 5 == 0)) for n in (*range(400), 1000)], LABELS))
+    copy, unrelated = sorted(score_toxicity(table(spark, [(1, veiled), (2, "xyzzy qwx")]), model).collect())
+    assert copy.score > 0.5 and copy.terms == [] and copy.evidence[0].example_id == 1000
+    assert (unrelated.score, unrelated.evidence) == (0, [])
 
 
 def test_odd_rows_are_judged_like_any_others(spark, model):
