@@ -2,14 +2,14 @@
 
 A shingle is settled if it lies within a span that has been found already. Only a passage with an unsettled shingle
 that some earlier holder has can add to the spans, and its rarest shingles lead to the few holders that could match.
+Most lead to none, which is found out for the passages of many signatures at once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import cached_property
-from itertools import groupby
-from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,79 +17,186 @@ from numpy.lib.stride_tricks import sliding_window_view
 
 from millpond.llm.arrays import merge_overlaps, offsets_of, ranges
 from millpond.llm.passages import PASSAGES_AT_ONCE, PassageRule, compare, distinct
-from millpond.llm.words import SPACED, WordSequence
+from millpond.llm.words import SPACED, WordSequence, as_bytes, text_slices
 
-# The word at which a window's first passage starts, 8 bytes per shingle of its passages, and a flag for each.
-HOLDERS_TYPE = "array<struct<signature: long, start: int, shingles: binary, settled: binary>>"
+# The word at which a window's first passage starts, a hash per shingle of its passages, and a flag for each.
+HOLDER_SCHEMA = "signature long, doc_id long, text_hash long, start int, shingles binary, settled binary"
+HOLDER_ORDER = ["signature", "doc_id", "text_hash", "start"]
 MATCH_SCHEMA = "document struct<doc_id: long, text_hash: long>, span struct<start: int, end: int, source_id: long>"
 
+# Shingles are only ever compared under one signature, so the high bytes of their hashes tell them apart.
+_HASH_BYTES = 5
+_HOLDERS_AT_ONCE = 2048
 # Keeps a bound from excluding a pair at exactly the least similarity.
 _ROUNDING = 1e-9
 
 
-def read_windows(texts: list[bytes], windows: list[list[dict]], spans: list, rule: PassageRule) -> list[list[tuple]]:
-    """A HOLDERS_TYPE per text, from its windows (signature, root_and_reach) and the spans found in it, if any."""
-    words = WordSequence(texts, SPACED)
-    tokens, holders = words.shingles(rule.shingle_words), []
-    for base, count, own, found in zip(words.bounds.tolist(), words.counts.tolist(), windows, spans):
-        settled = np.zeros(count, bool)
-        if found:
-            starts, ends = np.array(list(map(itemgetter("start", "end"), found))).T
-            opening, ends = merge_overlaps(starts, ends)
-            settled[ranges(starts[opening], ends - starts[opening] - rule.shingle_words + 1)] = True
-        holders.append([])
-        for signature, packed in map(itemgetter("signature", "root_and_reach"), own):
-            root = packed >> 32
-            first, last = root - (packed >> 16 & 0xFFFF), min(root - (packed & 0xFFFF), count - rule.words)
-            if first <= last:
-                extent = slice(first, last + rule.shingles)
-                holders[-1].append((signature, first, tokens[base:][extent].tobytes(), settled[extent].tobytes()))
-    return holders
+def read_windows(batches: Iterator[pa.RecordBatch], rule: PassageRule) -> Iterator[pa.RecordBatch]:
+    """The holders, as HOLDER_SCHEMA, of rows (doc_id, text_hash, text, windows, spans).
+
+    A window is a (signature, root_and_reach), and the spans are those found in the text, if any.
+    """
+    for batch in batches:
+        if parts := [_holders_in(batch[rows], rule) for rows in text_slices(batch["text"])]:
+            ordered = pa.Table.from_batches(parts).sort_by([(name, "ascending") for name in HOLDER_ORDER])
+            yield from _first_of_equals(ordered).to_batches(_HOLDERS_AT_ONCE)
 
 
 def match_holders(
     batches: Iterator[pa.RecordBatch], rule: PassageRule, result: pa.DataType
 ) -> Iterator[pa.RecordBatch]:
-    """The further spans, as MATCH_SCHEMA, of holders that come in order of signature, document and start."""
-    matches = []
-    for _, group in groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("signature")):
-        if len(holders := list(group)) > 1:
-            matches.extend(_Holders(holders, rule).matches())
-        if len(matches) >= PASSAGES_AT_ONCE:
-            yield pa.RecordBatch.from_struct_array(pa.array(matches, result))
-            matches = []
-    yield pa.RecordBatch.from_struct_array(pa.array(matches, result))
+    """The further spans, as MATCH_SCHEMA, of holders that come in HOLDER_ORDER."""
+    for holders in _whole_signatures(batches):
+        matches = list(_Holders(_first_of_equals(holders), rule).matches())
+        yield pa.RecordBatch.from_struct_array(pa.array(matches, result))
+
+
+def _holders_in(texts: pa.RecordBatch, rule: PassageRule) -> pa.RecordBatch:
+    words = WordSequence(as_bytes(texts["text"]), SPACED)
+    text, starts, ends = _flattened(texts["spans"], "start", "end")
+    starts, settled = starts + words.bounds[text], np.zeros(len(words.hashes), bool)
+    opening, ends = merge_overlaps(starts, ends + words.bounds[text])
+    settled[ranges(starts[opening], ends - starts[opening] - rule.shingle_words + 1)] = True
+
+    text, signatures, packed = _flattened(texts["windows"], "signature", "root_and_reach")
+    first = (packed >> 32) - (packed >> 16 & 0xFFFF)
+    last = np.minimum((packed >> 32) - (packed & 0xFFFF), words.counts[text] - rule.words)
+    text, signatures, first, last = (values[first <= last] for values in (text, signatures, first, last))
+    lengths = last - first + rule.shingles
+    places = ranges(words.bounds[text] + first, lengths)
+    hashes = words.shingles(rule.shingle_words).astype(">u8").view(np.uint8).reshape(-1, 8)[:, :_HASH_BYTES]
+    return pa.record_batch(
+        {
+            "signature": signatures,
+            "doc_id": texts["doc_id"].take(text),
+            "text_hash": texts["text_hash"].take(text),
+            "start": first.astype(np.int32),
+            "shingles": _as_binary(hashes.take(places, axis=0), lengths * _HASH_BYTES),
+            "settled": _as_binary(settled[places], lengths),
+        }
+    )
+
+
+def _flattened(lists: pa.ListArray, *fields: str) -> list[np.ndarray]:
+    """Per struct in any of the lists: the number of its list, and its fields."""
+    numbers, structs = np.repeat(np.arange(len(lists)), lists.value_lengths().fill_null(0)), lists.flatten()
+    return [numbers, *(structs.field(name).to_numpy() for name in fields)]
+
+
+def _as_binary(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    buffers = [None, pa.py_buffer(offsets_of(sizes)), pa.py_buffer(values.tobytes())]
+    return pa.Array.from_buffers(pa.large_binary(), len(sizes), buffers).cast(pa.binary())
+
+
+def _first_of_equals(holders: pa.Table) -> pa.Table:
+    numbered = holders.append_column("row", pa.array(np.arange(len(holders))))
+    firsts = numbered.group_by(["signature", "shingles"], use_threads=False).aggregate([("row", "min")])
+    return holders.take(np.sort(firsts["row_min"].to_numpy()))
+
+
+def _whole_signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Regroup ordered holders into small tables that divide no signature."""
+    waiting = []
+    for batch in batches:
+        for part in _first_of_equals(pa.table(batch)).to_batches(_HOLDERS_AT_ONCE):
+            signatures = part["signature"].to_numpy()
+            if cut := int(np.searchsorted(signatures, signatures[-1])):
+                yield pa.Table.from_batches([*waiting, part[:cut]])
+                waiting = []
+            waiting.append(part[cut:])
+    if waiting:
+        yield pa.Table.from_batches(waiting)
+
+
+class _Lookup(NamedTuple):
+    """A passage with `size` distinct shingles, and where to find its partners among the first `earlier` holders.
+
+    A partner that lacks the passage's r rarest shingles shares at most the others, which limits its own size.
+    `extents[r]` are the postings of the next rarest within that limit. The span of such a match is trimmed to the
+    other shingles, so it can cover only the positions with a `reach` of r or more.
+    """
+
+    start: int
+    size: int
+    earlier: int
+    extents: np.ndarray
+    reach: np.ndarray
 
 
 class _Holders:
-    """The shingles of one signature's windows, end to end. A passage is known by the position of its first shingle."""
-
-    def __init__(self, holders: list[dict], rule: PassageRule) -> None:
-        self._holders, self._rule = holders, rule
-        lengths = np.array([len(holder["settled"]) for holder in holders])
-        self._bounds, self._passages = offsets_of(lengths), lengths - rule.shingles + 1
-        self._owners = np.repeat(np.arange(len(holders)), lengths)
+    """The shingles of some signatures' windows, end to end. A passage is known by the position of its first shingle.
+
+    A shingle is another token under every signature, so holders of different signatures share none.
+    """
+
+    def __init__(self, holders: pa.Table, rule: PassageRule) -> None:
+        signatures, self._ids, self._text_hashes, starts = (holders[name].to_numpy() for name in HOLDER_ORDER)
+        shingles, settled = (holders[name].to_numpy() for name in ("shingles", "settled"))
+        lengths = np.fromiter(map(len, settled), np.int64)
+        self._rule, self._bounds, self._passages = rule, offsets_of(lengths), lengths - rule.shingles + 1
+        # What turns a holder's positions here into those in its text.
+        self._shifts = starts - self._bounds[:-1]
+        self._owners = np.repeat(np.arange(len(holders), dtype=np.int32), lengths)
         self._starts = ranges(self._bounds[:-1], self._passages)
-        hashes = np.frombuffer(b"".join(holder["shingles"] for holder in holders), np.uint64)
-        _, firsts, self._tokens = np.unique(hashes, return_index=True, return_inverse=True)
-        self._known = self._owners[firsts[self._tokens]] < self._owners
-        self._wanted = self._known & ~np.frombuffer(b"".join(holder["settled"] for holder in holders), bool)
 
-    def matches(self) -> Iterator[tuple[dict, tuple[int, int, int]]]:
+        groups = np.unique(signatures, return_inverse=True)[1]
+        documents = np.cumsum(np.diff([groups, self._ids, self._text_hashes], prepend=0).any(axis=0))
+        self._text_order = documents << 32 | starts
+        keys = np.repeat((groups << 8 * _HASH_BYTES).astype(">i8"), lengths)
+        hashes = np.frombuffer(b"".join(shingles), np.uint8).reshape(-1, _HASH_BYTES)
+        keys.view(np.uint8).reshape(-1, 8)[:, -_HASH_BYTES:] = hashes
+        _, tokens = np.unique(keys.astype(np.int64), return_inverse=True)
+        self._tokens, self._frequencies = tokens.astype(np.int32), np.bincount(tokens)
+        self._rows = sliding_window_view(self._tokens, rule.shingles)
+        firsts = np.full(len(self._frequencies), len(holders), np.int32)
+        np.minimum.at(firsts, tokens, self._owners)
+        self._known = firsts[tokens] < self._owners
+        self._wanted = self._known & ~np.frombuffer(b"".join(settled), bool)
+        self._is_own = np.zeros(len(firsts), bool)
+
+    def matches(self) -> Iterator[tuple[tuple[int, int], tuple[int, int, int]]]:
         """(document, span) for each match that settles another shingle."""
-        width = self._rule.shingles
+        starts, ends = self._starts, self._starts + self._rule.shingles
         wanted, known = offsets_of(self._wanted), offsets_of(self._known)
-        starts = self._starts[wanted[self._starts + width] > wanted[self._starts]]
-        if len(starts):
-            enough = known[starts + width] - known[starts] >= self._rule.similarity * self._sizes(starts) - _ROUNDING
-            for start in starts[enough].tolist():
-                if self._wanted[start : start + width].any():
-                    yield from self._matches_of(start)
-
-    def _matches_of(self, start: int) -> Iterator[tuple[dict, tuple[int, int, int]]]:
-        rule, owner, (ids, shifts) = self._rule, self._owners[start], self._places
+        enough = known[ends] - known[starts] >= self._rule.similarity * self._sizes - _ROUNDING
+        starts = starts[enough & (wanted[ends] > wanted[starts])]
+        for at in range(0, len(starts), PASSAGES_AT_ONCE):
+            for lookup in self._lookups(starts[at : at + PASSAGES_AT_ONCE]):
+                yield from self._matches_of(lookup)
+
+    def _lookups(self, starts: np.ndarray) -> Iterator[_Lookup]:
+        """Those of the passages whose rarest shingles lead to an earlier holder."""
+        (keys, _, earliest), width, similarity = self._postings, self._rule.shingles, self._rule.similarity
+        places = starts[:, None] + np.argsort(self._rows[starts], axis=1)
+        repeats = np.diff(self._tokens[places], prepend=-1) == 0
+        frequencies = np.where(repeats, len(keys) + 1, self._frequencies[self._tokens[places]] * self._known[places])
+        places = np.take_along_axis(places, np.argsort(frequencies, axis=1, kind="stable"), axis=1)
+        ranks, lacking, sizes = np.argsort(places, axis=1), np.arange(width), width - repeats.sum(axis=1)
+        reach = np.minimum(np.maximum.accumulate(ranks, axis=1), np.maximum.accumulate(ranks[:, ::-1], axis=1)[:, ::-1])
+
+        largest = np.minimum(((sizes[:, None] - lacking) / similarity - lacking + _ROUNDING).astype(np.int64), width)
+        usable = (largest >= similarity * sizes[:, None] - _ROUNDING) & self._known[places]
+        usable &= lacking <= np.where(self._wanted[starts[:, None] + lacking], reach, -1).max(axis=1, keepdims=True)
+        lowest = self._tokens[places[usable]].astype(np.int64) * (width + 1)
+        extents = np.zeros((*usable.shape, 2), np.int64)
+        extents[usable] = np.searchsorted(keys, np.column_stack([lowest, lowest + largest[usable] + 1]))
+        lows, highs = extents[..., 0], extents[..., 1]
+        earlier = self._earlier_holders(starts)
+        leads = ((lows < highs) & (earliest[highs - 1] < earlier[:, None])).any(axis=1)
+        return map(_Lookup, starts[leads], sizes[leads], earlier[leads], extents[leads], reach[leads])
+
+    def _earlier_holders(self, starts: np.ndarray) -> np.ndarray:
+        """Per passage: how many holders come before those of its own text that have no passage wholly further up."""
+        owners = self._owners[starts]
+        latest = self._text_order[owners] + starts - self._bounds[owners] - self._rule.words
+        return np.minimum(np.searchsorted(self._text_order, latest, "right"), owners)
+
+    def _matches_of(self, lookup: _Lookup) -> Iterator[tuple[tuple[int, int], tuple[int, int, int]]]:
+        rule, start, owner, ids, shifts = self._rule, lookup.start, self._owners[lookup.start], self._ids, self._shifts
         wanted, word = self._wanted[start : start + rule.shingles], start + shifts[owner]
-        for holders in self._possible_partners(start):
+        for possible in self._possible_partners(lookup):
+            if not len(holders := self._sharing_enough(start, lookup.size, possible)):
+                continue
             theirs = ranges(self._bounds[holders], self._passages[holders])
             holders = self._owners[theirs]
             theirs = theirs[(ids[holders] < ids[owner]) | (theirs + shifts[holders] + rule.words <= word)]
@@ -98,52 +205,49 @@ class _Holders:
             for lead, trail, source in zip(leads[similar], trails[similar], ids[self._owners[theirs[similar]]]):
                 if (gained := wanted[lead : rule.shingles - trail]).any():
                     gained[:] = False
-                    yield self._holders[owner]["document"], (word + lead, word + rule.words - trail, source)
+                    yield (ids[owner], self._text_hashes[owner]), (word + lead, word + rule.words - trail, source)
                     if not wanted.any():
                         return
 
-    def _possible_partners(self, start: int) -> Iterator[np.ndarray]:
-        """The earlier holders that could match a passage, a few at a time.
-
-        A partner that lacks the passage's r rarest shingles shares at most the others, which limits its own size.
-        """
-        (keys, holders), scale = self._postings, self._rule.shingles + 1
-        tokens, at = np.unique(self._rows[start], return_index=True)
-        lows = np.searchsorted(keys, tokens * scale)
-        frequencies = (np.searchsorted(keys, (tokens + 1) * scale) - lows) * self._known[start + at]
-        rarest, lacking = np.argsort(frequencies, kind="stable"), np.arange(len(tokens))
-        shared, similarity = len(tokens) - lacking, self._rule.similarity
-        largest = np.minimum((shared / similarity - lacking + _ROUNDING).astype(np.int64), scale - 1)
-        usable = (largest >= similarity * len(tokens) - _ROUNDING) & (frequencies[rarest] > 0)
-        rarest = rarest[usable]
-        highs = np.searchsorted(keys, tokens[rarest] * scale + largest[usable], "right")
-        tried, step, owner = set(), 2, self._owners[start]
-        for low, high in zip(lows[rarest].tolist(), highs.tolist()):
-            while low < high:
+    def _possible_partners(self, lookup: _Lookup) -> Iterator[np.ndarray]:
+        """The earlier holders that could match a passage, a few at a time, for as long as one could settle more."""
+        start, _, earlier, extents, reach = lookup
+        (_, holders, _), wanted = self._postings, self._wanted[start : start + self._rule.shingles]
+        tried, step = set(), 2
+        for rank in np.flatnonzero(extents[:, 0] < extents[:, 1]):
+            low, high = extents[rank].tolist()
+            while low < high and wanted[reach >= rank].any():
                 found = holders[low : min(low + step, high)]
-                if fresh := sorted(set(found[found < owner].tolist()) - tried):
+                if fresh := sorted(set(found[found < earlier].tolist()) - tried):
                     tried.update(fresh)
                     yield np.array(fresh)
-                low, step = low + step, min(2 * step, max(PASSAGES_AT_ONCE // scale, 1))
+                low, step = low + step, min(2 * step, max(PASSAGES_AT_ONCE // (self._rule.shingles + 1), 1))
 
-    def _sizes(self, starts: np.ndarray) -> np.ndarray:
-        parts = range(0, len(starts), PASSAGES_AT_ONCE)
-        return np.concatenate([distinct(self._rows[starts[at : at + PASSAGES_AT_ONCE]]) for at in parts])
+    def _sharing_enough(self, start: int, size: int, holders: np.ndarray) -> np.ndarray:
+        """Those of the holders whose passages, all together, have as many of a passage's shingles as a match takes."""
+        lengths, similarity = self._passages[holders] + self._rule.shingles - 1, self._rule.similarity
+        self._is_own[self._rows[start]] = True
+        is_shared = self._is_own[self._tokens[ranges(self._bounds[holders], lengths)]]
+        self._is_own[self._rows[start]] = False
+        shared = np.add.reduceat(is_shared, offsets_of(lengths)[:-1], dtype=np.int64)
+        return holders[shared * (1 + similarity) >= similarity * (size + self._smallest[holders]) - _ROUNDING]
 
     @cached_property
-    def _rows(self) -> np.ndarray:
-        return sliding_window_view(self._tokens, self._rule.shingles)
+    def _sizes(self) -> np.ndarray:
+        """Per passage: the number of its distinct shingles."""
+        parts = range(0, len(self._starts), PASSAGES_AT_ONCE)
+        return np.concatenate([distinct(self._rows[self._starts[at : at + PASSAGES_AT_ONCE]]) for at in parts])
 
     @cached_property
-    def _places(self) -> tuple[np.ndarray, np.ndarray]:
-        """Per holder: its doc_id, and what turns its positions here into those in its text."""
-        ids, starts = np.array([(holder["document"]["doc_id"], holder["start"]) for holder in self._holders]).T
-        return ids, starts - self._bounds[:-1]
+    def _smallest(self) -> np.ndarray:
+        """Per holder: the size of its smallest passage."""
+        return np.minimum.reduceat(self._sizes, offsets_of(self._passages)[:-1])
 
     @cached_property
-    def _postings(self) -> tuple[np.ndarray, np.ndarray]:
-        """Sorted keys, made of a shingle and the size of its holder's smallest passage, and the holder of each."""
-        smallest = np.minimum.reduceat(self._sizes(self._starts), offsets_of(self._passages)[:-1])
-        keys = self._tokens * (self._rule.shingles + 1) + smallest[self._owners]
-        order = np.argsort(keys, kind="stable")
-        return keys[order], self._owners[order]
+    def _postings(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Sorted keys of a token and its holder's `_smallest`, their holders, and the token's earliest one so far."""
+        scale, count = self._rule.shingles + 1, len(self._ids)
+        keys = self._tokens.astype(np.int64) * scale + self._smallest[self._owners]
+        keys, holders = np.divmod(np.sort(keys * count + self._owners), count)
+        apart = keys // scale * count
+        return keys, holders.astype(np.int32), (np.minimum.accumulate(holders - apart) + apart).astype(np.int32)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain, count
+from itertools import chain, count, islice
 from operator import itemgetter
 
 import numpy as np
@@ -132,9 +132,9 @@ def verify_candidates(texts: list[bytes], candidates: list[list[dict]], rule: Pa
     for step in range(rule.words):
         hashes = hashes * MIXER + words.hashes[unmatched + step]
     text = words.text_at(unmatched)
-    starts = unmatched - words.bounds[text]
-    for number, *passage in zip(text.tolist(), starts.tolist(), hashes.view(np.int64).tolist()):
-        verdicts[number][1].append(tuple(passage))
+    hashed = zip((unmatched - words.bounds[text]).tolist(), hashes.view(np.int64).tolist())
+    for (_, listed), size in zip(verdicts, np.bincount(text).tolist()):
+        listed.extend(islice(hashed, size))
     return verdicts
 
 
@@ -154,6 +154,10 @@ def compare(own: np.ndarray, theirs: np.ndarray, similarity: float) -> tuple[np.
     similar = (own == theirs).all(axis=1)
     lead, trail = np.zeros((2, len(own)), np.int64)
     unequal = np.flatnonzero(~similar)
+    # Half of each hash is sorted faster and never overstates the union, which rules most pairs out by its size alone.
+    halves = np.hstack([own, theirs], dtype=np.uint32, casting="unsafe")[unequal]
+    least_union = distinct(halves)
+    unequal = unequal[(halves.shape[1] - least_union) / least_union >= similarity]
     own, theirs = own[unequal], theirs[unequal]
     union = distinct(np.hstack([own, theirs]))
     near = (distinct(own) + distinct(theirs) - union) / union >= similarity

@@ -128,19 +128,18 @@ def _open_holders(texts: DataFrame, windows: DataFrame, verdicts: DataFrame, rul
         .agg(F.collect_set(F.struct("signature", "root_and_reach")).alias("windows"))
     )
     by_text = F.map_from_entries(F.collect_list(F.struct("text_hash", "spans"))).alias("by_text")
-    spans = F.try_element_at("by_text", document_key().text_hash)
-    holders = map_texts(partial(partners.read_windows, rule=rule), partners.HOLDERS_TYPE, "text", "windows", spans)
+    text_hash = document_key().text_hash.alias("text_hash")
+    spans = F.try_element_at("by_text", text_hash).alias("spans")
     return (
         texts.join(growing(per_document), "doc_id")
         .join(growing(found.groupBy("doc_id").agg(by_text)), "doc_id", "left")
-        .select(document_key(), F.inline(holders))
+        .select(F.col("doc_id").cast("long"), text_hash, F.col("text").alias("text"), "windows", spans)
+        .mapInArrow(partial(partners.read_windows, rule=rule), partners.HOLDER_SCHEMA)
     )
 
 
 def _near_repeats(holders: DataFrame, rule: PassageRule) -> DataFrame:
     """(document, span) for the matches among the holders of a signature. Of equal ones, only the first takes part."""
-    first = F.min(F.struct("document", "start", "settled")).alias("first")
-    firsts = holders.groupBy("signature", "shingles").agg(first).select("signature", "shingles", "first.*")
-    ordered = firsts.repartition("signature").sortWithinPartitions("signature", "document", "start")
+    ordered = holders.repartition("signature").sortWithinPartitions(*partners.HOLDER_ORDER)
     match = partial(partners.match_holders, rule=rule, result=arrow_type(partners.MATCH_SCHEMA))
     return stored(ordered.mapInArrow(match, partners.MATCH_SCHEMA))

@@ -1,14 +1,16 @@
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from millpond.llm import queries
+from millpond.llm import partners, queries
 from millpond.llm.arrays import offsets_of
 from millpond.llm.compact_windows import compact_windows, join_windows
-from millpond.llm.passages import PassageRule
+from millpond.llm.frames import arrow_type
+from millpond.llm.passages import PassageRule, compare
 from millpond.llm.substring_dedup import remove_repeated_passages
 from tests.llm.corpus import Prose, assert_clashing_columns_survive, table, with_clashing_columns
 
@@ -115,6 +117,24 @@ def test_a_repeat_is_found_although_an_earlier_text_holds_nearly_all_of_it(spark
     assert {row.doc_id: row.removed_spans for row in cleaned if row.removed_spans} == expected
 
 
+def test_the_holders_of_a_common_passage_are_not_compared_in_all_pairs(spark, monkeypatch):
+    prose, rule, count, compared = Prose(6), PassageRule(), 200, []
+    monkeypatch.setattr(partners, "compare", lambda own, *others: compared.append(len(own)) or compare(own, *others))
+    common = prose.words(49)
+    # The word before each copy is known only from a text that shares too little, so no other copy can add it.
+    texts = [[f"edge{n}", *common[:4], *prose.words(45)] for n in range(count)]
+    texts += [[f"edge{n}", *common] for n in range(count)] + [["edge7", *common[:-1], "other"]]
+    window, span = {"signature": 1, "root_and_reach": 0}, {"start": 1, "end": 50}
+    rows = [
+        {"doc_id": doc_id, "text_hash": 0, "text": " ".join(words), "windows": [window], "spans": [span]}
+        for doc_id, words in enumerate(texts)
+    ]
+    holders = partners.read_windows([pa.RecordBatch.from_pylist(rows)], rule)
+    matches = pa.Table.from_batches(partners.match_holders(holders, rule, arrow_type(partners.MATCH_SCHEMA)))
+    assert matches["span"].to_pylist() == [{"start": 0, "end": 49, "source_id": count + 7}]
+    assert sum(compared) < count
+
+
 @pytest.mark.parametrize("rule", [PassageRule(), PassageRule(words=12, shingle_words=2)])
 def test_a_tangle_of_copies_is_cleaned_alike_in_any_partitioning(spark, rule):
     prose = Prose(3)
