@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from typing import NamedTuple
 
 import numpy as np
 
-from millpond.llm.arrays import offsets_of, ranges
+from millpond.llm.arrays import offsets_of
 
 # A bound and a product are summed in different orders, so they may differ by this much when they should be equal.
 _ROUNDING = 1e-12
@@ -20,30 +21,34 @@ class SparseVector(NamedTuple):
 class BlockMaxIndex:
     """The commonest terms' weights in blocks of vectors, with each block's largest, and postings for all other terms.
 
-    Weights are kept in single precision, and products are summed in double.
+    Weights are kept in single precision, and products are summed in double. The vectors are read twice, one at a time,
+    so building the index takes little more memory than the index itself.
     """
 
     def __init__(
-        self, vectors: list[SparseVector], term_count: int, block_size: int = 64, common_terms: int = 192
+        self, vectors: Iterable[SparseVector], term_count: int, block_size: int = 64, common_terms: int = 192
     ) -> None:
-        self._shape = blocks, _ = -(-len(vectors) // block_size), block_size
-        terms = np.concatenate([np.empty(0, np.int32)] + [vector.terms for vector in vectors], dtype=np.int32)
-        weights = np.concatenate([np.empty(0)] + [vector.weights for vector in vectors], dtype=np.float32)
-        numbers = np.repeat(np.arange(len(vectors), dtype=np.int32), [len(vector.terms) for vector in vectors])
-
-        common = np.argsort(-np.bincount(terms, minlength=term_count), kind="stable")[:common_terms]
-        self._rows = np.full(term_count, -1, np.int32)
-        self._rows[common] = np.arange(len(common))
-        rare = self._rows[terms] < 0
-        table = np.zeros((len(common), blocks * block_size), np.float32)
-        table[self._rows[terms[~rare]], numbers[~rare]] = weights[~rare]
+        sizes, count = np.zeros(term_count, np.int32), 0
+        for vector in vectors:
+            sizes[vector.terms] += 1
+            count += 1
+        self._shape = blocks, _ = -(-count // block_size), block_size
+        common = np.argsort(-sizes, kind="stable")[:common_terms].copy()
+        self._rows = np.full(term_count, -1, np.min_scalar_type(-1 - common_terms))
+        self._rows[common], sizes[common] = np.arange(len(common)), 0
+
+        self._starts = offsets_of(sizes).astype(np.uint32)
+        self._numbers = np.empty(self._starts[-1], np.min_scalar_type(count))
+        self._weights = np.empty(self._starts[-1], np.float32)
+        table, free = np.zeros((len(common), blocks * block_size), np.float32), self._starts.copy()
+        for number, (terms, weights) in enumerate(vectors):
+            rare = self._rows[terms] < 0
+            table[self._rows[terms[~rare]], number] = weights[~rare]
+            places = free[terms[rare]]
+            self._numbers[places], self._weights[places], free[terms[rare]] = number, weights[rare], places + 1
         self._blocks = table.reshape(len(common), *self._shape)
         self._block_max = self._blocks.max(axis=2).astype(np.float64)
 
-        order = np.argsort(terms[rare], kind="stable")
-        self._numbers, self._weights = numbers[rare][order], weights[rare][order]
-        self._starts = offsets_of(np.bincount(terms[rare], minlength=term_count)).astype(np.uint32)
-
     def search(self, query: SparseVector, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The numbers and products of the `k` best vectors that share a term with the query. Ties go to the smaller.
 
@@ -57,11 +62,8 @@ class BlockMaxIndex:
         numbers, products = np.empty(0, np.int64), np.empty(0)
         step, least = 16, 0.0
         while len(waiting):
-            blocks = waiting[:step]
-            scores = rare_products[blocks] + np.einsum("t,tbv->bv", weights, self._blocks[rows[:, None], blocks])
-            block, place = np.nonzero(scores >= least if least else scores)
-            numbers = np.concatenate([numbers, blocks[block] * self._shape[1] + place])
-            products = np.concatenate([products, scores[block, place]])
+            found, scores = self._best_in(np.sort(waiting[:step]), rows, weights, rare_products, k)
+            numbers, products = np.concatenate([numbers, found]), np.concatenate([products, scores])
             best = np.lexsort((numbers, -products))[:k]
             numbers, products, waiting = numbers[best], products[best], waiting[step:]
             if len(best) == k:
@@ -70,9 +72,27 @@ class BlockMaxIndex:
             step *= 4
         return numbers, products
 
+    def _best_in(
+        self, blocks: np.ndarray, rows: np.ndarray, weights: np.ndarray, rare_products: np.ndarray, k: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers and products of the vectors that may be among the `k` best of some blocks.
+
+        Single precision finds them, with a margin beyond its rounding error, and only their products are made exact.
+        """
+        count, size = self._shape
+        rare = rare_products[blocks].ravel()
+        cells = self._blocks.reshape(-1, size).take(rows[:, None].astype(np.int64) * count + blocks, axis=0)
+        common = cells.reshape(len(rows), len(rare))
+        rough = rare + np.einsum("t,tv->v", weights.astype(np.float32), common)
+        margin = 2 * (len(rows) + 2) * float(np.finfo(np.float32).eps)
+        places = np.flatnonzero(rough > (np.partition(rough, -k)[-k] * (1 - margin) if k < len(rough) else 0))
+        exact = np.multiply(common.T[places], weights, order="C").sum(axis=1)
+        return blocks[places // size] * size + places % size, rare[places] + exact
+
     def _rare_products(self, query: SparseVector) -> np.ndarray:
-        starts = self._starts[query.terms].astype(np.int64)
-        sizes = self._starts[query.terms + 1] - starts
-        postings = ranges(starts, sizes)
-        shares = self._weights[postings] * np.repeat(query.weights, sizes)
-        return np.bincount(self._numbers[postings], shares, self._shape[0] * self._shape[1]).reshape(self._shape)
+        starts, ends = self._starts[query.terms], self._starts[query.terms + 1]
+        postings = [slice(0), *map(slice, starts.tolist(), ends.tolist())]
+        shares, products = np.repeat(query.weights, ends - starts), np.zeros(self._shape)
+        shares *= np.concatenate([self._weights[each] for each in postings])
+        np.add.at(products.reshape(-1), np.concatenate([self._numbers[each] for each in postings]), shares)
+        return products

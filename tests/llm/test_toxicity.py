@@ -1,3 +1,4 @@
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -44,6 +45,17 @@ def test_the_index_finds_what_a_full_scan_finds(block_size, k, common_terms):
         assert [found.tolist() for found in index.search(query, k)] == [best, products[best].tolist()]
 
 
+def test_building_the_index_takes_little_more_memory_than_its_postings():
+    vectors = [SparseVector(np.arange(n % 20, 10_000, 20), np.ones(500)) for n in range(2000)]
+    tracemalloc.start()
+    try:
+        BlockMaxIndex(vectors, 10_000)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 12 * 2000 * 500
+
+
 def test_unseen_documents_are_judged_right_and_with_evidence(spark, corpus, model):
     assert sorted(model.terms) == sorted(SLURS)
     for row in score_toxicity(table(spark, list(corpus.items())[400:]), model).collect():
