@@ -1,9 +1,22 @@
 """More input must make more tasks, not larger ones."""
 
+from millpond.session import scoped_conf
+from millpond.streaming.flow import feed
 from millpond.streaming.throttle import let_in
+from tests.support import Inbox, bag
 
 
 def test_a_higher_rate_limit_spreads_its_rows_over_more_tasks(spark):
     rps = 200_000 * spark.sparkContext.defaultParallelism
     fewer, more = (let_in(spark.range(100), limit).rdd.getNumPartitions() for limit in (rps, 4 * rps))
     assert more >= 3 * fewer
+
+
+def test_a_batch_of_many_files_is_read_a_few_to_a_task(spark, tmp_path, work_dir):
+    inbox, count, tasks = Inbox(spark, tmp_path, "text_messages"), 24, []
+    for _ in range(count):
+        inbox.add([("text",)])
+    with scoped_conf(spark, {"spark.sql.files.minPartitionNum": "1", "spark.sql.files.maxPartitionBytes": "1g"}):
+        feed(inbox.stream, work_dir, lambda batch, _: tasks.extend(bag(batch, F.spark_partition_id()).values())).drain()
+        assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "1g"
+    assert sum(tasks) == count and max(tasks) <= 4
