@@ -1,9 +1,12 @@
 """More input must make more tasks, not larger ones."""
 
+import pyarrow.parquet as pq
+
 from millpond.session import scoped_conf
+from millpond.storage.topics import Destination
 from millpond.streaming.flow import feed
 from millpond.streaming.throttle import let_in
-from tests.support import Inbox, bag
+from tests.support import Inbox, bag, data_files
 
 
 def test_a_higher_rate_limit_spreads_its_rows_over_more_tasks(spark):
@@ -20,3 +23,9 @@ def test_a_batch_of_many_files_is_read_a_few_to_a_task(spark, tmp_path, work_dir
         feed(inbox.stream, work_dir, lambda batch, _: tasks.extend(bag(batch, F.spark_partition_id()).values())).drain()
         assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "1g"
     assert sum(tasks) == count and max(tasks) <= 4
+
+
+def test_a_large_file_that_is_handed_on_can_be_divided_between_tasks(spark, work_dir):
+    Destination.folder(work_dir).send(spark.range(0, 1_500_000, numPartitions=1).select(F.xxhash64("id")), 0)
+    (footer,) = map(pq.read_metadata, data_files(work_dir))
+    assert footer.num_rows == 1_500_000 and footer.num_row_groups >= 3
