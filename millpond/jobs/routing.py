@@ -5,7 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from millpond.functions.routes import Route
+from millpond.session import scoped_conf, scoped_defaults
 from millpond.storage.workspace import write_table
+from millpond.task_sizes import TASK_BYTES, small_splits
+
+# A task keeps a file open per folder. Only beyond so many does it sort the rest of its rows by folder.
+_WITHOUT_SORTING = {"spark.sql.maxConcurrentOutputFileWriters": "32"}
 
 
 def write_partitions(rows: DataFrame, path: str, route: Route, column: str, partitions: int) -> DataFrame:
@@ -14,4 +19,7 @@ def write_partitions(rows: DataFrame, path: str, route: Route, column: str, part
     Every task writes to every folder. Nothing is shuffled, and a few partitions or a hot key don't limit the
     number of tasks.
     """
-    return write_table(rows.withColumn("partition_no", route.partition(column, partitions)), path, "partition_no")
+    spark, routed = rows.sparkSession, rows.withColumn("partition_no", route.partition(column, partitions))
+    with scoped_defaults(spark, _WITHOUT_SORTING), scoped_conf(spark, small_splits(spark)):
+        # Every open file holds a row group in memory.
+        return write_table(routed, path, "partition_no", **{"parquet.block.size": TASK_BYTES})

@@ -1,7 +1,12 @@
 """More input must make more tasks, not larger ones."""
 
+import time
+from pathlib import Path
+
 import pyarrow.parquet as pq
 
+from millpond.functions.routes import Route
+from millpond.jobs.routing import write_partitions
 from millpond.session import scoped_conf
 from millpond.storage.topics import Destination
 from millpond.streaming.flow import feed
@@ -29,3 +34,17 @@ def test_a_large_file_that_is_handed_on_can_be_divided_between_tasks(spark, work
     Destination.folder(work_dir).send(spark.range(0, 1_500_000, numPartitions=1).select(F.xxhash64("id")), 0)
     (footer,) = map(pq.read_metadata, data_files(work_dir))
     assert footer.num_rows == 1_500_000 and footer.num_row_groups >= 3
+
+
+def test_routed_rows_are_written_while_their_task_is_still_reading(spark, work_dir):
+    def end_once_written(batches):
+        yield from batches
+        deadline = time.time() + 20
+        while not any(Path(work_dir).rglob("*.parquet")):
+            if time.time() > deadline:
+                raise TimeoutError("the task holds its rows back")
+            time.sleep(0.05)
+
+    rows = spark.range(0, 100_000, numPartitions=1).mapInArrow(end_once_written, "id long")
+    routed = write_partitions(rows, work_dir, Route.MODULO, "id", 4)
+    assert sorted(routed.groupBy("partition_no").count().collect()) == [(number, 25_000) for number in range(4)]
