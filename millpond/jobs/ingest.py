@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from millpond.functions.records import is_record
 from millpond.sources.published import LOG_POSITION, parse_records
 from millpond.storage import files
+from millpond.task_sizes import sized_for
 
 _PLACE = "run_id bigint, log_partition int, log_offset bigint, appended_ms bigint"
 
@@ -25,13 +26,13 @@ class RecordStore:
 
     def load(self, topic_records: DataFrame) -> None:
         records = _unseen(parse_records(topic_records), self.records())
-        # Rebalancing keeps the files few, and still splits a long run over many tasks.
-        records.hint("rebalance", "run_id").write.mode("append").partitionBy("run_id").parquet(self._records_path)
-
         text = F.coalesce("value", F.lit(""))
         status = F.when(text == "", "missing").otherwise("malformed").alias("status")
         broken = topic_records.where(~is_record(text)).select(*LOG_POSITION, "appended_ms", status, "value")
-        _unseen(broken, self.quarantined()).write.mode("append").parquet(self._quarantine_path)
+        with sized_for(self._spark, topic_records.count()):
+            # Rebalancing keeps the files few, and still splits a long run over many tasks.
+            records.hint("rebalance", "run_id").write.mode("append").partitionBy("run_id").parquet(self._records_path)
+            _unseen(broken, self.quarantined()).write.mode("append").parquet(self._quarantine_path)
 
     def records(self) -> DataFrame:
         return self._read(self._records_path, f"{_PLACE}, seq bigint, latency_ms bigint")

@@ -6,6 +6,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 
 from millpond.functions.routes import Route
+from millpond.jobs.ingest import RecordStore
 from millpond.jobs.routing import write_partitions
 from millpond.session import scoped_conf
 from millpond.storage.topics import Destination
@@ -48,3 +49,16 @@ def test_routed_rows_are_written_while_their_task_is_still_reading(spark, work_d
     rows = spark.range(0, 100_000, numPartitions=1).mapInArrow(end_once_written, "id long")
     routed = write_partitions(rows, work_dir, Route.MODULO, "id", 4)
     assert sorted(routed.groupBy("partition_no").count().collect()) == [(number, 25_000) for number in range(4)]
+
+
+def long_run(spark, records, tasks):
+    return spark.range(0, records, numPartitions=tasks).selectExpr(
+        "1L as run_id", "0 as log_partition", "id as log_offset", "id as appended_ms", "id || ',1.0E-6' as value"
+    )
+
+
+def test_a_large_load_is_divided_however_few_partitions_the_session_has(spark, work_dir):
+    with scoped_conf(spark, {"spark.sql.shuffle.partitions": "1"}):
+        RecordStore(spark, work_dir).load(long_run(spark, 1_200_000, tasks=4))
+    written = [pq.read_metadata(path).num_rows for path in data_files(work_dir)]
+    assert sum(written) == 1_200_000 and max(written) < 1_000_000
