@@ -16,6 +16,7 @@ from millpond.plans.chain import Stage
 from millpond.reports.latency import latency_distribution
 from millpond.sources.published import parse_records
 from millpond.storage.workspace import materialize
+from millpond.task_sizes import sized_for
 
 _REGION = ["run_id", "region_no"]
 _CELL = ["run_id", "cell"]
@@ -59,6 +60,18 @@ def latency_during_snapshots(topic_records: DataFrame, snapshot_log: DataFrame)
     Time is cut into cells, and a record is joined with one row: the snapshots that start in its cell, and how far
     all earlier ones reach. Neither overlapping nor very long snapshots multiply any rows.
     """
+    phase = ["run_id", "during_snapshot"]
+    with sized_for(topic_records.sparkSession, topic_records.count()):
+        latencies = latency_distribution(_with_snapshot_flag(topic_records, snapshot_log), *phase)
+    return latencies.groupBy(*phase).agg(
+        row_count().alias("records"),
+        mean("latency_ms").alias("mean_ms"),
+        percentile("latency_ms", 50).alias("p50_ms"),
+        percentile("latency_ms", 99).alias("p99_ms"),
+    )
+
+
+def _with_snapshot_flag(topic_records: DataFrame, snapshot_log: DataFrame) -> DataFrame:
     starting = (
         snapshot_log.where(is_completed())
         .groupBy("run_id", "started_ms")
@@ -73,17 +86,7 @@ def latency_during_snapshots(topic_records: DataFrame, snapshot_log: DataFrame)
     time = F.col("appended_ms")
     covered = (time <= F.col("reach_ms")) | F.exists("spans", lambda s: time.between(s.started_ms, s.completed_ms))
     records = join_lookup(parse_records(topic_records).select("*", cell), cover, _CELL)
-    phase = ["run_id", "during_snapshot"]
-    return (
-        latency_distribution(records.withColumn("during_snapshot", F.coalesce(covered, F.lit(False))), *phase)
-        .groupBy(*phase)
-        .agg(
-            row_count().alias("records"),
-            mean("latency_ms").alias("mean_ms"),
-            percentile("latency_ms", 50).alias("p50_ms"),
-            percentile("latency_ms", 99).alias("p99_ms"),
-        )
-    )
+    return records.withColumn("during_snapshot", F.coalesce(covered, F.lit(False)))
 
 
 def buffers_at_snapshots(snapshot_log: DataFrame, emissions: DataFrame, stage: Stage, parallelism: int) -> DataFrame:

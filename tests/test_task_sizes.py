@@ -8,11 +8,12 @@ import pyarrow.parquet as pq
 from millpond.functions.routes import Route
 from millpond.jobs.ingest import RecordStore
 from millpond.jobs.routing import write_partitions
+from millpond.reports.snapshots import latency_during_snapshots
 from millpond.session import scoped_conf
 from millpond.storage.topics import Destination
 from millpond.streaming.flow import feed
 from millpond.streaming.throttle import let_in
-from tests.support import Inbox, bag, data_files
+from tests.support import Inbox, bag, data_files, frame
 
 
 def test_a_higher_rate_limit_spreads_its_rows_over_more_tasks(spark):
@@ -62,3 +63,17 @@ def test_a_large_load_is_divided_however_few_partitions_the_session_has(spark, w
         RecordStore(spark, work_dir).load(long_run(spark, 1_200_000, tasks=4))
     written = [pq.read_metadata(path).num_rows for path in data_files(work_dir)]
     assert sum(written) == 1_200_000 and max(written) < 1_000_000
+
+
+def test_many_records_meet_their_snapshots_in_several_tasks(spark):
+    context, snapshots = spark.sparkContext, frame(spark, "snapshot_log", [(1, 1, 0, 10, 19, 0, None)]).coalesce(1)
+    context.setLocalProperty("spark.jobGroup.id", "snapshots")
+    try:
+        with scoped_conf(spark, {"spark.sql.shuffle.partitions": "1", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+            phases = latency_during_snapshots(long_run(spark, 1_200_000, tasks=2), snapshots)
+            assert set(bag(phases, "during_snapshot", "records")) == {(True, 10), (False, 1_199_990)}
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = (stage for job in tracker.getJobIdsForGroup("snapshots") for stage in tracker.getJobInfo(job).stageIds)
+    assert max(info.numCompletedTasks for info in map(tracker.getStageInfo, stages) if info) >= 3
