@@ -4,6 +4,7 @@ import time
 from pathlib import Path
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from millpond.functions.routes import Route
 from millpond.jobs.ingest import RecordStore
@@ -11,6 +12,7 @@ from millpond.jobs.routing import write_partitions
 from millpond.reports.snapshots import latency_during_snapshots
 from millpond.session import scoped_conf
 from millpond.storage.topics import Destination
+from millpond.streaming.first_seen import registered_in
 from millpond.streaming.flow import feed
 from millpond.streaming.throttle import let_in
 from tests.support import Inbox, bag, data_files, frame
@@ -77,3 +79,15 @@ def test_many_records_meet_their_snapshots_in_several_tasks(spark):
     tracker = context.statusTracker()
     stages = (stage for job in tracker.getJobIdsForGroup("snapshots") for stage in tracker.getJobInfo(job).stageIds)
     assert max(info.numCompletedTasks for info in map(tracker.getStageInfo, stages) if info) >= 3
+
+
+def test_emissions_far_from_any_overruled_one_are_not_shuffled(spark):
+    offered = spark.range(0, 1000, numPartitions=1).selectExpr(
+        "1L as run_id", "id as seq", "7L as first_seen_ms", "1L as precedence", "false as overrules"
+    )
+    batch = offered.union(spark.sql("select 1L, 3L, 5L, 0L, true"))
+    conf = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with scoped_conf(spark, conf):
+        rows = registered_in(batch).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted((row.seq, row.first_seen_ms) for row in rows) == [(seq, 5 if seq == 3 else 7) for seq in range(1000)]
+    assert len({row.task for row in rows if row.seq >= 100}) == 1
