@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
 
 from millpond.llm.arrays import offsets_of
 
-# A bound and a product are summed in different orders, so they may differ by this much when they should be equal.
-_ROUNDING = 1e-12
+_BLOCKS_PER_SEGMENT = 16
+# So many postings are copied as one item.
+_PAGE = 32
+# A segment may have so many times the average number of common terms.
+_MAX_TERM_SHARE = 8
+# These bound the memory of a search, and keep most of its arrays in the CPU's cache.
+_QUERIES_AT_ONCE, _PRODUCTS_AT_ONCE, _WEIGHTS_AT_ONCE = 64, 1 << 20, 1 << 16
 
 
 class SparseVector(NamedTuple):
@@ -18,9 +24,18 @@ class SparseVector(NamedTuple):
     weights: np.ndarray
 
 
+class _Segment(NamedTuple):
+    """Neighbouring blocks: the columns of their common terms, each vector's weights there, and each block's largest."""
+
+    columns: np.ndarray
+    table: np.ndarray
+    block_max: np.ndarray
+
+
 class BlockMaxIndex:
-    """The commonest terms' weights in blocks of vectors, with each block's largest, and postings for all other terms.
+    """The common terms' weights in blocks of vectors, with each block's largest, and postings for all other weights.
 
+    Each segment of blocks has common terms of its own, `common_terms` on average, so like vectors should be neighbours.
     Weights are kept in single precision, and products are summed in double. The vectors are read twice, one at a time,
     so building the index takes little more memory than the index itself.
     """
@@ -28,71 +43,147 @@ class BlockMaxIndex:
     def __init__(
         self, vectors: Iterable[SparseVector], term_count: int, block_size: int = 64, common_terms: int = 192
     ) -> None:
-        sizes, count = np.zeros(term_count, np.int32), 0
-        for vector in vectors:
-            sizes[vector.terms] += 1
-            count += 1
-        self._shape = blocks, _ = -(-count // block_size), block_size
-        common = np.argsort(-sizes, kind="stable")[:common_terms].copy()
-        self._rows = np.full(term_count, -1, np.min_scalar_type(-1 - common_terms))
-        self._rows[common], sizes[common] = np.arange(len(common)), 0
+        length = _BLOCKS_PER_SEGMENT * block_size
+        common, sizes = _divide_terms(vectors, term_count, length, common_terms)
+        self._shape = len(common), _BLOCKS_PER_SEGMENT, block_size
+        # Column 0 is for the terms that are common nowhere, and is never read.
+        anywhere = np.unique(np.concatenate([np.empty(0, np.int64), *common]))
+        self._columns, self._width = np.zeros(term_count, np.min_scalar_type(len(anywhere))), len(anywhere) + 1
+        self._columns[anywhere] = np.arange(1, self._width)
 
         self._starts = offsets_of(sizes).astype(np.uint32)
-        self._numbers = np.empty(self._starts[-1], np.min_scalar_type(count))
-        self._weights = np.empty(self._starts[-1], np.float32)
-        table, free = np.zeros((len(common), blocks * block_size), np.float32), self._starts.copy()
-        for number, (terms, weights) in enumerate(vectors):
-            rare = self._rows[terms] < 0
-            table[self._rows[terms[~rare]], number] = weights[~rare]
-            places = free[terms[rare]]
-            self._numbers[places], self._weights[places], free[terms[rare]] = number, weights[rare], places + 1
-        self._blocks = table.reshape(len(common), *self._shape)
-        self._block_max = self._blocks.max(axis=2).astype(np.float64)
+        self._numbers = np.zeros(self._starts[-1] + _PAGE, np.min_scalar_type(len(common) * length))
+        self._weights = np.zeros(self._starts[-1] + _PAGE, np.float32)
+        unread, free = enumerate(vectors), self._starts.copy()
+        self._segments = [self._fill(islice(unread, length), terms, free) for terms in common]
 
     def search(self, query: SparseVector, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The numbers and products of the `k` best vectors that share a term with the query. Ties go to the smaller.
-
-        Blocks are read in falling order of what they could score, until none of the rest can reach the k-th best.
+        """The numbers and products of the `k` best vectors that share a term with the query. Ties go to the smaller."""
+        return next(self.search_all([query], k))
+
+    def search_all(self, queries: Iterable[SparseVector], k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """`search` for each of the queries. This is much faster, since several share each reading of a segment."""
+        at_once = min(_QUERIES_AT_ONCE, 1 + _PRODUCTS_AT_ONCE // max(np.prod(self._shape), 1))
+        waiting = iter(queries)
+        while some := list(islice(waiting, at_once)):
+            yield from self._search_together(some, k)
+
+    def _fill(self, numbered: Iterable[tuple[int, SparseVector]], common: np.ndarray, free: np.ndarray) -> _Segment:
+        """The segment of these vectors. Their other weights go to each term's next `free` place in the postings."""
+        _, blocks, block_size = self._shape
+        table, column_in_table = np.zeros((blocks * block_size, len(common)), np.float32), np.full(self._width, -1)
+        column_in_table[self._columns[common]] = np.arange(len(common))
+        for number, (terms, weights) in numbered:
+            columns = column_in_table[self._columns[terms]]
+            rare = columns < 0
+            table[number % len(table), columns[~rare]] = weights[~rare]
+            places = free[terms[rare]]
+            self._numbers[places], self._weights[places], free[terms[rare]] = number, weights[rare], places + 1
+        block_max = table.reshape(blocks, block_size, len(common)).max(axis=1)
+        return _Segment(self._columns[common].astype(np.intp), table, block_max.astype(np.float64))
+
+    def _search_together(self, queries: list[SparseVector], k: int) -> list[tuple[np.ndarray, np.ndarray]]:
+        asked, sizes = SparseVector(*map(np.concatenate, zip(*queries))), [len(query.terms) for query in queries]
+        weights, rare = np.zeros((len(queries), self._width)), self._rare_products(*asked, offsets_of(sizes))
+        weights[np.repeat(np.arange(len(queries)), sizes), self._columns[asked.terms]] = asked.weights
+
+        found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+        for segment_no, askers, places in self._contenders(weights, rare, k):
+            columns, table, _ = self._segments[segment_no]
+            numbers = segment_no * len(table) + places
+            common = np.multiply(table[places], weights.take(columns, axis=1)[askers], order="C").sum(axis=1)
+            found.append((askers, numbers, rare.reshape(len(queries), -1)[askers, numbers] + common))
+        askers, numbers, products = map(np.concatenate, zip(*found))
+        order = np.lexsort((numbers, -products, askers))
+        rankings = np.split(order, np.searchsorted(askers[order], np.arange(1, len(queries))))
+        return [(numbers[ranking[:k]], products[ranking[:k]]) for ranking in rankings]
+
+    def _contenders(
+        self, weights: np.ndarray, rare: np.ndarray, k: int
+    ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """The vectors that may be among a query's `k` best, as (segment, queries, places in the segment).
+
+        A query skips the segments in which no block can reach its k-th best so far. The others are read in single
+        precision, with a margin beyond its rounding error. The cheapest come first, and raise the bar for the rest.
         """
-        query = query._replace(weights=query.weights.astype(np.float64))
-        rare_products, rows = self._rare_products(query), self._rows[query.terms]
-        rows, weights = rows[rows >= 0], query.weights[rows >= 0]
-        bounds = weights @ self._block_max[rows] + rare_products.max(axis=1)
-        waiting = np.argsort(-bounds, kind="stable")[: np.count_nonzero(bounds)]
-        numbers, products = np.empty(0, np.int64), np.empty(0)
-        step, least = 16, 0.0
-        while len(waiting):
-            found, scores = self._best_in(np.sort(waiting[:step]), rows, weights, rare_products, k)
-            numbers, products = np.concatenate([numbers, found]), np.concatenate([products, scores])
-            best = np.lexsort((numbers, -products))[:k]
-            numbers, products, waiting = numbers[best], products[best], waiting[step:]
-            if len(best) == k:
-                least = products[-1]
-                waiting = waiting[bounds[waiting] >= least - _ROUNDING]
-            step *= 4
-        return numbers, products
-
-    def _best_in(
-        self, blocks: np.ndarray, rows: np.ndarray, weights: np.ndarray, rare_products: np.ndarray, k: int
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The numbers and products of the vectors that may be among the `k` best of some blocks.
-
-        Single precision finds them, with a margin beyond its rounding error, and only their products are made exact.
+        rare_max, best = rare.max(axis=3), np.zeros((len(weights), k))
+        widths = [len(segment.columns) for segment in self._segments]
+        discount = 1 - 2 * (max(widths, default=0) + 2) * float(np.finfo(np.float32).eps)
+        least = discount * _largest(best, rare_max.reshape(len(weights), -1))[:, 0]
+        seen = []
+        for segment_no in np.argsort(widths, kind="stable"):
+            columns, table, block_max = self._segments[segment_no]
+            common = weights.take(columns, axis=1)
+            askers = np.flatnonzero((common @ block_max.T + rare_max[:, segment_no]).max(axis=1) > least)
+            if not len(askers):
+                continue
+            rough = rare[askers, segment_no]
+            rough += (common[askers].astype(np.float32) @ table.T).reshape(rough.shape)
+            best[askers] = _largest(best[askers], rough.max(axis=1))
+            least = np.maximum(least, discount * best[:, 0])
+            cells = np.flatnonzero(rough > least[askers, None, None])
+            seen.append((segment_no, askers[cells // len(table)], cells % len(table), rough.take(cells)))
+
+        for segment_no, askers, places, rough in seen:
+            left = np.flatnonzero(rough > least[askers])
+            step = 1 + _WEIGHTS_AT_ONCE // (1 + len(self._segments[segment_no].columns))
+            for start in range(0, len(left), step):
+                yield segment_no, askers[left[start : start + step]], places[left[start : start + step]]
+
+    def _rare_products(self, terms: np.ndarray, weights: np.ndarray, edges: np.ndarray) -> np.ndarray:
+        """What the postings add to the products of queries that lie end to end, each between two `edges`.
+
+        Postings are copied by the page. What a term's last page holds of other terms is multiplied by 0.
         """
-        count, size = self._shape
-        rare = rare_products[blocks].ravel()
-        cells = self._blocks.reshape(-1, size).take(rows[:, None].astype(np.int64) * count + blocks, axis=0)
-        common = cells.reshape(len(rows), len(rare))
-        rough = rare + np.einsum("t,tv->v", weights.astype(np.float32), common)
-        margin = 2 * (len(rows) + 2) * float(np.finfo(np.float32).eps)
-        places = np.flatnonzero(rough > (np.partition(rough, -k)[-k] * (1 - margin) if k < len(rough) else 0))
-        exact = np.multiply(common.T[places], weights, order="C").sum(axis=1)
-        return blocks[places // size] * size + places % size, rare[places] + exact
-
-    def _rare_products(self, query: SparseVector) -> np.ndarray:
-        starts, ends = self._starts[query.terms], self._starts[query.terms + 1]
-        postings = [slice(0), *map(slice, starts.tolist(), ends.tolist())]
-        shares, products = np.repeat(query.weights, ends - starts), np.zeros(self._shape)
-        shares *= np.concatenate([self._weights[each] for each in postings])
-        np.add.at(products.reshape(-1), np.concatenate([self._numbers[each] for each in postings]), shares)
+        starts = self._starts[terms].astype(np.int64)
+        sizes = self._starts[terms + 1] - starts
+        pages = -(-sizes // _PAGE)
+        first_pages = offsets_of(pages)
+        page_starts = np.repeat(starts - _PAGE * first_pages[:-1], pages) + _PAGE * np.arange(first_pages[-1])
+        factors, repeats = np.column_stack([weights, np.zeros(len(terms))]), np.column_stack([sizes, -sizes % _PAGE])
+
+        # A part has the terms of one query, and only some of a long one.
+        cuts = np.union1d(edges, np.searchsorted(first_pages, np.arange(0, first_pages[-1], _WEIGHTS_AT_ONCE // _PAGE)))
+        number_pages, weight_pages = _pages(self._numbers), _pages(self._weights)
+        products = np.zeros((len(edges) - 1, *self._shape))
+        for asker, first, end in zip(np.searchsorted(edges, cuts, "right") - 1, cuts, cuts[1:]):
+            places = page_starts[first_pages[first] : first_pages[end]]
+            shares = factors[first:end].repeat(repeats[first:end].ravel())
+            shares *= weight_pages[places].view(np.float32)
+            numbers = number_pages[places].view(self._numbers.dtype).astype(np.intp)
+            np.add.at(products[asker].reshape(-1), numbers, shares)
         return products
+
+
+def _divide_terms(
+    vectors: Iterable[SparseVector], term_count: int, length: int, common_terms: int
+) -> tuple[list[np.ndarray], np.ndarray]:
+    """The common terms of every `length` vectors, and how many postings each term has beside them.
+
+    Those are chosen that spare a query the most postings, if queries hold terms about as often as the vectors do.
+    """
+    sizes, candidates, unread = np.zeros(term_count, np.int32), [], iter(vectors)
+    for first in unread:
+        holders = np.zeros(term_count, np.int32)
+        holders[first.terms] = 1
+        for vector in islice(unread, length - 1):
+            holders[vector.terms] += 1
+        held = np.flatnonzero(holders)
+        terms = held[np.argsort(-holders[held], kind="stable")[: _MAX_TERM_SHARE * common_terms]]
+        candidates.append(np.stack([np.full(len(terms), len(candidates)), terms, holders[terms]]))
+        sizes += holders
+
+    segment_nos, terms, holders = np.hstack([np.empty((3, 0), np.int64), *candidates])
+    chosen = np.argsort(-holders * sizes[terms], kind="stable")[: common_terms * len(candidates)]
+    np.subtract.at(sizes, terms[chosen], holders[chosen])
+    return [terms[chosen[segment_nos[chosen] == number]] for number in range(len(candidates))], sizes
+
+
+def _largest(best: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Per row the largest values of both tables, as many as `best` has, with the least of them first."""
+    return np.partition(np.hstack([best, others]), others.shape[1], axis=1)[:, others.shape[1] :]
+
+
+def _pages(values: np.ndarray) -> np.ndarray:
+    """A view whose items are the bytes of a page of values, from each place on."""
+    return np.ndarray(len(values) - _PAGE + 1, f"V{_PAGE * values.itemsize}", values, strides=values.itemsize)

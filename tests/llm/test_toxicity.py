@@ -15,6 +15,10 @@ LABELS = "doc_id long, label int"
 SLURS = ["grobnik", "snarfle", "vexlüm", "drubbish"]
 
 
+def sparse(row):
+    return SparseVector(np.flatnonzero(row), row[row > 0].astype(float))
+
+
 @pytest.fixture(scope="module")
 def corpus():
     """600 documents by doc_id, of which every fifth holds abusive words."""
@@ -45,6 +49,33 @@ def test_the_index_finds_what_a_full_scan_finds(block_size, k, common_terms):
         assert [found.tolist() for found in index.search(query, k)] == [best, products[best].tolist()]
 
 
+@pytest.mark.parametrize(("block_size", "common_terms", "k"), [(2, 5, 4), (8, 40, 15), (64, 0, 15), (64, 192, 2000)])
+def test_queries_searched_together_find_what_a_full_scan_finds(block_size, common_terms, k):
+    rng = np.random.default_rng(k)
+    # Three languages, whose common terms are rare in the others.
+    chances = np.repeat([np.roll(np.geomspace(0.9, 0.02, 300), 100 * language) for language in range(3)], 500, axis=0)
+    dense = rng.integers(1, 4, size=chances.shape) * (rng.random(chances.shape) < chances)
+    asked = np.vstack([np.zeros(300), dense[::10], np.ones(300), np.zeros((2, 300)), np.eye(300)[::50], np.zeros(300)])
+    index = BlockMaxIndex(list(map(sparse, dense)), 300, block_size, common_terms)
+    for found, products in zip(index.search_all(map(sparse, asked), k), asked @ dense.T, strict=True):
+        best = [number for number in np.argsort(-products, kind="stable")[:k] if products[number]]
+        assert [each.tolist() for each in found] == [best, products[best].tolist()]
+
+
+def test_products_too_close_for_single_precision_are_ranked_exactly():
+    index = BlockMaxIndex(list(map(sparse, np.eye(100))), 100, block_size=2)
+    ((numbers, _),) = index.search_all([sparse(1 + 1e-12 * np.arange(100))], 3)
+    assert numbers.tolist() == [99, 98, 97]
+
+
+def test_a_result_does_not_depend_on_the_other_queries():
+    rng = np.random.default_rng(0)
+    vectors = list(map(sparse, rng.random((1500, 300)) * (rng.random((1500, 300)) < np.geomspace(0.9, 0.02, 300))))
+    index = BlockMaxIndex(vectors, 300)
+    for query, together in zip(vectors, index.search_all(vectors[:100], 15)):
+        assert [each.tolist() for each in together] == [each.tolist() for each in index.search(query, 15)]
+
+
 def test_building_the_index_takes_little_more_memory_than_its_postings():
     vectors = [SparseVector(np.arange(n % 20, 10_000, 20), np.ones(500)) for n in range(2000)]
     tracemalloc.start()
