@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from millpond.operators.latest import keep_latest
 from millpond.operators.running import count_of, with_running
 from millpond.operators.skew import MAX_GROUP_ROWS_SETTING, join_lookup
+from millpond.plans.chain import chain
 from millpond.queries.catalog import QUERIES
 from millpond.session import scoped_conf
+from millpond.streaming.padded_buffers import FullLengthBuffers
 
 NO_SHORTCUTS_FOR_SMALL_DATA = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -74,3 +76,12 @@ def test_reports_on_offsets_and_times_read_no_payloads_and_run_no_python(spark,
 def test_a_small_table_of_floors_filters_the_payloads_where_they_are_read(spark, data_root, plan_of):
     plan = plan_of(QUERIES["retention_chain"](spark, f"{data_root}/sf0.001"))
     assert "BroadcastHashJoin" in plan and not re.search("SortMergeJoin|Window", plan)
+
+
+def test_full_length_buffers_drop_displaced_events_before_any_shuffle(spark, work_dir, monkeypatch, plan_of):
+    buffers, saved = FullLengthBuffers(spark, work_dir, chain([4] * 5), parallelism=1), []
+    monkeypatch.setattr(buffers.table, "replace", lambda entries, _: saved.append(entries))
+    buffers.take(spark.range(2000).selectExpr("1L run_id", "id div 2 seq", "0 attempt", "hex(id div 2) payload"), 0)
+    (entries,) = saved
+    assert sorted(row.seq for row in entries.collect()) == sorted([996, 997, 998, 999] * 5)
+    assert not re.search(r"hashpartitioning\(.*payload|InMemoryRelation", plan_of(entries))
