@@ -5,6 +5,7 @@ import re
 import time
 from collections import Counter
 from pathlib import Path
+from itertools import product
 from unittest.mock import patch
 
 import pytest
@@ -18,7 +19,7 @@ from millpond.queries.jobs import live_feed_job, live_latency_job
 from millpond.storage.topics import Destination
 from millpond.streaming.flow import following, stopping
 from tests import brute_force
-from tests.awkward_log import DAY_MS, PAYLOADS, START_MS
+from tests.awkward_log import DAY_MS, MAX_LONG, MIN_LONG, PAYLOADS, START_MS
 from tests.support import Inbox, bag, forget_last_commit, write_log
 
 
@@ -105,6 +106,22 @@ def test_the_registry_runs_no_python_however_sparse_the_seqs_are(spark, tmp_path
     assert bag(job.published(), "seq", "first_seen_ms") == {(n << 40, n): 2 for n in range(10_000)}
 
 
+def test_consecutive_events_share_state_rows_and_keep_their_own_times(spark, tmp_path, work_dir):
+    inbox = Inbox(spark, tmp_path, "source_events")
+    seqs = [*range(MIN_LONG, MIN_LONG + 8), *range(-40, 40), *range(MAX_LONG - 7, MAX_LONG + 1)]
+    first_ms = {event: ms for ms, event in enumerate(product((1, 2), seqs))}
+    inbox.add([(*event, 0, None, ms) for event, ms in first_ms.items()])
+    job = SequencedJob(inbox.stream, work_dir, sink_clock_ms=0)
+    with job.flows[0].running(availableNow=True) as query:
+        query.awaitTermination()
+    assert sum(each.stateOperators[0].numRowsUpdated for each in query.recentProgress) == len(first_ms) // 8
+
+    inbox.add([(*event, 1, None, 1000 + ms) for event, ms in first_ms.items()])
+    job.drain()
+    expected = {(*event, ms): 2 for event, ms in first_ms.items()}
+    assert bag(job.published(), "run_id", "seq", "first_seen_ms") == expected
+
+
 def test_a_broker_gets_only_topic_key_and_value(spark, tmp_path, work_dir):
     inbox, sent = Inbox(spark, tmp_path, "source_events"), []
     inbox.add([(1, 433, 0, "payload", 936)])
